@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import Protocol
 
 from pyspark.sql import Column
@@ -50,7 +51,10 @@ class PluralFolding:
 
     def lexeme(self, token: Column) -> Column:
         length = F.length(token)
-        choice = F.when(token.isin(*self.stop_words), None).when(length < SHORTEST_PLURAL, token)
+        # One look at the letters that all endings share settles most tokens.
+        shared = commonprefix([plural[::-1] for plural, _ in self.endings])[::-1]
+        is_singular = ~token.endswith(shared) | (length < SHORTEST_PLURAL)
+        choice = F.when(token.isin(list(self.stop_words)), None).when(is_singular, token)
         for plural, singular in self.endings:
             choice = choice.when(token.endswith(plural), F.concat(F.left(token, length - len(plural)), F.lit(singular)))
         return choice.otherwise(token)

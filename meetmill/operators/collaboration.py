@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.operators.common import union_all, with_calls
-from meetmill.session import checkpoint, materialize
+from meetmill.session import materialize
 
 # A call with more names is cut into tiles of about this many by this many, which different tasks pair up.
 TILE_SIDE = 256
@@ -24,15 +24,20 @@ def call_seats(calls: DataFrame, participants: DataFrame) -> DataFrame:
 
 
 def _meetings(seats: DataFrame, others: DataFrame, tile_side: int) -> DataFrame:
-    """Each of ``seats`` beside every ``other`` name that has one of ``others`` in the same call."""
-    strips = F.ceil(F.col("size") / tile_side)
-    own, every = F.pmod(F.xxhash64("name"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    """Each of ``seats`` beside every ``other`` name that has one of ``others`` in the same call.
+
+    A call's pairs form a grid of tiles. A seat goes to the tiles of one row, and an other to those of one column.
+    """
+    grids = seats.groupBy("call_id").agg(
+        F.ceil(F.count("*") / tile_side).alias("rows"), F.ceil(F.max("size") / tile_side).alias("columns")
+    )
+    own, every = "pmod(xxhash64(name), {0}s) AS {0}".format, "explode(sequence(0, {0}s - 1)) AS {0}".format
+    left = seats.join(grids, "call_id").selectExpr(*seats.columns, own("row"), every("column"))
+    right = others.join(grids, "call_id").selectExpr("call_id", "name AS other", every("row"), own("column"))
+    # Size estimates see neither the copies nor the pairs, so rule out a broadcast and the merging of partitions.
     tile = ["call_id", "row", "column"]
-    # Tiles are small next to their pairs; a fixed number keeps adaptive execution from merging their partitions.
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = seats.select("*", own.alias("row"), every.alias("column")).repartition(partitions, *tile)
-    right = others.select("call_id", F.col("name").alias("other"), every.alias("row"), own.alias("column"))
-    return left.join(right, tile)
+    return left.repartition(partitions, *tile).join(right.hint("merge"), tile)
 
 
 def network(seats: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -102,7 +107,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     while True:
         lifted = with_lowest_neighbour_of("low", links).selectExpr("coalesce(lowest, low) AS low", "high").distinct()
         joined = with_lowest_neighbour_of("high", lifted).selectExpr("lowest AS low", "if(low = lowest, high, low) AS high")
-        links = checkpoint(joined.distinct())
+        links = materialize(joined.distinct(), "links")
         ends = links.selectExpr("stack(2, low, 0, high, 1) AS (node, is_high)").groupBy("node")
         if ends.agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
             return links
@@ -110,7 +115,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 def groups(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFrame:
     """Every name with the group that regular meetings connect it to, which is called after its smallest name."""
-    leaders = smallest_connected(checkpoint(regular_links(seats, min_shared, one_in))).toDF("leader", "name")
+    links = materialize(regular_links(seats, min_shared, one_in), "links")
+    leaders = smallest_connected(links).toDF("leader", "name")
     members = (
         union_all([seats.select("name"), leaders])
         .groupBy("name")
@@ -126,7 +132,7 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     Every value is within ``tolerance`` of the exact one, as a share of that value.
     """
     seats = seats.where("size > 1").select("call_id", "name", "size")
-    people = checkpoint(_people(seats))
+    people = materialize(_people(seats), "people")
     population, mean_strength = people.agg(F.count("*"), F.avg("strength")).first()
     ranks = _page_rank(seats, people, mean_strength or 1.0, damping, tolerance)
     further = (
@@ -163,7 +169,7 @@ def _page_rank(seats: DataFrame, people: DataFrame, mean_strength: float, dampin
     for step in itertools.count(1):
         pooled = seats.join(state.select("name", share), "name").groupBy("call_id").agg(inflow)
         received = union_all([state, seats.join(pooled, "call_id").select("name", "share")])
-        moved = checkpoint(received.groupBy("name").agg(inflow, *carried).withColumn("stepped", plain_step))
+        moved = materialize(received.groupBy("name").agg(inflow, *carried).withColumn("stepped", plain_step), "ranks")
         if step % 3 == 0:
             # A residual of at most e * base * (1 + strength * least share) leaves an error of at most 2e * rank.
             allowed = tolerance / 2.1 * base * (1 + strength * moved.agg(F.min(rank / strength)).scalar())

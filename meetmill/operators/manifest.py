@@ -77,10 +77,13 @@ def media_urls(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return listed_ids(manifest).join(latest, "call_id", "left").withColumn("failed", F.col("media_url").isNull())
 
 
-def plan_attempts(manifest: DataFrame, progress: DataFrame, pages: DataFrame, transcriptions: DataFrame) -> DataFrame:
+def plan_attempts(
+    manifest: DataFrame, progress: DataFrame, pages: DataFrame, transcriptions: DataFrame, require_media: bool = True
+) -> DataFrame:
     """Decide what a run does with every listed call, and which page and transcription it takes.
 
-    Only ids and request lists are read, and the four inputs meet in a single aggregate.
+    A page that asked for no playlist fails its call, unless ``require_media`` is off, as it must be for pages whose
+    requests were not recorded. Only ids and request lists are read, and the four inputs meet in one aggregate.
     """
     mentions = union_all(
         [
@@ -100,7 +103,7 @@ def plan_attempts(manifest: DataFrame, progress: DataFrame, pages: DataFrame, tr
     )
     error = (
         F.when(F.col("done"), None)
-        .when(F.col("media_url").isNull(), "no_media")
+        .when(F.col("media_url" if require_media else "page_id").isNull(), "no_media")
         .when(F.col("transcription_id").isNull(), "no_transcription")
     )
     outcome = F.when(F.col("done"), SKIPPED).when(error.isNull(), PROCESSED).otherwise(FAILED)

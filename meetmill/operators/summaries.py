@@ -26,6 +26,7 @@ SENTENCE_BREAK = r"(?U)(?<=[.!?…])\s+|\s*\n\s*"
 _DOUBT = 3
 # Words added to every sentence's length, so that a lone word does not outscore a statement.
 _PADDING = 4
+_BROADCAST_BYTES = 32 * 1024**2
 
 
 def summarized_transcripts(calls: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def word_chances(examples: DataFrame) -> DataFrame:
         for number, section in enumerate(SECTIONS, start=1)
     )
     learned = kept.selectExpr("topic", "list", "explode(words) AS word").groupBy("topic", "word").agg(*chances)
-    return learned.where(F.greatest(*SECTIONS) > 0)
+    return materialize(learned.where(F.greatest(*SECTIONS) > 0), "word-chances")
 
 
 def summarize_texts(transcripts: DataFrame, model: TopicModel, chances: DataFrame) -> DataFrame:
@@ -64,8 +65,10 @@ def summarize_texts(transcripts: DataFrame, model: TopicModel, chances: DataFram
         .withColumn("words", once(F.array_distinct(content_words("sentence"))))
         .selectExpr("call_id", "topic", "number", "size(words) AS length", "explode(words) AS word")
     )
+    # The planner cannot see how many words the sentences hold, so the join is chosen here.
+    fits_in_memory = chances.agg(F.expr("count(*) * 64 + coalesce(sum(octet_length(topic || word)), 0)")).first()[0] <= _BROADCAST_BYTES
     scores = (
-        words.join(chances, ["topic", "word"])
+        words.join(chances.hint("broadcast" if fits_in_memory else "merge"), ["topic", "word"])
         .groupBy("call_id", "number", "length")
         .agg(*(F.expr(f"round(sum({section}) / (length + {_PADDING}), 9) AS {section}") for section in SECTIONS))
     )

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.functions.lexemes import content_words
 from meetmill.operators.common import extracted
-from meetmill.session import spread
+from meetmill.session import materialize, spread
 
-# Words are hashed into this many features, so a model's size does not depend on the data.
-FEATURES = 2**15
+# A model knows at most this many of the commonest words, so its size does not depend on the data.
+VOCABULARY_SIZE = 2**15
 
 
 def labelled_transcripts(calls: DataFrame, topics: DataFrame) -> DataFrame:
@@ -25,6 +25,17 @@ def labelled_transcripts(calls: DataFrame, topics: DataFrame) -> DataFrame:
     return spread(texts, "id").join(labels, "id", "left")
 
 
+def _commonest(rows: DataFrame, value: Column, limit: int) -> list[str]:
+    """Ties go to the smaller text, so that training twice gives the same model."""
+    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
+    return [row["value"] for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+
+
+def _words() -> Column:
+    # The empty word keeps the vocabulary from being empty when no text has a word.
+    return F.array_append(content_words("text"), "").alias("words")
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """Complement naive Bayes over word counts. It trains in one pass and is not swayed by a dominant topic."""
@@ -34,14 +45,13 @@ class TopicModel:
     @classmethod
     def train(cls, examples: DataFrame, classes: int = 10) -> TopicModel:
         """Learn to tell the commonest labels apart from rows of ``text`` and ``label``."""
-        counts = examples.dropna(subset="label").groupBy("label").count()
-        titles = [row["label"] for row in counts.orderBy(F.desc("count"), "label").take(classes)]
+        titles = _commonest(examples, F.col("label"), classes)
         if not titles:
             return cls(PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_topic FROM __THIS__")]))
-        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
-        training = examples.where(F.col("label").isin(titles)).select(
-            content_words("text").alias("words"), (F.array_position(F.lit(titles), F.col("label")) - 1).alias("class")
-        )
+        number = F.array_position(F.lit(titles), F.col("label")) - 1
+        training = materialize(examples.where(F.col("label").isin(titles)).select(_words(), number.alias("class")), "training")
+        vocabulary = _commonest(training, F.explode("words"), VOCABULARY_SIZE)
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         classifier = NaiveBayes(labelCol="class", modelType="complement", probabilityCol="", rawPredictionCol="")
         namer = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=titles)
         return cls(PipelineModel([counter, classifier.fit(counter.transform(training)), namer]))
@@ -55,7 +65,7 @@ class TopicModel:
 
     def predict(self, transcripts: DataFrame) -> DataFrame:
         """Add the ``predicted_topic`` of each ``text``; null if the model had nothing to learn from."""
-        tagged = self.stages.transform(transcripts.withColumn("words", content_words("text")))
+        tagged = self.stages.transform(transcripts.select("*", _words()))
         return tagged.select(*transcripts.columns, "predicted_topic")
 
 

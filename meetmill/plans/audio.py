@@ -46,7 +46,7 @@ class SpeechService:
     """What the executors need in order to transcribe.
 
     ``download_dir`` is mounted on all of them. ``transcribe(audio, language)`` returns a result with speaker-labelled
-    ``utterances``, in the shape that :func:`meetmill.sources.inputs.read_transcriptions` reads.
+    ``utterances``, in the shape that :func:`meetmill.sources.inputs.read_transcription_files` reads.
     """
 
     download_dir: str

@@ -66,13 +66,15 @@ def process_calls(
     run_time: datetime,
     slices: int = 1,
     stop_after: int | None = None,
+    require_media: bool = True,
 ) -> DataFrame:
     """Process every listed call that is not processed yet, and return what became of each.
 
     The calls are saved in ``slices`` parts, each with its progress, so a stop loses at most one part's writes.
     ``stop_after`` ends the run after that many parts and leaves the remaining calls to the next run.
     """
-    attempts = materialize(plan_attempts(manifest, workspace.progress.read(), saved_pages, transcriptions), "attempts")
+    attempts = plan_attempts(manifest, workspace.progress.read(), saved_pages, transcriptions, require_media)
+    attempts = materialize(attempts, "attempts")
     # Documents that load under one id share a slice, so the order in which they apply is never split.
     slice_number = F.pmod(F.xxhash64(F.coalesce(F.col("id").cast("string"), "call_id")), F.lit(slices))
     work = _work_on(attempts.where(F.col("outcome") != SKIPPED), saved_pages, transcriptions, run_time)

@@ -46,14 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-process session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="meetmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -71,12 +69,6 @@ def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None)
     return save_table(frame, new_folder(frame.sparkSession, purpose), partition_by)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterated result by saving it to the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Share a small input out by a unique key, ahead of work that is heavy per row.
 

@@ -18,9 +18,9 @@ TRANSCRIPTION_RESULT = record(
 _TIE_BITS = 21
 
 
-def arrival_order(modified_at: str = "modified_at", path: str = "file_path") -> Column:
+def arrival_order() -> Column:
     """A number that grows with a file's modification time and is the same in every run; its path settles ties."""
-    return F.shiftleft(F.unix_millis(modified_at), _TIE_BITS) + F.pmod(F.xxhash64(path), F.lit(1 << _TIE_BITS))
+    return F.shiftleft(F.unix_millis("modified_at"), _TIE_BITS) + F.pmod(F.xxhash64("file_path"), F.lit(1 << _TIE_BITS))
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -41,36 +41,48 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_transcriptions(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
-    """Read speech-to-text results from JSON Lines, or with ``one_per_file`` from a download folder.
+def _utterances(result: str = "utterances") -> Column:
+    return F.col(result).cast(TRANSCRIPTIONS["utterances"].dataType).alias("utterances")
 
-    A result that does not name its call or carry a number takes them from its file's name and age.
-    """
-    suffix = AUXILIARY_SUFFIXES["transcript_details"]
-    options = {"multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"} if one_per_file else {}
-    results = spark.read.schema(TRANSCRIPTION_RESULT).json(path, **options)
-    # Spark reports names percent-encoded, but with a plus standing for itself.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    arrival = arrival_order("_metadata.file_modification_time", "_metadata.file_path")
-    return results.select(
-        F.coalesce("transcription_id", arrival).alias("transcription_id"),
-        F.coalesce("call_id", call_id_in(file_name, suffix)).alias("call_id"),
+
+def read_transcription_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read speech-to-text results from JSON Lines, where each carries its own number and call id."""
+    return spark.read.schema(TRANSCRIPTION_RESULT).json(path, mode="FAILFAST").select(
+        "transcription_id",
+        "call_id",
         F.col("_metadata.file_modification_time").alias("received_at"),
         "audio_channels",
-        F.col("utterances").cast(TRANSCRIPTIONS["utterances"].dataType),
+        _utterances(),
+    )
+
+
+def _call_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The files of one kind below a download folder, with the ``call_id`` in their names."""
+    call_id = call_id_in(F.substring_index("file_path", "/", -1), AUXILIARY_SUFFIXES[kind])
+    return read_files(list_files(spark, folder, recursive=True).withColumn("call_id", call_id).dropna(), folder)
+
+
+def read_transcription_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the speech-to-text results below a download folder, numbered by age. A cut-off file is no result."""
+    shape = record(audio_channels=INT, utterances=TRANSCRIPTION_RESULT["utterances"].dataType)
+    files = _call_files(spark, folder, "transcript_details").where(F.json_object_keys("content").isNotNull())
+    return files.withColumn("result", F.from_json("content", shape)).select(
+        arrival_order().alias("transcription_id"),
+        "call_id",
+        F.col("modified_at").alias("received_at"),
+        "result.audio_channels",
+        _utterances("result.utterances"),
     )
 
 
 def read_pages(spark: SparkSession, folder: str, page_id: Column | None = None) -> DataFrame:
-    """Read every saved ``.html`` page below a folder whole, with the call id from its name.
+    """Read the saved pages below a download folder, each whole. Files do not record a page's requests.
 
     Pages are numbered by age, unless ``page_id`` gives an expression over ``file_path`` and ``modified_at``.
     """
-    suffix = AUXILIARY_SUFFIXES["page"]
-    listing = list_files(spark, folder, recursive=True).where(F.col("file_path").endswith(suffix))
-    return read_files(listing, folder).select(
+    return _call_files(spark, folder, "page").select(
         (arrival_order() if page_id is None else page_id).alias("page_id"),
-        call_id_in(F.substring_index("file_path", "/", -1), suffix).alias("call_id"),
+        "call_id",
         F.col("modified_at").alias("saved_at"),
         F.col("content").alias("html"),
         F.lit(None).cast(TEXTS).alias("request_urls"),

@@ -28,13 +28,12 @@ DATASETS = {
 class CallStore(VersionedFolder):
     """The tables under ``root``. Until the first write they read as ``initial``, or as empty.
 
-    With ``indexed`` the next write builds the search index. Once there is one, every write keeps it current.
+    The search index is optional. Once it is built, every write keeps it current.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: CallTables | None = None, indexed: bool = False):
+    def __init__(self, spark: SparkSession, root: str, initial: CallTables | None = None):
         super().__init__(spark, root, DATASETS)
         self._initial = initial
-        self._wants_index = indexed
 
     @property
     def exists(self) -> bool:
@@ -59,7 +58,6 @@ class CallStore(VersionedFolder):
         if self.paths(LOAD_MARKS):
             whole[LOAD_MARKS] = self.read(LOAD_MARKS).join(tables.calls, "id", "left_semi")
         self.write(whole)
-        self._ensure_index()
 
     def upsert(
         self, written: CallTables, records: Mapping[str, DataFrame] | None = None, batch: tuple[str, int] | None = None
@@ -76,12 +74,8 @@ class CallStore(VersionedFolder):
         if self.has_index:
             changes[SEARCH_INDEX] = in_search_order(build_postings(written.calls))
         self.write(whole, changes, batch)
-        self._ensure_index()
-
-    def _ensure_index(self) -> None:
-        if self._wants_index and not self.has_index:
-            self.build_index()
 
     def build_index(self) -> None:
         """Index all stored calls afresh."""
-        self.write({SEARCH_INDEX: in_search_order(build_postings(self.calls()))})
+        unwritten = {} if self.exists else self.tables().by_name()
+        self.write({**unwritten, SEARCH_INDEX: in_search_order(build_postings(self.calls()))})

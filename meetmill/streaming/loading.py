@@ -42,6 +42,9 @@ def start_loading(
     spark = deliveries.sparkSession
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        load_batch(CallStore(spark, root, initial, indexed=True), rows, batch, clock())
+        store = CallStore(spark, root, initial)
+        load_batch(store, rows, batch, clock())
+        if not store.has_index:
+            store.build_index()
 
     return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/loading", interval)

@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from meetmill.schemas import TABLES
 
@@ -19,15 +20,23 @@ def sql_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _plain(value: object) -> object:
+    if isinstance(value, Row):
+        return {name: _plain(field) for name, field in value.asDict().items()}
+    if isinstance(value, list):
+        return [_plain(item) for item in value]
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples of plain values, with structs as dicts and times in UTC."""
-    return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
+    return [tuple(map(_plain, row)) for row in frame.collect()]
 
 
 def _sort_key(value: object) -> str:
     if isinstance(value, (tuple, list)):
         return repr([_sort_key(item) for item in value])
-    if hasattr(value, "timestamp"):
+    if isinstance(value, datetime):
         return repr(value.timestamp())
     return f"{value:.5g}" if isinstance(value, float) else repr(value)
 
@@ -55,5 +64,6 @@ def assert_same(frame: DataFrame, other: DataFrame) -> None:
 
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     answer = connection.execute(statement)
-    assert frame.columns == [column[0] for column in answer.description]
+    columns = [column[0] for column in answer.description]
+    assert frame.columns == columns, f"{frame.columns} are not {columns}"
     assert_rows(frame, answer.fetchall())
