@@ -53,6 +53,11 @@ def _audit(workspace: Workspace, options: Options) -> DataFrame:
     return artifacts.reclaimable_totals(list_files(workspace.store.spark, options.downloads, recursive=True))
 
 
+def _preview(workspace: Workspace, options: Options) -> DataFrame:
+    """Show a line for each document that an import of the folder would read."""
+    return importing.preview_folder(workspace.store.spark, options.folder).orderBy("load_seq")
+
+
 def _import(workspace: Workspace, options: Options) -> None:
     """Load a folder of _final.json documents."""
     importing.import_folder(workspace.store, options.folder, options.now, options.insert_only)
@@ -116,6 +121,11 @@ def _sizes(workspace: Workspace, options: Options) -> DataFrame:
     return maintenance.table_stats(workspace.store.tables(), maintenance.stored_bytes(workspace.store))
 
 
+def _superseded(workspace: Workspace, options: Options) -> None:
+    """List the store's folders that are no longer in force and may be deleted."""
+    print(*workspace.store.superseded_paths(), sep="\n")
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -140,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--slices", type=int, default=1, help="save progress in this many parts")
     command(_progress, "manifest")
     command(_audit, "downloads")
+    command(_preview, "folder")
     option = command(_import, "folder")
     option("--insert-only", action="store_true", help="leave stored calls alone")
     option = command(_follow, "inbox")
@@ -167,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_compact)
     option("--database")
     command(_sizes)
+    command(_superseded)
     return parser
 
 

@@ -139,17 +139,21 @@ def top_participants(calls: DataFrame, participants: DataFrame, limit: int = 10)
 
 def topic_frequency(calls: DataFrame, topics: DataFrame) -> DataFrame:
     """How often every topic comes up. Topics without points do not lower the average number of points."""
+    points = F.nullifzero(F.array_size("points"))
+    per_call = topics.groupBy("call_id", "title").agg(
+        F.count("*").alias("mentions"), F.sum(points).alias("points"), F.count(points).alias("with_points")
+    )
     return (
-        with_calls(topics.select("call_id", "title", F.nullifzero(F.array_size("points")).alias("points")), calls)
+        with_calls(per_call, calls)
         .groupBy("title")
-        .agg(
-            F.count("*").alias("frequency"),
-            F.count_distinct("call_id").alias("unique_calls"),
-            F.avg("points").alias("avg_points_per_topic"),
-        )
+        .agg(*_frequencies(), (F.sum("points") / F.sum("with_points")).alias("avg_points_per_topic"))
     )
 
 
+def _frequencies() -> list[Column]:
+    return [F.sum("mentions").alias("frequency"), F.count("*").alias("unique_calls")]
+
+
 def top_topics(calls: DataFrame, topics: DataFrame, limit: int = 10) -> DataFrame:
     frequency = topic_frequency(calls, topics).withColumnRenamed("avg_points_per_topic", "avg_points")
     return top(frequency, limit, F.desc("frequency"), "title")
@@ -157,15 +161,9 @@ def top_topics(calls: DataFrame, topics: DataFrame, limit: int = 10) -> DataFram
 
 def frequent_texts(calls: DataFrame, children: DataFrame, column: str, limit: int = 10) -> DataFrame:
     """The texts in a child table's ``column``, such as takeaways or next steps, that recur most."""
-    counts = (
-        with_calls(children, calls, "call_date")
-        .groupBy(column)
-        .agg(
-            F.count("*").alias("frequency"),
-            F.count_distinct("call_id").alias("unique_calls"),
-            F.max("call_date").alias("last_call"),
-        )
-    )
+    per_call = children.groupBy("call_id", column).agg(F.count("*").alias("mentions"))
+    dated = with_calls(per_call, calls, "call_date")
+    counts = dated.groupBy(column).agg(*_frequencies(), F.max("call_date").alias("last_call"))
     return top(counts, limit, F.desc("frequency"), column)
 
 
@@ -173,13 +171,13 @@ def questions_by_participant(calls: DataFrame, participants: DataFrame, question
     """How many questions every name asks; questions that match no participant are left out."""
     asked = questions.groupBy("call_id", "speaker_id").agg(F.count("*").alias("asked"))
     per_call = (
-        with_calls(participants, calls)
-        .join(asked, ["call_id", "speaker_id"], "left")
+        participants.join(asked, ["call_id", "speaker_id"], "left")
         .groupBy("name", "call_id")
         .agg(F.sum("asked").alias("asked"))
     )
     return (
-        per_call.groupBy("name")
+        with_calls(per_call, calls)
+        .groupBy("name")
         .agg(
             F.count("*").alias("calls_joined"),
             F.zeroifnull(F.sum("asked")).alias("questions_asked"),

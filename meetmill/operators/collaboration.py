@@ -6,10 +6,11 @@ result. Groups and influence never pair people within their largest call, so one
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meetmill.operators.common import union_all, with_calls
+from meetmill.operators.common import join_totals, no_rows, union_all, with_calls
+from meetmill.schemas import DOUBLE, LONG, TEXT, record
 from meetmill.session import materialize
 
 # A call with more names is cut into tiles of about this many by this many, which different tasks pair up.
@@ -18,9 +19,9 @@ TILE_SIDE = 256
 
 def call_seats(calls: DataFrame, participants: DataFrame) -> DataFrame:
     """One row per extracted call and distinct name in it, with the call's number of names as ``size``."""
-    seats = with_calls(participants.select("call_id", "name"), calls, "call_date", "duration_minutes").distinct()
-    sizes = seats.groupBy("call_id").agg(F.count("*").alias("size"))
-    return materialize(seats.join(sizes, "call_id"), "seats")
+    names = participants.select("call_id", "name").distinct()
+    sizes = with_calls(names.groupBy("call_id").agg(F.count("*").alias("size")), calls, "call_date", "duration_minutes")
+    return materialize(join_totals(names, sizes, ["call_id"]), "seats")
 
 
 def _meetings(seats: DataFrame, others: DataFrame, tile_side: int) -> DataFrame:
@@ -32,8 +33,8 @@ def _meetings(seats: DataFrame, others: DataFrame, tile_side: int) -> DataFrame:
         F.ceil(F.count("*") / tile_side).alias("rows"), F.ceil(F.max("size") / tile_side).alias("columns")
     )
     own, every = "pmod(xxhash64(name), {0}s) AS {0}".format, "explode(sequence(0, {0}s - 1)) AS {0}".format
-    left = seats.join(grids, "call_id").selectExpr(*seats.columns, own("row"), every("column"))
-    right = others.join(grids, "call_id").selectExpr("call_id", "name AS other", every("row"), own("column"))
+    left = join_totals(seats, grids, ["call_id"]).selectExpr(*seats.columns, own("row"), every("column"))
+    right = join_totals(others, grids, ["call_id"]).selectExpr("call_id", "name AS other", every("row"), own("column"))
     # Size estimates see neither the copies nor the pairs, so rule out a broadcast and the merging of partitions.
     tile = ["call_id", "row", "column"]
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,7 +77,7 @@ def _met_outside_largest_call(seats: DataFrame, people: DataFrame, wanted: Colum
 
 def regular_links(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFrame:
     """The names that share at least ``min_shared`` calls and at least ``one_in`` so many of the calls of each."""
-    people = _people(seats).where(F.col("calls") >= min_shared)
+    people = materialize(_people(seats).where(F.col("calls") >= min_shared), "people")
     if min_shared > 1:
         # Of two shared calls, one is not the name's largest.
         pairs = _met_outside_largest_call(seats, people, F.expr("name < other")).selectExpr(
@@ -102,7 +103,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     def with_lowest_neighbour_of(end: str, edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
-        return edges.join(lowest, end, "left")
+        return join_totals(edges, lowest, [end], "left")
 
     while True:
         lifted = with_lowest_neighbour_of("low", links).selectExpr("coalesce(lowest, low) AS low", "high").distinct()
@@ -123,7 +124,7 @@ def groups(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFrame
         .agg(F.coalesce(F.min("leader"), F.col("name")).alias("group_name"))
     )
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select("name", "group_name", "group_size")
+    return join_totals(members, sizes, ["group_name"]).select("name", "group_name", "group_size")
 
 
 def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -134,7 +135,9 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     seats = seats.where("size > 1").select("call_id", "name", "size")
     people = materialize(_people(seats), "people")
     population, mean_strength = people.agg(F.count("*"), F.avg("strength")).first()
-    ranks = _page_rank(seats, people, mean_strength or 1.0, damping, tolerance)
+    if not population:
+        return no_rows(seats.sparkSession, record(name=TEXT, contacts=LONG, strength=LONG, influence=DOUBLE))
+    ranks = _page_rank(seats, people, mean_strength, damping, tolerance)
     further = (
         _met_outside_largest_call(seats, people, F.expr("name != other")).where("in_largest IS NULL").groupBy("name").count()
     )
@@ -150,30 +153,39 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     )
 
 
+def _plain_step(seats: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Add what one step of the power method makes of each ``rank``, as ``stepped``.
+
+    Rank flows from names into their calls and out again, less each name's own part, so a step is linear in seats.
+    """
+    given = seats.join(state, "name").groupBy("call_id").agg(F.expr("sum(rank / strength) AS pooled"))
+    received = join_totals(seats, given, ["call_id"]).groupBy("name").agg(F.expr("sum(pooled) AS received"))
+    return state.join(received, "name").selectExpr(
+        *state.columns, f"{1 - damping}D + {damping}D * (received - calls * rank / strength) AS stepped"
+    )
+
+
 def _page_rank(seats: DataFrame, people: DataFrame, mean_strength: float, damping: float, tolerance: float) -> DataFrame:
     """Ranks that average 1.
 
-    Rank flows from names into their calls and out again, less each name's own part, so a step is linear in seats.
-    Links are undirected, which allows Chebyshev acceleration and needs about a third of the plain method's steps.
+    Links are undirected, which allows Chebyshev acceleration: about a third of the power method's steps.
     """
     base = 1 - damping
-    rank, earlier, strength, stepped = map(F.col, ("rank", "earlier", "strength", "stepped"))
-    share = (rank / strength).alias("share")
-    guess = base + damping * strength / mean_strength
-    state = people.select("name", "calls", "strength", guess.alias("rank"), guess.alias("earlier"))
-    carried = [F.max(name).alias(name) for name in ("calls", "strength", "rank", "earlier")]
-    inflow = F.sum("share").alias("share")
-    plain_step = base + damping * (F.col("share") - F.col("calls") * rank / strength)
-
-    momentum = 1.0
+    guess = f"{base}D + {damping / mean_strength}D * strength"
+    state = people.selectExpr("name", "calls", "strength", f"{guess} AS rank", f"{guess} AS earlier")
+    momentum, slack = 1.0, damping / mean_strength
     for step in itertools.count(1):
-        pooled = seats.join(state.select("name", share), "name").groupBy("call_id").agg(inflow)
-        received = union_all([state, seats.join(pooled, "call_id").select("name", "share")])
-        moved = materialize(received.groupBy("name").agg(inflow, *carried).withColumn("stepped", plain_step), "ranks")
-        if step % 3 == 0:
-            # A residual of at most e * base * (1 + strength * least share) leaves an error of at most 2e * rank.
-            allowed = tolerance / 2.1 * base * (1 + strength * moved.agg(F.min(rank / strength)).scalar())
-            if moved.where(F.abs(stepped - rank) > allowed).isEmpty():
-                return moved.select("name", stepped.alias("rank"))
-        state = moved.select("name", "calls", "strength", (earlier + momentum * (stepped - earlier)).alias("rank"), rank.alias("earlier"))
-        momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
+        measured = Observation()
+        moved = _plain_step(seats, state, damping).observe(
+            measured,
+            F.expr(f"max(abs(stepped - rank) / (1 + strength * {slack}D)) AS residual"),
+            F.expr("min(rank / strength) AS least_share"),
+        )
+        moved = materialize(moved, "ranks")
+        residual, least_share = measured.get["residual"], measured.get["least_share"]
+        # Residuals within r * (1 + strength * slack) leave errors within r / base * (rank + strength * slack).
+        if residual / base * (least_share + slack) <= 0.95 * tolerance * least_share:
+            return moved.selectExpr("name", "stepped AS rank")
+        accelerated = f"earlier + {momentum}D * (stepped - earlier)"
+        state = moved.selectExpr("name", "calls", "strength", f"{accelerated} AS rank", "rank AS earlier")
+        momentum, slack = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4), max(least_share, 0.0)

@@ -20,6 +20,15 @@ def with_calls(children: DataFrame, calls: DataFrame, *call_columns: Column | st
     return children.join(extracted(calls).select(F.col("id").alias("call_id"), *call_columns), "call_id")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to aggregates of their keys in such a way that a hot key is split over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate is
+    already partitioned by its keys. Passing the keys through a function that changes nothing hides that.
+    """
+    return rows.join(totals.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
 def top(frame: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     """The first rows in an order, numbered from 1 as ``place``. Only those rows are ever brought together."""
     leaders = frame.orderBy(*order).limit(limit)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.operators.common import union_all
+from meetmill.operators.common import join_totals, union_all
 from meetmill.operators.merge import with_child_row_counts
 from meetmill.tables import CALLS_TABLE, CHILD_TABLES, CallTables, call_key
 
@@ -51,7 +51,7 @@ def violating_rows(tables: CallTables) -> DataFrame:
             stored = named[CALLS_TABLE].selectExpr("id AS call_id")
             return rows.dropna(subset="call_id").join(stored, "call_id", "left_anti")
         key = UNIQUE_KEYS[table, rule]
-        return rows.join(rows.groupBy(key).count().where("count > 1"), key, "left_semi")
+        return join_totals(rows, rows.groupBy(key).count().where("count > 1"), key, "left_semi")
 
     return union_all(
         breaking(table, rule)

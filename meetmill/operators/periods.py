@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.operators.common import extracted, union_all
+from meetmill.operators.common import extracted, join_totals, union_all
 from meetmill.tables import CallTables
 
 
@@ -71,7 +71,7 @@ def period_summary(
             ),
             calls.select(*_label("company", "company_domain")),
             tables.participants.join(calls, "call_id", "left_semi").select(*_label("person", "name")),
-            tables.topics.join(calls, "call_id").select(*_label("topic", "title"), topic_weight.alias("score")),
+            join_totals(tables.topics, calls, ["call_id"]).select(*_label("topic", "title"), topic_weight.alias("score")),
         ]
     )
     tallies = mentions.groupBy("kind", "label").agg(

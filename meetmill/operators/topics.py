@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,10 @@ def labelled_transcripts(calls: DataFrame, topics: DataFrame) -> DataFrame:
     return spread(texts, "id").join(labels, "id", "left")
 
 
-def _commonest(rows: DataFrame, value: Column, limit: int) -> list[str]:
+def _commonest(rows: DataFrame, value: Column, limit: int) -> DataFrame:
     """Ties go to the smaller text, so that training twice gives the same model."""
     counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    return [row["value"] for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+    return counts.orderBy(F.desc("count"), "value").limit(limit)
 
 
 def _words() -> Column:
@@ -45,13 +45,13 @@ class TopicModel:
     @classmethod
     def train(cls, examples: DataFrame, classes: int = 10) -> TopicModel:
         """Learn to tell the commonest labels apart from rows of ``text`` and ``label``."""
-        titles = _commonest(examples, F.col("label"), classes)
+        titles = [row["value"] for row in _commonest(examples, F.col("label"), classes).collect()]
         if not titles:
             return cls(PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_topic FROM __THIS__")]))
         number = F.array_position(F.lit(titles), F.col("label")) - 1
         training = materialize(examples.where(F.col("label").isin(titles)).select(_words(), number.alias("class")), "training")
-        vocabulary = _commonest(training, F.explode("words"), VOCABULARY_SIZE)
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+        vocabulary = _commonest(training, F.explode("words"), VOCABULARY_SIZE).selectExpr("array(value) AS words")
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(vocabulary)
         classifier = NaiveBayes(labelCol="class", modelType="complement", probabilityCol="", rawPredictionCol="")
         namer = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=titles)
         return cls(PipelineModel([counter, classifier.fit(counter.transform(training)), namer]))

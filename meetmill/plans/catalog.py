@@ -39,15 +39,21 @@ VIEWS = {
         FROM {db}calls JOIN {db}call_participants ON id = call_id AND status = 'extracted'
         GROUP BY ALL""",
     "topic_frequency": """
+        WITH per_call AS (
+            SELECT call_id, title, count(*) AS mentions, sum(array_size(points)) AS point_count,
+                   count_if(array_size(points) > 0) AS with_points
+            FROM {db}call_topics
+            GROUP BY ALL
+        )
         SELECT title,
-               count(*) AS frequency,
-               count(DISTINCT call_id) AS unique_calls,
-               avg(nullifzero(array_size(points))) AS avg_points_per_topic
-        FROM {db}call_topics LEFT SEMI JOIN {db}calls ON id = call_id AND status = 'extracted'
+               sum(mentions) AS frequency,
+               count(*) AS unique_calls,
+               try_divide(sum(point_count), sum(with_points)) AS avg_points_per_topic
+        FROM per_call LEFT SEMI JOIN {db}calls ON id = call_id AND status = 'extracted'
         GROUP BY ALL""",
 }
 
-# The weighted summary of meetmill.operators.periods, which explains the weights.
+# The weighted summary of meetmill.operators.periods, which explains the weights. For greatest(), see join_totals.
 SUMMARY_FUNCTION = """
     {db}calls_summary(start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL)
     RETURNS TABLE
@@ -70,7 +76,8 @@ SUMMARY_FUNCTION = """
         SELECT 'host', host_name, weight, duration_minutes FROM weighted
         UNION ALL SELECT 'company', company_domain, NULL, NULL FROM period
         UNION ALL SELECT 'person', name, NULL, NULL FROM {db}call_participants LEFT SEMI JOIN period USING (call_id)
-        UNION ALL SELECT 'topic', title, people, NULL FROM {db}call_topics JOIN with_people USING (call_id)
+        UNION ALL SELECT 'topic', title, people, NULL FROM {db}call_topics t
+                  JOIN with_people c ON t.call_id = greatest(c.call_id, c.call_id)
     ),
     tallies AS (
         SELECT kind, label, count(*) AS mentioned, sum(score) AS score, sum(score * minutes) AS weighted_minutes,

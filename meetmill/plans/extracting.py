@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from meetmill.operators import assembly, pages
+from meetmill.operators import assembly, pages, transcripts
 from meetmill.schemas import PAGE_METADATA
 from meetmill.session import in_parallel, materialize
-from meetmill.sources.datasets import save_json
+from meetmill.sources.datasets import save_json, save_table
 
 
 def save_page_metadata(saved_pages: DataFrame, folder: str, run_time: datetime) -> DataFrame:
@@ -25,6 +25,11 @@ def save_page_metadata(saved_pages: DataFrame, folder: str, run_time: datetime)
     return usable.select(*pages.METADATA_COLUMNS)
 
 
+def save_utterances(transcriptions: DataFrame, path: str) -> DataFrame:
+    """Write a table with one row per utterance, and return it."""
+    return save_table(transcripts.flatten_utterances(transcriptions), path)
+
+
 def save_documents(saved_pages: DataFrame, transcriptions: DataFrame, folder: str, run_time: datetime) -> DataFrame:
     """Write the call ``documents`` and the ``left_out_calls`` as JSON, and return the documents as written."""
     assembled = materialize(assembly.assemble_documents(saved_pages, transcriptions, run_time), "assembled-calls")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.operators import documents, merge
@@ -76,6 +76,11 @@ def import_documents(store: CallStore, deliveries: DataFrame, run_time: datetime
     return counts
 
 
+def preview_folder(spark: SparkSession, folder: str, load_seq: Column | None = None) -> DataFrame:
+    """A line for each document file that :func:`import_folder` would read."""
+    return documents.preview_documents(documents.parse_documents(read_documents(spark, folder, load_seq)))
+
+
 def import_folder(
     store: CallStore, folder: str, run_time: datetime, insert_only: bool = False, load_seq: Column | None = None
 ) -> ImportCounts:

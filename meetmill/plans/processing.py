@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meetmill.operators import assembly, documents, pages
+from meetmill.operators.common import union_all
 from meetmill.operators.cues import cue_list
 from meetmill.operators.manifest import FAILED, PROCESSED, SKIPPED, plan_attempts
 from meetmill.operators.transcripts import speaker_list
 from meetmill.plans.importing import revised_calls
-from meetmill.schemas import CALL_DOCUMENT, CUES, PAGE_METADATA, SPEAKERS, TEXT, record
+from meetmill.schemas import CALL_DOCUMENT, CUES, FLAG, PAGE_METADATA, SPEAKERS, TEXT, record
 from meetmill.session import in_parallel, materialize, spread
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.progress import ProgressLog
@@ -36,6 +37,7 @@ OUTPUTS = {
     "speakers": _per_call(record(speakers=SPEAKERS)),
     "rejected": _per_call(record(reason=TEXT, body=TEXT)),
 }
+OUTCOMES = record(call_id=TEXT, outcome=TEXT, error=TEXT, document_written=FLAG, loaded=FLAG)
 
 
 @dataclass(frozen=True)
@@ -70,26 +72,31 @@ def process_calls(
 ) -> DataFrame:
     """Process every listed call that is not processed yet, and return what became of each.
 
-    The calls are saved in ``slices`` parts, each with its progress, so a stop loses at most one part's writes.
-    ``stop_after`` ends the run after that many parts and leaves the remaining calls to the next run.
+    The calls are worked off in ``slices`` parts, each saved with its progress, so a stop loses at most one part.
+    Every part scans the inputs again but parses only its own calls. ``stop_after`` ends the run after that many
+    parts and leaves the remaining calls to the next run.
     """
     attempts = plan_attempts(manifest, workspace.progress.read(), saved_pages, transcriptions, require_media)
     attempts = materialize(attempts, "attempts")
-    # Documents that load under one id share a slice, so the order in which they apply is never split.
-    slice_number = F.pmod(F.xxhash64(F.coalesce(F.col("id").cast("string"), "call_id")), F.lit(slices))
-    work = _work_on(attempts.where(F.col("outcome") != SKIPPED), saved_pages, transcriptions, run_time)
-    work = materialize(work.withColumn("slice", slice_number), "processed-calls", partition_by="slice")
-
-    finished = slices if stop_after is None else min(stop_after, slices)
-    for number in range(finished):
-        _save(workspace, work.where(F.col("slice") == number), run_time)
-        log.info("Saved part %d of %d", number + 1, slices)
-
-    done = work.where(F.col("slice") < finished).selectExpr(
-        "call_id", "outcome", "error", "document IS NOT NULL AS document_written", "reason IS NULL AS loaded"
-    )
-    skipped = attempts.where(F.col("outcome") == SKIPPED).selectExpr("call_id", "outcome", "error", "false", "false")
-    return done.union(skipped)
+    is_skipped = F.col("outcome") == SKIPPED
+    results = [attempts.where(is_skipped).select("call_id", "outcome", "error")]
+    for number, part in enumerate(_in_id_order(attempts.where(~is_skipped), slices)[:stop_after], start=1):
+        work = materialize(_work_on(part, saved_pages, transcriptions, run_time), "processed-calls")
+        _save(workspace, work, run_time)
+        log.info("Saved part %d of %d", number, slices)
+        flags = ("document IS NOT NULL AS document_written", "reason IS NULL AS loaded")
+        results.append(work.selectExpr("call_id", "outcome", "error", *flags))
+    return union_all(results).to(OUTCOMES).fillna(False)
+
+
+def _in_id_order(attempts: DataFrame, slices: int) -> list[DataFrame]:
+    """Ascending ranges of call ids, so that documents load in the same order however a run is cut."""
+    if slices == 1:
+        return [attempts]
+    tasks = attempts.sparkSession.sparkContext.defaultParallelism
+    ranges = attempts.repartitionByRange(slices * tasks, "call_id")
+    sliced = materialize(ranges.selectExpr("*", f"spark_partition_id() DIV {tasks} AS slice"), "slices")
+    return [sliced.where(F.col("slice") == number) for number in range(slices)]
 
 
 def _work_on(attempts: DataFrame, saved_pages: DataFrame, transcriptions: DataFrame, run_time: datetime) -> DataFrame:
@@ -110,9 +117,9 @@ def _work_on(attempts: DataFrame, saved_pages: DataFrame, transcriptions: DataFr
         "page.cues",
         speaker_list("speech", with_segments=True).alias("speakers"),
     )
-    deliveries = attempts.selectExpr("call_id", "outcome", "error", "title AS listed_title").join(
-        assembled, "call_id", "left"
-    ).withColumns({"body": F.to_json("document", JSON_OPTIONS), "load_seq": F.col("call_id")})
+    listed = attempts.selectExpr("call_id", "outcome", "error", "title AS listed_title", "call_id AS load_seq")
+    # The tables are loaded from the documents' JSON, so they obey exactly the rules of an import.
+    deliveries = listed.join(assembled, "call_id", "left").withColumn("body", F.to_json("document", JSON_OPTIONS))
     return documents.flatten_documents(documents.parse_documents(deliveries))
 
 

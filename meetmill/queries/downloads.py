@@ -1,6 +1,5 @@
 """What is listed, what is downloaded and what is still to do."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +8,9 @@ from meetmill.operators import artifacts, manifest
 from meetmill.plans import audio
 from meetmill.queries import TODAY
 from meetmill.session import new_folder
-from meetmill.sources.datasets import save_table
+from meetmill.sources.datasets import save_json, save_table
 from meetmill.sources.parquet import read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 
 def parse_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's free-form durations in minutes."""
@@ -47,10 +44,10 @@ def missing_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.missing_artifacts(*read_tables(spark, data_dir, "call_manifest", "artifact_files"))
 
 
-def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The space that each finished call's auxiliary files take. The totals are logged, and nothing is deleted."""
+def reclaimable_storage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The space that each finished call's auxiliary files take. The totals are saved as JSON; nothing is deleted."""
     files = read_table(spark, data_dir, "artifact_files")
-    log.info("A clean-up would free %d folders with %d bytes (%s) and keep %d documents", *artifacts.reclaimable_totals(files).first())
+    save_json(artifacts.reclaimable_totals(files), output_dir or new_folder(spark, "reclaimable-totals"))
     return artifacts.reclaimable_storage(files)
 
 

@@ -22,8 +22,8 @@ PERIOD_COMPARISON = """
 
 COMPANY_CONTACTS = """
     WITH contacts AS (
-        SELECT name, count(DISTINCT call_id) AS company_calls
-        FROM calls JOIN call_participants ON id = call_id
+        SELECT name, count(*) AS company_calls
+        FROM calls JOIN (SELECT DISTINCT call_id, name FROM call_participants) ON id = call_id
         WHERE status = 'extracted' AND company_domain = :domain AND call_date >= :since
         GROUP BY name
     )

@@ -55,6 +55,21 @@ class VersionedFolder:
         """The subfolders that make up a dataset; none if it was never written."""
         return [f"{self.root}/{name}/{folder}" for folder in self._folders.get(name, [])]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of earlier versions that this one does not need. Deleted rows last until these are removed."""
+        needed = {
+            f"{holder}/{folder.split('/')[0]}"
+            for name, (whole, *changes) in self._folders.items()
+            for holder, folders in [(name, [whole, *changes]), (self._datasets[name].parent, changes)]
+            for folder in folders
+        }
+        return sorted(
+            f"{self.root}/{name}/{folder}"
+            for name in self._folders
+            for folder in Location(self.spark, f"{self.root}/{name}").names()
+            if f"{name}/{folder}" not in needed and int(folder.removeprefix("version=")) < self.version
+        )
+
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's batch is written already, so that its replay can be skipped."""
         return self._batches.get(stream, -1) >= batch_id

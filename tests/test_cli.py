@@ -1,6 +1,7 @@
 """A day's work from the command line, starting from made-up files in a download folder."""
 
 import json
+import shutil
 
 from meetmill.cli import main
 from tests.samples import deliveries, document, frame, payload, quote
@@ -23,6 +24,7 @@ def test_from_downloads_to_search_and_reports(spark, tmp_path, capsys):
     assert "|processed|NULL|true|1|" in run("process", tmp_path / "calls.json", folder.parent)
     assert "|2|2|1|1|1|1|" in run("progress", tmp_path / "calls.json")
     assert "|0|0|0.0B|1|" in run("audit", folder.parent)
+    assert "|true|8|Revisãodopiloto|" in run("preview", folder.parent)
     run("import", folder.parent)
     run("index")
     run("follow", tmp_path / "inbox")
@@ -35,4 +37,9 @@ def test_from_downloads_to_search_and_reports(spark, tmp_path, capsys):
     assert run("check").count("|0|") == 14
     assert "|stored_calls|3|2|1|" in run("expire")
     assert "|stored_calls|1|1|" in run("compact")
+    superseded = run("superseded").split()
+    assert superseded and all(path.startswith(str(tmp_path)) for path in superseded)
+    for path in superseded:
+        shutil.rmtree(path)
     assert "|total|6|" in run("sizes")
+    assert "|1|8|" in run("search", "piloto")
