@@ -1,4 +1,4 @@
-"""The command line: ``python -m meetmill WORKSPACE COMMAND ...``. This is the only place that reads the clock unasked."""
+"""The command line: ``python -m meetmill WORKSPACE COMMAND ...``."""
 
 import argparse
 import logging
@@ -11,7 +11,7 @@ from meetmill.functions.lexemes import DEFAULT_ANALYZER
 from meetmill.functions.stemming import Stemming
 from meetmill.operators import artifacts, integrity, manifest
 from meetmill.operators.search import Clause
-from meetmill.plans import catalog, importing, maintenance, processing, reporting
+from meetmill.plans import catalog, extracting, importing, maintenance, processing, reporting
 from meetmill.plans.processing import Workspace
 from meetmill.plans.searching import search_store
 from meetmill.schemas import DELIVERIES
@@ -42,6 +42,11 @@ def _process(workspace: Workspace, options: Options) -> DataFrame:
     return outcomes.groupBy("outcome", "error", "loaded").count()
 
 
+def _documents(workspace: Workspace, options: Options) -> None:
+    """Write each processed call's document to a _final.json file of its own, in a new folder."""
+    print(extracting.save_document_files(workspace.outputs.read("documents"), options.folder), "files written")
+
+
 def _progress(workspace: Workspace, options: Options) -> DataFrame:
     """Show how far the manifest's calls have come."""
     listed = inputs.read_manifest(workspace.store.spark, options.manifest)
@@ -76,7 +81,9 @@ def _report(workspace: Workspace, options: Options) -> None:
 
 def _export(workspace: Workspace, options: Options) -> None:
     """Export the newest calls to a new folder."""
-    reporting.export_calls(workspace.store.calls(), options.folder, options.format, None if options.all else options.limit)
+    reporting.export_calls(
+        workspace.store.calls(), options.folder, options.format, None if options.all else options.limit
+    )
 
 
 def _index(workspace: Workspace, options: Options) -> None:
@@ -118,7 +125,7 @@ def _compact(workspace: Workspace, options: Options) -> DataFrame:
 
 def _sizes(workspace: Workspace, options: Options) -> DataFrame:
     """Show each table's rows and bytes."""
-    return maintenance.table_stats(workspace.store.tables(), maintenance.stored_bytes(workspace.store))
+    return maintenance.store_stats(workspace.store)
 
 
 def _superseded(workspace: Workspace, options: Options) -> None:
@@ -148,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(_process, "manifest", "downloads")
     option("--slices", type=int, default=1, help="save progress in this many parts")
+    command(_documents, "folder")
     command(_progress, "manifest")
     command(_audit, "downloads")
     command(_preview, "folder")

@@ -41,10 +41,8 @@ def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 date or time, taken as UTC if it names no zone."""
     day, *clock, fraction, zone = (F.regexp_extract(text, _ISO_8601, group) for group in range(1, 7))
     hour, minute, second = (F.lpad(part, 2, "0") for part in clock)
-    zone = F.coalesce(F.nullif(zone, F.lit("")), F.lit("Z"))
-    return F.format_string("%sT%s:%s:%s.%s0%s", F.nullif(day, F.lit("")), hour, minute, second, fraction, zone).try_cast(
-        "timestamp"
-    )
+    day, zone = F.nullif(day, F.lit("")), F.when(zone == "", "Z").otherwise(zone)
+    return F.format_string("%sT%s:%s:%s.%s0%s", day, hour, minute, second, fraction, zone).try_cast("timestamp")
 
 
 def month_of(day: Column | str) -> Column:

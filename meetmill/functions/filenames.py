@@ -11,9 +11,11 @@ from meetmill.functions.text import strip
 SEPARATOR = " - "
 UNSAFE_CHARACTERS = '<>:"/\\|?*'
 TITLE_LIMIT = 80
+NAME_LIMIT_BYTES = 255
 
-# The endings of a call's finished document and of its ten auxiliary files.
+# The endings of a call's finished document, now and formerly, and of its ten auxiliary files.
 FINAL_SUFFIX = "_final.json"
+OLD_FINAL_SUFFIX = "_unified.json"
 AUXILIARY_SUFFIXES = {
     "page": ".html",
     "audio": "_1.75x.mp3",
@@ -44,6 +46,14 @@ def file_stem(title: Column, day: Column, call_id: Column) -> Column:
     return F.concat_ws(SEPARATOR, safe_title(title), day, call_id)
 
 
+def document_file_name(title: Column, day: Column, call_id: Column) -> Column:
+    """The name of a call's finished document. The title is left out if it would make the name too long to store."""
+    with_title, without = (
+        F.concat(file_stem(text, day, F.url_encode(call_id)), F.lit(FINAL_SUFFIX)) for text in (title, F.lit(None))
+    )
+    return F.when(F.octet_length(with_title) <= NAME_LIMIT_BYTES, with_title).otherwise(without)
+
+
 def call_id_in(name: Column, suffix: str = "") -> Column:
     """The call id between a name's last separator and its ``suffix``; null if it lacks either."""
     stem = F.left(name, F.length(name) - len(suffix))

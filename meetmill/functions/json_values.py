@@ -64,7 +64,13 @@ def is_text_sql(value: str) -> str:
     return f"({is_string_sql(value)} OR {is_integer_sql(value)})"
 
 
-_LEAF_TESTS = {TEXT: is_text_sql, INT: is_integer_sql, LONG: is_integer_sql, DOUBLE: is_number_sql, FLAG: is_boolean_sql}
+_LEAF_TESTS = {
+    TEXT: is_text_sql,
+    INT: is_integer_sql,
+    LONG: is_integer_sql,
+    DOUBLE: is_number_sql,
+    FLAG: is_boolean_sql,
+}
 
 
 def typed_sql(value: str, shape: DataType, depth: int = 0) -> str:

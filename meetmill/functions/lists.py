@@ -11,44 +11,35 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def length_or_zero(items: Column | str) -> Column:
-    return F.coalesce(F.array_size(items), F.lit(0))
-
-
 def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
-def numbered(items: Column | str) -> Column:
-    """Each element as ``item``, beside its position ``seq`` from 0."""
-    return F.transform(items, lambda item, seq: F.struct(seq.alias("seq"), item.alias("item")))
-
-
 def runs(items: Column, field: str) -> Column:
     """Cut a list of structs into the lists of neighbours that agree in ``field``."""
 
-    def starts(rows: Column) -> Column:
-        return F.array_compact(
-            F.transform(rows, lambda row, at: F.when((at == 0) | ~row[field].eqNullSafe(F.get(rows, at - 1)[field]), at))
-        )
+    def cut(rows: Column) -> Column:
+        def position_if_first(row: Column, at: Column) -> Column:
+            return F.when((at == 0) | ~row[field].eqNullSafe(F.get(rows, at - 1)[field]), at)
 
-    def cut(rows: Column, firsts: Column) -> Column:
-        def run(first: Column, number: Column) -> Column:
+        def run(firsts: Column, number: Column) -> Column:
             last = F.coalesce(F.get(firsts, number + 1), F.size(rows)) - 1
             # slice() would copy the whole list for every run.
-            return F.transform(F.sequence(first, last), lambda at: rows[at])
+            return F.transform(F.sequence(firsts[number], last), lambda at: rows[at])
 
-        return F.transform(firsts, run)
+        starts = F.array_compact(F.transform(rows, position_if_first))
+        return bind(starts, lambda firsts: F.transform(firsts, lambda _, number: run(firsts, number)))
 
-    return bind(items, lambda rows: bind(starts(rows), lambda firsts: cut(rows, firsts)))
+    return bind(items, cut)
 
 
 def groups(items: Column, key: Callable[[Column], Column]) -> Column:
     """Group a list as ``(first_seq, key, items)``, with the groups and their items in order of appearance."""
-    keyed = F.transform(items, lambda item, seq: F.struct(key(item).alias("key"), seq.alias("seq"), item.alias("item")))
-    return F.sort_array(
-        F.transform(
-            runs(F.sort_array(keyed), "key"),
-            lambda run: F.struct(run[0]["seq"].alias("first_seq"), run[0]["key"].alias("key"), run["item"].alias("items")),
-        )
-    )
+
+    def keyed(item: Column, seq: Column) -> Column:
+        return F.struct(key(item).alias("key"), seq.alias("seq"), item.alias("item"))
+
+    def group(run: Column) -> Column:
+        return F.struct(run[0]["seq"].alias("first_seq"), run[0]["key"].alias("key"), run["item"].alias("items"))
+
+    return F.sort_array(F.transform(runs(F.sort_array(F.transform(items, keyed)), "key"), group))

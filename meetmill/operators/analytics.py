@@ -115,7 +115,9 @@ def monthly_activity(calls: DataFrame, months: int = 12) -> DataFrame:
             F.count_distinct("host_name").alias("unique_hosts"),
         )
     )
-    return top(activity, months, F.desc("month")).select("month", "place", "call_count", "total_duration", "unique_hosts")
+    return top(activity, months, F.desc("month")).select(
+        "month", "place", "call_count", "total_duration", "unique_hosts"
+    )
 
 
 def participant_activity(calls: DataFrame, participants: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
 """Audits of the download folder, worked out from a listing of its files. Nothing here touches a file."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.functions.filenames import AUXILIARY_SUFFIXES, FINAL_SUFFIX, SEPARATOR, call_id_in, size_label
+from meetmill.functions.filenames import (
+    AUXILIARY_SUFFIXES,
+    FINAL_SUFFIX,
+    OLD_FINAL_SUFFIX,
+    SEPARATOR,
+    call_id_in,
+    size_label,
+)
 from meetmill.functions.lists import or_empty
 from meetmill.operators.manifest import listed_ids
 
@@ -30,6 +38,28 @@ def missing_artifacts(manifest: DataFrame, files: DataFrame, kinds: Sequence[str
     return listed_ids(manifest).join(saved, "call_id", "left").select("call_id", F.explode(lacking).alias("kind"))
 
 
+def finished_ids(files: DataFrame) -> DataFrame:
+    """The calls that have a finished document."""
+    at_top = files.where(~F.col("file_path").contains("/"))
+    return at_top.select(call_id_in(F.col("file_path"), FINAL_SUFFIX).alias("call_id")).dropna().distinct()
+
+
+def plan_file_moves(files: DataFrame) -> DataFrame:
+    """Where the files at the top that follow an older layout belong, and whether that place is taken.
+
+    Documents with the old ending get the present one, and auxiliary files go into their call's folder.
+    """
+    path = F.col("file_path")
+    endings = "|".join(map(re.escape, AUXILIARY_SUFFIXES.values()))
+    stem = F.regexp_extract(path, rf"(?s)\A(.*{SEPARATOR}.*{SEPARATOR}.*?)(?:{endings})\z", 1)
+    target = F.when(stem != "", F.concat_ws("/", F.substring_index(stem, SEPARATOR, -2), path)).otherwise(
+        F.regexp_replace(path, re.escape(OLD_FINAL_SUFFIX) + r"\z", FINAL_SUFFIX)
+    )
+    moves = files.where(~path.contains("/")).select(path, target.alias("target_path")).where("target_path != file_path")
+    taken = files.selectExpr("file_path AS target_path", "true AS target_taken")
+    return moves.join(taken, "target_path", "left").select(*moves.columns, "target_taken").fillna(False)
+
+
 def _usage_per_finished_call(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     folder = F.when(path.contains("/"), F.substring_index(path, "/", 1))

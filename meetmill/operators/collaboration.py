@@ -84,7 +84,9 @@ def regular_links(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> Da
             "name", "other", "calls", "elsewhere + coalesce(in_largest, 0) AS shared"
         )
     else:
-        pairs = network(seats).selectExpr("name_a AS name", "name_b AS other", "shared_calls AS shared").join(people, "name")
+        pairs = network(seats).selectExpr(
+            "name_a AS name", "name_b AS other", "shared_calls AS shared"
+        ).join(people, "name")
     shared = F.col("shared")
     return (
         pairs.where(shared >= min_shared)
@@ -107,7 +109,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     while True:
         lifted = with_lowest_neighbour_of("low", links).selectExpr("coalesce(lowest, low) AS low", "high").distinct()
-        joined = with_lowest_neighbour_of("high", lifted).selectExpr("lowest AS low", "if(low = lowest, high, low) AS high")
+        joined = with_lowest_neighbour_of("high", lifted).selectExpr(
+            "lowest AS low", "if(low = lowest, high, low) AS high"
+        )
         links = materialize(joined.distinct(), "links")
         ends = links.selectExpr("stack(2, low, 0, high, 1) AS (node, is_high)").groupBy("node")
         if ends.agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
@@ -139,7 +143,9 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         return no_rows(seats.sparkSession, record(name=TEXT, contacts=LONG, strength=LONG, influence=DOUBLE))
     ranks = _page_rank(seats, people, mean_strength, damping, tolerance)
     further = (
-        _met_outside_largest_call(seats, people, F.expr("name != other")).where("in_largest IS NULL").groupBy("name").count()
+        _met_outside_largest_call(
+            seats, people, F.expr("name != other")
+        ).where("in_largest IS NULL").groupBy("name").count()
     )
     return (
         people.join(ranks, "name")
@@ -165,7 +171,9 @@ def _plain_step(seats: DataFrame, state: DataFrame, damping: float) -> DataFrame
     )
 
 
-def _page_rank(seats: DataFrame, people: DataFrame, mean_strength: float, damping: float, tolerance: float) -> DataFrame:
+def _page_rank(
+    seats: DataFrame, people: DataFrame, mean_strength: float, damping: float, tolerance: float
+) -> DataFrame:
     """Ranks that average 1.
 
     Links are undirected, which allows Chebyshev acceleration: about a third of the power method's steps.

@@ -47,7 +47,9 @@ def cue_list(keep_entities: bool = False) -> Column:
     return F.transform(
         parts,
         lambda cue: F.struct(
-            cue["0"].alias("cue_id"), strip(cue["1"]).alias("speaker_name"), strip(clean(drop_tags(cue["2"]))).alias("text")
+            cue["0"].alias("cue_id"), strip(cue["1"]).alias("speaker_name"), strip(
+                clean(drop_tags(cue["2"]))
+            ).alias("text")
         ),
     )
 

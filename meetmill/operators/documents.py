@@ -27,6 +27,10 @@ def _field(name: str) -> str:
     return read_sql(f"json.`{name}`", CALL_DOCUMENT[name].dataType)
 
 
+# Only an absent status takes the default; an explicit null stays.
+_STATUS = f"nvl2(json.status, {_field('status')}, '{EXTRACTED}') AS status"
+
+
 def parse_documents(deliveries: DataFrame) -> DataFrame:
     """Parse each ``body`` and judge it.
 
@@ -68,6 +72,23 @@ def preview_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def conform_documents(parsed: DataFrame) -> DataFrame:
+    """Each readable document in its declared types, with empty lists, false host flags and a status filled in."""
+    typed = parsed.where("json IS NOT NULL").selectExpr(
+        "load_seq", *(f"{_field(name)} AS `{name}`" for name in CALL_DOCUMENT.names if name != "status"), _STATUS
+    )
+    defaults = {
+        "participants": "transform(nvl(participants, array()), p -> (p.speaker_id, p.name, p.is_host IS TRUE))",
+        "summary": """struct(
+            summary.purpose,
+            nvl(summary.key_takeaways, array()),
+            transform(nvl(summary.topics, array()), t -> (t.title, nvl(t.points, array()))),
+            nvl(summary.next_steps, array()))""",
+        "questions": "nvl(questions, array())",
+    }
+    return typed.withColumns({name: F.expr(sql).cast(CALL_DOCUMENT[name].dataType) for name, sql in defaults.items()})
+
+
 def flatten_documents(parsed: DataFrame) -> DataFrame:
     """Add the columns of a calls row, and the document's ``questions``.
 
@@ -90,7 +111,7 @@ def flatten_documents(parsed: DataFrame) -> DataFrame:
         f"{_field('summary')} AS summary_data",
         f"coalesce({_field('participants')}, array()) AS participants_data",
         f"nvl2(json.transcript_text, struct({_field('transcript_text')} AS transcript_text), NULL) AS transcript_data",
-        f"nvl2(json.status, {_field('status')}, '{EXTRACTED}') AS status",
+        _STATUS,
         "nvl2(json.duration, load_seq, NULL) AS duration_seq",
         "nvl2(json.transcript_text, load_seq, NULL) AS transcript_seq",
     )

@@ -78,5 +78,7 @@ def count_mismatches(tables: CallTables) -> DataFrame:
     """The calls and child tables whose rows disagree with the stored count, as broken or doubled loads leave them."""
     calls = with_child_row_counts(tables.calls.select("id", *STORED_COUNTS.values()), tables)
     pairs = ", ".join(f"'{table}', bigint(coalesce({count}, 0)), {table}" for table, count in STORED_COUNTS.items())
-    stacked = calls.selectExpr("id", f"stack({len(STORED_COUNTS)}, {pairs}) AS (child_table, stored_count, actual_count)")
+    stacked = calls.selectExpr(
+        "id", f"stack({len(STORED_COUNTS)}, {pairs}) AS (child_table, stored_count, actual_count)"
+    )
     return stacked.where("stored_count != actual_count")

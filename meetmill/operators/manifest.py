@@ -31,7 +31,9 @@ def settle_entries(manifest: DataFrame, today: date) -> DataFrame:
         F.nullif("date_formatted", F.lit("")), free_form_date(F.col("date_text")).cast("string"), F.lit(str(today))
     )
     is_complete = F.expr("call_id IS NOT NULL AND url IS NOT NULL AND title IS NOT NULL")
-    return manifest.select("entry_no", "call_id", "url", "title", is_complete.alias("is_complete"), day.alias("day_text"))
+    return manifest.select(
+        "entry_no", "call_id", "url", "title", is_complete.alias("is_complete"), day.alias("day_text")
+    )
 
 
 def entry_durations(manifest: DataFrame) -> DataFrame:
@@ -57,7 +59,10 @@ def name_files(manifest: DataFrame, today: date) -> DataFrame:
     return named.selectExpr(
         "*",
         f"file_stem || '{FINAL_SUFFIX}' AS final_path",
-        *(f"folder_name || '/' || file_stem || '{suffix}' AS {kind}_path" for kind, suffix in AUXILIARY_SUFFIXES.items()),
+        *(
+            f"folder_name || '/' || file_stem || '{suffix}' AS {kind}_path"
+            for kind, suffix in AUXILIARY_SUFFIXES.items()
+        ),
     )
 
 

@@ -36,14 +36,14 @@ def new_uuid(run_time: datetime) -> Column:
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
 
 
-def apply_revisions(folded: DataFrame, calls: DataFrame, run_time: datetime) -> DataFrame:
-    """Complete folded revisions to the rows that an upsert writes.
+def revised_calls(revisions: DataFrame, calls: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that an upsert of the revisions writes to the calls table.
 
     A stored call keeps its uuid and creation time, and its duration or transcript where no document has one.
     """
     stored = calls.select("id", F.struct("uuid", "created_at", *_STICKY).alias("stored"))
     old = F.col("stored")
-    written = folded.join(stored, "id", "left").withColumns(
+    written = fold_revisions(revisions).join(stored, "id", "left").withColumns(
         {
             "uuid": F.when(old.isNull(), new_uuid(run_time)).otherwise(old["uuid"]),
             "created_at": F.when(old.isNull(), run_time).otherwise(old["created_at"]),
@@ -57,7 +57,9 @@ def apply_revisions(folded: DataFrame, calls: DataFrame, run_time: datetime) ->
 def new_calls(revisions: DataFrame, calls: DataFrame, run_time: datetime) -> DataFrame:
     """The rows that an insert-only load adds: the first document of each id that is not stored."""
     firsts = earliest_per(revisions, "id", "load_seq").join(calls, "id", "left_anti")
-    stamped = firsts.withColumns({"uuid": new_uuid(run_time), "created_at": F.lit(run_time), "updated_at": F.lit(run_time)})
+    stamped = firsts.withColumns(
+        {"uuid": new_uuid(run_time), "created_at": F.lit(run_time), "updated_at": F.lit(run_time)}
+    )
     return stamped.selectExpr(*CALLS.names, "questions")
 
 
@@ -79,7 +81,9 @@ def delete_calls(tables: CallTables, ids: DataFrame) -> CallTables:
 
 def call_ids_by_table(tables: dict[str, DataFrame]) -> DataFrame:
     """One ``(table_name, id)`` per row of the named tables."""
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", f"{call_key(name)} AS id") for name, rows in tables.items())
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"{call_key(name)} AS id") for name, rows in tables.items()
+    )
 
 
 def with_child_row_counts(calls: DataFrame, tables: CallTables) -> DataFrame:
@@ -103,6 +107,8 @@ def row_counts(tables: CallTables, name: str = "row_count") -> DataFrame:
 def rows_and_calls(tables: CallTables) -> DataFrame:
     """One row per table with its numbers of rows and of distinct calls."""
     return union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {call_key(table)}) AS distinct_calls")
+        rows.selectExpr(
+            f"'{table}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {call_key(table)}) AS distinct_calls"
+        )
         for table, rows in tables.by_name().items()
     )

@@ -169,7 +169,9 @@ def summary_cards(metadata: DataFrame) -> DataFrame:
             "roster": F.expr("transform(speakers, s -> if(s.is_host, 'Host: ', 'Participante: ') || nvl(s.name, ''))"),
             "preview": F.transform(
                 preview_list(),
-                lambda quote: F.concat(cue_line(quote["cue_id"], quote["text"].substr(1, CARD_PREVIEW_LENGTH)), F.lit("...")),
+                lambda quote: F.concat(
+                    cue_line(quote["cue_id"], quote["text"].substr(1, CARD_PREVIEW_LENGTH)), F.lit("...")
+                ),
             ),
         }
     )

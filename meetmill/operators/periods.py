@@ -71,7 +71,9 @@ def period_summary(
             ),
             calls.select(*_label("company", "company_domain")),
             tables.participants.join(calls, "call_id", "left_semi").select(*_label("person", "name")),
-            join_totals(tables.topics, calls, ["call_id"]).select(*_label("topic", "title"), topic_weight.alias("score")),
+            join_totals(tables.topics, calls, ["call_id"]).select(
+                *_label("topic", "title"), topic_weight.alias("score")
+            ),
         ]
     )
     tallies = mentions.groupBy("kind", "label").agg(

@@ -1,15 +1,19 @@
 """The analytics report as one nested row, and the flat figures and chart series drawn from it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructField
 
 from meetmill.operators import analytics
 from meetmill.operators.common import union_all
 from meetmill.tables import CallTables
 
 # The report's ranked sections, each with the column that labels its rows.
-SECTION_LABELS = {"top_hosts": "host_name", "monthly_activity": "month", "top_topics": "title", "top_participants": "name"}
+SECTION_LABELS = {
+    "top_hosts": "host_name",
+    "monthly_activity": "month",
+    "top_topics": "title",
+    "top_participants": "name",
+}
 
 
 def _sections(tables: CallTables) -> dict[str, DataFrame]:
@@ -34,21 +38,22 @@ def analytics_report(tables: CallTables) -> DataFrame:
     return rows.selectExpr(*((ranking if name in SECTION_LABELS else single).format(name) for name in sections))
 
 
+def _figures_sql(section: StructField) -> str:
+    """A section as a list of figures, one for each row and numeric column."""
+    name, label = section.name, SECTION_LABELS.get(section.name)
+    if label:
+        rows, columns, place, text = name, section.dataType.elementType.names, "row.place", f"string(row.{label})"
+    else:
+        rows, columns, place, text = f"array({name})", section.dataType.names, "1", "string(NULL)"
+    metrics = (column for column in columns if column not in ("place", label))
+    figures = ", ".join(f"('{name}', int({place}), '{metric}', {text}, double(row.{metric}))" for metric in metrics)
+    return f"flatten(transform({rows}, row -> array({figures})))"
+
+
 def report_figures(report: DataFrame) -> DataFrame:
     """A report as one row per section, place and metric."""
-    lists = []
-    for section in report.schema:
-        name, label = section.name, SECTION_LABELS.get(section.name)
-        ranked = isinstance(section.dataType, ArrayType)
-        columns = (section.dataType.elementType if ranked else section.dataType).names
-        place, text = ("row.place", f"string(row.{label})") if ranked else ("1", "string(NULL)")
-        figures = ", ".join(
-            f"struct('{name}' AS section, {place} AS place, '{metric}' AS metric, {text} AS label, double(row.{metric}) AS value)"
-            for metric in columns
-            if metric not in ("place", label)
-        )
-        lists.append(f"flatten(transform({name if ranked else f'array({name})'}, row -> array({figures})))")
-    return report.select(F.inline(F.concat(*map(F.expr, lists))))
+    figures = ", ".join(map(_figures_sql, report.schema))
+    return report.selectExpr(f"inline(concat({figures})) AS (section, place, metric, label, value)")
 
 
 def dashboard_series(calls: DataFrame, topics: DataFrame) -> DataFrame:

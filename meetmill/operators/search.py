@@ -79,7 +79,8 @@ def _occurs(phrase: Phrase) -> Column:
 def _matches(postings: DataFrame, calls: DataFrame, search: Search) -> DataFrame:
     """The matching calls with ``first_clause`` and their ``hits`` of the search's lexemes, in text order."""
     weight = " ".join(f"WHEN '{letter}' THEN {value}D" for letter, value in WEIGHTS.items())
-    own_hits = f"zip_with(positions, split(weights, ''), (position, w) -> struct(position, lexeme, CASE w {weight} END AS weight))"
+    hit = f"struct(position, lexeme, CASE letter {weight} END AS weight)"
+    own_hits = f"zip_with(positions, split(weights, ''), (position, letter) -> {hit})"
     # A group holds at most one row per lexeme of the search.
     hits = (
         postings.where(F.col("lexeme").isin(search.lexemes))
@@ -126,7 +127,9 @@ def _proximity_score() -> Column:
     counts = f"hits[j].lexeme != hit.lexeme AND {distance} <= {MAX_DISTANCE}"
     partners = f"sequence(i, least(i + {MAX_DISTANCE}, size(hits) - 1))"
     remoteness = f"aggregate({partners}, 1D, (product, j) -> if({counts}, product * (1 - {closeness}), product))"
-    return F.expr(f"1 - aggregate(transform(hits, (hit, i) -> {remoteness}), 1D, (product, factor) -> product * factor)")
+    return F.expr(
+        f"1 - aggregate(transform(hits, (hit, i) -> {remoteness}), 1D, (product, factor) -> product * factor)"
+    )
 
 
 def rank_calls(postings: DataFrame, calls: DataFrame, search: Search, limit: int = 20) -> DataFrame:

@@ -41,16 +41,21 @@ def hit_list(words: Column, analyzer: Analyzer, only: Collection[str] | None = N
     """Tokens as ``(lexeme, position)``, counted from 1. A stop word takes up a position and is dropped."""
 
     def hit(token: Column, index: Column) -> Column:
-        found = F.struct(analyzer.lexeme(token).alias("lexeme"), (index + 1).alias("position"))
-        if only is None:
-            return found
-        return F.when(reduce(or_, (token.startswith(analyzer.root(lexeme)) for lexeme in only), F.lit(False)), found)
+        return F.struct(analyzer.lexeme(token).alias("lexeme"), (index + 1).alias("position"))
 
-    hits = F.transform(words, hit)
-    return F.filter(hits, lambda found: found["lexeme"].isNotNull() if only is None else found["lexeme"].isin(list(only)))
+    if only is None:
+        return F.filter(F.transform(words, hit), lambda found: found["lexeme"].isNotNull())
 
+    def hit_if_possible(token: Column, index: Column) -> Column:
+        has_a_root = reduce(or_, (token.startswith(analyzer.root(lexeme)) for lexeme in only), F.lit(False))
+        return F.when(has_a_root, hit(token, index))
 
-def build_postings(calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, only: Collection[str] | None = None) -> DataFrame:
+    return F.filter(F.transform(words, hit_if_possible), lambda found: found["lexeme"].isin(list(only)))
+
+
+def build_postings(
+    calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, only: Collection[str] | None = None
+) -> DataFrame:
     """The index rows of the calls. ``weights`` has a letter per position: A title, B host, C purpose, D transcript.
 
     ``only`` gives just the rows of some lexemes, which is all that one search needs when no index is stored.
@@ -82,10 +87,10 @@ def refresh_postings(postings: DataFrame, written_calls: DataFrame, analyzer: An
 def vocabulary(calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
     """Every searchable token with its lexeme (null for a stop word), its occurrences and its number of calls."""
     # A call's distinct tokens follow its tokens in one list, so two plain counts replace a distinct count per token.
-    listed = _tokenized(calls).selectExpr(
-        "size(tokens) AS in_text", "concat(tokens, array_distinct(tokens)) AS tokens"
-    ).selectExpr("in_text", "posexplode_outer(tokens) AS (place, token)")
-    counts = listed.dropna(subset="token").groupBy("token").agg(
-        F.expr("count_if(place < in_text) AS occurrences"), F.expr("count_if(place >= in_text) AS call_count")
+    counts = (
+        _tokenized(calls)
+        .selectExpr("size(tokens) AS in_text", "posexplode(concat(tokens, array_distinct(tokens))) AS (place, token)")
+        .groupBy("token")
+        .agg(F.expr("count_if(place < in_text) AS occurrences"), F.expr("count_if(place >= in_text) AS call_count"))
     )
     return counts.select("token", analyzer.lexeme(F.col("token")).alias("lexeme"), "occurrences", "call_count")

@@ -26,6 +26,8 @@ SENTENCE_BREAK = r"(?U)(?<=[.!?…])\s+|\s*\n\s*"
 _DOUBT = 3
 # Words added to every sentence's length, so that a lone word does not outscore a statement.
 _PADDING = 4
+
+_ROW_BYTES = 64
 _BROADCAST_BYTES = 32 * 1024**2
 
 
@@ -40,49 +42,60 @@ def summarized_transcripts(calls: DataFrame) -> DataFrame:
 def word_chances(examples: DataFrame) -> DataFrame:
     """Per topic and word, a column for each section: the chance that the word gets there from the transcript."""
     texts = F.array("text", *(F.expr(f"concat_ws(' ', {source})") for _, source in SECTIONS.values()))
-    words = examples.select("label", once(F.transform(texts, lambda text: F.array_distinct(content_words(text)))).alias("w"))
-    # List 0 holds the words that were said; list n those of them that section n has too.
-    kept = words.selectExpr("label AS topic", "posexplode(transform(w, own -> array_intersect(w[0], own))) AS (list, words)")
+    word_sets = F.transform(texts, lambda text: F.array_distinct(content_words(text)))
+    # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
+    sightings = (
+        examples.select(F.col("label").alias("topic"), once(word_sets).alias("sets"))
+        .selectExpr("topic", "posexplode(transform(sets, own -> array_intersect(sets[0], own))) AS (n, words)")
+        .selectExpr("topic", "n", "explode(words) AS word")
+    )
     chances = (
-        F.expr(f"count_if(list = {number}) / (count_if(list = 0) + {_DOUBT}) AS {section}")
+        F.expr(f"count_if(n = {number}) / (count_if(n = 0) + {_DOUBT}) AS {section}")
         for number, section in enumerate(SECTIONS, start=1)
     )
-    learned = kept.selectExpr("topic", "list", "explode(words) AS word").groupBy("topic", "word").agg(*chances)
+    learned = sightings.groupBy("topic", "word").agg(*chances)
     return materialize(learned.where(F.greatest(*SECTIONS) > 0), "word-chances")
 
 
-def summarize_texts(transcripts: DataFrame, model: TopicModel, chances: DataFrame) -> DataFrame:
-    """The summary of each ``(call_id, text)``. No sentence is used twice, and questions are not used at all."""
-    statements = F.filter(F.split("text", SENTENCE_BREAK), lambda sentence: (sentence != "") & ~sentence.endswith("?"))
-    calls = materialize(
-        model.predict(transcripts).select(
-            "call_id", F.col("predicted_topic").alias("topic"), F.array_distinct(statements).alias("sentences")
-        ),
-        "sentences",
-    )
+def _sentence_scores(calls: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per call, the ``scores`` of its sentences for every section."""
     words = (
         calls.selectExpr("call_id", "topic", "posexplode(sentences) AS (number, sentence)")
         .withColumn("words", once(F.array_distinct(content_words("sentence"))))
         .selectExpr("call_id", "topic", "number", "size(words) AS length", "explode(words) AS word")
     )
-    # The planner cannot see how many words the sentences hold, so the join is chosen here.
-    fits_in_memory = chances.agg(F.expr("count(*) * 64 + coalesce(sum(octet_length(topic || word)), 0)")).first()[0] <= _BROADCAST_BYTES
+    # The planner cannot see how many words the sentences hold, so the kind of join is chosen here.
+    [size] = chances.selectExpr(f"coalesce(sum({_ROW_BYTES} + octet_length(topic || word)), 0)").first()
     scores = (
-        words.join(chances.hint("broadcast" if fits_in_memory else "merge"), ["topic", "word"])
+        words.join(chances.hint("broadcast" if size <= _BROADCAST_BYTES else "merge"), ["topic", "word"])
         .groupBy("call_id", "number", "length")
         .agg(*(F.expr(f"round(sum({section}) / (length + {_PADDING}), 9) AS {section}") for section in SECTIONS))
     )
     # What is collected for a call is smaller than the one row that its transcript came in.
-    scored = scores.groupBy("call_id").agg(F.collect_list(F.struct("number", *SECTIONS)).alias("scores"))
+    return scores.groupBy("call_id").agg(F.collect_list(F.struct("number", *SECTIONS)).alias("scores"))
 
-    chosen = calls.join(scored, "call_id", "left").withColumn("used", F.expr("cast(array() AS array<int>)"))
+
+def _choose(scored: DataFrame) -> DataFrame:
+    """Let each section in turn take its best sentences that are not used yet."""
+    chosen = scored.selectExpr("*", "cast(array() AS array<int>) AS used")
     for section, (count, _) in SECTIONS.items():
         candidates = f"filter(coalesce(scores, array()), s -> s.{section} > 0)"
         best_first = f"sort_array(transform({candidates}, s -> struct(-s.{section}, s.number AS number))).number"
-        chosen = chosen.selectExpr("*", f"slice(array_except({best_first}, used), 1, {count}) AS picks").selectExpr(
-            "* EXCEPT (used, picks)", "concat(used, picks) AS used", f"transform(sort_array(picks), n -> sentences[n]) AS {section}"
+        picked = chosen.selectExpr("*", f"slice(array_except({best_first}, used), 1, {count}) AS picks")
+        chosen = picked.selectExpr(
+            "* EXCEPT (used, picks)",
+            "concat(used, picks) AS used",
+            f"transform(sort_array(picks), number -> sentences[number]) AS {section}",
         )
-    return chosen.selectExpr(
+    return chosen
+
+
+def summarize_texts(transcripts: DataFrame, model: TopicModel, chances: DataFrame) -> DataFrame:
+    """The summary of each ``(call_id, text)``. No sentence is used twice, and questions are not used at all."""
+    statements = F.filter(F.split("text", SENTENCE_BREAK), lambda sentence: (sentence != "") & ~sentence.endswith("?"))
+    tagged = model.predict(transcripts).withColumnRenamed("predicted_topic", "topic")
+    calls = materialize(tagged.select("call_id", "topic", F.array_distinct(statements).alias("sentences")), "sentences")
+    return _choose(calls.join(_sentence_scores(calls, chances), "call_id", "left")).selectExpr(
         "call_id",
         "coalesce(get(purpose, 0), get(sentences, 0)) AS purpose",
         "key_takeaways",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.functions.durations import clock_label
-from meetmill.functions.lists import bind, groups, length_or_zero, or_empty
+from meetmill.functions.lists import bind, groups, or_empty
 from meetmill.functions.text import or_blank, shorten
 
 # An utterance that holds any of these is taken for a question.
@@ -56,7 +56,9 @@ def speaker_list(utterances: Column | str, with_segments: bool = False) -> Colum
 
     def describe(group: Column) -> Column:
         own = group["items"]
-        time = F.aggregate(own, F.lit(0).cast("long"), lambda total, u: total + F.zeroifnull(u["end_ms"] - u["start_ms"]))
+        time = F.aggregate(
+            own, F.lit(0).cast("long"), lambda total, u: total + F.zeroifnull(u["end_ms"] - u["start_ms"])
+        )
         fields = [
             group["key"].alias("speaker"),
             own[0]["channel"].alias("channel"),
@@ -146,7 +148,9 @@ def speaker_reports(transcriptions: DataFrame) -> DataFrame:
 
 def transcript_text(utterances: Column | str, name: Callable[[Column], Column] = stand_in_name) -> Column:
     """All utterances in list order as ``Speaker A: text`` paragraphs; ``name`` turns a label into what is shown."""
-    paragraphs = F.transform(or_empty(utterances), lambda u: F.concat(name(_label(u)), F.lit(": "), or_blank(u["text"])))
+    paragraphs = F.transform(
+        or_empty(utterances), lambda u: F.concat(name(_label(u)), F.lit(": "), or_blank(u["text"]))
+    )
     return F.array_join(paragraphs, "\n\n")
 
 
@@ -155,12 +159,14 @@ def transcript_texts(transcriptions: DataFrame) -> DataFrame:
     return transcriptions.select(
         "transcription_id",
         "call_id",
-        length_or_zero("utterances").alias("utterance_count"),
+        F.size(or_empty("utterances")).alias("utterance_count"),
         transcript_text("utterances").alias("transcript_text"),
     )
 
 
-def question_list(utterances: Column | str, markers: Sequence[str] = QUESTION_MARKERS, whole_words: bool = False) -> Column:
+def question_list(
+    utterances: Column | str, markers: Sequence[str] = QUESTION_MARKERS, whole_words: bool = False
+) -> Column:
     """The utterances that hold a marker anywhere in their text, as ``(speaker_id, question)``.
 
     Markers also match inside words, so ``qualidade`` makes a question, unless ``whole_words`` is set.

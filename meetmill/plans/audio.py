@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.operators.artifacts import saved_kinds
+from meetmill.operators.artifacts import finished_ids, saved_kinds
 from meetmill.operators.manifest import media_urls, name_files
 from meetmill.session import materialize
 
@@ -29,8 +29,10 @@ OUTCOME_COLUMNS = ("call_id", "media_url", "audio_path", "state", "error")
 
 
 def ffmpeg_command(media_url: str, target: Path, headers: str = "") -> list[str]:
-    """The command that saves a playlist's sound as sped-up MP3. The address comes from a page, so only the web is allowed."""
-    source = ["-protocol_whitelist", "http,https,tcp,tls,crypto", *(["-headers", headers] if headers else []), "-i", media_url]
+    """The command that saves a playlist's sound as sped-up MP3."""
+    # The address comes from a page, so it must not be able to name a local file.
+    web_only = ["-protocol_whitelist", "http,https,tcp,tls,crypto"]
+    source = [*web_only, *(["-headers", headers] if headers else []), "-i", media_url]
     sound = ["-vn", "-af", f"atempo={AUDIO_SPEED}", "-b:a", AUDIO_BITRATE, "-f", "mp3"]
     return ["ffmpeg", "-nostdin", "-loglevel", "error", *source, *sound, str(target)]
 
@@ -56,16 +58,22 @@ class SpeechService:
 
 
 def pending_transcriptions(manifest: DataFrame, pages: DataFrame, files: DataFrame, today: date) -> DataFrame:
-    """The listed calls without a transcript, in the ``state`` ``needs_audio``, ``needs_transcript`` or ``no_media``."""
+    """The listed calls with neither a transcript nor a finished document.
+
+    Their ``state`` is ``needs_audio``, ``needs_transcript`` or ``no_media``.
+    """
     saved = saved_kinds(files, ("audio", "transcript")).groupBy("call_id").agg(
-        F.expr("max(file_path) FILTER (WHERE kind = 'audio') AS saved_audio"), F.expr("bool_or(kind = 'transcript') AS finished")
+        F.expr("max(file_path) FILTER (WHERE kind = 'audio') AS saved_audio"), F.expr(
+            "bool_or(kind = 'transcript') AS finished"
+        )
     )
     calls = name_files(manifest, today).join(media_urls(manifest, pages), "call_id").join(saved, "call_id", "left")
-    return calls.where("finished IS NOT TRUE").selectExpr(
+    unfinished = calls.where("finished IS NOT TRUE").join(finished_ids(files), "call_id", "left_anti")
+    return unfinished.selectExpr(
         "call_id",
         "media_url",
         "coalesce(saved_audio, audio_path) AS audio_path",
-        "CASE WHEN saved_audio IS NOT NULL THEN 'needs_transcript' WHEN failed THEN 'no_media' ELSE 'needs_audio' END AS state",
+        "nvl2(saved_audio, 'needs_transcript', nvl2(media_url, 'needs_audio', 'no_media')) AS state",
         "string(NULL) AS error",
         "transcript_path",
         "transcript_details_path",

@@ -66,11 +66,13 @@ SUMMARY_FUNCTION = """
     ),
     with_people AS (
         SELECT period.*, coalesce(people, 1) AS people
-        FROM period LEFT JOIN (SELECT call_id, count(*) AS people FROM {db}call_participants GROUP BY ALL) USING (call_id)
+        FROM period
+        LEFT JOIN (SELECT call_id, count(*) AS people FROM {db}call_participants GROUP BY ALL) USING (call_id)
     ),
     weighted AS (
         SELECT with_people.*, people * coalesce(topics, 1) AS weight
-        FROM with_people LEFT JOIN (SELECT call_id, count(*) AS topics FROM {db}call_topics GROUP BY ALL) USING (call_id)
+        FROM with_people
+        LEFT JOIN (SELECT call_id, count(*) AS topics FROM {db}call_topics GROUP BY ALL) USING (call_id)
     ),
     mentions (kind, label, score, minutes) AS (
         SELECT 'host', host_name, weight, duration_minutes FROM weighted
@@ -158,6 +160,8 @@ def object_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """The rows found by querying each published table and view by name."""
     kinds = {**dict.fromkeys(SQL_NAMES.values(), "table"), **dict.fromkeys(VIEWS, "view")}
     return union_all(
-        spark.table(f"{database}.{name}").selectExpr(f"'{name}' AS object_name", f"'{kind}' AS object_kind", "count(*) AS row_count")
+        spark.table(f"{database}.{name}").selectExpr(
+            f"'{name}' AS object_name", f"'{kind}' AS object_kind", "count(*) AS row_count"
+        )
         for name, kind in kinds.items()
     )

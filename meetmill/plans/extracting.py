@@ -1,18 +1,23 @@
-"""Extraction steps that can be run by themselves. Each parses its input once and also lists what it had to leave out."""
+"""Extraction steps that can be run by themselves. Each parses its input once."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meetmill.functions.filenames import document_file_name
 from meetmill.operators import assembly, pages, transcripts
-from meetmill.schemas import PAGE_METADATA
+from meetmill.schemas import CALL_DOCUMENT, PAGE_METADATA
 from meetmill.session import in_parallel, materialize
-from meetmill.sources.datasets import save_json, save_table
+from meetmill.sources.datasets import JSON_OPTIONS, save_json, save_table
+from meetmill.sources.whole_files import write_files
 
 
 def save_page_metadata(saved_pages: DataFrame, folder: str, run_time: datetime) -> DataFrame:
     """Write nested ``metadata`` and the ``unusable_pages`` as JSON, and return the flat metadata."""
-    parsed = pages.parse_pages(saved_pages).select(*pages.METADATA_COLUMNS, "problem", *pages.metadata_sections(run_time))
+    parsed = pages.parse_pages(saved_pages).select(
+        *pages.METADATA_COLUMNS, "problem", *pages.metadata_sections(run_time)
+    )
     parsed = materialize(parsed, "page-metadata")
     usable, unusable = parsed.where("problem IS NULL"), parsed.where("problem IS NOT NULL")
     in_parallel(
@@ -41,3 +46,10 @@ def save_documents(saved_pages: DataFrame, transcriptions: DataFrame, folder: st
         ],
     )
     return documents
+
+
+def save_document_files(documents: DataFrame, folder: str) -> int:
+    """Write each finished document to its own ``_final.json`` file in a new folder; return the number of files."""
+    name = document_file_name(F.col("title"), F.col("date_formatted"), F.col("call_id"))
+    body = F.to_json(F.struct(*CALL_DOCUMENT.names), {**JSON_OPTIONS, "pretty": "true"})
+    return write_files(documents.select(name.alias("file_path"), body.alias("content")), folder)

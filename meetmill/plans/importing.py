@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meetmill.operators import documents, merge
 from meetmill.operators.common import latest_per, replace_rows
 from meetmill.operators.validation import fault_list
-from meetmill.session import materialize
+from meetmill.session import Keep, materialize, scratch_tables
 from meetmill.sources.inputs import read_documents
 from meetmill.sources.store import QUARANTINE, WARNINGS, CallStore
 
@@ -28,7 +28,7 @@ class ImportCounts:
     with_warnings: int
 
 
-def stage_documents(deliveries: DataFrame) -> tuple[DataFrame, ImportCounts]:
+def stage_documents(deliveries: DataFrame, keep: Keep) -> tuple[DataFrame, ImportCounts]:
     """Parse, judge, validate and flatten documents in a single pass, for all the writes that follow."""
     parsed = documents.parse_documents(deliveries).withColumn("faults", fault_list())
     tally = Observation()
@@ -39,7 +39,7 @@ def stage_documents(deliveries: DataFrame) -> tuple[DataFrame, ImportCounts]:
         F.expr("count(reason) AS failed"),
         F.expr("count_if(size(faults) > 0) AS with_warnings"),
     )
-    staged = materialize(counted, "documents")
+    staged = keep(counted)
     counts = ImportCounts(**tally.get)
     if counts.with_warnings:
         log.warning("%d of %d documents break the document model; see %s", counts.with_warnings, counts.total, WARNINGS)
@@ -54,24 +54,20 @@ def problem_records(staged: DataFrame) -> Mapping[str, DataFrame]:
     }
 
 
-def revised_calls(store: CallStore, revisions: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows that the revisions' calls have after an upsert, computed once for the six tables and the index."""
-    return materialize(merge.apply_revisions(merge.fold_revisions(revisions), store.calls(), run_time), "revised-calls")
-
-
-def import_documents(store: CallStore, deliveries: DataFrame, run_time: datetime, insert_only: bool = False) -> ImportCounts:
+def import_documents(
+    store: CallStore, deliveries: DataFrame, run_time: datetime, insert_only: bool = False
+) -> ImportCounts:
     """Upsert the acceptable documents in ``load_seq`` order, replace their child rows and quarantine the others.
 
     With ``insert_only`` stored calls are left alone and a new call takes its first document. The store changes in
     one step at the end, so an import that was stopped can simply be run again.
     """
-    staged, counts = stage_documents(deliveries)
-    revisions = documents.accepted(staged)
-    if insert_only:
-        written = materialize(merge.new_calls(revisions, store.calls(), run_time), "new-calls")
-    else:
-        written = revised_calls(store, revisions, run_time)
-    store.upsert(documents.normalize(written), problem_records(staged))
+    calls_to_write = merge.new_calls if insert_only else merge.revised_calls
+    with scratch_tables(store.spark) as keep:
+        staged, counts = stage_documents(deliveries, keep)
+        revisions = documents.accepted(staged)
+        written = keep(calls_to_write(revisions, store.calls_among(revisions), run_time))
+        store.upsert(documents.normalize(written), problem_records(staged))
     log.info("Imported %d of %d documents; %d failed", counts.imported, counts.total, counts.failed)
     return counts
 
@@ -84,7 +80,7 @@ def preview_folder(spark: SparkSession, folder: str, load_seq: Column | None = N
 def import_folder(
     store: CallStore, folder: str, run_time: datetime, insert_only: bool = False, load_seq: Column | None = None
 ) -> ImportCounts:
-    """:func:`import_documents` for a folder of ``_final.json`` files, oldest first unless ``load_seq`` says otherwise."""
+    """:func:`import_documents` for a folder of ``_final.json`` files, by default oldest first."""
     return import_documents(store, read_documents(store.spark, folder, load_seq), run_time, insert_only)
 
 

@@ -12,10 +12,10 @@ from meetmill.operators import assembly, documents, pages
 from meetmill.operators.common import union_all
 from meetmill.operators.cues import cue_list
 from meetmill.operators.manifest import FAILED, PROCESSED, SKIPPED, plan_attempts
+from meetmill.operators.merge import revised_calls
 from meetmill.operators.transcripts import speaker_list
-from meetmill.plans.importing import revised_calls
 from meetmill.schemas import CALL_DOCUMENT, CUES, FLAG, PAGE_METADATA, SPEAKERS, TEXT, record
-from meetmill.session import in_parallel, materialize, spread
+from meetmill.session import in_parallel, materialize, scratch_tables, spread
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.progress import ProgressLog
 from meetmill.sources.store import CallStore
@@ -93,10 +93,10 @@ def _in_id_order(attempts: DataFrame, slices: int) -> list[DataFrame]:
     """Ascending ranges of call ids, so that documents load in the same order however a run is cut."""
     if slices == 1:
         return [attempts]
-    tasks = attempts.sparkSession.sparkContext.defaultParallelism
-    ranges = attempts.repartitionByRange(slices * tasks, "call_id")
-    sliced = materialize(ranges.selectExpr("*", f"spark_partition_id() DIV {tasks} AS slice"), "slices")
-    return [sliced.where(F.col("slice") == number) for number in range(slices)]
+    ranges = attempts.repartitionByRange(slices * attempts.sparkSession.sparkContext.defaultParallelism, "call_id")
+    numbered = materialize(ranges.withColumn("range", F.spark_partition_id()), "id-ranges")
+    per_slice = numbered.agg(F.zeroifnull(F.max("range")) + 1).first()[0] / slices
+    return [numbered.where(F.floor(F.col("range") / per_slice) == number) for number in range(slices)]
 
 
 def _work_on(attempts: DataFrame, saved_pages: DataFrame, transcriptions: DataFrame, run_time: datetime) -> DataFrame:
@@ -136,7 +136,10 @@ def _save(workspace: Workspace, work: DataFrame, run_time: datetime) -> None:
     }
 
     def load() -> None:
-        workspace.store.upsert(documents.normalize(revised_calls(workspace.store, documents.accepted(work), run_time)))
+        revisions = documents.accepted(work)
+        with scratch_tables(work.sparkSession) as keep:
+            written = keep(revised_calls(revisions, workspace.store.calls_among(revisions), run_time))
+            workspace.store.upsert(documents.normalize(written))
 
     in_parallel(work.sparkSession, [load, lambda: workspace.outputs.write(changes=outputs)])
     title = F.when(F.col("outcome") == FAILED, F.col("listed_title"))

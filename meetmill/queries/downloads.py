@@ -17,7 +17,9 @@ def parse_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.entry_durations(read_table(spark, data_dir, "call_manifest"))
 
 
-def plan_pending_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+def plan_pending_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Write the list of calls still to process with all their file paths, and return the main ones."""
     pending = manifest.pending_downloads(*read_tables(spark, data_dir, "call_manifest", "progress_log"), today)
     work_list = save_table(pending, output_dir or new_folder(spark, "work-list"))
@@ -34,6 +36,11 @@ def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.progress_report(*read_tables(spark, data_dir, "call_manifest", "progress_log"))
 
 
+def call_progress_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each call in the progress log stands, with its numbers of successes and failures."""
+    return manifest.call_states(read_table(spark, data_dir, "progress_log"))
+
+
 def failed_calls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call that has failed, with its attempts and latest error."""
     return manifest.failed_calls(read_table(spark, data_dir, "progress_log"))
@@ -56,6 +63,11 @@ def reclaimable_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.reclaimable_totals(read_table(spark, data_dir, "artifact_files"))
 
 
+def plan_file_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renames and moves that would bring the download folder to the present layout."""
+    return artifacts.plan_file_moves(read_table(spark, data_dir, "artifact_files"))
+
+
 def transcribe_call_audio(
     spark: SparkSession, data_dir: str, service: audio.SpeechService | None = None, today: date = TODAY
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of :mod:`meetmill.queries.downloads`, stated plainly in DuckDB's SQL."""
 
+from meetmill.functions.filenames import AUXILIARY_SUFFIXES
 from meetmill.queries.common_sql import date_like, minutes_in, trimmed, year_first_date
 
 _BARE_M_AS_MIN = r"regexp_replace(lower(duration), '([0-9])m$', '\1min')"
@@ -51,6 +52,11 @@ SELECT count(*) AS total_entries, count(DISTINCT call_id) AS total_calls,
        (SELECT count(*) FROM progress_log WHERE outcome = 'failed') AS failed_attempts
 FROM listed"""
 
+CALL_PROGRESS_STATES = """
+SELECT call_id, max(outcome) AS state, count(*) FILTER (outcome = 'processed') AS processed_entries,
+       count(*) FILTER (outcome = 'failed') AS failed_entries
+FROM progress_log WHERE outcome IN ('processed', 'failed') GROUP BY ALL"""
+
 FAILED_CALLS_REPORT = """
 SELECT call_id, count(*) OVER own AS attempts, min(attempted_at) OVER own AS first_failed_at,
        max(attempted_at) OVER own AS last_failed_at, title, error AS last_error,
@@ -97,3 +103,17 @@ FROM (
     SELECT count(DISTINCT folder) AS total_folders, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
     FROM ({_FOLDER_FILES}) WHERE call_id IN ({_FINISHED_IDS})
 )"""
+
+PLAN_FILE_MOVES = f"""
+WITH loose AS (
+    SELECT file_path,
+           list_max([length(e) FOR e IN {list(AUXILIARY_SUFFIXES.values())} IF ends_with(file_path, e)]) AS cut,
+           string_split(left(file_path, -cut), ' - ') AS parts
+    FROM artifact_files WHERE NOT contains(file_path, '/')
+)
+SELECT *, target_path IN (SELECT file_path FROM artifact_files) AS target_taken
+FROM (
+    SELECT file_path, parts[-2] || ' - ' || parts[-1] || '/' || file_path AS target_path FROM loose WHERE len(parts) > 2
+    UNION ALL
+    SELECT file_path, left(file_path, -12) || 'final.json' FROM loose WHERE ends_with(file_path, '_unified.json')
+)"""

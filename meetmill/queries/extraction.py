@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meetmill.operators import assembly, cues, pages, transcripts
-from meetmill.plans.extracting import save_documents
+from meetmill.operators.documents import parse_documents
+from meetmill.plans.extracting import save_document_files, save_documents
 from meetmill.queries import RUN_TIME
 from meetmill.session import new_folder
 from meetmill.sources.datasets import save_json, save_texts
+from meetmill.sources.inputs import read_documents
 from meetmill.sources.parquet import read_calls, read_for_parsing
 
 
@@ -117,6 +119,16 @@ def assemble_call_documents(
     return assembly.document_overview(documents)
 
 
+def export_document_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Write each assembled document to a file of its own, and return how an import would judge each file."""
+    folder = output_dir or new_folder(spark, "document-files")
+    assembled = assembly.assemble_documents(_pages(spark, data_dir), _transcriptions(spark, data_dir), run_time)
+    save_document_files(assembly.finished_documents(assembled), folder)
+    return parse_documents(read_documents(spark, folder)).select("file_name", "id", "reason")
+
+
 def calls_without_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that cannot be assembled yet, and whether they lack a page, metadata or a transcription."""
     assembled = assembly.assemble_documents(_pages(spark, data_dir), _transcriptions(spark, data_dir), RUN_TIME)

@@ -8,7 +8,8 @@ from meetmill.queries.common_sql import json_list, json_object, json_text, json_
 _CODE_POINTS = f"MAP {name2codepoint | {'apos': 39}}"
 _ENTITY = "regexp_extract(piece, '^(#?[A-Za-z0-9]+);', 1)"
 _CODE_POINT = f"""
-    CASE WHEN starts_with({_ENTITY}, '#') THEN try_cast('0' || {_ENTITY}[2:] AS INT) ELSE {_CODE_POINTS}[{_ENTITY}] END"""
+    CASE WHEN starts_with({_ENTITY}, '#') THEN try_cast('0' || {_ENTITY}[2:] AS INT)
+         ELSE {_CODE_POINTS}[{_ENTITY}] END"""
 _DECODED_PAYLOAD = f"""array_to_string(list_transform(
     string_split(regexp_extract(html, 'data-page="([^"]*)"', 1), '&'),
     lambda piece, n: if(n = 1, piece, coalesce(chr({_CODE_POINT}) || piece[length({_ENTITY}) + 2:], '&' || piece))
@@ -79,7 +80,8 @@ def _matches(*tags: str) -> str:
     """A row per match of the plain lazy pattern, with its number ``n`` and its groups as ``g1``, ``g2`` and so on."""
     pattern = "(?s)" + ".*?".join(tags) + "(.*?)</p>"
     groups = ", ".join(f"unnest(regexp_extract_all(html, '{pattern}', {n})) AS g{n}" for n in range(1, len(tags) + 1))
-    return f"SELECT page_id, generate_subscripts(regexp_extract_all(html, '{pattern}'), 1) AS n, {groups} FROM call_pages"
+    number = f"generate_subscripts(regexp_extract_all(html, '{pattern}'), 1)"
+    return f"SELECT page_id, {number} AS n, {groups} FROM call_pages"
 
 
 EXTRACT_PAGE_CUES = f"""
@@ -168,7 +170,8 @@ FROM ({UTTERANCES}) WHERE regexp_matches(lower(text), '[?]|como|qual|quando|onde
 
 _LATEST_SIDES = """
 FROM (SELECT call_id, max(page_id) AS page_id FROM call_pages GROUP BY ALL)
-FULL JOIN (SELECT call_id, max(transcription_id) AS transcription_id FROM transcriptions GROUP BY ALL) USING (call_id)"""
+FULL JOIN (SELECT call_id, max(transcription_id) AS transcription_id FROM transcriptions GROUP BY ALL)
+USING (call_id)"""
 
 _NAMED_SPEAKERS = f"""
 WITH names AS (

@@ -40,6 +40,11 @@ def validate_call_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_documents(_parsed(spark, data_dir))
 
 
+def conform_call_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each readable document as typed, nested columns with its defaults filled in."""
+    return documents.conform_documents(_parsed(spark, data_dir))
+
+
 def quarantine_rejected_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort documents with their raw text into ``verdict=accepted`` and ``verdict=rejected``; return the rejected."""
     judged = _parsed(spark, data_dir).selectExpr(
@@ -102,10 +107,14 @@ def insert_new_calls(
     store = CallStore(spark, output_dir or new_folder(spark, "store"), tables)
     importing.import_documents(store, _deliveries(spark, data_dir), run_time, insert_only=True)
     calls = store.calls().join(tables.calls.select("id", F.lit(True).alias("was_stored")), "id", "left")
-    return calls.selectExpr("id", "title", "call_date", "duration_minutes", "host_name", "status", "was_stored IS NULL AS inserted")
+    return calls.selectExpr(
+        "id", "title", "call_date", "duration_minutes", "host_name", "status", "was_stored IS NULL AS inserted"
+    )
 
 
-def _process(spark: SparkSession, data_dir: str, root: str, run_time: datetime) -> tuple[processing.Workspace, DataFrame]:
+def _process(
+    spark: SparkSession, data_dir: str, root: str, run_time: datetime
+) -> tuple[processing.Workspace, DataFrame]:
     progress, *inputs = read_tables(spark, data_dir, "progress_log", "call_manifest", "call_pages", "transcriptions")
     workspace = processing.open_workspace(spark, root, read_call_tables(spark, data_dir), progress)
     return workspace, processing.process_calls(workspace, *inputs, run_time)

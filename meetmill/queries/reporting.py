@@ -52,7 +52,10 @@ def export_calls_json(
     """Export the newest calls as JSON, and return their main columns as read back."""
     exported = export_calls(read_calls(spark, data_dir), output_dir or new_folder(spark, "export"), "json", limit)
     return exported.selectExpr(
-        *LISTED_COLUMNS, "extracted_at", "participants_data.name AS participant_names", "transcript_data.transcript_text"
+        *LISTED_COLUMNS,
+        "extracted_at",
+        "participants_data.name AS participant_names",
+        "transcript_data.transcript_text",
     )
 
 

@@ -18,7 +18,9 @@ _DURATION_METRICS = "short_calls medium_calls long_calls min_duration max_durati
 ANALYTICS_REPORT = union_all(
     [
         _figures("basic_stats", analytics.BASIC_STATS, None, _BASIC_METRICS),
-        _figures("top_hosts", analytics.TOP_HOSTS, "host_name", "call_count total_duration avg_duration avg_participants"),
+        _figures(
+            "top_hosts", analytics.TOP_HOSTS, "host_name", "call_count total_duration avg_duration avg_participants"
+        ),
         _figures("monthly_activity", analytics.MONTHLY_ACTIVITY, "month", "call_count total_duration unique_hosts"),
         _figures("top_topics", analytics.TOP_TOPICS, "title", "frequency unique_calls avg_points"),
         _figures("duration_distribution", analytics.DURATION_DISTRIBUTION, None, _DURATION_METRICS),
@@ -37,7 +39,9 @@ def _columns_as_series(series: str, row: str, columns: str) -> str:
 
 DASHBOARD_SERIES = union_all(
     [
-        _columns_as_series("headline", analytics.BASIC_STATS, "total_calls total_duration unique_participants unique_hosts"),
+        _columns_as_series(
+            "headline", analytics.BASIC_STATS, "total_calls total_duration unique_participants unique_hosts"
+        ),
         f"SELECT 'monthly', place, month::VARCHAR, call_count FROM ({analytics.MONTHLY_ACTIVITY})",
         f"SELECT 'hosts', place, host_name, call_count FROM ({analytics.TOP_HOSTS})",
         f"SELECT 'topics', place, title, frequency FROM ({analytics.TOP_TOPICS})",

@@ -4,9 +4,8 @@ from meetmill.functions.lexemes import PLURAL_ENDINGS, STOP_WORDS
 from meetmill.queries.common_sql import first_rows, json_text
 from meetmill.queries.loading_sql import LATEST_DOCUMENTS
 
-_STORED_FIELDS = f"""
-SELECT id, [title, host_name, summary_data.purpose, {json_text("try_cast(raw_data AS JSON)", ".transcript_text")}] AS texts
-FROM stored_calls"""
+_TRANSCRIPT = json_text("try_cast(raw_data AS JSON)", ".transcript_text")
+_STORED_FIELDS = f"SELECT id, [title, host_name, summary_data.purpose, {_TRANSCRIPT}] AS texts FROM stored_calls"
 
 _IMPORTED_FIELDS = f"""
 FROM ({_STORED_FIELDS}) ANTI JOIN ({LATEST_DOCUMENTS}) USING (id)
@@ -21,7 +20,8 @@ _SINGULARS = " ".join(
 def _tokens(fields: str) -> str:
     return rf"""
     SELECT id, token, weight, row_number() OVER (PARTITION BY id ORDER BY weight, n)::INT AS place,
-           CASE WHEN token IN {STOP_WORDS} THEN NULL WHEN length(token) <= 3 THEN token {_SINGULARS} ELSE token END AS lexeme
+           CASE WHEN token IN {STOP_WORDS} THEN NULL WHEN length(token) <= 3 THEN token
+                {_SINGULARS} ELSE token END AS lexeme
     FROM (
         SELECT id, weight, unnest(words) AS token, generate_subscripts(words, 1) AS n
         FROM (
@@ -33,7 +33,8 @@ def _tokens(fields: str) -> str:
 
 def _postings(fields: str) -> str:
     return f"""
-    SELECT id AS call_id, lexeme, list(place ORDER BY place) AS positions, string_agg(weight, '' ORDER BY place) AS weights
+    SELECT id AS call_id, lexeme, list(place ORDER BY place) AS positions,
+           string_agg(weight, '' ORDER BY place) AS weights
     FROM ({_tokens(fields)}) WHERE lexeme IS NOT NULL GROUP BY ALL"""
 
 

@@ -12,7 +12,11 @@ _CHILDREN = {
     "call_questions": ("questions_count", "question"),
 }
 _KEYS = {"stored_calls": "id", **dict.fromkeys(_CHILDREN, "call_id")}
-_VIEWS = {"call_stats": MONTHLY_CALL_STATS, "participant_activity": PARTICIPANT_ACTIVITY, "topic_frequency": TOPIC_FREQUENCY}
+_VIEWS = {
+    "call_stats": MONTHLY_CALL_STATS,
+    "participant_activity": PARTICIPANT_ACTIVITY,
+    "topic_frequency": TOPIC_FREQUENCY,
+}
 
 
 def _rows_of_call(table: str) -> str:
@@ -52,7 +56,10 @@ def _repeated(table: str, key: str) -> str:
 _VIOLATING_ROWS = {
     ("stored_calls", "duplicate_id"): _repeated("stored_calls", "id"),
     ("stored_calls", "duplicate_uuid"): _repeated("stored_calls", "uuid"),
-    ("stored_calls", "null_required"): "stored_calls WHERE id || url || title || call_date || date_formatted || raw_data IS NULL",
+    (
+        "stored_calls",
+        "null_required",
+    ): "stored_calls WHERE id || url || title || call_date || date_formatted || raw_data IS NULL",
     ("call_participants", "duplicate_speaker"): _repeated("call_participants", "call_id || ' ' || speaker_id"),
     **{(table, "orphan"): f"{table} WHERE call_id NOT IN (SELECT id FROM stored_calls)" for table in _CHILDREN},
     **{(table, "null_required"): f"{table} WHERE {text} IS NULL" for table, (_, text) in _CHILDREN.items()},

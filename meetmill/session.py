@@ -13,9 +13,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meetmill.sources.datasets import save_table
-from meetmill.sources.filesystem import Location
+from meetmill.sources.filesystem import Location, own_folder
 
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 _SMALLEST_SPLIT = 4 * 1024**2
 
@@ -60,13 +61,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a result that several jobs need to the shared folder, and return it as read from there.
 
     Unlike a cache, this outlives lost executors, lets each reader fetch only its own columns, and tells
     the planner the result's real size, so that a join broadcasts it only when it is small.
     """
-    return save_table(frame, new_folder(frame.sparkSession, purpose), partition_by)
+    return save_table(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function that materializes results for the length of a block, in a new folder that is then removed."""
+    with own_folder(spark, shared_folder(spark)) as folder:
+        yield lambda frame: save_table(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -77,7 +85,9 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if frame.isStreaming else frame.inputFiles()
-    if 0 < len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < cores * _SMALLEST_SPLIT:
+    if 0 < len(files) < cores and sum(
+        Location(spark, unquote(file)).size() for file in files
+    ) < cores * _SMALLEST_SPLIT:
         return frame.repartition(cores, key)
     return frame
 

@@ -1,17 +1,37 @@
 """Small file operations through Hadoop, so that they reach whatever storage the cluster is set up for."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name, and remove it when the block ends. Nothing else is ever removed."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    storage, made = _resolve(spark, folder)
+    storage.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        storage.delete(made, True)
+
+
 class Location:
     """A file or folder, local or remote."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._fs, self._path = _resolve(spark, path)
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
     def uri(self) -> str:
@@ -24,6 +44,12 @@ class Location:
         """The names directly inside this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that fits a glob pattern."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        in_order = self._fs.globStatus(_resolve(self._spark, f"{literal}/{pattern}")[1])
+        return in_order[-1].getPath().getName() if in_order else None
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

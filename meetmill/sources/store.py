@@ -49,6 +49,15 @@ class CallStore(VersionedFolder):
     def calls(self) -> DataFrame:
         return self.read(CALLS_TABLE) if self.exists else self.tables().calls
 
+    def calls_among(self, ids: DataFrame) -> DataFrame:
+        """The stored calls that have one of ``ids.id``."""
+        return self.lookup(CALLS_TABLE, ids) if self.exists else self.calls().join(ids, "id", "left_semi")
+
+    def create(self) -> None:
+        """Write the initial tables, unless the store exists already."""
+        if not self.exists:
+            self.replace(self.tables())
+
     def replace(self, tables: CallTables) -> None:
         """Write the six tables whole. Calls may go but not change; the index and load marks lose the same calls."""
         whole = tables.by_name()
@@ -77,5 +86,5 @@ class CallStore(VersionedFolder):
 
     def build_index(self) -> None:
         """Index all stored calls afresh."""
-        unwritten = {} if self.exists else self.tables().by_name()
-        self.write({**unwritten, SEARCH_INDEX: in_search_order(build_postings(self.calls()))})
+        self.create()
+        self.write({SEARCH_INDEX: in_search_order(build_postings(self.calls()))})

@@ -6,12 +6,13 @@ A dataset's first subfolder is a whole copy; later ones hold only the rows of th
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +21,15 @@ from meetmill.session import in_parallel
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.filesystem import Location
 
+FEW_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Dataset:
     """How a dataset is kept.
 
     A change replaces all rows of the ``key`` values in it, or of those in the same change of the ``parent``
-    dataset. Without a key, a change only adds rows.
+    dataset. Without a key, it can only be written whole.
     """
 
     schema: StructType
@@ -42,8 +45,8 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
         self._datasets = datasets
-        names = Location(spark, f"{root}/_versions").names()
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        newest = Location(spark, f"{root}/_versions").last_name("*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         saved = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self._folders: dict[str, list[str]] = saved.get("folders", {})
         self._batches: dict[str, int] = saved.get("batches", {})
@@ -55,19 +58,23 @@ class VersionedFolder:
         """The subfolders that make up a dataset; none if it was never written."""
         return [f"{self.root}/{name}/{folder}" for folder in self._folders.get(name, [])]
 
+    def file_count(self, name: str) -> int:
+        return len(self._scan(name, self._folders[name]).inputFiles()) if name in self._folders else 0
+
+    def size_bytes(self, name: str) -> int:
+        return sum(Location(self.spark, path).size() for path in self.paths(name))
+
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions that this one does not need. Deleted rows last until these are removed."""
-        needed = {
-            f"{holder}/{folder.split('/')[0]}"
-            for name, (whole, *changes) in self._folders.items()
-            for holder, folders in [(name, [whole, *changes]), (self._datasets[name].parent, changes)]
-            for folder in folders
-        }
+        needed = set()
+        for name, folders in self._folders.items():
+            needed.update((name, posixpath.dirname(folder)) for folder in folders)
+            needed.update((self._datasets[name].parent, posixpath.dirname(folder)) for folder in folders[1:])
         return sorted(
             f"{self.root}/{name}/{folder}"
             for name in self._folders
             for folder in Location(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{folder}" not in needed and int(folder.removeprefix("version=")) < self.version
+            if (name, folder) not in needed and int(folder.removeprefix("version=")) < self.version
         )
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
@@ -75,19 +82,39 @@ class VersionedFolder:
         return self._batches.get(stream, -1) >= batch_id
 
     def read(self, name: str) -> DataFrame:
-        dataset, folders = self._datasets[name], self._folders.get(name)
-        if not folders:
+        """A dataset's current rows; none if it was never written."""
+        return self._current_rows(name, F.lit(True))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys.
+
+        In a large dataset, a pass over the key column alone first finds the files that hold them. If those are
+        few, no other file is read any further.
+        """
+        key, file = self._datasets[name].key, F.col("_metadata.file_path")
+        in_files = F.lit(True)
+        if self.file_count(name) > FEW_FILES:
+            holding = self._scan(name, self._folders[name]).select(key, file).join(keys, key, "left_semi")
+            files = [row["file_path"] for row in holding.select("file_path").distinct().take(FEW_FILES + 1)]
+            if len(files) <= FEW_FILES:
+                in_files = file.isin(files)
+        return self._current_rows(name, in_files).join(keys, key, "left_semi")
+
+    def _current_rows(self, name: str, in_files: Column) -> DataFrame:
+        dataset = self._datasets[name]
+        if name not in self._folders:
             return no_rows(self.spark, dataset.schema)
-        if dataset.key is None or len(folders) == 1:
-            return self._scan(name, folders).drop("version")
-        whole, *changes = folders
-        owner = dataset.parent or name
-        changed = self._scan(owner, changes).select(F.col(self._datasets[owner].key).alias(dataset.key), "version")
-        rows = self._scan(name, changes)
-        if len(changes) > 1:
-            newest = changed.groupBy(dataset.key).agg(F.max("version").alias("version"))
-            rows = rows.join(newest, [dataset.key, "version"], "left_semi")
-        return replace_rows(self._scan(name, [whole]), changed.select(dataset.key), rows).drop("version")
+        whole, *changes = self._folders[name]
+        rows = self._scan(name, [whole]).where(in_files)
+        if changes:
+            owner, key = dataset.parent or name, dataset.key
+            changed = self._scan(owner, changes).select(F.col(self._datasets[owner].key).alias(key), "version")
+            new_rows = self._scan(name, changes).where(in_files)
+            if len(changes) > 1:
+                newest = changed.groupBy(key).agg(F.max("version").alias("version"))
+                new_rows = new_rows.join(newest, [key, "version"], "left_semi")
+            rows = replace_rows(rows, changed.select(key), new_rows)
+        return rows.drop("version")
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         dataset, base = self._datasets[name], f"{self.root}/{name}"
@@ -110,7 +137,8 @@ class VersionedFolder:
 
         def save(name: str, rows: DataFrame) -> None:
             dataset = self._datasets[name]
-            rows.selectExpr(dataset.schema.names).write.save(f"{self.root}/{name}/{folder}", dataset.file_format, **JSON_OPTIONS)
+            writer = rows.selectExpr(dataset.schema.names).write
+            writer.save(f"{self.root}/{name}/{folder}", dataset.file_format, **JSON_OPTIONS)
 
         in_parallel(self.spark, (partial(save, *dataset) for dataset in {**whole, **changes}.items()))
         folders = {

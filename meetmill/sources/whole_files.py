@@ -58,7 +58,9 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     entries = entries_of(spark.sql("SELECT '' AS file_path"), deep=False)
     if recursive:
         entries = entries.unionByName(entries_of(_spread(entries.where("NOT is_file")), deep=True))
-    return entries.where("is_file").selectExpr("file_path", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
+    return entries.where("is_file").selectExpr(
+        "file_path", "size_bytes", "timestamp_micros(modified_micros) AS modified_at"
+    )
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,11 @@ Batch = tuple[str, int]
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that appear in a folder. A file is read once, so a correction needs a new name.
 

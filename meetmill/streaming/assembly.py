@@ -17,7 +17,9 @@ DATASETS = {ASSEMBLED: Dataset(record(call_id=TEXT, problem=TEXT, document=CALL_
 
 # Either side may come after any delay, so state is never dropped and has to live on disk rather than on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meetmill.operators import documents
 from meetmill.operators.common import union_all
-from meetmill.plans.importing import problem_records, revised_calls, stage_documents
+from meetmill.operators.merge import revised_calls
+from meetmill.plans.importing import problem_records, stage_documents
+from meetmill.session import scratch_tables
 from meetmill.sources.store import LOAD_MARKS, CallStore
 from meetmill.streaming.arrivals import Batch, for_each_batch, start
 from meetmill.tables import CallTables
@@ -17,18 +19,20 @@ from meetmill.tables import CallTables
 def load_batch(store: CallStore, deliveries: DataFrame, batch: Batch, run_time: datetime) -> None:
     """Apply one batch to the store; a batch that it already holds changes nothing.
 
-    ``load_seq`` decides which document is last, not arrival. So calls that earlier batches wrote compete again,
-    under the sequence numbers that their values came from.
+    ``load_seq`` decides which document is last, not arrival. So the calls that earlier batches wrote compete
+    again, under the sequence numbers that their values came from.
     """
     if store.has_batch(*batch):
         return
-    staged, _ = stage_documents(deliveries)
-    revisions = documents.accepted(staged)
-    if store.paths(LOAD_MARKS):
-        touched, marks = (rows.join(revisions, "id", "left_semi") for rows in (store.calls(), store.read(LOAD_MARKS)))
-        revisions = union_all([revisions, documents.with_questions(touched.join(marks, "id"))])
-    written = revised_calls(store, revisions, run_time)
-    store.upsert(documents.normalize(written), {**problem_records(staged), LOAD_MARKS: written}, batch)
+    with scratch_tables(store.spark) as keep:
+        staged, _ = stage_documents(deliveries, keep)
+        revisions = documents.accepted(staged)
+        stored = store.calls_among(revisions)
+        if store.paths(LOAD_MARKS):
+            earlier = documents.with_questions(stored.join(store.lookup(LOAD_MARKS, revisions), "id"))
+            revisions = union_all([revisions, earlier])
+        written = keep(revised_calls(revisions, stored, run_time))
+        store.upsert(documents.normalize(written), {**problem_records(staged), LOAD_MARKS: written}, batch)
 
 
 def start_loading(

@@ -4,7 +4,7 @@ A correction has to take back what its call added before. So the job remembers a
 call, and keeps tallies per month and host that can go down as well as up; the monthly table is their sum.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from meetmill.functions.dates import month_of
 from meetmill.operators import documents
 from meetmill.operators.common import extracted, union_all
 from meetmill.schemas import DATE, INT, LONG, TEXT, record
-from meetmill.session import materialize
+from meetmill.session import scratch_tables
 from meetmill.sources.versions import Dataset, VersionedFolder
 from meetmill.streaming.arrivals import Batch, for_each_batch, start
 
@@ -20,13 +20,20 @@ FACTS = "call_facts"
 TALLIES = "host_tallies"
 MONTHLY = "monthly_activity"
 
-_FACT = record(id=LONG, call_date=DATE, status=TEXT, host_name=TEXT, duration_minutes=INT, load_seq=LONG, duration_seq=LONG)
+_FACT = record(
+    id=LONG, call_date=DATE, status=TEXT, host_name=TEXT, duration_minutes=INT, load_seq=LONG, duration_seq=LONG
+)
 DATASETS = {
     FACTS: Dataset(_FACT, key="id"),
     TALLIES: Dataset(record(month=DATE, host_name=TEXT, calls=LONG, timed_calls=LONG, minutes=LONG)),
     MONTHLY: Dataset(record(month=DATE, call_count=LONG, total_duration=LONG, unique_hosts=LONG)),
 }
 
+# The sequence number that says which version of a call each fact is taken from.
+_DECIDED_BY = {
+    **dict.fromkeys(["call_date", "status", "host_name", "load_seq"], "load_seq"),
+    **dict.fromkeys(["duration_minutes", "duration_seq"], "duration_seq"),
+}
 # A stored call gives way to any document.
 _STORED_SEQ = -(2**63)
 
@@ -47,7 +54,6 @@ def _tally(*contributions: DataFrame) -> DataFrame:
 
 
 def _figures(tallies: DataFrame) -> dict[str, DataFrame]:
-    tallies = materialize(tallies, "host-tallies")
     monthly = tallies.groupBy("month").agg(
         F.sum("calls").alias("call_count"),
         F.when(F.sum("timed_calls") > 0, F.sum("minutes")).alias("total_duration"),
@@ -56,15 +62,18 @@ def _figures(tallies: DataFrame) -> dict[str, DataFrame]:
     return {TALLIES: tallies, MONTHLY: monthly}
 
 
-def _current_fact(among: str) -> str:
-    """SQL for a call's facts as the rows ``among`` some of its versions leave them; null if there are none."""
+def _fact_after(among: str) -> Column:
+    """A call's facts after those of its versions that meet the condition ``among``; all null if none does."""
+    values = (f"max_by({name}, {seq}) FILTER (WHERE {among}) AS {name}" for name, seq in _DECIDED_BY.items())
+    return F.expr(f"struct({', '.join(values)})")
 
-    def last(value: str, seq: str) -> str:
-        return f"max_by({value}, {seq}) FILTER (WHERE {among}) AS {value}"
 
-    values = [last(name, "load_seq") for name in ("call_date", "status", "host_name", "load_seq")]
-    values += [last(name, "duration_seq") for name in ("duration_minutes", "duration_seq")]
-    return f"struct({', '.join(values)})"
+def _changes(arrived: DataFrame, calls: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` facts of every call that a batch has a document for."""
+    stored = calls.withColumns(dict.fromkeys(_DECIDED_BY.values(), F.lit(_STORED_SEQ))).select(_FACT.names)
+    known = stored.unionByName(streamed).join(arrived, "id", "left_semi").withColumn("known", F.lit(True))
+    versions = union_all([known, arrived]).groupBy("id")
+    return versions.agg(_fact_after("known").alias("old"), _fact_after("true").alias("new"))
 
 
 def count_batch(folder: VersionedFolder, calls: DataFrame, deliveries: DataFrame, batch: Batch) -> None:
@@ -72,21 +81,18 @@ def count_batch(folder: VersionedFolder, calls: DataFrame, deliveries: DataFrame
     if folder.has_batch(*batch):
         return
     flat = documents.flatten_documents(documents.accepted(documents.parse_documents(deliveries)))
-    arrived = materialize(flat.select(_FACT.names), "call-facts")
-    stored = calls.withColumns({"load_seq": F.lit(_STORED_SEQ), "duration_seq": F.lit(_STORED_SEQ)}).select(_FACT.names)
-    known = stored.unionByName(folder.read(FACTS)).join(arrived, "id", "left_semi")
-    versions = union_all([known.withColumn("known", F.lit(True)), arrived])
-    changes = versions.groupBy("id").agg(F.expr(f"{_current_fact('known')} AS old"), F.expr(f"{_current_fact('true')} AS new"))
-    changes = materialize(changes, "changed-facts")
-    old, new = changes.select("old.*"), changes.select("id", "new.*")
-    tallies = _tally(folder.read(TALLIES), _contributions(old, -1), _contributions(new, 1))
-    folder.write(_figures(tallies), {FACTS: new}, batch)
-
-
-def start_monthly_activity(deliveries: DataFrame, calls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Start from the figures of ``calls`` and update them after each batch. ``calls`` must be the same on a restart."""
-    spark = deliveries.sparkSession
-    folder = VersionedFolder(spark, root, DATASETS)
+    with scratch_tables(folder.spark) as keep:
+        changes = keep(_changes(keep(flat.select(_FACT.names)), calls, folder.read(FACTS)))
+        old, new = changes.select("old.*"), changes.select("id", "new.*")
+        tallies = _tally(folder.read(TALLIES), _contributions(old, -1), _contributions(new, 1))
+        folder.write(_figures(tallies), {FACTS: new}, batch)
+
+
+def start_monthly_activity(
+    deliveries: DataFrame, calls: DataFrame, root: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start from the figures of ``calls`` and update them after each batch. A restart needs the same ``calls``."""
+    folder = VersionedFolder(deliveries.sparkSession, root, DATASETS)
     if not folder.version:
         folder.write(_figures(_tally(_contributions(calls, 1))))
     writer = for_each_batch(deliveries, lambda rows, batch: count_batch(folder, calls, rows, batch))

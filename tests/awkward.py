@@ -21,8 +21,29 @@ from tests.samples import (
 NBSP = "\N{NO-BREAK SPACE}"
 EMOJI = "\N{ROCKET}"
 MESSY = f' a,"b" \\ \\" \r\n x\ry\n\t{EMOJI}\N{LINE SEPARATOR}#\\'
-DURATIONS = ["1h 30m", "1.5 mins", "30 min 1h", "1h2h3min", f"{NBSP}2 H", "0 mins", "", None, "99999999999 min", "h5min"]
-DATES = ["jUL 1, 2025", "2025-7-1", "31/2/2025", "1/7/2025", " 2025-7-1", "2025-7-1\n", "July 1, 2025", "Xyz 1, 2025", None]
+DURATIONS = [
+    "1h 30m",
+    "1.5 mins",
+    "30 min 1h",
+    "1h2h3min",
+    f"{NBSP}2 H",
+    "0 mins",
+    "",
+    None,
+    "99999999999 min",
+    "h5min",
+]
+DATES = [
+    "jUL 1, 2025",
+    "2025-7-1",
+    "31/2/2025",
+    "1/7/2025",
+    " 2025-7-1",
+    "2025-7-1\n",
+    "July 1, 2025",
+    "Xyz 1, 2025",
+    None,
+]
 
 _LISTED = [*map(str, range(1, 15)), "1", "007", " 1", "", None, "abc", "9" * 20]
 _TITLES = ['Q3: <a>/"b"\\|?*', f"{NBSP}x{NBSP}", "x" * 78 + "???y", "x" * 79 + "?", EMOJI * 90, "", None]
@@ -39,16 +60,35 @@ _PAGES = [
         + quote(3, "", EMOJI * 120)
         + quote(4, "Bo &amp; Cia", "1 < 2\nlinha"),
     ),
-    page(3, "2", payload("002", viewer={"first_name": None, "last_name": 7, "email": "a@b@c"}, started_at="2024-02-29")),
-    page(4, "3", payload(2, title="Mesmo id", highlight_count=2.5, action_item_count=3, bookmarks=[{}, None], duration_minutes="7")),
+    page(
+        3, "2", payload("002", viewer={"first_name": None, "last_name": 7, "email": "a@b@c"}, started_at="2024-02-29")
+    ),
+    page(
+        4,
+        "3",
+        payload(
+            2, title="Mesmo id", highlight_count=2.5, action_item_count=3, bookmarks=[{}, None], duration_minutes="7"
+        ),
+    ),
     page(5, "4", payload(4, viewer=None, title=True, recording=[], started_at="2024-02-30T10:00:00Z", speakers="x")),
     page(6, "5", payload(5)),
     page(7, "5", '<i data-page="{broken">' + payload(5) + "".join(quote(n, "Bo", "oi") for n in range(12))),
     page(8, "6", None),
     page(9, "7", '<i data-page="7">', [None, "a.M3U8"]),
     page(10, "8", payload(8, started_at="2024-03-04T25:00:00"), None),
-    page(11, "9", '<i data-page="{}">' + quote(1, "", "x") + quote(2, "Cortado", "y")[:-40], [None, "x?a.m3u8&b", "b.m3u8"]),
-    page(12, "10", payload(10, title="@@", recording={"duration_seconds": 59.9}).replace("@@", "&amp;quot;&#x1F680;&ccedil;&apos;&#233;")),
+    page(
+        11,
+        "9",
+        '<i data-page="{}">' + quote(1, "", "x") + quote(2, "Cortado", "y")[:-40],
+        [None, "x?a.m3u8&b", "b.m3u8"],
+    ),
+    page(
+        12,
+        "10",
+        payload(10, title="@@", recording={"duration_seconds": 59.9}).replace(
+            "@@", "&amp;quot;&#x1F680;&ccedil;&apos;&#233;"
+        ),
+    ),
     page(13, "11", payload(11)),
     page(14, "", payload(99, viewer={"email": "nobody"}) + quote(1, "Speaker B", "x")),
 ]
@@ -73,8 +113,19 @@ _DOCUMENTS = deliveries(
     document(50, url="", title=7, duration=45, host_name=1.5, status=3, share_url=[], participants="todos"),
     document(
         51,
-        participants=[{"speaker_id": "A"}, {"speaker_id": "A", "name": "Bo", "is_host": "true"}, None, {"speaker_id": 1, "name": 2}, {"speaker_id": "A", "name": "Cy"}],
-        summary={"purpose": 5, "topics": [None, {"title": "T", "points": [1, None, True, "p"]}, {"title": "T"}, {"points": []}], "key_takeaways": [None, "", 3, {}], "next_steps": "x"},
+        participants=[
+            {"speaker_id": "A"},
+            {"speaker_id": "A", "name": "Bo", "is_host": "true"},
+            None,
+            {"speaker_id": 1, "name": 2},
+            {"speaker_id": "A", "name": "Cy"},
+        ],
+        summary={
+            "purpose": 5,
+            "topics": [None, {"title": "T", "points": [1, None, True, "p"]}, {"title": "T"}, {"points": []}],
+            "key_takeaways": [None, "", 3, {}],
+            "next_steps": "x",
+        },
         questions=[{"speaker_id": None, "question": "a?"}, {"speaker_id": "Z"}, {"question": "a?"}],
     ),
     document(50, title="Depois", summary={"topics": [{"title": "T", "points": None}]}, transcript_text=12),
@@ -82,22 +133,64 @@ _DOCUMENTS = deliveries(
     *(document(bad) for bad in (2**63, -1, 1.0, "1 ", "1\n", "", None, True, ABSENT, [1])),
     *(document(60, url=bad) for bad in (None, ABSENT, False)),
     document(60, title={}),
-    *(document(60, date_formatted=bad) for bad in ("2024-02-30", "2024-03-04 ", "24-03-04", "2024-03-04T10:00", 20240304, None)),
-    *("", " ", "null", "[]", "7", f"[{document(61)}]", document(61)[:-9], document(61) + "x", document(61) * 2, "{'id': 1}", "{}"),
+    *(
+        document(60, date_formatted=bad)
+        for bad in ("2024-02-30", "2024-03-04 ", "24-03-04", "2024-03-04T10:00", 20240304, None)
+    ),
+    *(
+        "",
+        " ",
+        "null",
+        "[]",
+        "7",
+        f"[{document(61)}]",
+        document(61)[:-9],
+        document(61) + "x",
+        document(61) * 2,
+        "{'id': 1}",
+        "{}",
+    ),
 )
 
 _ROSTER = [{"speaker_id": "A", "name": "Ana", "is_host": None}, None]
 _SUMMARY = {"purpose": "Rever o fim", "key_takeaways": [None, "x"], "topics": [None, {"title": "T", "points": None}]}
 
 _CALLS = [
-    call(1, "do mês: contratos, reunião e REUNIÕES", host_name="Ana", company_domain="a", duration_minutes=10, summary_data=_SUMMARY, participant_count=2, participants_data=_ROSTER, extracted_at=EARLIER),
-    call(2, "fim deste mês contrato pilotos orçamentos margem", host_name="Bo", company_domain="a", duration_minutes=31, uuid=None, created_at=None, participants_data=_ROSTER),
+    call(
+        1,
+        "do mês: contratos, reunião e REUNIÕES",
+        host_name="Ana",
+        company_domain="a",
+        duration_minutes=10,
+        summary_data=_SUMMARY,
+        participant_count=2,
+        participants_data=_ROSTER,
+        extracted_at=EARLIER,
+    ),
+    call(
+        2,
+        "fim deste mês contrato pilotos orçamentos margem",
+        host_name="Bo",
+        company_domain="a",
+        duration_minutes=31,
+        uuid=None,
+        created_at=None,
+        participants_data=_ROSTER,
+    ),
     call(3, "CRM " + "x " * 100 + "integrações", host_name="Bo", company_domain="", participants_data=[], uuid="same"),
     call(4, MESSY, title=MESSY, host_name="", status="test", uuid="same", summary_data={}, call_date=date(2024, 7, 1)),
     call(5, "integração crm crm", title="Integração", host_name="CRM", status=None, call_date=date(2025, 6, 1)),
     call(6, "", title="", raw_data="{cut", company_domain="a", duration_minutes=9, call_date=date(2024, 4, 30)),
     call(7, raw_data=json.dumps({"crm": {"stage": 3}, "tags": [False], "transcript_text": 2024}), status="Extracted"),
-    call(8, raw_data=json.dumps({"crm": {"stage": 1.0}, "tags": "x"}), title="reunia\N{COMBINING TILDE}o pães uns", company_domain="a", duration_minutes=30, call_date=date(2024, 6, 30), participants_data=[{"name": "Ana"}]),
+    call(
+        8,
+        raw_data=json.dumps({"crm": {"stage": 1.0}, "tags": "x"}),
+        title="reunia\N{COMBINING TILDE}o pães uns",
+        company_domain="a",
+        duration_minutes=30,
+        call_date=date(2024, 6, 30),
+        participants_data=[{"name": "Ana"}],
+    ),
     call(-9, "reunião", company_domain="brumavel.example", host_name=EMOJI, call_date=date(2031, 1, 5)),
 ]
 
@@ -116,6 +209,10 @@ _FILES = {
     "4_final.json": 1,
     "d - 5/t - 5_final.json": 1,
     "d - /t - .html": 1,
+    "t - d - 1_unified.json": 1,
+    "a - b - d - 6_page_transcript.txt": 1,
+    "t - d - 1.html": 1,
+    "index.html": 1,
 }
 
 TABLES = {
@@ -166,7 +263,9 @@ TABLES = {
         {"call_id": 3, "title": ""},
         {"call_id": 404, "title": "Órfão"},
     ],
-    "call_takeaways": [{"call_id": n, "takeaway": text} for n, text in [(1, "x"), (1, "x"), (2, "X"), (4, MESSY), (50, "y")]],
+    "call_takeaways": [
+        {"call_id": n, "takeaway": text} for n, text in [(1, "x"), (1, "x"), (2, "X"), (4, MESSY), (50, "y")]
+    ],
     "call_next_steps": [{"call_id": n, "step": "passo", "step_order": 0} for n in (3, 4, 4, 404)],
     "call_questions": [{"call_id": 1, "speaker_id": label, "question": "?"} for label in ("S0", "S0", "S2", "Z", None)],
 }

@@ -60,7 +60,9 @@ def call(call_id: int, transcript: str | None = None, **columns) -> dict:
 
 
 def seats(call_id: int, *names: str) -> list[dict]:
-    return [{"call_id": call_id, "speaker_id": f"S{n}", "name": name, "is_host": n == 0} for n, name in enumerate(names)]
+    return [
+        {"call_id": call_id, "speaker_id": f"S{n}", "name": name, "is_host": n == 0} for n, name in enumerate(names)
+    ]
 
 
 def _present(fields: dict) -> dict:
@@ -115,11 +117,15 @@ def payload(call_id: object, viewer: object = ABSENT, **fields) -> str:
     return f'<div data-page="{html.escape(json.dumps(content, ensure_ascii=False))}">'
 
 
-def page(page_id: int, call_id: str, markup: str | None, requests: list | None = ("https://media.example/a.m3u8",)) -> dict:
+def page(
+    page_id: int, call_id: str, markup: str | None, requests: list | None = ("https://media.example/a.m3u8",)
+) -> dict:
     return {"page_id": page_id, "call_id": call_id, "saved_at": EARLIER, "html": markup, "request_urls": requests}
 
 
-def said(speaker: str | None, text: str | None = "Bom dia", start: int | None = 0, end: int | None = 1000, **fields) -> dict:
+def said(
+    speaker: str | None, text: str | None = "Bom dia", start: int | None = 0, end: int | None = 1000, **fields
+) -> dict:
     return {"speaker": speaker, "text": text, "start_ms": start, "end_ms": end, **fields}
 
 

@@ -27,7 +27,11 @@ def three_calls(spark):
             call(3, host_name="Bo", call_date=date(2025, 1, 1)),
         ],
         call_participants=seats(1, "Ana", "Bo") + seats(2, "Bo"),
-        call_topics=[{"call_id": 1, "title": "Price"}, {"call_id": 1, "title": "Scope"}, {"call_id": 2, "title": "Price"}],
+        call_topics=[
+            {"call_id": 1, "title": "Price"},
+            {"call_id": 1, "title": "Scope"},
+            {"call_id": 2, "title": "Price"},
+        ],
     )
 
 
@@ -38,7 +42,9 @@ def test_weighting_changes_the_totals_and_the_winner(three_calls):
 
 def test_only_the_unweighted_summary_has_a_row_without_topics(three_calls):
     assert_rows(periods.period_summary(three_calls, date(2025, 1, 1)), [])
-    assert_rows(periods.period_summary(three_calls, date(2025, 1, 1), weighted=False), [(1, None, None, 0, 1, 0, "Bo", None)])
+    assert_rows(
+        periods.period_summary(three_calls, date(2025, 1, 1), weighted=False), [(1, None, None, 0, 1, 0, "Bo", None)]
+    )
 
 
 def test_sql_views_and_function_agree_with_the_operators(spark, awkward_dir):

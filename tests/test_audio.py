@@ -23,18 +23,24 @@ def test_only_unfinished_work_is_done_and_a_bad_call_stops_nothing(spark, tmp_pa
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text("saved")
     ids = ["1", "2", "3", "4", "5", "x/../../6"]
-    manifest = frame(spark, "call_manifest", [{"entry_no": n, "call_id": i, "url": "u", "title": "_t"} for n, i in enumerate(ids)])
+    manifest = frame(
+        spark, "call_manifest", [{"entry_no": n, "call_id": i, "url": "u", "title": "_t"} for n, i in enumerate(ids)]
+    )
     pages = frame(spark, "call_pages", [page(1, "1", ""), page(2, "4", "", ["gone.m3u8"]), page(3, ids[-1], "")])
 
     def pending():
-        return audio.pending_transcriptions(manifest, pages, list_files(spark, str(tmp_path), recursive=True), date(2025, 7, 1))
+        return audio.pending_transcriptions(
+            manifest, pages, list_files(spark, str(tmp_path), recursive=True), date(2025, 7, 1)
+        )
 
     states = audio.transcribe_calls(pending(), audio.SpeechService(str(tmp_path), transcribe, fetch))
     expected = {"1": "transcribed", "2": "transcribed", "4": "failed", "5": "no_media", ids[-1]: "failed"}
     assert_rows(states.select("call_id", "state"), expected.items())
     results = read_transcription_files(spark, str(tmp_path)).selectExpr("call_id", "utterances[0].text")
     assert_rows(results, [("1", "fetched pt"), ("2", "saved pt")])
-    assert_rows(pending().select("call_id", "state"), [("4", "needs_audio"), ("5", "no_media"), (ids[-1], "needs_audio")])
+    assert_rows(
+        pending().select("call_id", "state"), [("4", "needs_audio"), ("5", "no_media"), (ids[-1], "needs_audio")]
+    )
 
 
 def test_ffmpeg_speeds_the_sound_up_and_reads_only_from_the_web():

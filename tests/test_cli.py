@@ -15,13 +15,19 @@ def test_from_downloads_to_search_and_reports(spark, tmp_path, capsys):
     (folder / "t - d - 7_transcript_details.json").write_text(json.dumps(speech, indent=1))
     (folder.parent / "t - d - 8_final.json").write_text(document(8, date_formatted="2025-06-01"), "utf-8")
     (tmp_path / "calls.json").write_text(json.dumps([{"id": n, "url": "u", "title": "t"} for n in (7, 404)]))
-    frame(spark, "call_documents", deliveries(document(9, title="Contrato novo"))).write.parquet(str(tmp_path / "inbox"))
+    frame(
+        spark, "call_documents", deliveries(document(9, title="Contrato novo"))
+    ).write.parquet(str(tmp_path / "inbox"))
 
     def run(*arguments):
         main([str(argument) for argument in (tmp_path / "work", "--now", "2025-07-01", *arguments)])
         return capsys.readouterr().out.replace(" ", "")
 
     assert "|processed|NULL|true|1|" in run("process", tmp_path / "calls.json", folder.parent)
+    run("documents", tmp_path / "documents")
+    assert [path.name for path in (tmp_path / "documents").iterdir()] == [
+        "Revisão do piloto - 2024-03-04 - 7_final.json"
+    ]
     assert "|2|2|1|1|1|1|" in run("progress", tmp_path / "calls.json")
     assert "|0|0|0.0B|1|" in run("audit", folder.parent)
     assert "|true|8|Revisãodopiloto|" in run("preview", folder.parent)

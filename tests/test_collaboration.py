@@ -26,7 +26,10 @@ def shared_calls(rosters):
 
 def random_rosters():
     chance = random.Random(7)
-    return [["hub"] * (n % 3 == 0) + [f"p{chance.randrange(60)}" for _ in range(chance.choice([1, 2, 3, 9]))] for n in range(70)]
+    return [
+        ["hub"] * (n % 3 == 0) + [f"p{chance.randrange(60)}" for _ in range(chance.choice([1, 2, 3, 9]))]
+        for n in range(70)
+    ]
 
 
 def assert_page_rank(found, weights):
@@ -35,7 +38,9 @@ def assert_page_rank(found, weights):
     links = np.zeros((len(names), len(names)))
     for (one, other), weight in weights.items():
         links[at[one], at[other]] = links[at[other], at[one]] = weight
-    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * links / links.sum(axis=0), np.full(len(names), 0.15 / len(names)))
+    exact = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * links / links.sum(axis=0), np.full(len(names), 0.15 / len(names))
+    )
     rows = sorted(found.collect())
     assert [row[:3] for row in rows] == list(zip(names, (links > 0).sum(axis=0), links.sum(axis=0)))
     assert [row["influence"] for row in rows] == pytest.approx(exact, rel=0.01)
@@ -52,7 +57,9 @@ def test_tiling_does_not_change_the_pairs(spark):
 def test_regular_links(spark, min_shared, one_in):
     rosters = random_rosters()
     calls = Counter(name for names in rosters for name in set(names))
-    expected = [pair for pair, n in shared_calls(rosters).items() if n >= min_shared and n * one_in >= max(map(calls.get, pair))]
+    expected = [
+        pair for pair, n in shared_calls(rosters).items() if n >= min_shared and n * one_in >= max(map(calls.get, pair))
+    ]
     assert expected
     assert_rows(collaboration.regular_links(seats_of(spark, rosters), min_shared, one_in), expected)
 

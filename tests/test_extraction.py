@@ -7,8 +7,10 @@ from pathlib import Path
 
 from meetmill.operators import assembly, cues, documents, transcripts, validation
 from meetmill.plans.extracting import save_documents, save_page_metadata
+from meetmill.queries.extraction import export_document_files
+from meetmill.sources.parquet import read_tables
 from tests.samples import NOW, deliveries, frame, page, payload, quote, said, transcription
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def json_lines(folder: Path) -> list[str]:
@@ -16,7 +18,18 @@ def json_lines(folder: Path) -> list[str]:
 
 
 def test_cues_are_the_matches_of_the_plain_lazy_pattern(spark):
-    pieces = [quote(1, "Ana", "a"), quote(2, None, "b"), quote(3, "<b>", "c")[:75], "<cite>", "</cite>", "<pre>", "</p>", "<", ">", "x\n"]
+    pieces = [
+        quote(1, "Ana", "a"),
+        quote(2, None, "b"),
+        quote(3, "<b>", "c")[:75],
+        "<cite>",
+        "</cite>",
+        "<pre>",
+        "</p>",
+        "<",
+        ">",
+        "x\n",
+    ]
     chance = random.Random(1)
     soups = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(1500)]
     plain = re.compile(f"{cues.QUOTE_TAG}.*?{cues.SPEAKER_TAG}.*?{cues.PARAGRAPH_TAG}(.*?)</p>", re.DOTALL)
@@ -25,7 +38,9 @@ def test_cues_are_the_matches_of_the_plain_lazy_pattern(spark):
         for number, soup in enumerate(soups)
         for order, (cue_id, name, words) in enumerate(plain.findall(soup))
     ]
-    assert_rows(cues.page_cues(frame(spark, "call_pages", [page(n, "1", soup) for n, soup in enumerate(soups)])), expected)
+    assert_rows(
+        cues.page_cues(frame(spark, "call_pages", [page(n, "1", soup) for n, soup in enumerate(soups)])), expected
+    )
 
 
 def test_huge_and_unfinished_pages_are_read_in_one_pass(spark):
@@ -55,7 +70,9 @@ def test_times_can_be_rescaled_to_the_real_call(spark):
 
 
 def one_call(spark):
-    markup = payload(7, bookmarks=[{"at": 3}]) + quote(1, "Ana Lima", "a") + quote(2, "Bo", "b") + quote(3, "Ana Lima", "c")
+    markup = payload(7, bookmarks=[{"at": 3}]) + quote(1, "Ana Lima", "a") + quote(2, "Bo", "b") + quote(
+        3, "Ana Lima", "c"
+    )
     speech = [said("B", "Olá"), said("A", "Como vai"), said("B", "Bem"), said("C", "Oi")]
     saved = frame(spark, "call_pages", [page(1, "7", markup), page(2, "8", "<p>Entrar</p>"), page(3, "9", payload(9))])
     return saved, frame(spark, "transcriptions", [transcription(1, "7", speech), transcription(2, "10", [])])
@@ -77,7 +94,9 @@ def test_written_documents_are_valid_input_for_the_import(spark, tmp_path):
     assert "Demo e apresentação do Revisão do piloto" in body
     parsed = documents.parse_documents(frame(spark, "call_documents", deliveries(body)))
     assert validation.validate_documents(parsed).isEmpty()
-    flat = documents.flatten_documents(parsed).select("id", "date_formatted", "duration_minutes", "participant_count", "extracted_at")
+    flat = documents.flatten_documents(parsed).select(
+        "id", "date_formatted", "duration_minutes", "participant_count", "extracted_at"
+    )
     assert_rows(flat, [(7, "2024-03-04", 60, 3, NOW)])
     left_out = {row["call_id"]: row["problem"] for row in map(json.loads, json_lines(tmp_path / "left_out_calls"))}
     assert left_out == {"8": "no_metadata", "9": "no_transcription", "10": "no_page"}
@@ -90,3 +109,28 @@ def test_metadata_is_written_nested_with_its_open_objects(spark, tmp_path):
     assert (written["bookmarks"], written["recording"]["details"]) == ([{"at": 3}], {"duration_seconds": 5400})
     assert [entry["text"] for entry in written["preview"]] == ["a", "b", "c"]
     assert [json.loads(line)["problem"] for line in json_lines(tmp_path / "unusable_pages")] == ["no_payload"]
+
+
+def test_document_files_hold_exactly_the_assembled_documents(spark, awkward_dir, tmp_path):
+    verdicts = export_document_files(spark, awkward_dir, str(tmp_path / "files"))
+    assembled = assembly.assemble_documents(*read_tables(spark, awkward_dir, "call_pages", "transcriptions"), NOW)
+    written = {path.name.split(" - ")[-1]: json.loads(path.read_bytes()) for path in (tmp_path / "files").iterdir()}
+    assert written == {f"{call_id}_final.json": document for call_id, _, document in rows_of(assembled) if document}
+    assert_rows(verdicts.dropna(subset="reason").select("reason"), [("bad_date",), ("bad_id",), ("no_title",)])
+
+
+def test_conforming_fills_in_defaults(spark):
+    bodies = [
+        '{"id": 7, "participants": [{"name": "Bo"}], "summary": {"topics": [{"title": "T"}]}}',
+        '{"status": null}',
+        "[]",
+    ]
+    conformed = documents.conform_documents(
+        documents.parse_documents(frame(spark, "call_documents", deliveries(*bodies)))
+    )
+    nothing = {"purpose": None, "key_takeaways": [], "topics": [], "next_steps": []}
+    roster, summary = [{"speaker_id": None, "name": "Bo", "is_host": False}], nothing | {
+        "topics": [{"title": "T", "points": []}]
+    }
+    expected = [("7", roster, summary, [], "extracted"), (None, [], nothing, [], None)]
+    assert_rows(conformed.select("id", "participants", "summary", "questions", "status"), expected)

@@ -25,9 +25,15 @@ def check(spark, function, examples, kind=pa.string()):
 def test_duration_minutes(spark):
     readable = {"8 mins": 8, "15min": 15, "1h 30mins": 90, "2H": 120, "1 hour 5 min": 65, "2147483647min": 2**31 - 1}
     odd = {"1h 30m": 60, "1.5 mins": 15, "30 min 1h": 30, "1h2h3min": 62, "0" * 40 + "7 min": 7}
-    unreadable = dict.fromkeys(["0 mins", "45", "1.5h", "", None, "1h 2147483647min", "9" * 50 + "h", "\N{ARABIC-INDIC DIGIT FIVE} min"])
+    unreadable = dict.fromkeys(
+        ["0 mins", "45", "1.5h", "", None, "1h 2147483647min", "9" * 50 + "h", "\N{ARABIC-INDIC DIGIT FIVE} min"]
+    )
     check(spark, durations.duration_minutes, readable | odd | unreadable)
-    check(spark, lambda value: durations.duration_minutes(value, short_minutes=True), {"1h 30M": 90, "1h 30 m": 60, "5m\n": None})
+    check(
+        spark,
+        lambda value: durations.duration_minutes(value, short_minutes=True),
+        {"1h 30M": 90, "1h 30 m": 60, "5m\n": None},
+    )
 
 
 def test_duration_and_clock_labels(spark):
@@ -38,12 +44,16 @@ def test_duration_and_clock_labels(spark):
 
 def test_free_form_dates(spark):
     readable = dict.fromkeys(["Jul 1, 2025", "jUL 01, 2025", "2025-7-1", "01/07/2025"], date(2025, 7, 1))
-    unreadable = dict.fromkeys(["soon", "Feb 30, 2025", "7/13/2025", "Jul 001, 2025", "0000-1-1", "2025-7-1T", "n,f 1, 2025", None])
+    unreadable = dict.fromkeys(
+        ["soon", "Feb 30, 2025", "7/13/2025", "Jul 001, 2025", "0000-1-1", "2025-7-1T", "n,f 1, 2025", None]
+    )
     check(spark, dates.free_form_date, readable | unreadable)
 
 
 def test_iso_dates_stay_in_their_own_zone(spark):
-    readable = dict.fromkeys(["2021-09-06", "2021-09-06T23:30:00-03:00", "2021-09-06 00:10:00.123456789+14:00"], date(2021, 9, 6))
+    readable = dict.fromkeys(
+        ["2021-09-06", "2021-09-06T23:30:00-03:00", "2021-09-06 00:10:00.123456789+14:00"], date(2021, 9, 6)
+    )
     unreadable = dict.fromkeys(["2021-9-6", "2021-09-06T24:00:00", "2021-09-06T", "2021-02-29", "2021-09-06Z", "ontem"])
     check(spark, dates.iso_local_date, readable | unreadable)
 
@@ -54,11 +64,19 @@ def test_iso_instants_ignore_the_session_zone(spark):
     texts = ["2024-03-04", "2024-03-04T10:05", "2024-03-04 10:05:06.5Z", "2024-03-04T23:30:00.123456-0300"]
     moments = [moment if moment.tzinfo else moment.replace(tzinfo=UTC) for moment in map(datetime.fromisoformat, texts)]
     micros = {source: round(moment.timestamp() * 1e6) for source, moment in zip(texts, moments)}
-    check(elsewhere, lambda value: F.unix_micros(dates.iso_instant(value)), micros | dict.fromkeys(["", "now", "2024", None]))
+    check(
+        elsewhere,
+        lambda value: F.unix_micros(dates.iso_instant(value)),
+        micros | dict.fromkeys(["", "now", "2024", None]),
+    )
 
 
 def test_strip_removes_unicode_white_space_only(spark):
-    check(spark, text.strip, {f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}": "a b", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"})
+    check(
+        spark,
+        text.strip,
+        {f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}": "a b", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
+    )
 
 
 def test_entities_decode_as_in_python(spark):
@@ -69,7 +87,11 @@ def test_entities_decode_as_in_python(spark):
 
 
 def test_ids_and_domains(spark):
-    check(spark, text.integer_id, {"007": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "+1", " 1", "1\n", "", None]))
+    check(
+        spark,
+        text.integer_id,
+        {"007": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "+1", " 1", "1\n", "", None]),
+    )
     check(spark, text.email_domain, {"a@X.example": "X.example", "a@b@c": "b", "nobody": "", None: ""})
 
 
@@ -81,7 +103,16 @@ def test_file_names(spark):
 
 
 def test_size_labels_round_halves_to_even(spark):
-    sizes = [0, 1023, 1024, 1280, 1792, 1024**2 - 1, 3 * 1024**5, *(random.Random(n).randrange(10**n) for n in range(1, 15))]
+    sizes = [
+        0,
+        1023,
+        1024,
+        1280,
+        1792,
+        1024**2 - 1,
+        3 * 1024**5,
+        *(random.Random(n).randrange(10**n) for n in range(1, 15)),
+    ]
     steps = {size: min(max(size.bit_length() - 1, 0) // 10, 4) for size in sizes}
     labels = {size: f"{size / 1024**step:.1f} {filenames.SIZE_UNITS[step]}" for size, step in steps.items()}
     check(spark, filenames.size_label, labels, pa.int64())
@@ -92,7 +123,9 @@ def test_size_labels_round_halves_to_even(spark):
 def test_runs_and_groups(spark, samples):
     value = F.col("value")
     runs = F.transform(lists.runs(F.arrays_zip(value), "value"), lambda run: run["value"])
-    found = evaluate(spark, F.array(runs, lists.groups(value, lambda item: item)["items"]), samples, pa.list_(pa.string()))
+    found = evaluate(
+        spark, F.array(runs, lists.groups(value, lambda item: item)["items"]), samples, pa.list_(pa.string())
+    )
     assert found == [
         [[list(run) for _, run in itertools.groupby(items)], [[key] * items.count(key) for key in dict.fromkeys(items)]]
         for items in samples
@@ -103,7 +136,9 @@ def read_field(spark, bodies):
     json_values.allow_repeated_keys(spark)
     rows = spark.createDataFrame(pa.table({"body": bodies}))
     parsed = rows.select(json_values.parse_strictly(F.col("body"), record(a=TEXT)).alias("json"))
-    return [tuple(row) for row in parsed.selectExpr("json IS NOT NULL", json_values.typed_sql("json.a", TEXT)).collect()]
+    return [
+        tuple(row) for row in parsed.selectExpr("json IS NOT NULL", json_values.typed_sql("json.a", TEXT)).collect()
+    ]
 
 
 def test_only_strings_and_integers_read_as_text(spark):

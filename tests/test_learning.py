@@ -42,16 +42,25 @@ def test_models_with_one_topic_or_none(spark):
 
 def overlap(found, wanted):
     """The F-measure of two texts' sets of longer words."""
-    ours, theirs = ({word.rstrip("s") for word in re.findall(r"\w{4,}", " ".join(texts).lower())} for texts in (found, wanted))
+    ours, theirs = (
+        {word.rstrip("s") for word in re.findall(r"\w{4,}", " ".join(texts).lower())} for texts in (found, wanted)
+    )
     return 2 * len(ours & theirs) / max(len(ours) + len(theirs), 1)
 
 
 def test_summaries_beat_the_opening_sentences(spark, data_dir):
     calls = read_calls(spark, data_dir)
-    earlier, later = (summaries.summarized_transcripts(calls.where(side)) for side in (F.col("call_date") < CUTOFF, F.col("call_date") >= CUTOFF))
-    later = later.selectExpr("id AS call_id", "regexp_replace(text, 'Speaker [A-Z]+: ', '') AS text", "label", "summary_data")
+    earlier, later = (
+        summaries.summarized_transcripts(calls.where(side))
+        for side in (F.col("call_date") < CUTOFF, F.col("call_date") >= CUTOFF)
+    )
+    later = later.selectExpr(
+        "id AS call_id", "regexp_replace(text, 'Speaker [A-Z]+: ', '') AS text", "label", "summary_data"
+    )
     model = TopicModel.train(earlier, summaries.TOPIC_CLASSES)
-    rows = summaries.summarize_texts(later.select("call_id", "text"), model, summaries.word_chances(earlier)).join(later, "call_id").collect()
+    rows = summaries.summarize_texts(
+        later.select("call_id", "text"), model, summaries.word_chances(earlier)
+    ).join(later, "call_id").collect()
 
     ours, opening = [], []
     for row in rows:

@@ -11,7 +11,9 @@ from tests.support import assert_rows, assert_same
 
 
 def run(spark, tables, root, **options):
-    workspace = open_workspace(spark, str(root), read_call_tables(spark, tables), read_table(spark, tables, "progress_log"))
+    workspace = open_workspace(
+        spark, str(root), read_call_tables(spark, tables), read_table(spark, tables, "progress_log")
+    )
     inputs = read_tables(spark, tables, "call_manifest", "call_pages", "transcriptions")
     return workspace, process_calls(workspace, *inputs, NOW, **options)
 
@@ -31,12 +33,19 @@ def assert_same_results(workspace, other):
 
 def test_a_run_writes_every_output(uninterrupted):
     workspace, outcomes = uninterrupted
-    for name, condition in [("documents", "document_written"), ("cues", "outcome = 'processed'"), ("speakers", "outcome = 'processed'")]:
+    for name, condition in [
+        ("documents", "document_written"),
+        ("cues", "outcome = 'processed'"),
+        ("speakers", "outcome = 'processed'"),
+    ]:
         assert_same(workspace.outputs.read(name).select("call_id"), outcomes.where(condition).select("call_id"))
     assert_rows(workspace.outputs.read("rejected").drop("body"), [("4", "no_title"), ("9", "bad_id")])
     assert workspace.outputs.read("metadata").where("call_id = '1'").first()["host"]["name"] == "Ana Lima"
     failure = workspace.progress.read().where("call_id = '11'")
-    assert_rows(failure.selectExpr("outcome", "title IS NOT NULL", "error", "attempted_at"), [("failed", True, "no_transcription", NOW)])
+    assert_rows(
+        failure.selectExpr("outcome", "title IS NOT NULL", "error", "attempted_at"),
+        [("failed", True, "no_transcription", NOW)],
+    )
 
 
 def test_of_two_calls_with_one_id_the_later_call_wins(uninterrupted):

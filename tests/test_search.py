@@ -37,12 +37,18 @@ def calls_saying(spark, *transcripts):
 
 
 def ranked(calls, query, analyzer=DEFAULT_ANALYZER, limit=20):
-    found = rank_calls(build_postings(calls, analyzer), calls, prepare_search(calls.sparkSession, query, analyzer), limit)
+    found = rank_calls(
+        build_postings(calls, analyzer), calls, prepare_search(calls.sparkSession, query, analyzer), limit
+    )
     return [(row["id"], row["score"]) for row in found.collect()]
 
 
 def test_positions_run_through_the_fields_and_skip_stop_words(spark):
-    calls = frame(spark, "stored_calls", [call(1, "As REUNIÕES", title="Reunião do mês", host_name="Ana", summary_data={"purpose": "mês"})])
+    calls = frame(
+        spark,
+        "stored_calls",
+        [call(1, "As REUNIÕES", title="Reunião do mês", host_name="Ana", summary_data={"purpose": "mês"})],
+    )
     assert_rows(build_postings(calls), [(1, "reunião", [1, 7], "AD"), (1, "mês", [3, 5], "AC"), (1, "ana", [4], "B")])
     assert build_postings(calls, PluralFolding((), ())).count() == 6
 
@@ -51,7 +57,9 @@ def test_worked_scores(spark):
     calls = frame(spark, "stored_calls", [call(1, title="Piloto"), call(2, "piloto"), call(3, "piloto novo pilotos")])
     assert ranked(calls, "PILOTOS") == [(1, 0.607927), (3, 0.075991), (2, 0.060793)]
     assert ranked(calls, [Clause(["novo"]), Clause(["velho"])]) == [(3, 0.030396)]
-    assert ranked(calls_saying(spark, "bom dia", "dia " + "x " * 100 + "bom", "bom"), "dia bom") == [(1, 0.099103), (2, 0.0)]
+    assert ranked(
+        calls_saying(spark, "bom dia", "dia " + "x " * 100 + "bom", "bom"), "dia bom"
+    ) == [(1, 0.099103), (2, 0.0)]
 
 
 def test_proximity_equals_the_product_over_all_pairs(spark):
@@ -63,7 +71,9 @@ def test_proximity_equals_the_product_over_all_pairs(spark):
         gaps = [b - a for (a, one), (b, other) in itertools.combinations(hits, 2) if one != other and b - a <= 100]
         return round(1 - math.prod(1 - math.sqrt(0.01 / (1.005 + 0.05 * math.exp(gap / 1.5 - 2))) for gap in gaps), 6)
 
-    assert dict(ranked(calls_saying(spark, *map(" ".join, texts)), "p q r")) == {n: score(t) for n, t in enumerate(texts, 1)}
+    assert dict(ranked(calls_saying(spark, *map(" ".join, texts)), "p q r")) == {
+        n: score(t) for n, t in enumerate(texts, 1)
+    }
 
 
 @pytest.mark.parametrize(
@@ -79,7 +89,9 @@ def test_proximity_equals_the_product_over_all_pairs(spark):
     ],
 )
 def test_clauses(spark, query, expected):
-    calls, prepared = calls_saying(spark, "fim do mês", "fins deste mês", "mês do fim", "outro", None), prepare_search(spark, query)
+    calls, prepared = calls_saying(
+        spark, "fim do mês", "fins deste mês", "mês do fim", "outro", None
+    ), prepare_search(spark, query)
     found = match_calls(build_postings(calls, only=prepared.lexemes), calls, prepared)
     assert {row["id"]: row["first_clause"] for row in found.collect()} == expected
 
@@ -88,7 +100,11 @@ def test_a_stored_index_gives_the_same_answers(spark, data_dir, tmp_path):
     plain, stemmed = str(tmp_path / "plain"), str(tmp_path / "stemmed")
     search.build_search_index(spark, data_dir, plain)
     search.build_search_index(spark, data_dir, stemmed, Stemming())
-    for query, index in [(search.match_calls, plain), (search.search_calls, plain), (search.search_calls_stemmed, stemmed)]:
+    for query, index in [
+        (search.match_calls, plain),
+        (search.search_calls, plain),
+        (search.search_calls_stemmed, stemmed),
+    ]:
         assert not query(spark, data_dir, index_dir=index).isEmpty()
         assert_same(query(spark, data_dir, index_dir=index), query(spark, data_dir))
 

@@ -28,7 +28,12 @@ def lay_out(folder, files):
 
 
 def test_documents_are_read_oldest_first_whatever_their_names(spark, tmp_path):
-    wanted = {"z_final.json": MESSY, "_sob - 1_final.json": "{\n}", "[a] {b} 100%: c_final.json": "x", ".v_final.json": ""}
+    wanted = {
+        "z_final.json": MESSY,
+        "_sob - 1_final.json": "{\n}",
+        "[a] {b} 100%: c_final.json": "x",
+        ".v_final.json": "",
+    }
     folder = lay_out(tmp_path / "my calls", {**wanted, "notes.json": "{}", "sub/a_final.json": "{}"})
     found = inputs.read_documents(spark, folder).orderBy("load_seq").collect()
     assert [(row["file_name"], row["body"]) for row in found] == list(wanted.items())
@@ -36,7 +41,11 @@ def test_documents_are_read_oldest_first_whatever_their_names(spark, tmp_path):
 
 def test_pages_and_transcriptions_take_their_call_from_their_name(spark, tmp_path):
     result = json.dumps({"utterances": [{"speaker": "A", "start": 1, "end": 2, "text": "olá", "words": []}]}, indent=2)
-    files = {"d - 7/_t - d - 7.html": "<p>\n", "d - a+é/t - d - a+é_transcript_details.json": result, "d - 7/t - 7_speakers.json": "{}"}
+    files = {
+        "d - 7/_t - d - 7.html": "<p>\n",
+        "d - a+é/t - d - a+é_transcript_details.json": result,
+        "d - 7/t - 7_speakers.json": "{}",
+    }
     folder = lay_out(tmp_path, files)
     assert_rows(inputs.read_pages(spark, folder).select("call_id", "html"), [("7", "<p>\n")])
     results = inputs.read_transcription_files(spark, folder)
@@ -56,7 +65,11 @@ def test_whole_files_round_trip(spark, tmp_path):
 
 
 def test_manifest_ids_may_be_numbers_and_entries_keep_their_order(spark, tmp_path):
-    entries = [{"id": 5_000_000_000, "url": "u", "title": "t", "date": "Jul 1, 2025"}, {"id": "007"}, {"title": "sem id"}]
+    entries = [
+        {"id": 5_000_000_000, "url": "u", "title": "t", "date": "Jul 1, 2025"},
+        {"id": "007"},
+        {"title": "sem id"},
+    ]
     folder = lay_out(tmp_path, {"good.json": json.dumps(entries, indent=2), "cut.json": '[{"id": 1}, {"id"'})
     found = inputs.read_manifest(spark, f"{folder}/good.json").select("entry_no", "call_id", "date_text")
     assert_rows(found, [(1, "5000000000", "Jul 1, 2025"), (2, "007", None), (3, None, None)])
@@ -67,7 +80,10 @@ def test_manifest_ids_may_be_numbers_and_entries_keep_their_order(spark, tmp_pat
 def test_the_progress_log_continues_from_json_files(spark, tmp_path):
     assert read_progress_files(spark, str(tmp_path / "missing.json")).isEmpty()
     failure = {"id": "2", "title": "t", "error": "e", "timestamp": EARLIER.replace(tzinfo=None).isoformat()}
-    log = ProgressLog(spark, lay_out(tmp_path, {"old.json": json.dumps({"processed_ids": ["1", 1], "failed_ids": [failure]}, indent=2)}))
+    log = ProgressLog(
+        spark,
+        lay_out(tmp_path, {"old.json": json.dumps({"processed_ids": ["1", 1], "failed_ids": [failure]}, indent=2)}),
+    )
     log.append(frame(spark, "progress_log", [{"call_id": "2", "outcome": "processed"}]))
     done = [(call_id, "processed", None, None, None) for call_id in "112"]
     assert_rows(log.read(), [*done, ("2", "failed", "t", "e", EARLIER)])

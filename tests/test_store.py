@@ -15,6 +15,7 @@ from meetmill.plans.importing import ImportCounts, import_documents
 from meetmill.queries import loading_sql, upkeep, upkeep_sql
 from meetmill.queries.loading import call_overview
 from meetmill.schemas import LONG, TEXT, record
+from meetmill.sources import versions
 from meetmill.sources.parquet import read_call_tables, read_table
 from meetmill.sources.store import QUARANTINE, SEARCH_INDEX, WARNINGS, CallStore
 from meetmill.sources.versions import Dataset, VersionedFolder
@@ -41,7 +42,9 @@ def test_changes_replace_the_rows_of_their_keys(spark, tmp_path):
         tags |= written
         changes = {
             "notes": spark.createDataFrame([(key, version) for key in written], NOTES["notes"].schema),
-            "tags": spark.createDataFrame([(key,) for key, n in written.items() for _ in range(n)], NOTES["tags"].schema),
+            "tags": spark.createDataFrame(
+                [(key,) for key, n in written.items() for _ in range(n)], NOTES["tags"].schema
+            ),
         }
         VersionedFolder(spark, str(tmp_path), NOTES).write(changes=changes)
     folder = VersionedFolder(spark, str(tmp_path), NOTES)
@@ -49,12 +52,27 @@ def test_changes_replace_the_rows_of_their_keys(spark, tmp_path):
     assert_rows(folder.read("tags"), [(key,) for key, n in tags.items() for _ in range(n)])
 
 
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(versions, "FEW_FILES", 3)
+    folder = VersionedFolder(spark, str(tmp_path / "my notes"), NOTES)
+    folder.write({"notes": spark.range(0, 80, numPartitions=8).withColumn("note", F.lit("old"))})
+    folder.write(changes={"notes": spark.range(5, 6).withColumn("note", F.lit("new"))})
+    for keys, pruned in [(spark.range(4, 12), True), (spark.range(0, 90, 5), False)]:
+        found = folder.lookup("notes", keys)
+        assert_same(found, folder.read("notes").join(keys, "id"))
+        found.explain()
+        assert ("file_path" in capsys.readouterr().out) == pruned
+    assert folder.lookup("notes", spark.range(100, 101)).isEmpty()
+
+
 def test_a_failed_or_overtaken_write_changes_nothing(spark, tmp_path):
     notes = spark.range(3).withColumn("note", F.lit("first"))
     folder, slower = (VersionedFolder(spark, str(tmp_path), NOTES) for _ in range(2))
     folder.write({"notes": notes})
     with pytest.raises(Exception, match="disk is gone"):
-        folder.write({"notes": notes.limit(1), "tags": notes.selectExpr("bigint(raise_error('disk is gone')) AS note_id")})
+        folder.write(
+            {"notes": notes.limit(1), "tags": notes.selectExpr("bigint(raise_error('disk is gone')) AS note_id")}
+        )
     with pytest.raises(FileExistsError):
         slower.write({"notes": notes.limit(2)})
     assert_same(VersionedFolder(spark, str(tmp_path), NOTES).read("notes"), notes)
@@ -145,7 +163,9 @@ def test_publishing_shows_later_imports_and_the_summary_function(spark, tmp_path
     catalog.publish(store, "published")
     session.sql("USE published")
     assert {row["row_count"] for row in catalog.object_row_counts(session, "published").collect()} == {1}
-    assert catalog.first_row(session, "SELECT * FROM calls_summary(?)", [date(2024, 1, 1)])["most_active_host"] == "Ana Lima"
+    assert catalog.first_row(
+        session, "SELECT * FROM calls_summary(?)", [date(2024, 1, 1)]
+    )["most_active_host"] == "Ana Lima"
 
 
 def test_table_sizes_add_up(spark, data_dir):

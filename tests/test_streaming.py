@@ -45,15 +45,26 @@ def imported(spark, awkward_dir, tmp_path_factory):
 
 def test_intake_takes_each_document_once(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "out")
-    deliver(spark, awkward_dir, tmp_path, ["call_documents"], DOCUMENT_WAVES, lambda rows: intake.start_intake(rows, out))
+    deliver(
+        spark, awkward_dir, tmp_path, ["call_documents"], DOCUMENT_WAVES, lambda rows: intake.start_intake(rows, out)
+    )
     taken = intake.read_intake(spark, out)
-    assert_same(taken.select("load_seq", "body"), read_table(spark, awkward_dir, "call_documents").select("load_seq", "body"))
+    assert_same(
+        taken.select("load_seq", "body"), read_table(spark, awkward_dir, "call_documents").select("load_seq", "body")
+    )
     assert taken.where(F.col("id").isNull() == F.col("reason").isNull()).isEmpty()
 
 
 def test_loading_equals_one_import(spark, awkward_dir, imported, tmp_path):
     out, initial = str(tmp_path / "out"), read_call_tables(spark, awkward_dir)
-    deliver(spark, awkward_dir, tmp_path, ["call_documents"], DOCUMENT_WAVES, lambda rows: loading.start_loading(rows, out, initial, lambda: NOW))
+    deliver(
+        spark,
+        awkward_dir,
+        tmp_path,
+        ["call_documents"],
+        DOCUMENT_WAVES,
+        lambda rows: loading.start_loading(rows, out, initial, lambda: NOW),
+    )
     store = CallStore(spark, out)
     for streamed, table in zip(store.tables(), imported.tables()):
         assert_same(streamed, table)
@@ -64,8 +75,17 @@ def test_loading_equals_one_import(spark, awkward_dir, imported, tmp_path):
 
 def test_monthly_figures_take_back_what_corrections_undo(spark, awkward_dir, imported, tmp_path):
     out, calls = str(tmp_path / "out"), read_calls(spark, awkward_dir)
-    deliver(spark, awkward_dir, tmp_path, ["call_documents"], DOCUMENT_WAVES, lambda rows: monthly.start_monthly_activity(rows, calls, out))
-    assert_same(monthly.read_monthly_activity(spark, out), analytics.monthly_activity(imported.calls(), 1000).drop("place"))
+    deliver(
+        spark,
+        awkward_dir,
+        tmp_path,
+        ["call_documents"],
+        DOCUMENT_WAVES,
+        lambda rows: monthly.start_monthly_activity(rows, calls, out),
+    )
+    assert_same(
+        monthly.read_monthly_activity(spark, out), analytics.monthly_activity(imported.calls(), 1000).drop("place")
+    )
 
 
 def test_assembly_keeps_the_latest_of_both_sides(spark, awkward_dir, tmp_path):
@@ -76,5 +96,7 @@ def test_assembly_keeps_the_latest_of_both_sides(spark, awkward_dir, tmp_path):
         ["page_id NOT IN (1, 2, 3, 6, 7)", "transcription_id BETWEEN 2 AND 10"],
         ["page_id IN (1, 7)", "transcription_id = 1"],
     ]
-    deliver(spark, awkward_dir, tmp_path, names, waves, lambda *sides: assembly.start_assembly(*sides, out, lambda: NOW))
+    deliver(
+        spark, awkward_dir, tmp_path, names, waves, lambda *sides: assembly.start_assembly(*sides, out, lambda: NOW)
+    )
     assert_same(assembly.read_assembled(spark, out), assemble_documents(*read_tables(spark, awkward_dir, *names), NOW))
