@@ -10,7 +10,7 @@ from meetmill.plans import importing, processing
 from meetmill.plans.reporting import write_report
 from meetmill.queries import RUN_TIME
 from meetmill.schemas import CALLS
-from meetmill.session import new_folder
+from meetmill.session import materialize, new_folder
 from meetmill.sources.datasets import save_table
 from meetmill.sources.parquet import read_call_tables, read_calls, read_for_parsing, read_table, read_tables
 from meetmill.sources.store import CallStore
@@ -66,7 +66,8 @@ def flatten_call_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What importing the delivered documents would load, and what would fail."""
-    return documents.import_report(_parsed(spark, data_dir), read_calls(spark, data_dir))
+    verdicts = materialize(_parsed(spark, data_dir).select("load_seq", "file_name", "id", "reason"), "verdicts")
+    return documents.import_report(verdicts, read_calls(spark, data_dir))
 
 
 def _reload(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, *columns: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from meetmill.sources.parquet import read_call_tables, read_calls
 from meetmill.sources.progress import ProgressLog, read_progress_files
 from meetmill.sources.whole_files import list_files, read_files, write_files
 from tests.awkward import MESSY
-from tests.samples import EARLIER, frame
+from tests.samples import EARLIER, call, call_tables, frame
 from tests.support import assert_rows, assert_same
 
 
@@ -105,6 +106,18 @@ def test_exports_give_back_every_column(spark, awkward_dir, tmp_path):
         export_calls(calls, str(tmp_path / "xlsx"), "xlsx")
 
 
+def test_any_text_survives_exports_and_the_database(spark, tmp_path):
+    pieces = [*"\"',;\\#\r\n\t\0 é", "\N{ROCKET}", "\N{BOM}", "\N{NEXT LINE}", "null", "\\N", '""']
+    chance = random.Random(11)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(3000)] + ["longa\n" * 500_000]
+    tables = call_tables(spark, stored_calls=[call(n, text, title=text) for n, text in enumerate(texts)])
+    target = database.embedded_database(spark, str(tmp_path / "db"))
+    database.write_tables(tables, target)
+    assert_same(database.read_tables(spark, target).calls, tables.calls)
+    for file_format in ("json", "csv"):
+        assert_same(export_calls(tables.calls, str(tmp_path / file_format), file_format), tables.calls)
+
+
 def test_copying_to_a_database_twice_gives_back_the_tables_once(spark, awkward_dir, tmp_path):
     tables, target = read_call_tables(spark, awkward_dir), database.embedded_database(spark, str(tmp_path / "db"))
     database.write_tables(tables, target)
