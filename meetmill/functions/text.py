@@ -13,10 +13,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What counts as a tag and as an entity in a page's transcript.
-TAG_PATTERN = "<[^>]+>"
-ENTITY_PATTERN = "&[^;]+;"
-
 # HTML's named entities, and the numbers 128 to 159, which HTML reads as Windows-1252.
 _ENTITY_TABLE = json.dumps(
     {**html5, **{f"#{code}": unescape(f"&#{code};") for code in range(128, 160)}},
@@ -41,11 +37,17 @@ def shorten(text: Column, limit: int) -> Column:
 
 
 def drop_tags(markup: Column) -> Column:
-    return F.regexp_replace(markup, TAG_PATTERN, "")
+    return _drop_spans(markup, "<", ">")
 
 
 def drop_entities(markup: Column) -> Column:
-    return F.regexp_replace(markup, ENTITY_PATTERN, "")
+    return _drop_spans(markup, "&", ";")
+
+
+def _drop_spans(markup: Column, opener: str, closer: str) -> Column:
+    """Delete everything from an opener to the next closer, provided there is something between them."""
+    # A rest without any closer is put back in one piece, instead of being searched again from each of its openers.
+    return F.regexp_replace(markup, rf"{opener}[^{closer}]++{closer}|({opener}[^{closer}]*+\z)", "$1")
 
 
 def decode_entities(markup: Column) -> Column:

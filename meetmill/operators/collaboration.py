@@ -4,14 +4,15 @@ Everything starts from *seats*, one per call and name. Only :func:`network` list
 result. Groups and influence never pair people within their largest call, so one huge call costs them only its seats.
 """
 
-import itertools
+import math
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meetmill.operators.common import join_totals, no_rows, union_all, with_calls
 from meetmill.schemas import DOUBLE, LONG, TEXT, record
-from meetmill.session import materialize
+from meetmill.session import in_parallel, materialize
 
 # A call with more names is cut into tiles of about this many by this many, which different tasks pair up.
 TILE_SIDE = 256
@@ -141,15 +142,17 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     population, mean_strength = people.agg(F.count("*"), F.avg("strength")).first()
     if not population:
         return no_rows(seats.sparkSession, record(name=TEXT, contacts=LONG, strength=LONG, influence=DOUBLE))
-    ranks = _page_rank(seats, people, mean_strength, damping, tolerance)
-    further = (
-        _met_outside_largest_call(
-            seats, people, F.expr("name != other")
-        ).where("in_largest IS NULL").groupBy("name").count()
+    met = _met_outside_largest_call(seats, people, F.expr("name != other"))
+    ranks, further_contacts = in_parallel(
+        seats.sparkSession,
+        [
+            lambda: _page_rank(seats, people, mean_strength, damping, tolerance),
+            lambda: materialize(met.where("in_largest IS NULL").groupBy("name").count(), "contacts"),
+        ],
     )
     return (
         people.join(ranks, "name")
-        .join(further, "name", "left")
+        .join(further_contacts, "name", "left")
         .select(
             "name",
             F.expr("largest.size - 1 + coalesce(count, 0) AS contacts"),
@@ -159,15 +162,15 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     )
 
 
-def _plain_step(seats: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """Add what one step of the power method makes of each ``rank``, as ``stepped``.
+def _with_effect(seats: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Add each name's ``residual`` less the damped shares of its neighbours' residuals, as ``effect``.
 
-    Rank flows from names into their calls and out again, less each name's own part, so a step is linear in seats.
+    Shares flow from names into their calls and out again, less each name's own part, so this is linear in seats.
     """
-    given = seats.join(state, "name").groupBy("call_id").agg(F.expr("sum(rank / strength) AS pooled"))
+    given = seats.join(state, "name").groupBy("call_id").agg(F.expr("sum(residual / strength) AS pooled"))
     received = join_totals(seats, given, ["call_id"]).groupBy("name").agg(F.expr("sum(pooled) AS received"))
     return state.join(received, "name").selectExpr(
-        *state.columns, f"{1 - damping}D + {damping}D * (received - calls * rank / strength) AS stepped"
+        *state.columns, f"residual - {damping}D * (received - calls * residual / strength) AS effect"
     )
 
 
@@ -176,24 +179,43 @@ def _page_rank(
 ) -> DataFrame:
     """Ranks that average 1.
 
-    Links are undirected, which allows Chebyshev acceleration: about a third of the power method's steps.
+    Undirected links make the PageRank equations symmetric, so conjugate gradients solve them in about half the steps
+    of the power method. This is the form of Chronopoulos and Gear (1989), which needs one pass per step.
     """
     base = 1 - damping
-    guess = f"{base}D + {damping / mean_strength}D * strength"
-    state = people.selectExpr("name", "calls", "strength", f"{guess} AS rank", f"{guess} AS earlier")
-    momentum, slack = 1.0, damping / mean_strength
-    for step in itertools.count(1):
+    state = people.selectExpr(
+        "name",
+        "calls",
+        "strength",
+        f"strength / {mean_strength}D AS rank",
+        f"{base}D * (1 - strength / {mean_strength}D) AS residual",
+        "0D AS direction",
+        "0D AS direction_effect",
+    )
+    slack, last_norm, step = 1 / mean_strength, math.inf, 1.0
+    while True:
         measured = Observation()
-        moved = _plain_step(seats, state, damping).observe(
+        observed = _with_effect(seats, state, damping).observe(
             measured,
-            F.expr(f"max(abs(stepped - rank) / (1 + strength * {slack}D)) AS residual"),
+            F.expr("sum(residual * residual / strength) AS norm"),
+            F.expr("sum(residual * effect / strength) AS curvature"),
+            F.expr(f"max(abs(residual) / (1 + strength * {slack}D)) AS worst"),
             F.expr("min(rank / strength) AS least_share"),
         )
-        moved = materialize(moved, "ranks")
-        residual, least_share = measured.get["residual"], measured.get["least_share"]
-        # Residuals within r * (1 + strength * slack) leave errors within r / base * (rank + strength * slack).
-        if residual / base * (least_share + slack) <= 0.95 * tolerance * least_share:
-            return moved.selectExpr("name", "stepped AS rank")
-        accelerated = f"earlier + {momentum}D * (stepped - earlier)"
-        state = moved.selectExpr("name", "calls", "strength", f"{accelerated} AS rank", "rank AS earlier")
-        momentum, slack = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4), max(least_share, 0.0)
+        state = materialize(observed, "ranks")
+        norm, curvature, worst, least_share = itemgetter("norm", "curvature", "worst", "least_share")(measured.get)
+        # Residuals within worst * (1 + strength * slack) leave errors within worst / base * (rank + strength * slack).
+        if worst / base * (least_share + slack) <= 0.95 * tolerance * least_share and least_share > 0:
+            return state.selectExpr("name", "rank + residual AS rank")
+        carry = norm / last_norm
+        slack, last_norm, step = max(least_share, 0.0), norm, norm / (curvature - carry * norm / step)
+        direction, direction_effect = f"residual + {carry}D * direction", f"effect + {carry}D * direction_effect"
+        state = state.selectExpr(
+            "name",
+            "calls",
+            "strength",
+            f"rank + {step}D * ({direction}) AS rank",
+            f"residual - {step}D * ({direction_effect}) AS residual",
+            f"{direction} AS direction",
+            f"{direction_effect} AS direction_effect",
+        )

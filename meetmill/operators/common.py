@@ -20,6 +20,11 @@ def with_calls(children: DataFrame, calls: DataFrame, *call_columns: Column | st
     return children.join(extracted(calls).select(F.col("id").alias("call_id"), *call_columns), "call_id")
 
 
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``. A key that is repeated there is shuffled only once per task."""
+    return join_totals(rows, keys.select(key).distinct(), [key], "left_semi")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to aggregates of their keys in such a way that a hot key is split over many tasks.
 

@@ -101,13 +101,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_pages(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("payload").isNotNull())
-
-
 def page_metadata(pages: DataFrame) -> DataFrame:
     """The parsed pages that have a usable payload."""
-    return usable_pages(parse_pages(pages))
+    return parse_pages(pages).where(F.col("payload").isNotNull())
 
 
 def unusable_pages(pages: DataFrame) -> DataFrame:
@@ -164,21 +160,15 @@ def with_headers(metadata: DataFrame) -> DataFrame:
 
 def summary_cards(metadata: DataFrame) -> DataFrame:
     """A readable card for each page, with the roster and preview lines that it shows."""
-    lines = metadata.withColumns(
-        {
-            "roster": F.expr("transform(speakers, s -> if(s.is_host, 'Host: ', 'Participante: ') || nvl(s.name, ''))"),
-            "preview": F.transform(
-                preview_list(),
-                lambda quote: F.concat(
-                    cue_line(quote["cue_id"], quote["text"].substr(1, CARD_PREVIEW_LENGTH)), F.lit("...")
-                ),
-            ),
-        }
-    )
+
+    def preview_line(quote: Column) -> Column:
+        return cue_line(quote["cue_id"], F.concat(quote["text"].substr(1, CARD_PREVIEW_LENGTH), F.lit("...")))
 
     def shown(*names: str) -> list[Column]:
         return [F.expr(f"nvl(string({name}), '-')") for name in names]
 
+    roster = F.expr("transform(speakers, s -> if(s.is_host, 'Host: ', 'Participante: ') || nvl(s.name, ''))")
+    lines = metadata.withColumns({"roster": roster, "preview": F.transform(preview_list(), preview_line)})
     card = F.format_string(
         _CARD,
         *shown("title", "id", "duration_minutes", "started_at", "permalink", "host_name", "host_email"),

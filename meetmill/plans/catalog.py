@@ -124,8 +124,9 @@ def first_row(spark: SparkSession, statement: str, parameters: Parameters = None
     return run_sql(spark, statement, parameters).first()
 
 
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+def _location_sql(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path as relative to its warehouse folder.
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", Location(spark, path).absolute()) + "'"
 
 
 def publish(store: CallStore, database: str) -> None:
@@ -139,9 +140,9 @@ def publish(store: CallStore, database: str) -> None:
         raise ValueError(f"{database!r} is not a plain database name")
     if len(store.paths(CALLS_TABLE)) != 1:
         store.replace(store.tables())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{store.root}/_catalog')}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_location_sql(spark, f'{store.root}/_catalog')}")
     for name, schema in CALL_TABLES.items():
-        table, location = f"{database}.{SQL_NAMES[name]}", _quoted(store.paths(name)[0])
+        table, location = f"{database}.{SQL_NAMES[name]}", _location_sql(spark, store.paths(name)[0])
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
     _define_views_and_function(spark, database)

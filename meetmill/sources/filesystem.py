@@ -34,6 +34,9 @@ class Location:
         self._spark = spark
         self.path = path
 
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meetmill.operators.common import among
 from meetmill.operators.merge import replace_calls
 from meetmill.operators.search_index import build_postings, in_search_order
 from meetmill.schemas import CALL_TABLES, LONG, POSTINGS, TEXT, record
@@ -51,7 +52,7 @@ class CallStore(VersionedFolder):
 
     def calls_among(self, ids: DataFrame) -> DataFrame:
         """The stored calls that have one of ``ids.id``."""
-        return self.lookup(CALLS_TABLE, ids) if self.exists else self.calls().join(ids, "id", "left_semi")
+        return self.lookup(CALLS_TABLE, ids) if self.exists else among(self.calls(), ids, "id")
 
     def create(self) -> None:
         """Write the initial tables, unless the store exists already."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meetmill.operators.common import no_rows, replace_rows
+from meetmill.operators.common import among, join_totals, no_rows, replace_rows
 from meetmill.session import in_parallel
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.filesystem import Location
@@ -94,11 +94,11 @@ class VersionedFolder:
         key, file = self._datasets[name].key, F.col("_metadata.file_path")
         in_files = F.lit(True)
         if self.file_count(name) > FEW_FILES:
-            holding = self._scan(name, self._folders[name]).select(key, file).join(keys, key, "left_semi")
+            holding = among(self._scan(name, self._folders[name]).select(key, file), keys, key)
             files = [row["file_path"] for row in holding.select("file_path").distinct().take(FEW_FILES + 1)]
             if len(files) <= FEW_FILES:
                 in_files = file.isin(files)
-        return self._current_rows(name, in_files).join(keys, key, "left_semi")
+        return among(self._current_rows(name, in_files), keys, key)
 
     def _current_rows(self, name: str, in_files: Column) -> DataFrame:
         dataset = self._datasets[name]
@@ -112,7 +112,7 @@ class VersionedFolder:
             new_rows = self._scan(name, changes).where(in_files)
             if len(changes) > 1:
                 newest = changed.groupBy(key).agg(F.max("version").alias("version"))
-                new_rows = new_rows.join(newest, [key, "version"], "left_semi")
+                new_rows = join_totals(new_rows, newest, [key, "version"], "left_semi")
             rows = replace_rows(rows, changed.select(key), new_rows)
         return rows.drop("version")
 

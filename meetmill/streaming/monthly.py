@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meetmill.functions.dates import month_of
 from meetmill.operators import documents
-from meetmill.operators.common import extracted, union_all
+from meetmill.operators.common import among, extracted, union_all
 from meetmill.schemas import DATE, INT, LONG, TEXT, record
 from meetmill.session import scratch_tables
 from meetmill.sources.versions import Dataset, VersionedFolder
@@ -71,7 +71,7 @@ def _fact_after(among: str) -> Column:
 def _changes(arrived: DataFrame, calls: DataFrame, streamed: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` facts of every call that a batch has a document for."""
     stored = calls.withColumns(dict.fromkeys(_DECIDED_BY.values(), F.lit(_STORED_SEQ))).select(_FACT.names)
-    known = stored.unionByName(streamed).join(arrived, "id", "left_semi").withColumn("known", F.lit(True))
+    known = among(stored.unionByName(streamed), arrived, "id").withColumn("known", F.lit(True))
     versions = union_all([known, arrived]).groupBy("id")
     return versions.agg(_fact_after("known").alias("old"), _fact_after("true").alias("new"))
 

@@ -48,6 +48,7 @@ DATES = [
 _LISTED = [*map(str, range(1, 15)), "1", "007", " 1", "", None, "abc", "9" * 20]
 _TITLES = ['Q3: <a>/"b"\\|?*', f"{NBSP}x{NBSP}", "x" * 78 + "???y", "x" * 79 + "?", EMOJI * 90, "", None]
 
+_OPEN_OBJECT = {"": {}, "a": 1e300, "A": [10**37, 1e-37, None], "a.b c;{}": [[], [{}]], "typed_value": {"value": MESSY}}
 _PAGES = [
     page(1, "1", payload(1) + quote(1, "Velho", "antes")),
     page(
@@ -72,6 +73,7 @@ _PAGES = [
     ),
     page(5, "4", payload(4, viewer=None, title=True, recording=[], started_at="2024-02-30T10:00:00Z", speakers="x")),
     page(6, "5", payload(5)),
+    page(15, "13", payload(13, recording=_OPEN_OBJECT, universalShareable=_OPEN_OBJECT, bookmarks=[_OPEN_OBJECT])),
     page(7, "5", '<i data-page="{broken">' + payload(5) + "".join(quote(n, "Bo", "oi") for n in range(12))),
     page(8, "6", None),
     page(9, "7", '<i data-page="7">', [None, "a.M3U8"]),

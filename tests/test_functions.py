@@ -4,6 +4,7 @@ import html
 import itertools
 import json
 import random
+import re
 from datetime import UTC, date, datetime
 from html.entities import html5
 
@@ -79,6 +80,13 @@ def test_strip_removes_unicode_white_space_only(spark):
     )
 
 
+def test_tags_and_entities_are_dropped_in_one_pass(spark):
+    texts = ["".join(letters) for letters in itertools.product("<>&;a", repeat=5)]
+    check(spark, text.drop_tags, {source: re.sub("<[^>]+>", "", source) for source in texts})
+    check(spark, text.drop_entities, {source: re.sub("&[^;]+;", "", source) for source in texts})
+    check(spark, lambda value: F.length(text.drop_entities(text.drop_tags(value))), {"& < " * 200_000: 800_000})
+
+
 def test_entities_decode_as_in_python(spark):
     numeric = ["&#65;", "&#x41", "&#X0001F680;", "&#150;", "&#x96;", "&#0;", "&#xD800;", "&#99999999999999999999;"]
     others = ["", "a & b", "&&amp;&", "&amp;quot;", "&#38;#34;", "&unknown;", "&#;", "&#xZ;", "R&D; &quot;x&#34;"]

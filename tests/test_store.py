@@ -1,5 +1,6 @@
 """The call store: imports, versions, deletion, repair, compaction and the catalog."""
 
+import os
 import random
 import uuid
 from datetime import date, timedelta
@@ -156,7 +157,7 @@ def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, data_dir, tmp_
 
 def test_publishing_shows_later_imports_and_the_summary_function(spark, tmp_path):
     session = spark.newSession()
-    store = CallStore(session, str(tmp_path))
+    store = CallStore(session, os.path.relpath(tmp_path))
     catalog.publish(store, "published")
     assert {row["row_count"] for row in catalog.object_row_counts(session, "published").collect()} == {0}
     load(store, document(1))
