@@ -120,6 +120,7 @@ def _expire(workspace: Workspace, options: Options) -> DataFrame:
 
 def _compact(workspace: Workspace, options: Options) -> DataFrame:
     """Rewrite the tables into few ordered files, and optionally publish them in a catalog database."""
+    workspace.outputs.fold()
     return maintenance.compact(workspace.store, options.database)
 
 

@@ -24,7 +24,7 @@ _REGION_PREFIXES = {
 }
 
 # Noun and adjective endings: the region they must lie in, their replacement, and what goes with them if it is in R2.
-_DERIVED_ENDINGS = (
+DERIVED_ENDINGS = (
     (
         "eza ezas ico ica icos icas ismo ismos ável ível ista istas oso osa osos osas amento amentos imento imentos"
         " adora ador aça~o adoras adores aço~es ante antes ância",
@@ -43,7 +43,7 @@ _DERIVED_ENDINGS = (
 )
 
 # Verb endings, and the endings that go when nothing else did. Both must lie in RV.
-_VERB_ENDINGS = (
+VERB_ENDINGS = (
     "ada ida ia aria eria iria ará ara erá era irá ava asse esse isse aste este iste ei arei erei irei am iam ariam"
     " eriam iriam aram eram iram avam em arem erem irem assem essem issem ado ido ando endo indo ara~o era~o ira~o"
     " ar er ir as adas idas ias arias erias irias arás aras erás eras irás avas es ardes erdes irdes ares eres ires"
@@ -51,7 +51,7 @@ _VERB_ENDINGS = (
     " ásseis ésseis ísseis áveis ados idos ámos amos áramos éramos íramos ávamos íamos aríamos eríamos iríamos emos"
     " aremos eremos iremos ássemos êssemos íssemos imos armos ermos irmos eu iu ou ira iras"
 )
-_RESIDUAL_ENDINGS = "os a i o á í ó"
+RESIDUAL_ENDINGS = "os a i o á í ó"
 _FINAL_E = "(?<=g#?)u[eéê] (?<=c#?)i[eéê] [eéê]"
 
 
@@ -71,13 +71,13 @@ def _without_derived_ending(word: Column, regions: Column) -> Column:
 
     def shorten(base: Column) -> Column:
         choice = F.when(base == word, None)
-        for endings, region, replacement, attached in _DERIVED_ENDINGS:
+        for endings, region, replacement, attached in DERIVED_ENDINGS:
             is_this_kind = F.regexp_replace(word, _any_ending(endings), "") == base
             rest = _cut(base, regions["r2"], attached) if attached else F.concat(base, F.lit(replacement))
             choice = choice.when(is_this_kind, F.when(F.length(base) >= regions[region], rest))
         return choice
 
-    return bind(F.regexp_replace(word, _any_ending(" ".join(kind[0] for kind in _DERIVED_ENDINGS)), ""), shorten)
+    return bind(F.regexp_replace(word, _any_ending(" ".join(kind[0] for kind in DERIVED_ENDINGS)), ""), shorten)
 
 
 def stem(token: Column) -> Column:
@@ -85,8 +85,8 @@ def stem(token: Column) -> Column:
 
     def shorten(word: Column, regions: Column) -> Column:
         rv = regions["rv"]
-        altered = F.coalesce(_without_derived_ending(word, regions), F.nullif(_cut(word, rv, _VERB_ENDINGS), word))
-        trimmed = F.coalesce(_cut(altered, rv, "(?<=c#?)i"), _cut(word, rv, _RESIDUAL_ENDINGS))
+        altered = F.coalesce(_without_derived_ending(word, regions), F.nullif(_cut(word, rv, VERB_ENDINGS), word))
+        trimmed = F.coalesce(_cut(altered, rv, "(?<=c#?)i"), _cut(word, rv, RESIDUAL_ENDINGS))
         return _cut(F.regexp_replace(trimmed, "ç$", "c"), rv, _FINAL_E)
 
     def stem_of(word: Column) -> Column:

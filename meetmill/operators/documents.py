@@ -53,6 +53,10 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def readable(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("json").isNotNull())
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
@@ -74,7 +78,7 @@ def preview_documents(parsed: DataFrame) -> DataFrame:
 
 def conform_documents(parsed: DataFrame) -> DataFrame:
     """Each readable document in its declared types, with empty lists, false host flags and a status filled in."""
-    typed = parsed.where("json IS NOT NULL").selectExpr(
+    typed = readable(parsed).selectExpr(
         "load_seq", *(f"{_field(name)} AS `{name}`" for name in CALL_DOCUMENT.names if name != "status"), _STATUS
     )
     defaults = {
@@ -173,9 +177,13 @@ CHILD_ROWS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
+def child_tables(calls: DataFrame) -> list[DataFrame]:
+    return [rows(calls) for _, rows in CHILD_ROWS.values()]
+
+
 def normalize(calls: DataFrame) -> CallTables:
     """Split calls rows that carry their ``questions`` into the six tables."""
-    return CallTables(calls.selectExpr(CALLS.names), *(rows(calls) for _, rows in CHILD_ROWS.values()))
+    return CallTables(calls.selectExpr(CALLS.names), *child_tables(calls))
 
 
 def import_report(parsed: DataFrame, calls: DataFrame) -> DataFrame:

@@ -108,5 +108,5 @@ def summarize_calls(transcriptions: DataFrame, calls: DataFrame) -> DataFrame:
     """Learn from the stored calls, and summarize the latest transcription of every transcribed call."""
     examples = summarized_transcripts(calls)
     spoken = transcriptions.selectExpr("call_id", "transcription_id", r"concat_ws('\n', utterances.text) AS text")
-    latest = spread(latest_per(spoken, "call_id", "transcription_id"), "call_id")
+    latest = spread(latest_per(spoken, "call_id", "transcription_id"), "transcription_id")
     return summarize_texts(latest, TopicModel.train(examples, TOPIC_CLASSES), word_chances(examples))

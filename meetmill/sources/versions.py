@@ -149,3 +149,9 @@ class VersionedFolder:
         batches = {**self._batches, **dict([batch] if batch else [])}
         self._version_file(version).create(json.dumps({"folders": folders, "batches": batches}, indent=1))
         self.version, self._folders, self._batches = version, folders, batches
+
+    def fold(self) -> None:
+        """Write the datasets that have changes whole again, so that reading them needs no join."""
+        changed = [name for name, folders in self._folders.items() if len(folders) > 1]
+        if changed:
+            self.write({name: self.read(name) for name in changed})

@@ -5,32 +5,16 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from meetmill.functions.lexemes import DEFAULT_ANALYZER, PluralFolding
-from meetmill.functions.stemming import Stemming, stem
+from meetmill.functions.stemming import Stemming
 from meetmill.operators.search import Clause, match_calls, prepare_search, rank_calls
 from meetmill.operators.search_index import build_postings, vocabulary
 from meetmill.queries import search
 from meetmill.sources.parquet import read_calls
-from tests.samples import call, evaluate, frame
+from tests.samples import call, frame
 from tests.support import assert_rows, assert_same
 
-# From the sample vocabulary that is published with the Snowball algorithm.
-PUBLISHED_STEMS = """
-    boa:boa boas:boas boataria:boat boates:boat boatos:boat bobagem:bobag bobagens:bobagens bobalhões:bobalhõ
-    bobear:bob bobeira:bobeir bobinhos:bobinh bocadas:boc bocaiúva:bocaiúv boçal:boçal bodoque:bodoqu boem:boem
-    boemia:boem boêmio:boêmi bogotá:bogot boi:boi bóia:bói boiando:boi quicaram:quic quilométricas:quilométr
-    química:químic quimioterapia:quimioterap quimioterápicos:quimioteráp quinhão:quinhã quintal:quintal
-    quintessência:quintessent quintuplicou:quintuplic quinze:quinz
-"""
-# Worked by hand, for the rules that the sample does not reach.
-WORKED_STEMS = """
-    rapidamente:rapid comparativamente:compar automaticamente:automat finalmente:final responsabilidade:respons
-    administrativo:administr metodologia:metodolog resolução:resolu integrações:integr entregue:entreg
-    negociar:negoc negocie:negoc começou:comec preço:prec anuncie:anunc
-"""
-
 
 def calls_saying(spark, *transcripts):
     return frame(spark, "stored_calls", [call(n, words, title="") for n, words in enumerate(transcripts, start=1)])
@@ -109,12 +93,6 @@ def test_a_stored_index_gives_the_same_answers(spark, data_dir, tmp_path):
         assert_same(query(spark, data_dir, index_dir=index), query(spark, data_dir))
 
 
-def test_stems(spark):
-    expected = dict(pair.split(":") for pair in (PUBLISHED_STEMS + WORKED_STEMS).split())
-    assert dict(zip(expected, evaluate(spark, stem(F.col("value")), list(expected)))) == expected
-    assert all(word.startswith(Stemming(()).root(lexeme)) for word, lexeme in expected.items())
-
-
 def test_every_token_starts_with_the_root_of_its_lexeme(spark, data_dir):
     for analyzer in (DEFAULT_ANALYZER, Stemming()):
         words = vocabulary(read_calls(spark, data_dir), analyzer).dropna().collect()

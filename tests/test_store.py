@@ -49,8 +49,11 @@ def test_changes_replace_the_rows_of_their_keys(spark, tmp_path):
         }
         VersionedFolder(spark, str(tmp_path), NOTES).write(changes=changes)
     folder = VersionedFolder(spark, str(tmp_path), NOTES)
-    assert_rows(folder.read("notes"), notes.items())
-    assert_rows(folder.read("tags"), [(key,) for key, n in tags.items() for _ in range(n)])
+    for subfolders in (4, 1):
+        assert len(folder.paths("tags")) == subfolders
+        assert_rows(folder.read("notes"), notes.items())
+        assert_rows(folder.read("tags"), [(key,) for key, n in tags.items() for _ in range(n)])
+        folder.fold()
 
 
 def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch, capsys):
@@ -134,8 +137,12 @@ def test_repair_restores_lost_and_doubled_child_rows(spark, tmp_path):
     load(store, *map(document, (1, 2, 3)))
     whole = store.tables()
     doubled = whole.topics.union(whole.topics.where("call_id = 2"))
+    # Call 3 has a wrong count but no readable document, and no call has its roster column any more.
+    lost = {"raw_data": "if(id = 3, '{', raw_data)", "topics_count": "if(id = 3, 9, 1)"}
+    lost["participants_data"] = "if(true, NULL, participants_data)"
+    whole = whole._replace(calls=whole.calls.withColumns({name: F.expr(sql) for name, sql in lost.items()}))
     store.replace(whole._replace(questions=whole.questions.where("call_id != 1"), topics=doubled))
-    assert_rows(maintenance.repair_child_rows(store, NOW), [(1, 1, 1, 1, 1, 1), (2, 1, 1, 1, 1, 1)])
+    assert_rows(maintenance.repair_child_rows(store, NOW), [(call_id, 1, 1, 1, 1, 1) for call_id in (1, 2, 3)])
     for repaired, table in zip(store.tables(), whole):
         assert_same(repaired, table)
 
