@@ -85,9 +85,8 @@ def regular_links(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> Da
             "name", "other", "calls", "elsewhere + coalesce(in_largest, 0) AS shared"
         )
     else:
-        pairs = network(seats).selectExpr(
-            "name_a AS name", "name_b AS other", "shared_calls AS shared"
-        ).join(people, "name")
+        met = network(seats).selectExpr("name_a AS name", "name_b AS other", "shared_calls AS shared")
+        pairs = met.join(people, "name")
     shared = F.col("shared")
     return (
         pairs.where(shared >= min_shared)

@@ -43,15 +43,12 @@ def cue_list(keep_entities: bool = False) -> Column:
     Entities are deleted from the text, as in datasets that already exist; ``keep_entities`` decodes them instead.
     """
     clean = decode_entities if keep_entities else drop_entities
-    parts = F.arrays_zip(*(_all_matches(_CUE, group) for group in (1, 2, 3)))
-    return F.transform(
-        parts,
-        lambda cue: F.struct(
-            cue["0"].alias("cue_id"), strip(cue["1"]).alias("speaker_name"), strip(
-                clean(drop_tags(cue["2"]))
-            ).alias("text")
-        ),
-    )
+
+    def cue(groups: Column) -> Column:
+        name, text = strip(groups["1"]), strip(clean(drop_tags(groups["2"])))
+        return F.struct(groups["0"].alias("cue_id"), name.alias("speaker_name"), text.alias("text"))
+
+    return F.transform(F.arrays_zip(*(_all_matches(_CUE, group) for group in (1, 2, 3))), cue)
 
 
 def cue_speakers() -> Column:

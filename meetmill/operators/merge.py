@@ -107,8 +107,10 @@ def row_counts(tables: CallTables, name: str = "row_count") -> DataFrame:
 def rows_and_calls(tables: CallTables) -> DataFrame:
     """One row per table with its numbers of rows and of distinct calls."""
     return union_all(
-        rows.selectExpr(
-            f"'{table}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {call_key(table)}) AS distinct_calls"
+        rows.agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(call_key(table)).alias("distinct_calls"),
         )
         for table, rows in tables.by_name().items()
     )

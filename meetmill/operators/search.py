@@ -127,9 +127,8 @@ def _proximity_score() -> Column:
     counts = f"hits[j].lexeme != hit.lexeme AND {distance} <= {MAX_DISTANCE}"
     partners = f"sequence(i, least(i + {MAX_DISTANCE}, size(hits) - 1))"
     remoteness = f"aggregate({partners}, 1D, (product, j) -> if({counts}, product * (1 - {closeness}), product))"
-    return F.expr(
-        f"1 - aggregate(transform(hits, (hit, i) -> {remoteness}), 1D, (product, factor) -> product * factor)"
-    )
+    per_hit = f"transform(hits, (hit, i) -> {remoteness})"
+    return F.expr(f"1 - aggregate({per_hit}, 1D, (product, factor) -> product * factor)")
 
 
 def rank_calls(postings: DataFrame, calls: DataFrame, search: Search, limit: int = 20) -> DataFrame:

@@ -18,13 +18,16 @@ from meetmill.session import materialize, spread
 VOCABULARY_SIZE = 2**15
 
 
-def labelled_transcripts(calls: DataFrame, topics: DataFrame) -> DataFrame:
-    """The extracted calls that have a transcript, as ``text``, with their first topic as ``label``."""
+def call_transcripts(calls: DataFrame) -> DataFrame:
+    """The extracted calls that have a transcript, as ``text``."""
+    texts = extracted(calls).selectExpr("id", "call_date", "transcript_data.transcript_text AS text")
+    return spread(texts.where("text != ''"), "id")
+
+
+def with_labels(calls: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add each call's first topic as ``label``; null if it has none."""
     labels = topics.where("topic_order = 0").groupBy(F.col("call_id").alias("id")).agg(F.min("title").alias("label"))
-    texts = extracted(calls).selectExpr(
-        "id", "call_date", "transcript_data.transcript_text AS text"
-    ).where("text != ''")
-    return spread(texts, "id").join(labels, "id", "left")
+    return calls.join(labels, "id", "left")
 
 
 def _commonest(rows: DataFrame, value: Column, limit: int) -> DataFrame:
@@ -49,13 +52,10 @@ class TopicModel:
         """Learn to tell the commonest labels apart from rows of ``text`` and ``label``."""
         titles = [row["value"] for row in _commonest(examples, F.col("label"), classes).collect()]
         if not titles:
-            return cls(
-                PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_topic FROM __THIS__")])
-            )
-        number = F.array_position(F.lit(titles), F.col("label")) - 1
-        training = materialize(
-            examples.where(F.col("label").isin(titles)).select(_words(), number.alias("class")), "training"
-        )
+            no_topic = SQLTransformer(statement="SELECT *, string(NULL) AS predicted_topic FROM __THIS__")
+            return cls(PipelineModel([no_topic]))
+        number = (F.array_position(F.lit(titles), F.col("label")) - 1).alias("class")
+        training = materialize(examples.where(F.col("label").isin(titles)).select(_words(), number), "training")
         vocabulary = _commonest(training, F.explode("words"), VOCABULARY_SIZE).selectExpr("array(value) AS words")
         counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(vocabulary)
         classifier = NaiveBayes(labelCol="class", modelType="complement", probabilityCol="", rawPredictionCol="")

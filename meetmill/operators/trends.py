@@ -36,9 +36,11 @@ def duration_trend(calls: DataFrame) -> DataFrame:
 
     The median is read off a histogram, so a company costs one row per distinct length, however often it meets.
     """
-    histogram = _timed_company_calls(calls).groupBy(
-        "company_domain", month_of("call_date").alias("month"), "duration_minutes"
-    ).agg(F.count("*").alias("calls"))
+    histogram = (
+        _timed_company_calls(calls)
+        .groupBy("company_domain", month_of("call_date").alias("month"), "duration_minutes")
+        .agg(F.count("*").alias("calls"))
+    )
     minutes, count = F.col("duration_minutes"), F.col("calls")
     month = Window.partitionBy("company_domain", "month").orderBy(minutes)
     ranked = histogram.withColumns(

@@ -62,9 +62,12 @@ def pending_transcriptions(manifest: DataFrame, pages: DataFrame, files: DataFra
 
     Their ``state`` is ``needs_audio``, ``needs_transcript`` or ``no_media``.
     """
-    saved = saved_kinds(files, ("audio", "transcript")).groupBy("call_id").agg(
-        F.expr("max(file_path) FILTER (WHERE kind = 'audio') AS saved_audio"), F.expr(
-            "bool_or(kind = 'transcript') AS finished"
+    saved = (
+        saved_kinds(files, ("audio", "transcript"))
+        .groupBy("call_id")
+        .agg(
+            F.expr("max(file_path) FILTER (WHERE kind = 'audio') AS saved_audio"),
+            F.expr("bool_or(kind = 'transcript') AS finished"),
         )
     )
     calls = name_files(manifest, today).join(media_urls(manifest, pages), "call_id").join(saved, "call_id", "left")

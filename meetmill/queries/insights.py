@@ -38,10 +38,11 @@ def tag_call_topics(
     Saves the ``model``, the ``suggestions`` and their ``accuracy``.
     """
     folder = output_dir or new_folder(spark, "topic-model")
-    transcripts = topics.labelled_transcripts(*read_tables(spark, data_dir, "stored_calls", "call_topics"))
-    is_earlier = F.col("call_date") < cutoff
-    model = topics.TopicModel.train(transcripts.where(is_earlier))
-    tagged = model.predict(transcripts.where(~is_earlier)).select("id", "label", "predicted_topic")
+    calls, call_topics = read_tables(spark, data_dir, "stored_calls", "call_topics")
+    transcripts, is_earlier = topics.call_transcripts(calls), F.col("call_date") < cutoff
+    model = topics.TopicModel.train(topics.with_labels(transcripts.where(is_earlier), call_topics))
+    predicted = model.predict(transcripts.where(~is_earlier))
+    tagged = topics.with_labels(predicted, call_topics).select("id", "label", "predicted_topic")
     suggestions, _ = in_parallel(
         spark, [lambda: save_table(tagged, f"{folder}/suggestions"), lambda: model.save(f"{folder}/model")]
     )

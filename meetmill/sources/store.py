@@ -59,14 +59,18 @@ class CallStore(VersionedFolder):
         if not self.exists:
             self.replace(self.tables())
 
-    def replace(self, tables: CallTables) -> None:
-        """Write the six tables whole. Calls may go but not change; the index and load marks lose the same calls."""
+    def replace(self, tables: CallTables, removed: DataFrame | None = None) -> None:
+        """Write the six tables whole, with the calls unchanged except that those in ``removed.id`` are gone."""
+
+        def kept(name: str) -> DataFrame:
+            rows, key = self.read(name), DATASETS[name].key
+            return rows if removed is None else rows.join(removed.selectExpr(f"id AS {key}"), key, "left_anti")
+
         whole = tables.by_name()
         if self.has_index:
-            kept = self.read(SEARCH_INDEX).join(tables.calls.selectExpr("id AS call_id"), "call_id", "left_semi")
-            whole[SEARCH_INDEX] = in_search_order(kept)
+            whole[SEARCH_INDEX] = in_search_order(kept(SEARCH_INDEX))
         if self.paths(LOAD_MARKS):
-            whole[LOAD_MARKS] = self.read(LOAD_MARKS).join(tables.calls, "id", "left_semi")
+            whole[LOAD_MARKS] = kept(LOAD_MARKS)
         self.write(whole)
 
     def upsert(

@@ -129,8 +129,7 @@ def test_conforming_fills_in_defaults(spark):
         documents.parse_documents(frame(spark, "call_documents", deliveries(*bodies)))
     )
     nothing = {"purpose": None, "key_takeaways": [], "topics": [], "next_steps": []}
-    roster, summary = [{"speaker_id": None, "name": "Bo", "is_host": False}], nothing | {
-        "topics": [{"title": "T", "points": []}]
-    }
+    roster = [{"speaker_id": None, "name": "Bo", "is_host": False}]
+    summary = nothing | {"topics": [{"title": "T", "points": []}]}
     expected = [("7", roster, summary, [], "extracted"), (None, [], nothing, [], None)]
     assert_rows(conformed.select("id", "participants", "summary", "questions", "status"), expected)

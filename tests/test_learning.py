@@ -9,9 +9,9 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from meetmill.operators import summaries
-from meetmill.operators.topics import TopicModel, labelled_transcripts
+from meetmill.operators.topics import TopicModel, call_transcripts, with_labels
 from meetmill.queries import insights
-from meetmill.sources.parquet import read_calls, read_table, read_tables
+from meetmill.sources.parquet import read_calls, read_table
 from tests.support import assert_rows, assert_same
 
 CUTOFF = date(2025, 1, 1)
@@ -19,7 +19,7 @@ CUTOFF = date(2025, 1, 1)
 
 def test_suggested_topics_beat_the_commonest_label(spark, data_dir, tmp_path):
     suggestions = insights.tag_call_topics(spark, data_dir, str(tmp_path))
-    transcripts = labelled_transcripts(*read_tables(spark, data_dir, "stored_calls", "call_topics"))
+    transcripts = with_labels(call_transcripts(read_calls(spark, data_dir)), read_table(spark, data_dir, "call_topics"))
     earlier = Counter(row["label"] for row in transcripts.dropna().collect() if row["call_date"] < CUTOFF)
     classes = sorted(earlier, key=lambda label: (-earlier[label], label))[:10]
     rows = suggestions.collect()
