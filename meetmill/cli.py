@@ -118,6 +118,12 @@ def _expire(workspace: Workspace, options: Options) -> DataFrame:
     return maintenance.apply_retention(workspace.store, options.now.date(), options.days)
 
 
+def _delete(workspace: Workspace, options: Options) -> DataFrame:
+    """Remove calls by id, with their child rows."""
+    ids = workspace.store.spark.createDataFrame([(call_id,) for call_id in options.ids], "id long")
+    return maintenance.delete_calls(workspace.store, ids)
+
+
 def _compact(workspace: Workspace, options: Options) -> DataFrame:
     """Rewrite the tables into few ordered files, and optionally publish them in a catalog database."""
     workspace.outputs.fold()
@@ -184,6 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_repair)
     option = command(_expire)
     option("--days", type=int, default=365, help="how long calls are kept")
+    option = command(_delete)
+    option("ids", nargs="+", type=int)
     option = command(_compact)
     option("--database")
     command(_sizes)

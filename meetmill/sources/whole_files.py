@@ -8,6 +8,7 @@ The functions that run in tasks are closures over Arrow file systems, so executo
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -94,8 +95,11 @@ def write_files(files: DataFrame, folder: str) -> int:
                 if not path.startswith(root + "/"):
                     raise ValueError(f"{name!r} lies outside the folder")
                 storage.create_dir(posixpath.dirname(path))
-                with storage.open_output_stream(path, compression=None) as stream:
+                # A task may die at any moment, also while its second attempt runs, so a file appears only when whole.
+                draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+                with storage.open_output_stream(draft) as stream:
                     stream.write((content.as_py() or "").encode())
+                storage.move(draft, path)
             yield pa.record_batch({"files": [len(batch)]})
 
     written = files.select("file_path", "content").mapInArrow(write, "files long")

@@ -41,7 +41,8 @@ def test_from_downloads_to_search_and_reports(spark, tmp_path, capsys):
     run("export", tmp_path / "export", "--format", "csv")
     assert spark.read.csv(str(tmp_path / "export"), header=True, multiLine=True, escape='"').count() == 3
     assert run("check").count("|0|") == 14
-    assert "|stored_calls|3|2|1|" in run("expire")
+    assert "|9|1|1|1|1|1|" in run("delete", 9)
+    assert "|stored_calls|2|1|1|" in run("expire")
     assert "|stored_calls|1|1|" in run("compact")
     superseded = run("superseded").split()
     assert superseded and all(path.startswith(str(tmp_path)) for path in superseded)

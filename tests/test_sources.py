@@ -7,6 +7,7 @@ import random
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import DataFrameWriter
 
 from meetmill.plans.reporting import export_calls
 from meetmill.sources import database, datasets, inputs
@@ -124,3 +125,17 @@ def test_copying_to_a_database_twice_gives_back_the_tables_once(spark, awkward_d
     database.write_tables(tables, target)
     for copied, original in zip(database.read_tables(spark, target), tables):
         assert_same(copied, original)
+
+
+def test_rows_that_a_retried_task_doubled_are_copied_afresh(spark, tmp_path, monkeypatch):
+    write, retries = DataFrameWriter.jdbc, ["stored_calls"]
+
+    def write_with_a_retry(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table in retries:
+            write(writer, url, retries.pop(), "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_retry)
+    target = database.embedded_database(spark, str(tmp_path / "db"))
+    database.write_tables(call_tables(spark, stored_calls=[call(1)]), target)
+    assert not retries and database.read_tables(spark, target).calls.count() == 1
