@@ -2,7 +2,7 @@
 
 from meetmill.functions.lexemes import PLURAL_ENDINGS, STOP_WORDS
 from meetmill.queries.common_sql import first_rows, json_text
-from meetmill.queries.loading_sql import LATEST_DOCUMENTS
+from meetmill.queries.loading_sql import IMPORTED_CALLS, LATEST_DOCUMENTS
 
 _TRANSCRIPT = json_text("try_cast(raw_data AS JSON)", ".transcript_text")
 _STORED_FIELDS = f"SELECT id, [title, host_name, summary_data.purpose, {_TRANSCRIPT}] AS texts FROM stored_calls"
@@ -46,11 +46,13 @@ BUILD_SEARCH_INDEX = _postings(_STORED_FIELDS)
 
 REFRESH_SEARCH_INDEX = _postings(_IMPORTED_FIELDS)
 
-_WITH_HITS = f"""
-WITH hits AS MATERIALIZED (
-    SELECT *, (CASE weight WHEN 'A' THEN 1.0 WHEN 'B' THEN 0.4 WHEN 'C' THEN 0.2 ELSE 0.1 END)::DOUBLE AS worth
-    FROM ({_tokens(_STORED_FIELDS)})
-)"""
+
+def _with_hits(fields: str) -> str:
+    return f"""
+    WITH hits AS MATERIALIZED (
+        SELECT *, (CASE weight WHEN 'A' THEN 1.0 WHEN 'B' THEN 0.4 WHEN 'C' THEN 0.2 ELSE 0.1 END)::DOUBLE AS worth
+        FROM ({_tokens(fields)})
+    )"""
 
 
 def _has(lexeme: str) -> str:
@@ -58,7 +60,7 @@ def _has(lexeme: str) -> str:
 
 
 MATCH_CALLS = f"""
-{_WITH_HITS}
+{_with_hits(_STORED_FIELDS)}
 SELECT * FROM (
     SELECT id, title, call_date,
            CASE WHEN {_has("contrato")} AND NOT {_has("piloto")} AND id IN (
@@ -70,15 +72,19 @@ SELECT * FROM (
 ) WHERE first_clause IS NOT NULL"""
 
 
-def _best(scores: str) -> str:
-    scored = f"SELECT id, title, call_date, round(score, 6) AS score FROM ({scores}) JOIN stored_calls USING (id)"
-    return f"{_WITH_HITS} {first_rows(scored, 'score DESC, call_date DESC, id', 20)}"
+def _best(scores: str, fields: str = _STORED_FIELDS, calls: str = "stored_calls") -> str:
+    scored = f"SELECT id, title, call_date, round(score, 6) AS score FROM ({scores}) JOIN {calls} USING (id)"
+    return f"{_with_hits(fields)} {first_rows(scored, 'score DESC, call_date DESC, id', 20)}"
 
 
-SEARCH_CALLS = _best("""
-    SELECT id, sum(worth / j / j) / 1.64493406685 AS score
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY place) AS j FROM hits WHERE lexeme = 'reunião')
-    GROUP BY id""")
+_TERM_SCORES = """
+SELECT id, sum(worth / j / j) / 1.64493406685 AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY place) AS j FROM hits WHERE lexeme = 'reunião')
+GROUP BY id"""
+
+SEARCH_CALLS = _best(_TERM_SCORES)
+
+SEARCH_AFTER_IMPORT = _best(_TERM_SCORES, _IMPORTED_FIELDS, f"({IMPORTED_CALLS})")
 
 SEARCH_CALLS_ALL_TERMS = _best("""
     SELECT id, 1 - product(
