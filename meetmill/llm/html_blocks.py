@@ -44,6 +44,7 @@ class Element:
 class Block(NamedTuple):
     text: str
     link_share: float
+    tag: str  # of the block-level element around it
     element: int  # the innermost element that holds all of the text
 
 
@@ -83,7 +84,8 @@ class Page:
     def _finish_block(self) -> None:
         if self._holder is not None:
             text = " ".join("".join(self._pieces).split())
-            self.blocks.append(Block(text, min(self._linked / len(text), 1.0), self._holder))
+            tag = self.elements[self.elements[self._holder].box].tag
+            self.blocks.append(Block(text, min(self._linked / len(text), 1.0), tag, self._holder))
         self._pieces, self._linked, self._holder = [], 0, None
 
     def _start(self, tag: str, written: str) -> None:

@@ -39,9 +39,9 @@ WEIGHTS = {
     "in_main_container": 5.0,
     "in_content_markup": 1.0,
     "in_boilerplate_markup": -9.0,
-    "link_share": -5.0,
+    "link_share": -4.5,
     "length": 0.6,
-    "headline": 2.5,
+    "headline": 4.0,
     "notice": -1.0,
 }
 ADJACENT_WEIGHT, SIBLING_WEIGHT = 0.6, 0.5
@@ -71,7 +71,7 @@ def _markup_roles(page: Page) -> list[int]:
     elements = page.elements
     length = [0.0] * len(elements)
     for block in page.blocks:
-        length[block.element] += _plain_length(block) * (elements[elements[block.element].box].tag != "h1")
+        length[block.element] += _plain_length(block) * (block.tag != "h1")
     has_headline, has_main = [e.tag == "h1" for e in elements], [e.tag == "main" for e in elements]
     for number in range(len(elements) - 1, 0, -1):
         parent = elements[number].parent
@@ -115,7 +115,7 @@ def _in_main_container(page: Page, roles: list[int], containers: list[int]) -> l
     scores = [0.0] * len(elements)
     for block in page.blocks:
         if roles[block.element] != _BOILERPLATE:
-            worth = _plain_length(block) * (4 if elements[elements[block.element].box].tag == "h1" else 1)
+            worth = _plain_length(block) * (4 if block.tag == "h1" else 1)
             inner = containers[block.element]
             scores[inner] += worth
             if inner:
@@ -131,7 +131,20 @@ def _in_main_container(page: Page, roles: list[int], containers: list[int]) -> l
     return inside
 
 
-def _log_odds(block: Block, tag: str, role: int, in_main: bool) -> float:
+def _headline(page: Page, roles: list[int], in_main: list[bool]) -> int | None:
+    """The first ``h1`` block in the main container, or else the last one before it."""
+    found, reached = None, False
+    for number, block in enumerate(page.blocks):
+        reached |= in_main[block.element]
+        if block.tag == "h1" and roles[block.element] != _BOILERPLATE:
+            if in_main[block.element]:
+                return number
+            if not reached:
+                found = number
+    return found
+
+
+def _log_odds(block: Block, role: int, in_main: bool, is_headline: bool) -> float:
     features = {
         "bias": 1,
         "in_main_container": in_main,
@@ -139,7 +152,7 @@ def _log_odds(block: Block, tag: str, role: int, in_main: bool) -> float:
         "in_boilerplate_markup": role == _BOILERPLATE,
         "link_share": block.link_share,
         "length": max(-2.0, min(math.log(len(block.text) / _TYPICAL_LENGTH), 2.0)),
-        "headline": tag == "h1",
+        "headline": is_headline,
         "notice": len(block.text) < _NOTICE_LENGTH and _NOTICE.search(block.text.lower()) is not None,
     }
     return sum(WEIGHTS[name] * value for name, value in features.items())
@@ -170,10 +183,11 @@ def main_text(markup: str | None) -> str:
     page = Page(markup or "")
     roles, containers = _markup_roles(page), _containers(page)
     in_main = _in_main_container(page, roles, containers)
-    terminals = []
-    for block in page.blocks:
-        tag = page.elements[page.elements[block.element].box].tag
-        terminals.append(round(_CAPACITY_UNITS * _log_odds(block, tag, roles[block.element], in_main[block.element])))
+    headline = _headline(page, roles, in_main)
+    terminals = [
+        round(_CAPACITY_UNITS * _log_odds(block, roles[block.element], in_main[block.element], number == headline))
+        for number, block in enumerate(page.blocks)
+    ]
     is_content = source_side(terminals, _smoothness(page, containers))
     return "\n".join(block.text for block, wanted in zip(page.blocks, is_content) if wanted)
 
