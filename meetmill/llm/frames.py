@@ -73,3 +73,10 @@ def unused_name(frame: DataFrame, wish: str) -> str:
 def shard_rows(total_rows: int) -> int:
     """How many rows to put into one shard of a hot group, so that both a shard and the list of shards stay small."""
     return max(1000, math.isqrt(total_rows))
+
+
+def with_columns_of(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that an operator leaves, with just the columns of ``docs``, whatever else it adds or replaces."""
+    read = [name for name in ("doc_id", "source", "text") if name in docs.columns]
+    working = [name if name in read else f"carried_{number}" for number, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*working)).select(*working).toDF(*docs.columns)

@@ -6,13 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.llm.html_extraction import extract_main_text
+from meetmill.llm.jaccard_join import near_duplicate_groups
 from meetmill.llm.language_id import identify_languages, train_language_model
+from meetmill.llm.line_dedup import remove_repeated_lines
+from meetmill.llm.mixing import cycled_weights, plan_mix
 from meetmill.llm.packing import pack
 from meetmill.llm.quality_classifier import score_quality, train_quality_model
+from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from meetmill.llm.tokenizing import cut_into_pieces
+from meetmill.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from meetmill.sources.parquet import table_path
 
 TOKENIZER_FILE, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
+SOURCE_WEIGHTS = (3, 1, 2)
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -53,3 +66,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur, exactly or nearly, earlier in the corpus."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow or block each page; a page under no rule is allowed."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of 1.5 times the corpus, with sources weighted 3, 1, 2 in turn."""
+    docs = read_corpus_table(spark, data_dir)
+    planned = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document under the quality rules, with the documents that are labelled good as the trusted texts."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
+    judged = apply_quality_rules(docs, fit_log_ratios(docs.join(good, "doc_id", "left"), F.col("quality") == 1))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
