@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from meetmill.functions.lists import bind
 from meetmill.schemas import ANY_JSON, DOUBLE, FLAG, INT, LONG, TEXT
 
-_END_MARK = "end of the JSON text"
+# Standard JSON only, with strings of any length.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -24,14 +25,15 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def parse_strictly(text: Column, shape: DataType) -> Column:
     """The outline of ``shape`` in a JSON text; null unless the text is exactly one value of that kind."""
-    # Spark's parser stops after the first value. A mark behind the text is only reached if nothing else follows.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return bind(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", outline(shape))
-        ),
-    )
+
+    # Spark's parser stops after the first value. A mark behind the text is only reached if nothing else follows,
+    # and as the mark is the text's own hash, the text cannot bring it along.
+    def parse(whole: Column) -> Column:
+        mark = F.xxhash64(whole).cast("string")
+        pair = F.from_json(F.concat(F.lit("["), whole, F.lit(","), mark, F.lit("]")), "array<variant>", _STRICT)
+        return bind(pair, lambda values: F.when(F.get(values, 1).try_cast("string") == mark, values[0]))
+
+    return F.try_variant_get(bind(text, parse), "$", outline(shape))
 
 
 def outline(shape: DataType) -> str:

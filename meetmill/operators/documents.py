@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meetmill.functions.dates import iso_instant, year_first_date
 from meetmill.functions.durations import duration_minutes
 from meetmill.functions.json_values import allow_repeated_keys, parse_strictly, read_sql
-from meetmill.functions.lists import groups
+from meetmill.functions.lists import bind, groups
 from meetmill.functions.text import integer_id
 from meetmill.operators.common import EXTRACTED, once, union_all
 from meetmill.schemas import ANY_JSON, CALL_DOCUMENT, CALLS, record
@@ -31,6 +31,12 @@ def _field(name: str) -> str:
 _STATUS = f"nvl2(json.status, {_field('status')}, '{EXTRACTED}') AS status"
 
 
+def _document_id() -> Column:
+    # The parser reads -0 as 0, so for that one id the sign is looked up in the text.
+    has_minus = F.expr("get_json_object(replace(body, '-0', '-1'), '$.id') = '-1'")
+    return bind(integer_id(F.expr(_field("id"))), lambda found: F.when((found == 0) & has_minus, None).otherwise(found))
+
+
 def parse_documents(deliveries: DataFrame) -> DataFrame:
     """Parse each ``body`` and judge it.
 
@@ -39,7 +45,7 @@ def parse_documents(deliveries: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(deliveries.sparkSession)
     parsed = deliveries.withColumn("json", once(parse_strictly(F.col("body"), _TOP_LEVEL))).withColumns(
-        {"id": integer_id(F.expr(_field("id"))), "call_date": year_first_date(F.expr(_field("date_formatted")))}
+        {"id": _document_id(), "call_date": year_first_date(F.expr(_field("date_formatted")))}
     )
     return parsed.selectExpr(
         "*",

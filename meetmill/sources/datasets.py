@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Keep null fields, and the microseconds that Spark's default format drops.
+# Keep null fields, strings of any length, and the microseconds that Spark's default format drops.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT, "maxStringLen": str(2**31 - 1)}
 
 
 def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
