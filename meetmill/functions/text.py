@@ -7,19 +7,23 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meetmill.functions.lists import bind
+
 # The characters with Unicode's White_Space property. Spark's own trim removes plain spaces only.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# HTML's named entities, and the numbers 128 to 159, which HTML reads as Windows-1252.
-_ENTITY_TABLE = json.dumps(
-    {**html5, **{f"#{code}": unescape(f"&#{code};") for code in range(128, 160)}},
-    ensure_ascii=False,
-    separators=(",", ":"),
+# HTML's named entities. Spark searches a map in order, so the lowest code points, which are the commonest, come first.
+_NAMED_ENTITIES = json.dumps(
+    dict(sorted(html5.items(), key=lambda entity: entity[1])), ensure_ascii=False, separators=(",", ":")
 )
-_ENTITY_BODY = "^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)"
+# HTML reads the numbers 128 to 159 as Windows-1252.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in range(128, 160))
+# What escaping programs write for quotes and angle brackets.
+_COMMON_ENTITIES = ("&quot;", "&#34;", "&#x22;", "&apos;", "&#39;", "&#x27;", "&lt;", "&gt;")
+_ENTITY_BODY = "^(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?|)"
 
 
 def or_blank(text: Column | str) -> Column:
@@ -53,26 +57,36 @@ def _drop_spans(markup: Column, opener: str, closer: str) -> Column:
 def decode_entities(markup: Column) -> Column:
     """Decode named and numeric HTML entities once; anything that is no entity stays as written."""
     # Escaped JSON is nearly all quotes, so most texts never reach the general decoder.
-    unquoted = F.replace(F.replace(markup, F.lit("&quot;"), F.lit('"')), F.lit("&#34;"), F.lit('"'))
-    pieces = F.transform(
-        F.split(unquoted, "&"),
-        lambda piece, at: F.when(at == 0, piece).otherwise(_decode_leading_entity(F.concat(F.lit("&"), piece))),
-    )
+    for entity in _COMMON_ENTITIES:
+        markup = F.replace(markup, F.lit(entity), F.lit(unescape(entity)))
+    pieces = F.transform(F.split(markup, "&"), lambda piece, at: F.when(at == 0, piece).otherwise(_decode_start(piece)))
     return F.array_join(pieces, "")
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    entity = F.regexp_extract(piece, _ENTITY_BODY, 1)
-    table = F.from_json(F.lit(_ENTITY_TABLE), "map<string, string>")
+def _numbered_character(entity: Column) -> Column:
+    def character(code: Column) -> Column:
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        return (
+            F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), (code - 127).try_cast("int"), F.lit(1)))
+            .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+            .otherwise(chr(0xFFFD))
+        )
+
     # Eight significant digits already lie beyond Unicode, so further ones need not be read.
     digits = F.regexp_extract(entity, "^#[xX]?0*([0-9a-fA-F]{1,8})", 1)
-    code = F.when(entity.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
-    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    decoded = F.coalesce(
-        F.try_element_at(table, F.coalesce(F.concat(F.lit("#"), code), entity)),
-        F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).when(code >= 0, chr(0xFFFD)),
-    )
-    return F.coalesce(F.concat(decoded, F.substr(piece, F.length(entity) + 2)), piece)
+    is_hex = F.substring(entity, 2, 1).isin("x", "X")
+    return bind(F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long"), character)
+
+
+def _decode_start(piece: Column) -> Column:
+    """The text that follows an ampersand, with its entity decoded, or else with the ampersand put back."""
+
+    def decode(entity: Column) -> Column:
+        named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string, string>"), entity)
+        decoded = F.when(entity.startswith("#"), _numbered_character(entity)).when(entity != "", named)
+        return F.concat(decoded, F.substr(piece, F.length(entity) + 1))
+
+    return F.coalesce(bind(F.regexp_extract(piece, _ENTITY_BODY, 0), decode), F.concat(F.lit("&"), piece))
 
 
 def integer_id(text: Column) -> Column:
