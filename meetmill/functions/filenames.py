@@ -6,6 +6,7 @@ A finished document is ``TITLE - DAY - ID_final.json`` at the top. A call's othe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meetmill.functions.lists import bind
 from meetmill.functions.text import strip
 
 SEPARATOR = " - "
@@ -47,11 +48,15 @@ def file_stem(title: Column, day: Column, call_id: Column) -> Column:
 
 
 def document_file_name(title: Column, day: Column, call_id: Column) -> Column:
-    """The name of a call's finished document. The title is left out if it would make the name too long to store."""
-    with_title, without = (
-        F.concat(file_stem(text, day, F.url_encode(call_id)), F.lit(FINAL_SUFFIX)) for text in (title, F.lit(None))
-    )
-    return F.when(F.octet_length(with_title) <= NAME_LIMIT_BYTES, with_title).otherwise(without)
+    """The name of a call's finished document, with as much of the title as file systems can store."""
+    ending = F.concat(folder_name(day, F.url_encode(call_id)), F.lit(FINAL_SUFFIX))
+    room = NAME_LIMIT_BYTES - len(SEPARATOR) - F.octet_length(ending)
+
+    def fitted(safe: Column) -> Column:
+        fitting = F.filter(F.sequence(F.lit(1), F.lit(TITLE_LIMIT)), lambda n: F.octet_length(F.left(safe, n)) <= room)
+        return F.when(F.octet_length(safe) <= room, safe).otherwise(F.left(safe, F.size(fitting)))
+
+    return F.concat_ws(SEPARATOR, bind(safe_title(title), fitted), ending)
 
 
 def call_id_in(name: Column, suffix: str = "") -> Column:

@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meetmill.functions.filenames import safe_title
+from meetmill.functions.text import or_blank
 from meetmill.operators import assembly, cues, pages, transcripts
-from meetmill.operators.documents import parse_documents
+from meetmill.operators.documents import flatten_documents, parse_documents
 from meetmill.plans.extracting import save_document_files, save_documents
 from meetmill.queries import RUN_TIME
 from meetmill.session import new_folder
@@ -122,11 +125,16 @@ def assemble_call_documents(
 def export_document_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Write each assembled document to a file of its own, and return how an import would judge each file."""
+    """Write each assembled document to a file of its own, and return how an import would judge each file.
+
+    ``title_shortened`` marks the names that had no room for the title as the naming scheme gives it.
+    """
     folder = output_dir or new_folder(spark, "document-files")
     assembled = assembly.assemble_documents(_pages(spark, data_dir), _transcriptions(spark, data_dir), run_time)
     save_document_files(assembly.finished_documents(assembled), folder)
-    return parse_documents(read_documents(spark, folder)).select("file_name", "id", "reason")
+    written = flatten_documents(parse_documents(read_documents(spark, folder)))
+    shortened = ~F.col("file_name").startswith(or_blank(safe_title(F.col("title"))))
+    return written.select("file_name", "id", "reason", shortened.alias("title_shortened"))
 
 
 def calls_without_documents(spark: SparkSession, data_dir: str) -> DataFrame:
