@@ -1,10 +1,12 @@
 """Readers for the files that a download leaves: manifests, saved pages, transcription results and call documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meetmill.functions.filenames import AUXILIARY_SUFFIXES, FINAL_SUFFIX, call_id_in
 from meetmill.schemas import DOUBLE, INT, LONG, TEXT, TEXTS, TRANSCRIPTIONS, record, records
+from meetmill.session import materialize, scratch_tables
+from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.whole_files import list_files, read_files
 
 MANIFEST_ENTRY = record(entry_no=LONG, id=TEXT, url=TEXT, title=TEXT, date=TEXT, date_formatted=TEXT, duration=TEXT)
@@ -18,9 +20,31 @@ TRANSCRIPTION_RESULT = record(
 _TIE_BITS = 21
 
 
-def arrival_order() -> Column:
-    """A number that grows with a file's modification time and is the same in every run; its path settles ties."""
-    return F.shiftleft(F.unix_millis("modified_at"), _TIE_BITS) + F.pmod(F.xxhash64("file_path"), F.lit(1 << _TIE_BITS))
+def _numbered(listing: DataFrame, number: Column | None) -> DataFrame:
+    """Add ``number``; by default one that grows with ``(modified_at, file_path)`` and never repeats.
+
+    It is the file's millisecond with ``_TIE_BITS`` of room behind it, or one more than the number of the file before,
+    whichever is greater. So a file keeps its number when files of other times come and go. The listing is numbered
+    range by range, and only each range's size and last number are brought together.
+    """
+    if number is not None:
+        return listing.withColumn("number", number)
+    order = ["modified_at", "file_path"]
+    with scratch_tables(listing.sparkSession) as keep:
+        ranges = keep(listing).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+        ranges = materialize(ranges, "file-ranges")
+    in_range, by_range = Window.partitionBy("range").orderBy(*order), Window.orderBy("range")
+    files = ranges.withColumn("place", F.row_number().over(in_range)).withColumn(
+        "base", F.max(F.shiftleft(F.unix_millis("modified_at"), _TIE_BITS) - F.col("place")).over(in_range)
+    )
+    highest = F.max(F.col("base") - F.col("before")).over(by_range.rowsBetween(Window.unboundedPreceding, -1))
+    reached = (
+        files.groupBy("range")
+        .agg(F.count("*").alias("files"), F.max("base").alias("base"))
+        .withColumn("before", F.sum("files").over(by_range) - F.col("files"))
+        .select("range", (highest + F.col("before")).alias("reached"))
+    )
+    return files.join(reached, "range").selectExpr(*listing.columns, "greatest(base, reached) + place AS number")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -56,18 +80,22 @@ def read_transcription_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _call_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The files of one kind below a download folder, with the ``call_id`` in their names."""
+def _call_files(
+    spark: SparkSession, folder: str, kind: str, number: Column | None, listing: DataFrame | None
+) -> DataFrame:
+    """The numbered files of one kind below a download folder, with the ``call_id`` in their names."""
+    listing = list_files(spark, folder, recursive=True) if listing is None else listing
     call_id = call_id_in(F.substring_index("file_path", "/", -1), AUXILIARY_SUFFIXES[kind])
-    return read_files(list_files(spark, folder, recursive=True).withColumn("call_id", call_id).dropna(), folder)
+    return read_files(_numbered(listing.withColumn("call_id", call_id).dropna(subset="call_id"), number), folder)
 
 
-def read_transcription_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_transcription_files(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """Read the speech-to-text results below a download folder, numbered by age. A cut-off file is no result."""
     shape = record(audio_channels=INT, utterances=TRANSCRIPTION_RESULT["utterances"].dataType)
-    files = _call_files(spark, folder, "transcript_details").where(F.json_object_keys("content").isNotNull())
-    return files.withColumn("result", F.from_json("content", shape)).select(
-        arrival_order().alias("transcription_id"),
+    files = _call_files(spark, folder, "transcript_details", None, listing)
+    results = files.where(F.json_object_keys("content").isNotNull())
+    return results.withColumn("result", F.from_json("content", shape, JSON_OPTIONS)).select(
+        F.col("number").alias("transcription_id"),
         "call_id",
         F.col("modified_at").alias("received_at"),
         "result.audio_channels",
@@ -75,13 +103,15 @@ def read_transcription_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_pages(spark: SparkSession, folder: str, page_id: Column | None = None) -> DataFrame:
+def read_pages(
+    spark: SparkSession, folder: str, page_id: Column | None = None, listing: DataFrame | None = None
+) -> DataFrame:
     """Read the saved pages below a download folder, each whole. Files do not record a page's requests.
 
     Pages are numbered by age, unless ``page_id`` gives an expression over ``file_path`` and ``modified_at``.
     """
-    return _call_files(spark, folder, "page").select(
-        (arrival_order() if page_id is None else page_id).alias("page_id"),
+    return _call_files(spark, folder, "page", page_id, listing).select(
+        F.col("number").alias("page_id"),
         "call_id",
         F.col("modified_at").alias("saved_at"),
         F.col("content").alias("html"),
@@ -89,15 +119,16 @@ def read_pages(spark: SparkSession, folder: str, page_id: Column | None = None)
     )
 
 
-def read_documents(spark: SparkSession, folder: str, load_seq: Column | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, load_seq: Column | None = None, listing: DataFrame | None = None
+) -> DataFrame:
     """Read the ``_final.json`` files directly inside a folder, one document each, as raw text.
 
-    They load oldest first, unless ``load_seq`` gives an expression over ``file_path`` and ``modified_at``.
+    They load oldest first and then by name, unless ``load_seq`` gives an expression over ``file_path`` and
+    ``modified_at``. A ``listing`` with the columns of :func:`list_files` saves listing the folder.
     """
-    listing = list_files(spark, folder).where(F.col("file_path").endswith(FINAL_SUFFIX))
-    return read_files(listing, folder).select(
-        (arrival_order() if load_seq is None else load_seq).alias("load_seq"),
-        F.col("file_path").alias("file_name"),
-        F.col("content").alias("body"),
-        "modified_at",
+    listing = list_files(spark, folder) if listing is None else listing
+    finished = listing.where(F.col("file_path").endswith(FINAL_SUFFIX) & ~F.col("file_path").contains("/"))
+    return read_files(_numbered(finished, load_seq), folder).selectExpr(
+        "number AS load_seq", "file_path AS file_name", "content AS body", "modified_at"
     )

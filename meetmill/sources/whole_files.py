@@ -6,62 +6,71 @@ after their titles, so both occur, and an empty document has to reach the quaran
 The functions that run in tasks are closures over Arrow file systems, so executors need not have this package.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meetmill.schemas import TEXT
+from meetmill.session import materialize
 from meetmill.sources.filesystem import Location
 
 Batches = Iterator[pa.RecordBatch]
 
+NAMES_PER_BATCH = 4096
+
 _FILES_PER_BATCH = 64
-_ENTRY = "file_path string, size_bytes long, modified_micros long, is_file boolean"
+# A task reads about this many bytes, where opening a file counts as the second number.
+_TASK_BYTES, _OPENING_BYTES = 128 * 1024**2, 16 * 1024
 
 
 def _open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", Location(spark, folder).uri()))
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    # Paths are tiny next to the work they stand for, so adaptive execution must not merge these partitions.
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
-
-
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """A folder's files as ``(file_path, size_bytes, modified_at)``. Subfolders are shared out among the tasks."""
+    """A folder's files as ``(file_path, size_bytes, modified_at)``.
+
+    The names in the folder itself are passed on batch by batch. All tasks then share the work of looking up their sizes
+    and times and of descending into subfolders. Only a mounted folder can be listed piece by piece, so for millions of
+    files in an object store, give the readers the store's inventory as their ``listing`` instead.
+    """
     storage, root = _open_folder(spark, folder)
-    arrow_entry = pa.schema(
-        {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64(), "is_file": pa.bool_()}
-    )
-
-    def entries_of(folders: DataFrame, deep: bool) -> DataFrame:
-        def scan(batches: Batches) -> Batches:
-            for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
-                found = storage.get_file_info(FileSelector(posixpath.join(root, name), recursive=deep))
-                columns = [
-                    [posixpath.relpath(entry.path, root) for entry in found],
-                    [entry.size for entry in found],
-                    [(entry.mtime_ns or 0) // 1000 for entry in found],
-                    [entry.is_file for entry in found],
-                ]
-                yield pa.record_batch(columns, arrow_entry)
-
-        return folders.mapInArrow(scan, _ENTRY)
-
-    entries = entries_of(spark.sql("SELECT '' AS file_path"), deep=False)
-    if recursive:
-        entries = entries.unionByName(entries_of(_spread(entries.where("NOT is_file")), deep=True))
-    return entries.where("is_file").selectExpr(
-        "file_path", "size_bytes", "timestamp_micros(modified_micros) AS modified_at"
-    )
+    arrow_entry = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+
+    def name_batches(_: Batches) -> Batches:
+        if isinstance(storage, LocalFileSystem):
+            names = (entry.name for entry in os.scandir(root))
+        else:
+            names = (entry.base_name for entry in storage.get_file_info(FileSelector(root)))
+        for some in batched(names, NAMES_PER_BATCH):
+            yield pa.record_batch({"file_path": some})
+
+    def files_at(names: list[str]) -> Iterator[tuple[str, int, int]]:
+        for entry in storage.get_file_info([posixpath.join(root, name) for name in names]):
+            descend = recursive and entry.type == FileType.Directory
+            for found in storage.get_file_info(FileSelector(entry.path, recursive=True)) if descend else [entry]:
+                if found.is_file:
+                    yield posixpath.relpath(found.path, root), found.size, (found.mtime_ns or 0) // 1000
+
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            for files in batched(files_at(batch["file_path"].to_pylist()), NAMES_PER_BATCH):
+                yield pa.record_batch(list(zip(*files)), arrow_entry)
+
+    names = spark.range(1, numPartitions=1).mapInArrow(name_batches, "file_path string")
+    # Names are tiny next to the work they stand for, so adaptive execution must not merge these partitions.
+    names = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = names.mapInArrow(describe, "file_path string, size_bytes long, modified_micros long")
+    return files.selectExpr("file_path", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -78,7 +87,11 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
                 few = batch.slice(start, _FILES_PER_BATCH)
                 yield few.append_column("content", pa.array(map(content, few["file_path"].to_pylist()), pa.string()))
 
-    return _spread(listing).mapInArrow(read, StructType(list(listing.schema)).add("content", TEXT))
+    listing = materialize(listing, "files-to-read")
+    [work] = listing.agg(F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES))).first()
+    tasks = max(work // _TASK_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
+    schema = StructType(list(listing.schema)).add("content", TEXT)
+    return listing.repartition(tasks, "file_path").mapInArrow(read, schema)
 
 
 def write_files(files: DataFrame, folder: str) -> int:

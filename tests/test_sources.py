@@ -3,19 +3,22 @@
 import json
 import os
 import random
+from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from meetmill.functions.filenames import document_file_name
 from meetmill.plans.reporting import export_calls
 from meetmill.sources import database, datasets, inputs
 from meetmill.sources.parquet import read_call_tables, read_calls
 from meetmill.sources.progress import ProgressLog, read_progress_files
 from meetmill.sources.whole_files import list_files, read_files, write_files
 from tests.awkward import MESSY
-from tests.samples import EARLIER, call, call_tables, frame
+from tests.samples import EARLIER, call, call_tables, evaluate, frame
 from tests.support import assert_rows, assert_same
 
 
@@ -41,6 +44,36 @@ def test_documents_are_read_oldest_first_whatever_their_names(spark, tmp_path):
     assert [(row["file_name"], row["body"]) for row in found] == list(wanted.items())
 
 
+def test_files_of_one_time_are_numbered_by_name_without_repeats(spark, tmp_path):
+    for number in range(6000):
+        (path := tmp_path / f"{number}_final.json").touch()
+        os.utime(path, (1_700_000_000,) * 2)
+    found = sorted(inputs.read_documents(spark, str(tmp_path)).select("load_seq", "file_name").collect())
+    assert len(dict(found)) == 6000 and [name for _, name in found] == sorted(os.listdir(tmp_path))
+
+
+def test_a_given_listing_is_used_and_ties_may_run_past_their_millisecond(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "_TIE_BITS", 1)
+    ages = {f"{number}_final.json": [0, 1, 2, 500][number % 4] for number in range(80)}
+    folder = lay_out(tmp_path, dict.fromkeys([*ages, "unlisted_final.json"], ""))
+    listing = [
+        {"file_path": name, "size_bytes": 0, "modified_at": EARLIER + timedelta(milliseconds=age)}
+        for name, age in {**ages, "sub/a_final.json": 0}.items()
+    ]
+    found = sorted(inputs.read_documents(spark, folder, listing=frame(spark, "artifact_files", listing)).collect())
+    assert len({row["load_seq"] for row in found}) == 80
+    assert [row["file_name"] for row in found] == sorted(ages, key=lambda name: (ages[name], name))
+
+
+def test_a_long_title_is_cut_to_the_bytes_that_a_name_may_have(spark):
+    name = document_file_name(F.col("value"), F.lit("2024-03-04"), F.lit("7"))
+    assert evaluate(spark, name, ["😀" * 80, "a/b", None]) == [
+        "😀" * 56 + " - 2024-03-04 - 7_final.json",
+        "a_b - 2024-03-04 - 7_final.json",
+        "2024-03-04 - 7_final.json",
+    ]
+
+
 def test_pages_and_transcriptions_take_their_call_from_their_name(spark, tmp_path):
     result = json.dumps({"utterances": [{"speaker": "A", "start": 1, "end": 2, "text": "olá", "words": []}]}, indent=2)
     files = {
