@@ -1,112 +1,159 @@
 """Summaries made of a call's own sentences, chosen by what stored summaries picked up from their transcripts.
 
-For each topic and word, stored calls give the chance that the word appears in a section of the summary when it was
-said. A sentence then scores the number of its words that are expected there, relative to its length.
+Everything learned lies in two tables, so neither topics nor words are limited in number. One says how strongly a word
+points to a topic; a call gets the topics that its words point to most. The other gives, per topic and word, the chance
+that the word appears in a section of the summary when it was said. A sentence scores the number of its words that are
+expected there, relative to its length.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.functions.lexemes import content_words
-from meetmill.operators.common import extracted, latest_per, once
-from meetmill.operators.topics import TopicModel
-from meetmill.session import materialize, spread
-
-# The sections in the order in which they choose: how many sentences each takes, and its texts in a stored summary.
-SECTIONS = {
-    "purpose": (1, "summary_data.purpose"),
-    "key_takeaways": (3, "summary_data.key_takeaways"),
-    "next_steps": (2, "summary_data.next_steps"),
-    "points": (3, "get(summary_data.topics, 0).points"),
-}
-TOPIC_CLASSES = 24
+from meetmill.operators.common import extracted, join_totals, latest_per, once
+from meetmill.session import materialize, scratch_tables
+
+# The sections in the order in which they choose, and how many sentences each takes. Topics choose their points last.
+SECTIONS = {"purpose": 1, "key_takeaways": 3, "next_steps": 2}
+POINTS_PER_TOPIC = 3
 SENTENCE_BREAK = r"(?U)(?<=[.!?…])\s+|\s*\n\s*"
 
+# A word points to a topic if it closes this share of the gap between the topic's usual chance and certainty.
+MIN_GAIN = 0.15
+# A call gets every topic with this share of the evidence for its best one.
+MIN_EVIDENCE_SHARE = 0.3
+
 # Calls that a word is assumed to have been left out of, so one lucky sighting does not make it look important.
 _DOUBT = 3
 # Words added to every sentence's length, so that a lone word does not outscore a statement.
 _PADDING = 4
+_SCORED = [*SECTIONS, "points"]
 
-_ROW_BYTES = 64
-_BROADCAST_BYTES = 32 * 1024**2
+
+class SummaryModel(NamedTuple):
+    topic_words: DataFrame  # topic, word, weight
+    word_chances: DataFrame  # topic, word, and a column for each section and for the topic's points
 
 
 def summarized_transcripts(calls: DataFrame) -> DataFrame:
-    """The stored calls to learn from: their transcript ``text``, summary, and its first topic as ``label``."""
-    examples = extracted(calls).selectExpr(
-        "id", "transcript_data.transcript_text AS text", "get(summary_data.topics, 0).title AS label", "summary_data"
-    )
-    return spread(examples.where("text != '' AND label IS NOT NULL"), "id")
-
-
-def word_chances(examples: DataFrame) -> DataFrame:
-    """Per topic and word, a column for each section: the chance that the word gets there from the transcript."""
-    texts = F.array("text", *(F.expr(f"concat_ws(' ', {source})") for _, source in SECTIONS.values()))
-    word_sets = F.transform(texts, lambda text: F.array_distinct(content_words(text)))
-    # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
-    sightings = (
-        examples.select(F.col("label").alias("topic"), once(word_sets).alias("sets"))
-        .selectExpr("topic", "posexplode(transform(sets, own -> array_intersect(sets[0], own))) AS (n, words)")
-        .selectExpr("topic", "n", "explode(words) AS word")
-    )
-    chances = (
-        F.expr(f"count_if(n = {number}) / (count_if(n = 0) + {_DOUBT}) AS {section}")
-        for number, section in enumerate(SECTIONS, start=1)
+    """The stored calls to learn from, with their transcript as ``text``."""
+    return extracted(calls).selectExpr("id", "transcript_data.transcript_text AS text", "summary_data")
+
+
+def _word_set(text: Column | str) -> Column:
+    return F.array_distinct(content_words(F.concat_ws(" ", text)))
+
+
+def _topic_examples(examples: DataFrame) -> DataFrame:
+    """Per example the words that were ``said``, those of each section, and its distinct topics with their words."""
+    listed = F.col("summary_data.topics")
+
+    def topic(title: Column) -> Column:
+        points = F.flatten(F.array_compact(F.filter(listed, lambda entry: entry["title"] == title)["points"]))
+        return F.struct(title.alias("topic"), _word_set(points).alias("points"))
+
+    titles = F.array_distinct(F.array_compact(listed["title"]))
+    return examples.where((F.col("text") != "") & (F.size(titles) > 0)).select(
+        _word_set("text").alias("said"),
+        *(_word_set(f"summary_data.{section}").alias(section) for section in SECTIONS),
+        F.transform(titles, topic).alias("topics"),
     )
-    learned = sightings.groupBy("topic", "word").agg(*chances)
-    return materialize(learned.where(F.greatest(*SECTIONS) > 0), "word-chances")
 
 
-def _sentence_scores(calls: DataFrame, chances: DataFrame) -> DataFrame:
-    """Per call, the ``scores`` of its sentences for every section."""
-    words = (
-        calls.selectExpr("call_id", "topic", "posexplode(sentences) AS (number, sentence)")
-        .withColumn("words", once(F.array_distinct(content_words("sentence"))))
-        .selectExpr("call_id", "topic", "number", "size(words) AS length", "explode(words) AS word")
+def train_summary_model(examples: DataFrame) -> SummaryModel:
+    """Learn from every topic and word of the rows (text, summary_data) that have a text and a topic."""
+    with scratch_tables(examples.sparkSession) as keep:
+        examples = keep(_topic_examples(examples))
+        by_topic = examples.selectExpr("said", *SECTIONS, "inline(topics)")
+        # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
+        sets = ", ".join(["said", *(f"array_intersect(said, {section})" for section in _SCORED)])
+        counts = keep(
+            by_topic.selectExpr("topic", f"posexplode(array({sets})) AS (n, words)")
+            .selectExpr("topic", "n", "explode(words) AS word")
+            .groupBy("topic", "word")
+            .agg(*(F.count_if(F.col("n") == n).alias(name) for n, name in enumerate(["said", *_SCORED])))
+        )
+        usual = by_topic.groupBy("topic").agg((F.count("*") / (examples.count() + 1)).alias("usual"))
+        heard = examples.select(F.explode("said").alias("word")).groupBy("word").agg(F.count("*").alias("heard"))
+        gains = join_totals(join_totals(counts, heard, ["word"]), usual, ["topic"]).selectExpr(
+            "topic", "word", "said", f"(said - heard * usual) / (heard + {_DOUBT}) / (1 - usual) AS gain"
+        )
+        chances = counts.where(F.greatest(*_SCORED) > 0).selectExpr(
+            "topic", "word", *(f"{section} / (said + {_DOUBT}) AS {section}" for section in _SCORED)
+        )
+        weights = gains.where(F.col("gain") >= MIN_GAIN).selectExpr(
+            "topic", "word", f"gain * said / (said + {_DOUBT}) AS weight"
+        )
+        return SummaryModel(materialize(weights, "topic-words"), materialize(chances, "word-chances"))
+
+
+def _topics(words: DataFrame, model: SummaryModel) -> DataFrame:
+    """Per call its topics' ``titles``, best first. A word counts once for every sentence that it is in."""
+    evidence = (
+        words.join(model.topic_words, "word")
+        .groupBy("call_id", "topic")
+        .agg(F.expr("round(sum(weight), 9) AS evidence"))
     )
-    # The planner cannot see how many words the sentences hold, so the kind of join is chosen here.
-    [size] = chances.selectExpr(f"coalesce(sum({_ROW_BYTES} + octet_length(topic || word)), 0)").first()
-    scores = (
-        words.join(chances.hint("broadcast" if size <= _BROADCAST_BYTES else "merge"), ["topic", "word"])
-        .groupBy("call_id", "number", "length")
-        .agg(*(F.expr(f"round(sum({section}) / (length + {_PADDING}), 9) AS {section}") for section in SECTIONS))
+    # A word points to few topics, so what is collected for a call is in proportion to its own transcript.
+    ranked = evidence.groupBy("call_id").agg(F.expr("sort_array(collect_list((-evidence AS rank, topic))) AS ranked"))
+    strong = f"filter(ranked, t -> t.rank <= {MIN_EVIDENCE_SHARE} * ranked[0].rank)"
+    return ranked.selectExpr("call_id", f"{strong}.topic AS titles")
+
+
+def _sentence_scores(words: DataFrame, topics: DataFrame, model: SummaryModel) -> DataFrame:
+    """Per call the ``scores`` of its sentences for every section, each with the topic that it suits best as a point."""
+    per_topic = (
+        words.join(topics.selectExpr("call_id", "explode(titles) AS topic"), "call_id")
+        .join(model.word_chances, ["topic", "word"])
+        .groupBy("call_id", "number", "length", "topic")
+        .agg(*(F.expr(f"round(sum({section}) / (length + {_PADDING}), 9) AS {section}") for section in _SCORED))
     )
-    # What is collected for a call is smaller than the one row that its transcript came in.
-    return scores.groupBy("call_id").agg(F.collect_list(F.struct("number", *SECTIONS)).alias("scores"))
+    scores = per_topic.groupBy("call_id", "number").agg(
+        F.expr("max(struct(points, topic)).topic AS topic"), *(F.max(section).alias(section) for section in _SCORED)
+    )
+    return scores.groupBy("call_id").agg(F.collect_list(F.struct("number", "topic", *_SCORED)).alias("scores"))
+
+
+def _best_unused(section: str, count: int, condition: str = "true") -> str:
+    candidates = f"filter(coalesce(scores, array()), s -> s.{section} > 0 AND {condition})"
+    best_first = f"sort_array(transform({candidates}, s -> struct(-s.{section}, s.number AS number))).number"
+    return f"sort_array(slice(array_except({best_first}, used), 1, {count}))"
 
 
 def _choose(scored: DataFrame) -> DataFrame:
-    """Let each section in turn take its best sentences that are not used yet."""
+    """Let each section in turn, and then each topic, take its best sentences that are not used yet."""
     chosen = scored.selectExpr("*", "cast(array() AS array<int>) AS used")
-    for section, (count, _) in SECTIONS.items():
-        candidates = f"filter(coalesce(scores, array()), s -> s.{section} > 0)"
-        best_first = f"sort_array(transform({candidates}, s -> struct(-s.{section}, s.number AS number))).number"
-        picked = chosen.selectExpr("*", f"slice(array_except({best_first}, used), 1, {count}) AS picks")
-        chosen = picked.selectExpr(
-            "* EXCEPT (used, picks)",
-            "concat(used, picks) AS used",
-            f"transform(sort_array(picks), number -> sentences[number]) AS {section}",
+    for section, count in SECTIONS.items():
+        chosen = chosen.selectExpr("*", f"{_best_unused(section, count)} AS picks").selectExpr(
+            "* EXCEPT (used, picks)", "concat(used, picks) AS used", f"transform(picks, n -> sentences[n]) AS {section}"
         )
-    return chosen
-
-
-def summarize_texts(transcripts: DataFrame, model: TopicModel, chances: DataFrame) -> DataFrame:
-    """The summary of each ``(call_id, text)``. No sentence is used twice, and questions are not used at all."""
-    statements = F.filter(F.split("text", SENTENCE_BREAK), lambda sentence: (sentence != "") & ~sentence.endswith("?"))
-    tagged = model.predict(transcripts).withColumnRenamed("predicted_topic", "topic")
-    calls = materialize(tagged.select("call_id", "topic", F.array_distinct(statements).alias("sentences")), "sentences")
-    return _choose(calls.join(_sentence_scores(calls, chances), "call_id", "left")).selectExpr(
-        "call_id",
-        "coalesce(get(purpose, 0), get(sentences, 0)) AS purpose",
-        "key_takeaways",
-        "if(scores IS NULL, array(), array(struct(topic AS title, points))) AS topics",
-        "next_steps",
-    )
+    points = f"transform({_best_unused('points', POINTS_PER_TOPIC, 's.topic = title')}, n -> sentences[n])"
+    topics = f"transform(coalesce(titles, array()), title -> named_struct('title', title, 'points', {points}))"
+    return chosen.selectExpr("*", f"{topics} AS topics")
+
+
+def summarize_texts(transcripts: DataFrame, model: SummaryModel) -> DataFrame:
+    """The summary of each ``(call_id, text)``. No sentence is used twice, and questions count only for the topics."""
+    sentences = F.array_remove(F.array_distinct(F.split("text", SENTENCE_BREAK)), "")
+    with scratch_tables(transcripts.sparkSession) as keep:
+        calls = keep(transcripts.select("call_id", sentences.alias("sentences")))
+        words = keep(
+            calls.selectExpr("call_id", "posexplode(sentences) AS (number, sentence)")
+            .withColumn("words", once(_word_set("sentence")))
+            .withColumns({"length": F.size("words"), "asks": F.col("sentence").endswith("?")})
+            .selectExpr("call_id", "number", "length", "asks", "explode(words) AS word")
+        )
+        topics = keep(_topics(words, model))
+        scores = _sentence_scores(words.where("NOT asks"), topics, model)
+        chosen = _choose(calls.join(topics, "call_id", "left").join(scores, "call_id", "left"))
+        purpose = "coalesce(get(purpose, 0), get(filter(sentences, s -> NOT endswith(s, '?')), 0)) AS purpose"
+        return materialize(chosen.selectExpr("call_id", purpose, "key_takeaways", "topics", "next_steps"), "summaries")
 
 
 def summarize_calls(transcriptions: DataFrame, calls: DataFrame) -> DataFrame:
     """Learn from the stored calls, and summarize the latest transcription of every transcribed call."""
-    examples = summarized_transcripts(calls)
     spoken = transcriptions.selectExpr("call_id", "transcription_id", r"concat_ws('\n', utterances.text) AS text")
-    latest = spread(latest_per(spoken, "call_id", "transcription_id"), "transcription_id")
-    return summarize_texts(latest, TopicModel.train(examples, TOPIC_CLASSES), word_chances(examples))
+    latest = latest_per(spoken, "call_id", "transcription_id")
+    return summarize_texts(latest, train_summary_model(summarized_transcripts(calls)))

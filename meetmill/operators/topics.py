@@ -6,22 +6,24 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.functions.lexemes import content_words
 from meetmill.operators.common import extracted
-from meetmill.session import materialize, spread
+from meetmill.session import scratch_tables
 
-# A model knows at most this many of the commonest words, so its size does not depend on the data.
-VOCABULARY_SIZE = 2**15
+# Every word is hashed to one of this many features, so a model's size does not depend on the data.
+FEATURES = 2**17
+# Most features are empty. A whole count for each would outweigh the words of a small training set.
+_SMOOTHING = 0.01
 
 
 def call_transcripts(calls: DataFrame) -> DataFrame:
     """The extracted calls that have a transcript, as ``text``."""
     texts = extracted(calls).selectExpr("id", "call_date", "transcript_data.transcript_text AS text")
-    return spread(texts.where("text != ''"), "id")
+    return texts.where("text != ''")
 
 
 def with_labels(calls: DataFrame, topics: DataFrame) -> DataFrame:
@@ -37,8 +39,7 @@ def _commonest(rows: DataFrame, value: Column, limit: int) -> DataFrame:
 
 
 def _words() -> Column:
-    # The empty word keeps the vocabulary from being empty when no text has a word.
-    return F.array_append(content_words("text"), "").alias("words")
+    return content_words("text").alias("words")
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,14 @@ class TopicModel:
             no_topic = SQLTransformer(statement="SELECT *, string(NULL) AS predicted_topic FROM __THIS__")
             return cls(PipelineModel([no_topic]))
         number = (F.array_position(F.lit(titles), F.col("label")) - 1).alias("class")
-        training = materialize(examples.where(F.col("label").isin(titles)).select(_words(), number), "training")
-        vocabulary = _commonest(training, F.explode("words"), VOCABULARY_SIZE).selectExpr("array(value) AS words")
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(vocabulary)
-        classifier = NaiveBayes(labelCol="class", modelType="complement", probabilityCol="", rawPredictionCol="")
+        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
+        classifier = NaiveBayes(
+            labelCol="class", modelType="complement", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""
+        )
         namer = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=titles)
-        return cls(PipelineModel([counter, classifier.fit(counter.transform(training)), namer]))
+        with scratch_tables(examples.sparkSession) as keep:
+            training = keep(examples.where(F.col("label").isin(titles)).select(_words(), number))
+            return cls(PipelineModel([counter, classifier.fit(counter.transform(training)), namer]))
 
     @classmethod
     def load(cls, path: str) -> TopicModel:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meetmill.operators import collaboration, summaries, topics
 from meetmill.session import in_parallel, new_folder
 from meetmill.sources.datasets import save_json, save_table
-from meetmill.sources.parquet import read_tables
+from meetmill.sources.parquet import read_for_parsing, read_table, read_tables
 
 
 def _seats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def tag_call_topics(
     Saves the ``model``, the ``suggestions`` and their ``accuracy``.
     """
     folder = output_dir or new_folder(spark, "topic-model")
-    calls, call_topics = read_tables(spark, data_dir, "stored_calls", "call_topics")
+    calls, call_topics = read_for_parsing(spark, data_dir, "stored_calls"), read_table(spark, data_dir, "call_topics")
     transcripts, is_earlier = topics.call_transcripts(calls), F.col("call_date") < cutoff
     model = topics.TopicModel.train(topics.with_labels(transcripts.where(is_earlier), call_topics))
     predicted = model.predict(transcripts.where(~is_earlier))
@@ -51,5 +51,6 @@ def tag_call_topics(
 
 
 def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A purpose, takeaways, main topic and next steps for every transcribed call."""
-    return summaries.summarize_calls(*read_tables(spark, data_dir, "transcriptions", "stored_calls"))
+    """A purpose, takeaways, topics and next steps for every transcribed call."""
+    inputs = (read_for_parsing(spark, data_dir, name) for name in ("transcriptions", "stored_calls"))
+    return summaries.summarize_calls(*inputs)

@@ -1,6 +1,7 @@
 """Topic suggestions and summaries, judged on calls that they did not learn from."""
 
 import json
+import os
 import re
 from collections import Counter
 from datetime import date
@@ -12,6 +13,7 @@ from meetmill.operators import summaries
 from meetmill.operators.topics import TopicModel, call_transcripts, with_labels
 from meetmill.queries import insights
 from meetmill.sources.parquet import read_calls, read_table
+from tests.samples import call, frame
 from tests.support import assert_rows, assert_same
 
 CUTOFF = date(2025, 1, 1)
@@ -48,19 +50,16 @@ def overlap(found, wanted):
     return 2 * len(ours & theirs) / max(len(ours) + len(theirs), 1)
 
 
+def summarized(earlier, later):
+    """The later examples beside the summaries that they get from a model of the earlier ones."""
+    later = later.selectExpr("id AS call_id", "regexp_replace(text, 'Speaker [A-Z]+: ', '') AS text", "summary_data")
+    return summaries.summarize_texts(later, summaries.train_summary_model(earlier)).join(later, "call_id").collect()
+
+
 def test_summaries_beat_the_opening_sentences(spark, data_dir):
-    calls = read_calls(spark, data_dir)
-    earlier, later = (
-        summaries.summarized_transcripts(calls.where(side))
-        for side in (F.col("call_date") < CUTOFF, F.col("call_date") >= CUTOFF)
-    )
-    later = later.selectExpr(
-        "id AS call_id", "regexp_replace(text, 'Speaker [A-Z]+: ', '') AS text", "label", "summary_data"
-    )
-    model = TopicModel.train(earlier, summaries.TOPIC_CLASSES)
-    rows = summaries.summarize_texts(
-        later.select("call_id", "text"), model, summaries.word_chances(earlier)
-    ).join(later, "call_id").collect()
+    labelled = "transcript_data.transcript_text != '' AND get(summary_data.topics, 0).title IS NOT NULL"
+    calls, is_earlier = read_calls(spark, data_dir).where(labelled), F.col("call_date") < CUTOFF
+    rows = summarized(*(summaries.summarized_transcripts(calls.where(side)) for side in (is_earlier, ~is_earlier)))
 
     ours, opening = [], []
     for row in rows:
@@ -70,7 +69,43 @@ def test_summaries_beat_the_opening_sentences(spark, data_dir):
         ours.append(overlap(chosen, wanted))
         opening.append(overlap(re.split(r"(?<=[.!?])\s+", row["text"])[: len(chosen)], wanted))
     assert mean(ours) > 1.25 * mean(opening)
-    assert mean(row["topics"][0]["title"] == row["label"] for row in rows if row["topics"]) > 0.7
+    assert mean(row["topics"][0][0] == row["summary_data"]["topics"][0][0] for row in rows if row["topics"]) > 0.7
+
+
+def test_several_topics_are_found_in_reviewed_calls(spark, data_dir):
+    reviews = spark.read.parquet(os.path.join(data_dir, os.pardir, "sf0.1", "reviewed_calls.parquet")).repartition(8)
+    reviews = reviews.selectExpr("review_id AS id", "transcript_text AS text", "summary_data", "call_date")
+    found = wanted = right = 0
+    for row in summarized(reviews.where(F.col("call_date") < CUTOFF), reviews.where(F.col("call_date") >= CUTOFF)):
+        if row["text"] and row["summary_data"] and row["summary_data"]["topics"]:
+            ours, theirs = ({topic["title"] for topic in side["topics"] if topic} for side in (row, row["summary_data"]))
+            found, wanted, right = found + len(ours), wanted + len(theirs), right + len(ours & theirs)
+    assert right > 0.7 * found and right > 0.7 * wanted
+
+
+def test_rare_topics_and_rare_words_count(spark):
+    def example(number, text, *titles):
+        return call(number, text, summary_data={"topics": [{"title": title, "points": [text]} for title in titles]})
+
+    filler = " ".join(f"w{number}" for number in range(40_000))
+    stored = [example(n, f"hoje tema{n % 30}", f"Tema {n % 30}") for n in range(60)]
+    stored += [example(60, filler, "Tema 0"), example(61, filler, "Tema 0"), example(62, "hoje zepelim", None, "Raro")]
+    model = summaries.train_summary_model(summaries.summarized_transcripts(frame(spark, "stored_calls", stored)))
+    texts = spark.sql("VALUES ('a', 'Hoje, o zepelim.'), ('b', 'Vimos tema29. Depois tema7.') AS texts(call_id, text)")
+    assert_rows(
+        summaries.summarize_texts(texts, model).select("call_id", "topics.title", "topics.points"),
+        [
+            ("a", ["Raro"], [["Hoje, o zepelim."]]),
+            ("b", ["Tema 29", "Tema 7"], [["Vimos tema29."], ["Depois tema7."]]),
+        ],
+    )
+
+
+def test_a_word_beyond_the_commonest_forty_thousand_decides_a_topic(spark):
+    filler = " ".join(f"w{number}" for number in range(40_000))
+    examples = spark.createDataFrame([(f"{filler} zebra", "A"), (f"{filler} zepelim", "B")], "text string, label string")
+    tagged = TopicModel.train(examples).predict(spark.sql("VALUES ('zebra'), ('zepelim') AS texts(text)"))
+    assert_rows(tagged, [("zebra", "A"), ("zepelim", "B")])
 
 
 def test_every_transcribed_call_gets_a_summary(spark, awkward_dir):
