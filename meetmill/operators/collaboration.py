@@ -1,7 +1,8 @@
 """The collaboration network: who meets whom, which groups they form and who is central.
 
 Everything starts from *seats*, one per call and name. Only :func:`network` lists every pair, because pairs are its
-result. Groups and influence never pair people within their largest call, so one huge call costs them only its seats.
+result. Groups and influence let one name stand for all names with the same calls, and never pair a name within its
+largest call. So a huge call, or a crowd that meets again and again, costs them only its seats.
 """
 
 import math
@@ -10,12 +11,14 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meetmill.operators.common import join_totals, no_rows, union_all, with_calls
+from meetmill.operators.common import among, join_totals, no_rows, union_all, with_calls
 from meetmill.schemas import DOUBLE, LONG, TEXT, record
-from meetmill.session import in_parallel, materialize
+from meetmill.session import Keep, in_parallel, materialize, scratch_tables
 
 # A call with more names is cut into tiles of about this many by this many, which different tasks pair up.
 TILE_SIDE = 256
+# PageRank needs about ten steps at the usual damping; far more means that rounding keeps it from converging.
+MAX_RANK_STEPS = 200
 
 
 def call_seats(calls: DataFrame, participants: DataFrame) -> DataFrame:
@@ -64,6 +67,18 @@ def _people(seats: DataFrame) -> DataFrame:
     )
 
 
+def _delegates(seats: DataFrame, keep: Keep) -> DataFrame:
+    """Each name with its number of ``calls`` and its ``delegate``, the smallest name that has exactly the same calls.
+
+    Sets of calls are told apart by their size and a 128-bit digest, so no name's calls are ever gathered.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "call_id")).alias(half) for half in ("digest_a", "digest_b"))
+    rosters = keep(seats.groupBy("name").agg(F.count("*").alias("calls"), *halves))
+    same_calls = ["calls", "digest_a", "digest_b"]
+    smallest = rosters.groupBy(*same_calls).agg(F.min("name").alias("delegate"))
+    return keep(join_totals(rosters, smallest, same_calls).select("name", "calls", "delegate"))
+
+
 def _met_outside_largest_call(seats: DataFrame, people: DataFrame, wanted: Column) -> DataFrame:
     """Whom each name meets ``elsewhere`` than in its largest call, how often, and whether ``in_largest`` too."""
     lesser = seats.join(people, "name").where("call_id != largest.call_id")
@@ -107,21 +122,26 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
         return join_totals(edges, lowest, [end], "left")
 
-    while True:
-        lifted = with_lowest_neighbour_of("low", links).selectExpr("coalesce(lowest, low) AS low", "high").distinct()
-        joined = with_lowest_neighbour_of("high", lifted).selectExpr(
-            "lowest AS low", "if(low = lowest, high, low) AS high"
-        )
-        links = materialize(joined.distinct(), "links")
-        ends = links.selectExpr("stack(2, low, 0, high, 1) AS (node, is_high)").groupBy("node")
-        if ends.agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
-            return links
+    with scratch_tables(links.sparkSession) as keep:
+        while True:
+            lifted = with_lowest_neighbour_of("low", links).selectExpr("coalesce(lowest, low) AS low", "high")
+            joined = with_lowest_neighbour_of("high", lifted.distinct()).selectExpr(
+                "lowest AS low", "if(low = lowest, high, low) AS high"
+            )
+            links = keep(joined.distinct())
+            ends = links.selectExpr("stack(2, low, 0, high, 1) AS (node, is_high)").groupBy("node")
+            if ends.agg(F.expr("sum(is_high) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty():
+                return materialize(links, "group-leaders")
 
 
 def groups(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFrame:
     """Every name with the group that regular meetings connect it to, which is called after its smallest name."""
-    links = materialize(regular_links(seats, min_shared, one_in), "links")
-    leaders = smallest_connected(links).toDF("leader", "name")
+    with scratch_tables(seats.sparkSession) as keep:
+        delegates = _delegates(seats, keep)
+        # Names with the same calls share all of them, and have the same links to everyone else.
+        twins = delegates.where(f"name != delegate AND calls >= {min_shared} AND {one_in} >= 1")
+        links = regular_links(among(seats, delegates.selectExpr("delegate AS name"), "name"), min_shared, one_in)
+        leaders = smallest_connected(keep(links.union(twins.select("delegate", "name")))).toDF("leader", "name")
     members = (
         union_all([seats.select("name"), leaders])
         .groupBy("name")
@@ -131,6 +151,21 @@ def groups(seats: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFrame
     return join_totals(members, sizes, ["group_name"]).select("name", "group_name", "group_size")
 
 
+def _further_contacts(seats: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``count`` of people whom a name meets, but not in its largest call."""
+    with scratch_tables(seats.sparkSession) as keep:
+        delegates = _delegates(seats, keep)
+        headcounts = keep(delegates.groupBy(F.col("delegate").alias("name")).agg(F.count("*").alias("headcount")))
+        met = _met_outside_largest_call(keep(among(seats, headcounts, "name")), people, F.expr("name != other"))
+        counts = (
+            met.where("in_largest IS NULL")
+            .join(headcounts.toDF("other", "headcount"), "other")
+            .groupBy(F.col("name").alias("delegate"))
+            .agg(F.sum("headcount").alias("count"))
+        )
+        return materialize(join_totals(delegates, counts, ["delegate"]).select("name", "count"), "contacts")
+
+
 def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each connected name's contacts, total shared calls, and PageRank weighted by shared calls.
 
@@ -141,14 +176,12 @@ def influence(seats: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     population, mean_strength = people.agg(F.count("*"), F.avg("strength")).first()
     if not population:
         return no_rows(seats.sparkSession, record(name=TEXT, contacts=LONG, strength=LONG, influence=DOUBLE))
-    met = _met_outside_largest_call(seats, people, F.expr("name != other"))
-    ranks, further_contacts = in_parallel(
-        seats.sparkSession,
-        [
-            lambda: _page_rank(seats, people, mean_strength, damping, tolerance),
-            lambda: materialize(met.where("in_largest IS NULL").groupBy("name").count(), "contacts"),
-        ],
-    )
+
+    def ranked() -> DataFrame:
+        with scratch_tables(seats.sparkSession) as keep:
+            return materialize(_page_rank(seats, people, mean_strength, damping, tolerance, keep), "ranks")
+
+    ranks, further_contacts = in_parallel(seats.sparkSession, [ranked, lambda: _further_contacts(seats, people)])
     return (
         people.join(ranks, "name")
         .join(further_contacts, "name", "left")
@@ -174,7 +207,7 @@ def _with_effect(seats: DataFrame, state: DataFrame, damping: float) -> DataFram
 
 
 def _page_rank(
-    seats: DataFrame, people: DataFrame, mean_strength: float, damping: float, tolerance: float
+    seats: DataFrame, people: DataFrame, mean_strength: float, damping: float, tolerance: float, keep: Keep
 ) -> DataFrame:
     """Ranks that average 1.
 
@@ -192,7 +225,7 @@ def _page_rank(
         "0D AS direction_effect",
     )
     slack, last_norm, step = 1 / mean_strength, math.inf, 1.0
-    while True:
+    for _ in range(MAX_RANK_STEPS):
         measured = Observation()
         observed = _with_effect(seats, state, damping).observe(
             measured,
@@ -201,7 +234,7 @@ def _page_rank(
             F.expr(f"max(abs(residual) / (1 + strength * {slack}D)) AS worst"),
             F.expr("min(rank / strength) AS least_share"),
         )
-        state = materialize(observed, "ranks")
+        state = keep(observed)
         norm, curvature, worst, least_share = itemgetter("norm", "curvature", "worst", "least_share")(measured.get)
         # Residuals within worst * (1 + strength * slack) leave errors within worst / base * (rank + strength * slack).
         if worst / base * (least_share + slack) <= 0.95 * tolerance * least_share and least_share > 0:
@@ -218,3 +251,4 @@ def _page_rank(
             f"{direction} AS direction",
             f"{direction_effect} AS direction_effect",
         )
+    raise ArithmeticError(f"PageRank is not within {tolerance} of its solution after {MAX_RANK_STEPS} steps")

@@ -89,3 +89,29 @@ def test_one_huge_call_makes_no_pairs(spark):
     participants = crowd.union(spark.sql("VALUES (1, '7'), (1, '8')"))
     seated = collaboration.call_seats(frame(spark, "stored_calls", [call(0), call(1)]), participants)
     assert_rows(collaboration.groups(seated).where("group_size > 1"), [("7", "7", 2), ("8", "7", 2)])
+
+
+def test_a_crowd_that_meets_twice_makes_no_pairs(spark):
+    crowd = spark.range(40_000).selectExpr("id % 2 AS call_id", "string(id DIV 2) AS name")
+    seated = collaboration.call_seats(frame(spark, "stored_calls", [call(0), call(1)]), crowd)
+    assert_rows(collaboration.groups(seated).drop("name").distinct(), [("0", 20_000)])
+    assert_rows(collaboration.influence(seated).groupBy("contacts", "strength").count(), [(19_999, 39_998, 20_000)])
+
+
+def test_names_with_the_same_calls_count_one_by_one(spark):
+    rosters = [[*names, *(f"{name} too" for name in names if name.endswith(("1", "2")))] for names in random_rosters()]
+    seated, shared = seats_of(spark, rosters), shared_calls(rosters)
+    assert_page_rank(collaboration.influence(seated), shared)
+    calls = Counter(name for names in rosters for name in set(names))
+    group_of = {name: {name} for name in calls}
+    for (one, other), count in shared.items():
+        if count >= 2 and count * 10 >= max(calls[one], calls[other]):
+            joined = group_of[one] | group_of[other]
+            group_of |= dict.fromkeys(joined, joined)
+    assert_rows(collaboration.groups(seated), [(name, min(group), len(group)) for name, group in group_of.items()])
+
+
+def test_influence_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(collaboration, "MAX_RANK_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        collaboration.influence(seats_of(spark, random_rosters()))
