@@ -5,9 +5,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from meetmill.functions.lexemes import DEFAULT_ANALYZER
 from meetmill.functions.stemming import Stemming
 from meetmill.operators import artifacts, integrity, manifest
 from meetmill.operators.search import Clause
@@ -15,7 +14,7 @@ from meetmill.plans import catalog, extracting, importing, maintenance, processi
 from meetmill.plans.processing import Workspace
 from meetmill.plans.searching import search_store
 from meetmill.schemas import DELIVERIES
-from meetmill.session import build_session
+from meetmill.session import build_session, materialize
 from meetmill.sources import inputs
 from meetmill.sources.exports import EXPORT_FORMATS
 from meetmill.sources.parquet import read_call_tables
@@ -27,17 +26,23 @@ Options = argparse.Namespace
 Command = Callable[[Workspace, Options], DataFrame | None]
 
 
+def _downloads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    listing = materialize(list_files(spark, folder, recursive=True), "downloads")
+    return inputs.read_pages(spark, folder, listing=listing), inputs.read_transcription_files(spark, folder, listing)
+
+
 def _process(workspace: Workspace, options: Options) -> DataFrame:
     """Turn the manifest's unprocessed calls in a download folder into documents and table rows."""
     spark = workspace.store.spark
     outcomes = processing.process_calls(
         workspace,
         inputs.read_manifest(spark, options.manifest),
-        inputs.read_pages(spark, options.downloads),
-        inputs.read_transcription_files(spark, options.downloads),
+        *_downloads(spark, options.downloads),
         options.now,
         options.slices,
         require_media=False,
+        summaries=spark.read.parquet(options.summaries) if options.summaries else None,
+        with_texts=options.texts,
     )
     return outcomes.groupBy("outcome", "error", "loaded").count()
 
@@ -47,6 +52,19 @@ def _documents(workspace: Workspace, options: Options) -> None:
     print(extracting.save_document_files(workspace.outputs.read("documents"), options.folder), "files written")
 
 
+def _texts(workspace: Workspace, options: Options) -> None:
+    """Print the readable outputs of a call that was processed with --texts."""
+    texts = processing.read_texts(workspace)
+    for row in texts.where(texts["call_id"] == options.call_id).collect():
+        print(*filter(None, (row[kind] for kind in processing.TEXT_KINDS)), sep="\n\n")
+
+
+def _recover(workspace: Workspace, options: Options) -> DataFrame:
+    """Load the calls that are logged as processed but are missing from the tables."""
+    outcomes = processing.recover_calls(workspace, *_downloads(workspace.store.spark, options.downloads), options.now)
+    return outcomes.groupBy("outcome", "reason").count()
+
+
 def _progress(workspace: Workspace, options: Options) -> DataFrame:
     """Show how far the manifest's calls have come."""
     listed = inputs.read_manifest(workspace.store.spark, options.manifest)
@@ -87,14 +105,14 @@ def _export(workspace: Workspace, options: Options) -> None:
 
 
 def _index(workspace: Workspace, options: Options) -> None:
-    """Build the search index. Later loads keep it current."""
-    workspace.store.build_index()
+    """Build the search index. Later loads keep it current, and searches match words as it does."""
+    workspace.store.build_index(Stemming() if options.stem else None)
 
 
 def _search(workspace: Workspace, options: Options) -> DataFrame:
     """Find the calls that best match some words."""
     clause = Clause(options.words, options.phrase, options.without)
-    return search_store(workspace.store, [clause], options.limit, Stemming() if options.stem else DEFAULT_ANALYZER)
+    return search_store(workspace.store, [clause], options.limit, Stemming() if options.stem else None)
 
 
 def _sql(workspace: Workspace, options: Options) -> DataFrame:
@@ -162,7 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(_process, "manifest", "downloads")
     option("--slices", type=int, default=1, help="save progress in this many parts")
+    option("--summaries", metavar="TABLE", help="Parquet summaries by call, for the documents")
+    option("--texts", action="store_true", help="also write transcripts, speaker reports and summary cards")
     command(_documents, "folder")
+    command(_texts, "call_id")
+    command(_recover, "downloads")
     command(_progress, "manifest")
     command(_audit, "downloads")
     command(_preview, "folder")
@@ -177,7 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--format", choices=EXPORT_FORMATS, default="json")
     option("--limit", type=int, default=reporting.EXPORT_LIMIT)
     option("--all", action="store_true", help="export every call")
-    command(_index)
+    option = command(_index)
+    option("--stem", action="store_true", help="index stems, so that verb forms and derived words match")
     option = command(_search)
     option("words", nargs="*")
     option("--phrase", action="append", default=[])

@@ -102,11 +102,15 @@ def _respell(word: Column, spellings: dict[str, str]) -> Column:
     return word
 
 
+def _portuguese_stop_words() -> Sequence[str]:
+    return tuple(StopWordsRemover.loadDefaultStopWords("portuguese"))
+
+
 @dataclass(frozen=True)
 class Stemming:
     """Drops Spark's full list of Portuguese stop words and stems the rest, so verb forms and derived words meet."""
 
-    stop_words: Sequence[str] = field(default_factory=lambda: StopWordsRemover.loadDefaultStopWords("portuguese"))
+    stop_words: Sequence[str] = field(default_factory=_portuguese_stop_words)
 
     def lexeme(self, token: Column) -> Column:
         return F.when(F.find_in_set(token, F.lit(",".join(self.stop_words))) == 0, stem(token))

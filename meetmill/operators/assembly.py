@@ -18,23 +18,35 @@ PURPOSE_TEMPLATE = "Demo e apresentação do "
 UNTITLED = "produto"
 
 
-def pair_latest(pages: DataFrame, page: Column, transcriptions: DataFrame, speech: Column) -> DataFrame:
-    """Per call, ``page`` as of its latest page and ``speech`` as of its latest transcription; null for a missing side.
-
-    Both sides meet in one aggregate, so markup is never shuffled, a call that was saved over and over costs one
-    row per task, and the same plan serves as a stream.
-    """
-    sides = union_all(
+def both_sides(pages: DataFrame, page: Column, transcriptions: DataFrame, speech: Column) -> DataFrame:
+    """A row with ``page`` for every page and a row with ``speech`` for every transcription."""
+    return union_all(
         [
             pages.select("call_id", "page_id", page.alias("page")),
             transcriptions.select("call_id", "transcription_id", speech.alias("speech")),
         ]
     )
+
+
+def latest_sides(sides: DataFrame) -> DataFrame:
+    """One row per call with its latest page and latest speech; null for a missing side. Results can be merged again."""
     return sides.groupBy("call_id").agg(
-        F.max_by("page", "page_id").alias("page"), F.max_by("speech", "transcription_id").alias("speech")
+        F.max("page_id").alias("page_id"),
+        F.max_by("page", "page_id").alias("page"),
+        F.max("transcription_id").alias("transcription_id"),
+        F.max_by("speech", "transcription_id").alias("speech"),
     )
 
 
+def pair_latest(pages: DataFrame, page: Column, transcriptions: DataFrame, speech: Column) -> DataFrame:
+    """Per call, ``page`` as of its latest page and ``speech`` as of its latest transcription.
+
+    Both sides meet in one aggregate, so markup is never shuffled and a call that was saved over and over costs one
+    row per task.
+    """
+    return latest_sides(both_sides(pages, page, transcriptions, speech))
+
+
 def _roster(labels: Column) -> Column:
     """Give the n-th label the page's n-th speaker name. A page without cues names nobody."""
     names = F.col("page.names")
@@ -83,22 +95,35 @@ def default_summary(title: Column, template: str = PURPOSE_TEMPLATE) -> Column:
     return F.struct(purpose, F.array(), F.array(), F.array()).cast(SUMMARY)
 
 
-def attach_summaries(metadata: DataFrame, calls: DataFrame, template: str = PURPOSE_TEMPLATE) -> DataFrame:
-    """Give each page the summary already stored for its call, or a default made from its title."""
-    kept = calls.where("summary_data IS NOT NULL").selectExpr("string(id) AS id", "summary_data")
-    chosen = metadata.join(kept, "id", "left").select(
-        "page_id",
-        F.col("summary_data").isNotNull().alias("supplied"),
-        F.coalesce("summary_data", default_summary(F.col("title"), template)).alias("summary"),
-    )
-    return chosen.select(
-        "page_id",
-        "supplied",
+def summary_overview() -> list[Column | str]:
+    """A ``summary`` as flat columns, with empty lists for null ones."""
+    return [
         "summary.purpose",
         or_empty("summary.key_takeaways").alias("key_takeaways"),
         or_empty("summary.topics.title").alias("topic_titles"),
         or_empty("summary.next_steps").alias("next_steps"),
+    ]
+
+
+def with_supplied_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add to rows with a ``call_id`` and a document's ``id`` their ``supplied_summary``, or null.
+
+    ``summaries`` is keyed by ``call_id`` if it has that column, else by ``id``. It holds a ``summary_data`` struct, as
+    the calls table does, or that struct's fields as columns. Of several summaries for one key the greatest counts.
+    """
+    key = "call_id" if "call_id" in summaries.columns else "id"
+    summary = F.col("summary_data") if "summary_data" in summaries.columns else F.struct(*SUMMARY.names)
+    supplied = summaries.groupBy(F.col(key).cast("string").alias(key))
+    return rows.join(supplied.agg(F.max(summary.cast(SUMMARY)).alias("supplied_summary")), key, "left")
+
+
+def attach_summaries(metadata: DataFrame, calls: DataFrame, template: str = PURPOSE_TEMPLATE) -> DataFrame:
+    """Give each page the summary already stored for its call, or a default made from its title."""
+    supplied = F.col("supplied_summary")
+    chosen = with_supplied_summaries(metadata, calls).withColumn(
+        "summary", F.coalesce(supplied, default_summary(F.col("title"), template))
     )
+    return chosen.select("page_id", supplied.isNotNull().alias("supplied"), *summary_overview())
 
 
 def page_essentials() -> list[Column | str]:
@@ -107,19 +132,28 @@ def page_essentials() -> list[Column | str]:
 
 
 def document_sides(pages: DataFrame, transcriptions: DataFrame) -> DataFrame:
-    """Per call, just what its document needs of its latest page and transcription."""
+    """Of every page and transcription, just what a document needs."""
     speech = or_empty(F.arrays_zip("utterances.speaker", "utterances.text"))
-    return pair_latest(with_headers(parse_pages(pages)), F.struct(*page_essentials()), transcriptions, speech)
+    return both_sides(with_headers(parse_pages(pages)), F.struct(*page_essentials()), transcriptions, speech)
 
 
 def with_documents(
-    sides: DataFrame, extracted_at: datetime, template: str = PURPOSE_TEMPLATE, use_names: bool = False
+    sides: DataFrame,
+    extracted_at: datetime,
+    template: str = PURPOSE_TEMPLATE,
+    use_names: bool = False,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Add to paired sides the call's nested ``document``, or else the ``problem`` that leaves it without one.
 
-    Transcripts show speaker labels; ``use_names`` shows the matched names instead.
+    Transcripts show speaker labels; ``use_names`` shows the matched names instead. A call that has none of the
+    ``summaries`` (see :func:`with_supplied_summaries`) gets a default made from its title.
     """
     page = F.col("page")
+    summary = default_summary(page["title"], template)
+    if summaries is not None:
+        sides = with_supplied_summaries(sides.withColumn("id", page["id"]), summaries).drop("id")
+        summary = F.coalesce("supplied_summary", summary)
 
     def real_name(label: Column) -> Column:
         names = F.map_from_arrays("roster.speaker_id", "roster.name")
@@ -136,7 +170,7 @@ def with_documents(
         "page.host_name",
         "page.company_domain",
         F.col("roster").alias("participants"),
-        default_summary(page["title"], template).alias("summary"),
+        summary.alias("summary"),
         transcript_text("speech", real_name if use_names else stand_in_name).alias("transcript_text"),
         question_list("speech").alias("questions"),
         F.lit(f"{extracted_at.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%fZ}").alias("extracted_at"),
@@ -157,10 +191,11 @@ def assemble_documents(
     extracted_at: datetime,
     template: str = PURPOSE_TEMPLATE,
     use_names: bool = False,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The ``document`` or ``problem`` of every call that has a page or a transcription."""
-    sides = document_sides(pages, transcriptions)
-    return with_documents(sides, extracted_at, template, use_names).select("call_id", "problem", "document")
+    sides = latest_sides(document_sides(pages, transcriptions))
+    return with_documents(sides, extracted_at, template, use_names, summaries).select("call_id", "problem", "document")
 
 
 def finished_documents(assembled: DataFrame) -> DataFrame:

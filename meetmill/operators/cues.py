@@ -91,18 +91,23 @@ def cue_line(cue_id: Column, text: Column) -> Column:
     return F.concat(F.lit("["), cue_id, F.lit("] "), text)
 
 
-def cue_transcripts(pages: DataFrame) -> DataFrame:
-    """Each page's cues as readable text, with a heading for every turn. Pages without cues have no row."""
+def turns_as_text(turns: Column | str) -> Column:
+    """Runs of cues by one speaker as readable text, with a heading for each."""
 
     def paragraph(turn: Column) -> Column:
         heading = F.concat(turn[0]["speaker_name"], F.lit(":"))
         return F.concat_ws("\n", heading, F.zip_with(turn["cue_id"], turn["text"], cue_line))
 
+    return F.array_join(F.transform(turns, paragraph), "\n")
+
+
+def cue_transcripts(pages: DataFrame) -> DataFrame:
+    """Each page's cues as readable text, with a heading for every turn. Pages without cues have no row."""
     turns = pages.select("page_id", "call_id", once(runs(cue_list(), "speaker_name")).alias("turns"))
     return turns.where("size(turns) > 0").select(
         "page_id",
         "call_id",
         F.size("turns").alias("turn_count"),
         F.size(F.flatten("turns")).alias("cue_count"),
-        F.array_join(F.transform("turns", paragraph), "\n").alias("body"),
+        turns_as_text("turns").alias("body"),
     )

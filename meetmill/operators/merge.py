@@ -60,7 +60,13 @@ def new_calls(revisions: DataFrame, calls: DataFrame, run_time: datetime) -> Dat
     stamped = firsts.withColumns(
         {"uuid": new_uuid(run_time), "created_at": F.lit(run_time), "updated_at": F.lit(run_time)}
     )
-    return stamped.selectExpr(*CALLS.names, "questions")
+    return stamped.selectExpr(*CALLS.names, "questions", *SEQUENCE_COLUMNS)
+
+
+def load_marks(written: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The sequence numbers that the written calls' values came from. A value that was kept keeps its earlier number."""
+    marks = written.join(earlier.select("id", F.struct(*_STICKY.values()).alias("earlier")), "id", "left")
+    return marks.select("id", "load_seq", *(F.coalesce(seq, f"earlier.{seq}").alias(seq) for seq in _STICKY.values()))
 
 
 def replace_calls(tables: CallTables, written: CallTables) -> CallTables:

@@ -158,8 +158,8 @@ def with_headers(metadata: DataFrame) -> DataFrame:
     )
 
 
-def summary_cards(metadata: DataFrame) -> DataFrame:
-    """A readable card for each page, with the roster and preview lines that it shows."""
+def with_cards(metadata: DataFrame) -> DataFrame:
+    """Add a readable ``card`` to each parsed page, and the ``roster`` and ``preview`` lines that it shows."""
 
     def preview_line(quote: Column) -> Column:
         return cue_line(quote["cue_id"], F.concat(quote["text"].substr(1, CARD_PREVIEW_LENGTH), F.lit("...")))
@@ -176,4 +176,8 @@ def summary_cards(metadata: DataFrame) -> DataFrame:
         *shown("highlight_count", "action_item_count", "speaker_count"),
         F.array_join("preview", "\n"),
     )
-    return lines.select("page_id", "call_id", "roster", "preview", card.alias("card"))
+    return lines.withColumn("card", card)
+
+
+def summary_cards(metadata: DataFrame) -> DataFrame:
+    return with_cards(metadata).select("page_id", "call_id", "roster", "preview", "card")

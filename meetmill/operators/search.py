@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer, tokens
 from meetmill.functions.lists import or_empty
 from meetmill.operators.common import once, top
-from meetmill.operators.search_index import hit_list
+from meetmill.operators.search_index import hit_list, postings_of
 
 # What a hit is worth in the title, host, purpose and transcript.
 WEIGHTS = {"A": 1.0, "B": 0.4, "C": 0.2, "D": 0.1}
@@ -83,7 +83,7 @@ def _matches(postings: DataFrame, calls: DataFrame, search: Search) -> DataFrame
     own_hits = f"zip_with(positions, split(weights, ''), (position, letter) -> {hit})"
     # A group holds at most one row per lexeme of the search.
     hits = (
-        postings.where(F.col("lexeme").isin(search.lexemes))
+        postings_of(postings, search.lexemes)
         .groupBy(F.col("call_id").alias("id"))
         .agg(F.expr(f"sort_array(flatten(collect_list({own_hits}))) AS hits"))
     )

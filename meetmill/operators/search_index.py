@@ -1,8 +1,9 @@
 """The full-text index: for every call and lexeme, where it occurs and in which field.
 
-A call's postings are worked out within its own row, so indexing needs no shuffle and a common word makes no hot key.
+A call's postings are worked out within its own row, so a common word makes no hot key.
 """
 
+import zlib
 from collections.abc import Collection
 from functools import reduce
 from operator import or_
@@ -15,13 +16,15 @@ from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer, tokens
 from meetmill.functions.lists import runs
 from meetmill.operators.common import replace_rows
 from meetmill.schemas import TEXT, record
-from meetmill.session import spread
+
+# A written index has a folder for each hash bucket of the lexemes.
+BUCKET, BUCKETS = "bucket", 32
 
 
 def _tokenized(calls: DataFrame) -> DataFrame:
     """Each call's ``tokens`` through title, host, purpose and transcript, and the last position of the first three."""
     allow_repeated_keys(calls.sparkSession)
-    parsed = spread(calls, "id").withColumn("json", parse_strictly(F.col("raw_data"), record(transcript_text=TEXT)))
+    parsed = calls.withColumn("json", parse_strictly(F.col("raw_data"), record(transcript_text=TEXT)))
     fields = {
         "a": "title",
         "b": "host_name",
@@ -75,13 +78,25 @@ def build_postings(
 
 
 def in_search_order(postings: DataFrame) -> DataFrame:
-    """Sort every file to be written by lexeme, so that Parquet's page index lets a search skip nearly all of it."""
-    return postings.sortWithinPartitions("lexeme", "call_id")
+    """Add the ``BUCKET`` to partition the written index by, and sort each file so that a search skips most of it.
+
+    Rebalancing cuts a large bucket into several files, each with the rows of some of the calls.
+    """
+    bucketed = postings.withColumn(BUCKET, (F.crc32("lexeme") % BUCKETS).cast("int"))
+    return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "lexeme", "call_id")
+
+
+def postings_of(postings: DataFrame, lexemes: Collection[str]) -> DataFrame:
+    """The rows of some lexemes. Of a written index, only their buckets are opened."""
+    if BUCKET in postings.columns:
+        postings = postings.where(F.col(BUCKET).isin([zlib.crc32(lexeme.encode()) % BUCKETS for lexeme in lexemes]))
+    return postings.where(F.col("lexeme").isin(list(lexemes)))
 
 
 def refresh_postings(postings: DataFrame, written_calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
     """The index after some calls were inserted or updated. Only those calls are read."""
-    return replace_rows(postings, written_calls.selectExpr("id AS call_id"), build_postings(written_calls, analyzer))
+    written_ids = written_calls.selectExpr("id AS call_id")
+    return replace_rows(postings.drop(BUCKET), written_ids, build_postings(written_calls, analyzer))
 
 
 def vocabulary(calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:

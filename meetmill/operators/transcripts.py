@@ -115,8 +115,8 @@ def utterance_timeline(transcriptions: DataFrame) -> DataFrame:
     return lines.selectExpr("transcription_id", "position + 1 AS line_no", "entry.seq", "entry.line")
 
 
-def speaker_reports(transcriptions: DataFrame) -> DataFrame:
-    """A readable report per transcription: a line for each speaker, then the timeline."""
+def with_speaker_reports(transcriptions: DataFrame) -> DataFrame:
+    """Add a readable ``report``: a line for each of the speakers' ``totals``, then the ``timeline``."""
 
     def speaker_line(speaker: Column) -> Column:
         return F.format_string(
@@ -136,13 +136,18 @@ def speaker_reports(transcriptions: DataFrame) -> DataFrame:
         F.array_join(F.transform("totals", speaker_line), "\n"),
         "timeline",
     )
-    return parts.select(
+    return parts.withColumn("report", report)
+
+
+def speaker_reports(transcriptions: DataFrame) -> DataFrame:
+    """The report of each transcription, beside the speakers, counts and timeline that it shows."""
+    return with_speaker_reports(transcriptions).select(
         "transcription_id",
         "call_id",
         F.col("totals.speaker").alias("speakers"),
         F.col("totals.utterances_count").alias("segment_counts"),
         "timeline",
-        report.alias("report"),
+        "report",
     )
 
 

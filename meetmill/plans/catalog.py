@@ -29,7 +29,8 @@ VIEWS = {
                count(DISTINCT company_domain) AS unique_companies
         FROM {db}calls
         WHERE status = 'extracted'
-        GROUP BY ALL""",
+        GROUP BY ALL
+        ORDER BY month DESC""",
     "participant_activity": """
         SELECT name,
                count(*) AS call_count,

@@ -13,7 +13,7 @@ from meetmill.operators.common import latest_per, replace_rows
 from meetmill.operators.validation import fault_list
 from meetmill.session import Keep, materialize, scratch_tables
 from meetmill.sources.inputs import read_documents
-from meetmill.sources.store import QUARANTINE, WARNINGS, CallStore
+from meetmill.sources.store import LOAD_MARKS, QUARANTINE, WARNINGS, CallStore
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +60,16 @@ def import_documents(
     """Upsert the acceptable documents in ``load_seq`` order, replace their child rows and quarantine the others.
 
     With ``insert_only`` stored calls are left alone and a new call takes its first document. The store changes in
-    one step at the end, so an import that was stopped can simply be run again.
+    one step at the end, so an import that was stopped can simply be run again. It remembers each written call's
+    ``load_seq``, so that a stream does not undo the import with an older document.
     """
     calls_to_write = merge.new_calls if insert_only else merge.revised_calls
     with scratch_tables(store.spark) as keep:
         staged, counts = stage_documents(deliveries, keep)
         revisions = documents.accepted(staged)
         written = keep(calls_to_write(revisions, store.calls_among(revisions), run_time))
-        store.upsert(documents.normalize(written), problem_records(staged))
+        marks = merge.load_marks(written, store.lookup(LOAD_MARKS, written))
+        store.upsert(documents.normalize(written), {**problem_records(staged), LOAD_MARKS: marks})
     log.info("Imported %d of %d documents; %d failed", counts.imported, counts.total, counts.failed)
     return counts
 
@@ -78,10 +80,15 @@ def preview_folder(spark: SparkSession, folder: str, load_seq: Column | None = N
 
 
 def import_folder(
-    store: CallStore, folder: str, run_time: datetime, insert_only: bool = False, load_seq: Column | None = None
+    store: CallStore,
+    folder: str,
+    run_time: datetime,
+    insert_only: bool = False,
+    load_seq: Column | None = None,
+    listing: DataFrame | None = None,
 ) -> ImportCounts:
-    """:func:`import_documents` for a folder of ``_final.json`` files, by default oldest first."""
-    return import_documents(store, read_documents(store.spark, folder, load_seq), run_time, insert_only)
+    """:func:`import_documents` for a folder of ``_final.json`` files, as :func:`read_documents` reads it."""
+    return import_documents(store, read_documents(store.spark, folder, load_seq, listing), run_time, insert_only)
 
 
 def latest_documents(deliveries: DataFrame, *columns: str) -> DataFrame:

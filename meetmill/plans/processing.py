@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meetmill.functions.lists import runs
 from meetmill.operators import assembly, documents, pages
-from meetmill.operators.common import union_all
-from meetmill.operators.cues import cue_list
+from meetmill.operators.common import among, once, union_all
+from meetmill.operators.cues import cue_list, turns_as_text
 from meetmill.operators.manifest import FAILED, PROCESSED, SKIPPED, plan_attempts
 from meetmill.operators.merge import revised_calls
-from meetmill.operators.transcripts import speaker_list
-from meetmill.schemas import CALL_DOCUMENT, CUES, FLAG, PAGE_METADATA, SPEAKERS, TEXT, record
-from meetmill.session import in_parallel, materialize, scratch_tables, spread
-from meetmill.sources.datasets import JSON_OPTIONS
+from meetmill.operators.transcripts import speaker_list, transcript_text, with_speaker_reports
+from meetmill.schemas import CALL_DOCUMENT, CUES, FLAG, LONG, PAGE_METADATA, SPEAKERS, TEXT, record
+from meetmill.session import in_parallel, materialize, new_folder, scratch_tables, spread
+from meetmill.sources.datasets import JSON_OPTIONS, save_table
 from meetmill.sources.progress import ProgressLog
 from meetmill.sources.store import CallStore
 from meetmill.sources.versions import Dataset, VersionedFolder
@@ -29,6 +30,14 @@ def _per_call(fields: StructType) -> Dataset:
     return Dataset(StructType([*record(call_id=TEXT), *fields]), key="call_id", file_format="json")
 
 
+# The readable outputs. Their files are sorted by call, so that looking one up skips most of each file.
+TEXT_KINDS = ("transcript", "speaker_report", "summary_card", "cue_transcript")
+_TEXTS = Dataset(
+    record(call_id=TEXT, page_id=LONG, transcription_id=LONG, text=TEXT),
+    key="call_id",
+    arrange=lambda texts: texts.sortWithinPartitions("call_id"),
+)
+
 # Keyed by call, so that work which is repeated after a stop replaces its earlier output.
 OUTPUTS = {
     "documents": _per_call(CALL_DOCUMENT),
@@ -36,6 +45,7 @@ OUTPUTS = {
     "cues": _per_call(record(cues=CUES)),
     "speakers": _per_call(record(speakers=SPEAKERS)),
     "rejected": _per_call(record(reason=TEXT, body=TEXT)),
+    **dict.fromkeys(TEXT_KINDS, _TEXTS),
 }
 OUTCOMES = record(call_id=TEXT, outcome=TEXT, error=TEXT, document_written=FLAG, loaded=FLAG)
 
@@ -69,78 +79,146 @@ def process_calls(
     slices: int = 1,
     stop_after: int | None = None,
     require_media: bool = True,
+    summaries: DataFrame | None = None,
+    with_texts: bool = False,
 ) -> DataFrame:
     """Process every listed call that is not processed yet, and return what became of each.
 
-    The calls are worked off in ``slices`` parts, each saved with its progress, so a stop loses at most one part.
-    Every part scans the inputs again but parses only its own calls. ``stop_after`` ends the run after that many
-    parts and leaves the remaining calls to the next run.
+    The inputs are read and parsed once. The results are then saved in ``slices`` parts, each with its progress, so
+    a restart skips the parts that were saved. ``stop_after`` ends the run after that many parts and leaves the
+    remaining calls to the next run. Documents take their summaries from ``summaries``, as
+    :func:`assembly.with_supplied_summaries` describes. ``with_texts`` also writes the outputs in ``TEXT_KINDS``.
     """
     attempts = plan_attempts(manifest, workspace.progress.read(), saved_pages, transcriptions, require_media)
     attempts = materialize(attempts, "attempts")
-    is_skipped = F.col("outcome") == SKIPPED
-    results = [attempts.where(is_skipped).select("call_id", "outcome", "error")]
-    for number, part in enumerate(_in_id_order(attempts.where(~is_skipped), slices)[:stop_after], start=1):
-        work = materialize(_work_on(part, saved_pages, transcriptions, run_time), "processed-calls")
-        _save(workspace, work, run_time)
-        log.info("Saved part %d of %d", number, slices)
-        flags = ("document IS NOT NULL AS document_written", "reason IS NULL AS loaded")
-        results.append(work.selectExpr("call_id", "outcome", "error", *flags))
-    return union_all(results).to(OUTCOMES).fillna(False)
-
-
-def _in_id_order(attempts: DataFrame, slices: int) -> list[DataFrame]:
-    """Ascending ranges of call ids, so that documents load in the same order however a run is cut."""
+    is_skipped, parts = F.col("outcome") == SKIPPED, range(slices)[:stop_after]
+    tried = _in_id_order(attempts.where(~is_skipped), slices).where(F.col("slice") < len(parts))
+    sides = _parsed_sides(tried.where(F.col("outcome") == PROCESSED), saved_pages, transcriptions, run_time, with_texts)
+    assembled = assembly.with_documents(sides, run_time, summaries=summaries).select(
+        "call_id", "document", "speech", "page.metadata", "page.cues", "page.card"
+    )
+    work = _judged(tried.withColumnRenamed("title", "listed_title").join(assembled, "call_id", "left"))
+    work = save_table(work, new_folder(work.sparkSession, "processed-calls"), partition_by="slice")
+    for number in parts:
+        _save(workspace, work.where(F.col("slice") == number), run_time, with_texts)
+        log.info("Saved part %d of %d", number + 1, slices)
+    outcome = ("call_id", "outcome", "error")
+    done = work.selectExpr(*outcome, "has_document AS document_written", "reason IS NULL AS loaded")
+    return union_all([attempts.where(is_skipped).select(*outcome), done]).to(OUTCOMES).fillna(False)
+
+
+def recover_calls(
+    workspace: Workspace, saved_pages: DataFrame, transcriptions: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Load the calls that are logged as processed, and so are skipped by every run, but are not in the tables.
+
+    Returns each one's ``outcome``: ``no_document``, ``rejected`` with a ``reason``, or, with the document's ``id``,
+    ``already_stored`` or ``loaded``. Stored calls and the progress log do not change, and a rerun loads nothing.
+    """
+    stored = workspace.store.calls().select("id", F.lit(True).alias("was_stored"))
+    logged = workspace.progress.read().where(F.col("outcome") == PROCESSED).select("call_id").distinct()
+    outcome = F.expr("""CASE WHEN NOT has_document THEN 'no_document' WHEN reason IS NOT NULL THEN 'rejected'
+                             WHEN was_stored THEN 'already_stored' ELSE 'loaded' END""")
+    with scratch_tables(workspace.store.spark) as keep:
+        missing = keep(logged.join(stored.selectExpr("string(id) AS call_id"), "call_id", "left_anti"))
+        sides = (spread(among(side, missing, "call_id"), "call_id") for side in (saved_pages, transcriptions))
+        work = _judged(missing.join(assembly.assemble_documents(*sides, run_time), "call_id", "left"))
+        work = keep(work.join(stored, "id", "left").withColumn("outcome", outcome))
+        workspace.outputs.write(changes={"rejected": _rejected(work)})
+        recovered = work.where("outcome = 'loaded'")
+        if not recovered.isEmpty():
+            _load(workspace.store, recovered, run_time)
+        details = ("if(outcome = 'rejected', reason, NULL) AS reason", "if(reason IS NULL, id, NULL) AS id")
+        return materialize(work.selectExpr("call_id", "outcome", *details), "recovered-calls")
+
+
+def read_texts(workspace: Workspace) -> DataFrame:
+    """The readable outputs of all runs so far: one row per call, with a column for each of ``TEXT_KINDS``."""
+    first, *others = (workspace.outputs.read(kind).withColumnRenamed("text", kind) for kind in TEXT_KINDS)
+    for texts in others:
+        first = first.join(texts.drop("page_id", "transcription_id"), "call_id", "left")
+    return first
+
+
+def _in_id_order(attempts: DataFrame, slices: int) -> DataFrame:
+    """Number ascending ranges of call ids as ``slice``, so that documents load in one order however a run is cut."""
     if slices == 1:
-        return [attempts]
+        return attempts.withColumn("slice", F.lit(0))
     ranges = attempts.repartitionByRange(slices * attempts.sparkSession.sparkContext.defaultParallelism, "call_id")
-    numbered = materialize(ranges.withColumn("range", F.spark_partition_id()), "id-ranges")
-    per_slice = numbered.agg(F.zeroifnull(F.max("range")) + 1).first()[0] / slices
-    return [numbered.where(F.floor(F.col("range") / per_slice) == number) for number in range(slices)]
-
-
-def _work_on(attempts: DataFrame, saved_pages: DataFrame, transcriptions: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per attempted call with everything there is to write for it, flattened for the tables."""
-    ready = attempts.where(F.col("outcome") == PROCESSED)
-    parsed = pages.parse_pages(spread(saved_pages.join(ready, "page_id", "left_semi"), "page_id"))
-    metadata = F.when(F.col("problem").isNull(), F.struct(*pages.metadata_sections(run_time)))
-    sides = assembly.pair_latest(
-        pages.with_headers(parsed),
-        F.struct(*assembly.page_essentials(), metadata.alias("metadata"), cue_list().alias("cues")),
-        transcriptions.join(ready, "transcription_id", "left_semi"),
-        F.coalesce("utterances", F.array()),
-    )
-    assembled = assembly.with_documents(sides, run_time).select(
-        "call_id",
-        "document",
-        "page.metadata",
-        "page.cues",
-        speaker_list("speech", with_segments=True).alias("speakers"),
+    numbered = materialize(ranges.withColumn("slice", F.spark_partition_id()), "id-ranges")
+    [filled] = numbered.agg(F.zeroifnull(F.max("slice")) + 1).first()
+    return numbered.withColumn("slice", F.expr(f"int(slice * {slices}L DIV {filled})"))
+
+
+def _parsed_sides(
+    ready: DataFrame, saved_pages: DataFrame, transcriptions: DataFrame, run_time: datetime, with_cards: bool
+) -> DataFrame:
+    """The parsed latest page and the utterances of each ready call. Picking and pairing share the key ``call_id``."""
+
+    def latest(rows: DataFrame, number: str) -> DataFrame:
+        # An equality here would make the number part of the shuffle key.
+        is_latest = F.expr(f"call_id = ready_id AND {number} >= newest")
+        return rows.join(ready.selectExpr("call_id AS ready_id", f"{number} AS newest"), is_latest, "left_semi")
+
+    parsed = pages.with_headers(pages.parse_pages(spread(latest(saved_pages, "page_id"), "call_id")))
+    parsed = pages.with_cards(parsed) if with_cards else parsed.withColumn("card", F.lit(None).cast(TEXT))
+    is_usable = F.col("problem").isNull()
+    page = F.struct(
+        *assembly.page_essentials(),
+        F.when(is_usable, F.struct(*pages.metadata_sections(run_time))).alias("metadata"),
+        F.when(is_usable, F.col("card")).alias("card"),
+        cue_list().alias("cues"),
     )
-    listed = attempts.selectExpr("call_id", "outcome", "error", "title AS listed_title", "call_id AS load_seq")
-    # The tables are loaded from the documents' JSON, so they obey exactly the rules of an import.
-    deliveries = listed.join(assembled, "call_id", "left").withColumn("body", F.to_json("document", JSON_OPTIONS))
-    return documents.flatten_documents(documents.parse_documents(deliveries))
+    speech = F.coalesce("utterances", F.array())
+    return assembly.pair_latest(parsed, page, latest(transcriptions, "transcription_id"), speech)
+
+
+def _judged(calls: DataFrame) -> DataFrame:
+    """Turn each call's ``document`` into JSON and read that as an import would, so that the same rules hold.
+
+    Only the JSON, ``raw_data``, keeps the transcript.
+    """
+    deliveries = calls.withColumns({"load_seq": F.col("call_id"), "body": F.to_json("document", JSON_OPTIONS)})
+    flat = documents.flatten_documents(documents.parse_documents(deliveries.drop("document")))
+    return flat.withColumn("has_document", F.col("raw_data").isNotNull()).drop("transcript_data")
+
+
+def _rejected(work: DataFrame) -> DataFrame:
+    return documents.rejected(work.where("has_document")).withColumnRenamed("raw_data", "body")
+
+
+def _load(store: CallStore, work: DataFrame, run_time: datetime) -> None:
+    transcript = F.from_json("raw_data", record(transcript_text=TEXT), JSON_OPTIONS)
+    revisions = documents.accepted(work).withColumn("transcript_data", transcript)
+    with scratch_tables(store.spark) as keep:
+        store.upsert(documents.normalize(keep(revised_calls(revisions, store.calls_among(revisions), run_time))))
 
 
-def _save(workspace: Workspace, work: DataFrame, run_time: datetime) -> None:
+def _texts(processed: DataFrame) -> dict[str, DataFrame]:
+    reported = with_speaker_reports(processed.withColumnRenamed("speech", "utterances"))
+    cue_transcript = turns_as_text(runs(F.col("cues"), "speaker_name"))
+    texts = {
+        "transcript": transcript_text("utterances"),
+        "speaker_report": F.col("report"),
+        "summary_card": F.col("card"),
+        "cue_transcript": F.when(F.expr("has_document AND size(cues) > 0"), cue_transcript),
+    }
+    return {kind: reported.withColumn("text", once(text)).dropna(subset="text") for kind, text in texts.items()}
+
+
+def _save(workspace: Workspace, work: DataFrame, run_time: datetime, with_texts: bool) -> None:
     """Write the outputs and tables of some calls, and only then record their outcomes."""
     processed = work.where(F.col("outcome") == PROCESSED)
-    with_document = work.where("document IS NOT NULL")
+    document = once(F.from_json("raw_data", CALL_DOCUMENT, JSON_OPTIONS)).alias("document")
     outputs = {
-        "documents": with_document.select("call_id", "document.*"),
+        "documents": work.where("has_document").select("call_id", document).select("call_id", "document.*"),
         "metadata": work.where("metadata IS NOT NULL").select("call_id", "metadata.*"),
         "cues": processed,
-        "speakers": processed,
-        "rejected": documents.rejected(with_document).withColumnRenamed("raw_data", "body"),
+        "speakers": processed.withColumn("speakers", speaker_list("speech", with_segments=True)),
+        "rejected": _rejected(work),
+        **(_texts(processed) if with_texts else {}),
     }
-
-    def load() -> None:
-        revisions = documents.accepted(work)
-        with scratch_tables(work.sparkSession) as keep:
-            written = keep(revised_calls(revisions, workspace.store.calls_among(revisions), run_time))
-            workspace.store.upsert(documents.normalize(written))
-
-    in_parallel(work.sparkSession, [load, lambda: workspace.outputs.write(changes=outputs)])
+    writes = [lambda: _load(workspace.store, work, run_time), lambda: workspace.outputs.write(changes=outputs)]
+    in_parallel(work.sparkSession, writes)
     title = F.when(F.col("outcome") == FAILED, F.col("listed_title"))
     workspace.progress.append(work.withColumns({"title": title, "attempted_at": F.lit(run_time)}))

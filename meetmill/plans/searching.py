@@ -4,17 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer
+from meetmill.functions.analyzers import describe_analyzer
+from meetmill.functions.lexemes import Analyzer
 from meetmill.operators.search import Clause, prepare_search, rank_calls
 from meetmill.operators.search_index import build_postings
 from meetmill.sources.store import SEARCH_INDEX, CallStore
 
 
 def search_store(
-    store: CallStore, query: str | Sequence[Clause], limit: int = 20, analyzer: Analyzer = DEFAULT_ANALYZER
+    store: CallStore, query: str | Sequence[Clause], limit: int = 20, analyzer: Analyzer | None = None
 ) -> DataFrame:
-    """The best matches, from the store's index if it has one for this analyzer, else from the calls themselves."""
+    """The best matches, from the store's index and with its analyzer.
+
+    Without an index, or when another ``analyzer`` is asked for, the calls themselves are read.
+    """
+    own = store.analyzer
+    analyzer = analyzer or own
     calls, search = store.calls(), prepare_search(store.spark, query, analyzer)
-    if store.has_index and analyzer == DEFAULT_ANALYZER:
+    if store.has_index and describe_analyzer(analyzer) == describe_analyzer(own):
         return rank_calls(store.read(SEARCH_INDEX), calls, search, limit)
     return rank_calls(build_postings(calls, analyzer, only=search.lexemes), calls, search, limit)

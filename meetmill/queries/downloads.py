@@ -68,13 +68,7 @@ def plan_file_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.plan_file_moves(read_table(spark, data_dir, "artifact_files"))
 
 
-def transcribe_call_audio(
-    spark: SparkSession, data_dir: str, service: audio.SpeechService | None = None, today: date = TODAY
-) -> DataFrame:
-    """Fetch and transcribe the audio of calls that have no transcript, and return each call's state.
-
-    Without a ``service`` nothing is fetched, and the states say what each call is waiting for.
-    """
+def plan_audio_transcriptions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The calls that have no transcript, and what each is waiting for. Nothing is fetched or transcribed."""
     inputs = read_tables(spark, data_dir, "call_manifest", "call_pages", "artifact_files")
-    pending = audio.pending_transcriptions(*inputs, today)
-    return audio.transcribe_calls(pending, service) if service else pending.select(*audio.OUTCOME_COLUMNS)
+    return audio.pending_transcriptions(*inputs, today).select(*audio.OUTCOME_COLUMNS)

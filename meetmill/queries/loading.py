@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meetmill.operators import documents, reports, validation
+from meetmill.functions.text import integer_id
+from meetmill.operators import assembly, documents, merge, reports, validation
 from meetmill.plans import importing, processing
 from meetmill.plans.reporting import write_report
 from meetmill.queries import RUN_TIME
@@ -113,19 +114,24 @@ def insert_new_calls(
     )
 
 
+def _workspace(spark: SparkSession, data_dir: str, root: str | None) -> processing.Workspace:
+    initial, progress = read_call_tables(spark, data_dir), read_table(spark, data_dir, "progress_log")
+    return processing.open_workspace(spark, root or new_folder(spark, "workspace"), initial, progress)
+
+
 def _process(
-    spark: SparkSession, data_dir: str, root: str, run_time: datetime
+    spark: SparkSession, data_dir: str, root: str | None, run_time: datetime, **options: object
 ) -> tuple[processing.Workspace, DataFrame]:
-    progress, *inputs = read_tables(spark, data_dir, "progress_log", "call_manifest", "call_pages", "transcriptions")
-    workspace = processing.open_workspace(spark, root, read_call_tables(spark, data_dir), progress)
-    return workspace, processing.process_calls(workspace, *inputs, run_time)
+    workspace = _workspace(spark, data_dir, root)
+    inputs = read_tables(spark, data_dir, "call_manifest", "call_pages", "transcriptions")
+    return workspace, processing.process_calls(workspace, *inputs, run_time, **options)
 
 
 def process_call_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Take every unprocessed call of the manifest to a document, the tables and the log; return each outcome."""
-    _, outcomes = _process(spark, data_dir, output_dir or new_folder(spark, "workspace"), run_time)
+    _, outcomes = _process(spark, data_dir, output_dir, run_time)
     return outcomes
 
 
@@ -136,3 +142,48 @@ def process_calls_and_report(
     root = output_dir or new_folder(spark, "workspace")
     store = _process(spark, data_dir, root, run_time)[0].store
     return reports.report_figures(write_report(store.tables(), f"{root}/reports/version-{store.version}"))
+
+
+def process_calls_with_texts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Process the manifest, and return each processed call's transcript, speaker report, card and cue transcript."""
+    workspace, _ = _process(spark, data_dir, output_dir, run_time, with_texts=True)
+    return processing.read_texts(workspace)
+
+
+def process_calls_with_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    summaries: DataFrame | None = None,
+) -> DataFrame:
+    """Process the manifest with supplied summaries; by default the stored ones, so a reprocessed call keeps its own.
+
+    Returns the summary of each written document and, if it was loaded, the child rows that its call now has.
+    """
+    summaries = read_calls(spark, data_dir) if summaries is None else summaries
+    workspace, outcomes = _process(spark, data_dir, output_dir, run_time, summaries=summaries)
+    written = workspace.outputs.read("documents").join(outcomes.where("document_written"), "call_id")
+    written = assembly.with_supplied_summaries(written, summaries).withColumn("id", integer_id(F.col("id")))
+    points = "aggregate(summary.topics, 0L, (total, topic) -> total + coalesce(array_size(topic.points), 0))"
+    return merge.with_child_row_counts(written, workspace.store.tables()).select(
+        "call_id",
+        "loaded",
+        F.col("supplied_summary").isNotNull().alias("supplied"),
+        *assembly.summary_overview(),
+        F.expr(f"coalesce({points}, 0) AS point_count"),
+        *(F.expr(f"if(loaded, call_{kind}s, NULL) AS {kind}_rows") for kind in ("topic", "takeaway", "next_step")),
+    )
+
+
+def recover_unloaded_calls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load the calls that are logged as processed but never reached the tables; return what became of each."""
+    workspace = _workspace(spark, data_dir, output_dir)
+    inputs = read_tables(spark, data_dir, "call_pages", "transcriptions")
+    outcomes = processing.recover_calls(workspace, *inputs, run_time)
+    details = outcomes.join(workspace.store.calls(), "id", "left")
+    return details.select(*outcomes.columns, "title", "call_date", "participant_count")

@@ -7,18 +7,17 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meetmill.sources.datasets import save_table
-from meetmill.sources.filesystem import Location, own_folder
+from meetmill.sources.filesystem import own_folder
 
 Result = TypeVar("Result")
 Keep = Callable[[DataFrame], DataFrame]
 
-_SMALLEST_SPLIT = 4 * 1024**2
+PARSE_PARTITIONS = "spark.meetmill.parsePartitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -78,18 +77,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a small input out by a unique key, ahead of work that is heavy per row.
+    """Deal rows out by a key ahead of work that is heavy per row, if the session asks for it with ``PARSE_PARTITIONS``.
 
-    Spark reads a few megabytes in one task, however long they take to parse. Any larger input is left as it is.
+    That helps where an input has fewer row groups than the cluster has cores. By default nothing is shuffled.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if frame.isStreaming else frame.inputFiles()
-    if 0 < len(files) < cores and sum(
-        Location(spark, unquote(file)).size() for file in files
-    ) < cores * _SMALLEST_SPLIT:
-        return frame.repartition(cores, key)
-    return frame
+    partitions = frame.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return frame.repartition(int(partitions), key) if partitions else frame
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

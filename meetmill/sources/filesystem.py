@@ -57,6 +57,11 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def data_file_count(self) -> int:
+        """The files below a folder that Spark wrote, without its success marker."""
+        marked = self._fs.exists(self._path.suffix("/_SUCCESS"))
+        return self._fs.getContentSummary(self._path).getFileCount() - marked
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

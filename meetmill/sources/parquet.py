@@ -20,7 +20,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of pages, transcriptions or documents, shared out over the cores even if it is small."""
+    """A table whose rows take long to parse, in as many partitions as the session asks for."""
     return spread(read_table(spark, data_dir, name), TABLES[name].names[0])
 
 

@@ -3,23 +3,29 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meetmill.functions.analyzers import analyzer_from, describe_analyzer
+from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer
 from meetmill.operators.common import among
 from meetmill.operators.merge import replace_calls
-from meetmill.operators.search_index import build_postings, in_search_order
+from meetmill.operators.search_index import BUCKET, build_postings, in_search_order
 from meetmill.schemas import CALL_TABLES, LONG, POSTINGS, TEXT, record
+from meetmill.session import spread
 from meetmill.sources.versions import Dataset, VersionedFolder
 from meetmill.tables import CALLS_TABLE, CallTables, call_key
 
 SEARCH_INDEX = "search_index"
+INDEX_ANALYZER = "index_analyzer"
 LOAD_MARKS = "load_marks"
 QUARANTINE = "quarantine"
 WARNINGS = "validation_warnings"
 
 DATASETS = {
     **{name: Dataset(schema, call_key(name), CALLS_TABLE) for name, schema in CALL_TABLES.items()},
-    SEARCH_INDEX: Dataset(POSTINGS, "call_id", CALLS_TABLE),
-    # Which documents a streamed call's values came from, so that an older one arriving late cannot undo them.
+    SEARCH_INDEX: Dataset(POSTINGS, "call_id", CALLS_TABLE, arrange=in_search_order, partition_by=BUCKET),
+    INDEX_ANALYZER: Dataset(record(description=TEXT)),
+    # Which documents a call's values came from, so that an older one arriving late cannot undo them.
     LOAD_MARKS: Dataset(record(id=LONG, load_seq=LONG, duration_seq=LONG, transcript_seq=LONG), "id"),
     QUARANTINE: Dataset(record(load_seq=LONG, file_name=TEXT, reason=TEXT, body=TEXT), "load_seq"),
     WARNINGS: Dataset(record(load_seq=LONG, file_name=TEXT, field=TEXT, problem=TEXT), "load_seq"),
@@ -29,7 +35,7 @@ DATASETS = {
 class CallStore(VersionedFolder):
     """The tables under ``root``. Until the first write they read as ``initial``, or as empty.
 
-    The search index is optional. Once it is built, every write keeps it current.
+    The search index is optional. Once it is built, every write keeps it current with the analyzer that built it.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: CallTables | None = None):
@@ -44,6 +50,12 @@ class CallStore(VersionedFolder):
     def has_index(self) -> bool:
         return bool(self.paths(SEARCH_INDEX))
 
+    @property
+    def analyzer(self) -> Analyzer:
+        """The stop words and word forms that the index was built with."""
+        saved = self.paths(INDEX_ANALYZER) and self.read(INDEX_ANALYZER).first()
+        return analyzer_from(saved["description"]) if saved else DEFAULT_ANALYZER
+
     def tables(self) -> CallTables:
         return self._initial if self._initial and not self.exists else CallTables.from_names(self.read)
 
@@ -68,7 +80,7 @@ class CallStore(VersionedFolder):
 
         whole = tables.by_name()
         if self.has_index:
-            whole[SEARCH_INDEX] = in_search_order(kept(SEARCH_INDEX))
+            whole[SEARCH_INDEX] = kept(SEARCH_INDEX)
         if self.paths(LOAD_MARKS):
             whole[LOAD_MARKS] = kept(LOAD_MARKS)
         self.write(whole)
@@ -86,10 +98,19 @@ class CallStore(VersionedFolder):
         else:
             whole = replace_calls(self.tables(), written).by_name()
         if self.has_index:
-            changes[SEARCH_INDEX] = in_search_order(build_postings(written.calls))
+            changes[SEARCH_INDEX] = build_postings(spread(written.calls, "id"), self.analyzer)
         self.write(whole, changes, batch)
 
-    def build_index(self) -> None:
-        """Index all stored calls afresh."""
+    def build_index(self, analyzer: Analyzer | None = None) -> None:
+        """Index all stored calls afresh, by default with the same analyzer as before."""
+        analyzer = analyzer or self.analyzer
+        description = describe_analyzer(analyzer)
+        if description is None:
+            raise TypeError(f"A store cannot remember an analyzer of type {type(analyzer).__name__}")
         self.create()
-        self.write({SEARCH_INDEX: in_search_order(build_postings(self.calls()))})
+        self.write(
+            {
+                SEARCH_INDEX: build_postings(spread(self.calls(), "id"), analyzer),
+                INDEX_ANALYZER: self.spark.range(1, numPartitions=1).withColumn("description", F.lit(description)),
+            }
+        )

@@ -8,34 +8,39 @@ A dataset's first subfolder is a whole copy; later ones hold only the rows of th
 import json
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meetmill.operators.common import among, join_totals, no_rows, replace_rows
+from meetmill.operators.common import among, join_totals, no_rows, replace_rows, union_all
 from meetmill.session import in_parallel
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.filesystem import Location
 
-FEW_FILES = 1000
-
 
 @dataclass(frozen=True)
 class Dataset:
     """How a dataset is kept.
 
     A change replaces all rows of the ``key`` values in it, or of those in the same change of the ``parent``
-    dataset. Without a key, it can only be written whole.
+    dataset. Without a key, it can only be written whole. ``arrange`` orders the rows of every write and adds the
+    column ``partition_by``, if there is one.
     """
 
     schema: StructType
     key: str | None = None
     parent: str | None = None
     file_format: str = "parquet"
+    arrange: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("version=").partition("/")[0])
 
 
 class VersionedFolder:
@@ -59,7 +64,7 @@ class VersionedFolder:
         return [f"{self.root}/{name}/{folder}" for folder in self._folders.get(name, [])]
 
     def file_count(self, name: str) -> int:
-        return len(self._scan(name, self._folders[name]).inputFiles()) if name in self._folders else 0
+        return sum(Location(self.spark, path).data_file_count() for path in self.paths(name))
 
     def size_bytes(self, name: str) -> int:
         return sum(Location(self.spark, path).size() for path in self.paths(name))
@@ -74,7 +79,7 @@ class VersionedFolder:
             f"{self.root}/{name}/{folder}"
             for name in self._folders
             for folder in Location(self.spark, f"{self.root}/{name}").names()
-            if (name, folder) not in needed and int(folder.removeprefix("version=")) < self.version
+            if (name, folder) not in needed and _version_of(folder) < self.version
         )
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
@@ -83,43 +88,34 @@ class VersionedFolder:
 
     def read(self, name: str) -> DataFrame:
         """A dataset's current rows; none if it was never written."""
-        return self._current_rows(name, F.lit(True))
-
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys.
-
-        In a large dataset, a pass over the key column alone first finds the files that hold them. If those are
-        few, no other file is read any further.
-        """
-        key, file = self._datasets[name].key, F.col("_metadata.file_path")
-        in_files = F.lit(True)
-        if self.file_count(name) > FEW_FILES:
-            holding = among(self._scan(name, self._folders[name]).select(key, file), keys, key)
-            files = [row["file_path"] for row in holding.select("file_path").distinct().take(FEW_FILES + 1)]
-            if len(files) <= FEW_FILES:
-                in_files = file.isin(files)
-        return among(self._current_rows(name, in_files), keys, key)
-
-    def _current_rows(self, name: str, in_files: Column) -> DataFrame:
         dataset = self._datasets[name]
         if name not in self._folders:
             return no_rows(self.spark, dataset.schema)
         whole, *changes = self._folders[name]
-        rows = self._scan(name, [whole]).where(in_files)
+        rows = self._scan(name, [whole])
         if changes:
             owner, key = dataset.parent or name, dataset.key
             changed = self._scan(owner, changes).select(F.col(self._datasets[owner].key).alias(key), "version")
-            new_rows = self._scan(name, changes).where(in_files)
+            new_rows = self._scan(name, changes)
             if len(changes) > 1:
                 newest = changed.groupBy(key).agg(F.max("version").alias("version"))
                 new_rows = join_totals(new_rows, newest, [key, "version"], "left_semi")
             rows = replace_rows(rows, changed.select(key), new_rows)
         return rows.drop("version")
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys."""
+        return among(self.read(name), keys, self._datasets[name].key)
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         dataset, base = self._datasets[name], f"{self.root}/{name}"
-        paths = [f"{base}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, dataset.file_format, dataset.schema, basePath=base, **JSON_OPTIONS)
+
+        def load(paths: list[str], **options: str) -> DataFrame:
+            return self.spark.read.load(paths, dataset.file_format, dataset.schema, **options, **JSON_OPTIONS)
+
+        if dataset.partition_by:
+            return union_all(load([f"{base}/{f}"]).withColumn("version", F.lit(_version_of(f))) for f in folders)
+        return load([f"{base}/{folder}" for folder in folders], basePath=base)
 
     def write(
         self,
@@ -137,8 +133,9 @@ class VersionedFolder:
 
         def save(name: str, rows: DataFrame) -> None:
             dataset = self._datasets[name]
-            writer = rows.selectExpr(dataset.schema.names).write
-            writer.save(f"{self.root}/{name}/{folder}", dataset.file_format, **JSON_OPTIONS)
+            rows = rows.selectExpr(dataset.schema.names)
+            writer = (dataset.arrange(rows) if dataset.arrange else rows).write.options(**JSON_OPTIONS)
+            writer.save(f"{self.root}/{name}/{folder}", dataset.file_format, partitionBy=dataset.partition_by)
 
         in_parallel(self.spark, (partial(save, *dataset) for dataset in {**whole, **changes}.items()))
         folders = {
@@ -150,8 +147,8 @@ class VersionedFolder:
         self._version_file(version).create(json.dumps({"folders": folders, "batches": batches}, indent=1))
         self.version, self._folders, self._batches = version, folders, batches
 
-    def fold(self) -> None:
-        """Write the datasets that have changes whole again, so that reading them needs no join."""
-        changed = [name for name, folders in self._folders.items() if len(folders) > 1]
-        if changed:
-            self.write({name: self.read(name) for name in changed})
+    def fold(self, beyond: int = 0) -> None:
+        """Once any dataset has over ``beyond`` changes, write all changed ones whole, so that reads need no join."""
+        changes = {name: len(folders) - 1 for name, folders in self._folders.items() if len(folders) > 1}
+        if max(changes.values(), default=0) > beyond:
+            self.write({name: self.read(name) for name in changes})

@@ -6,23 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meetmill.operators.assembly import document_sides, with_documents
+from meetmill.operators.assembly import document_sides, latest_sides, with_documents
 from meetmill.schemas import CALL_DOCUMENT, TEXT, record
-from meetmill.session import session_settings
+from meetmill.session import scratch_tables
 from meetmill.sources.versions import Dataset, VersionedFolder
-from meetmill.streaming.arrivals import Batch, for_each_batch, start
+from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
 
 ASSEMBLED = "assembled_calls"
+SIDES = "latest_sides"
 DATASETS = {ASSEMBLED: Dataset(record(call_id=TEXT, problem=TEXT, document=CALL_DOCUMENT), key="call_id")}
 
-# Either side may come after any delay, so state is never dropped and has to live on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_assembly(
     pages: DataFrame,
@@ -30,21 +23,25 @@ def start_assembly(
     root: str,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     interval: str | None = None,
+    fold_beyond: int = FOLD_BEYOND,
 ) -> StreamingQuery:
     """Keep a table of each call's current document, or of the reason why it has none yet.
 
-    The stream's state holds the latest page and transcription of every call, and a batch rewrites only the calls
-    that it brought news of.
+    Either side may come after any delay, so each call's latest page and transcription wait in a table beside the
+    documents and the stream itself has no state. A batch rewrites only the calls that it brought news of.
     """
-    spark = pages.sparkSession
-
-    def handle(sides: DataFrame, batch: Batch) -> None:
-        # A replayed batch is written again, because only reading it in full saves its state. The rows are the same.
-        VersionedFolder(spark, root, DATASETS).write(changes={ASSEMBLED: with_documents(sides, clock())}, batch=batch)
-
-    writer = for_each_batch(document_sides(pages, transcriptions), handle).outputMode("update")
-    with session_settings(spark, STATE_SETTINGS):
-        return start(writer, f"{root}/_checkpoints/assembly", interval)
+    sides = document_sides(pages, transcriptions)
+    folder = VersionedFolder(pages.sparkSession, root, {**DATASETS, SIDES: Dataset(sides.schema, key="call_id")})
+
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        if not folder.has_batch(*batch):
+            with scratch_tables(folder.spark) as keep:
+                arrived = keep(arrived)
+                latest = keep(latest_sides(folder.lookup(SIDES, arrived).unionByName(arrived)))
+                folder.write(changes={SIDES: latest, ASSEMBLED: with_documents(latest, clock())}, batch=batch)
+        folder.fold(fold_beyond)
+
+    return start(for_each_batch(sides, handle), f"{root}/_checkpoints/assembly", interval)
 
 
 def read_assembled(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,14 @@ from meetmill.operators.merge import revised_calls
 from meetmill.plans.importing import problem_records, stage_documents
 from meetmill.session import scratch_tables
 from meetmill.sources.store import LOAD_MARKS, CallStore
-from meetmill.streaming.arrivals import Batch, for_each_batch, start
+from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
 from meetmill.tables import CallTables
 
 
 def load_batch(store: CallStore, deliveries: DataFrame, batch: Batch, run_time: datetime) -> None:
     """Apply one batch to the store; a batch that it already holds changes nothing.
 
-    ``load_seq`` decides which document is last, not arrival. So the calls that earlier batches wrote compete
+    ``load_seq`` decides which document is last, not arrival. So the calls that earlier loads wrote compete
     again, under the sequence numbers that their values came from.
     """
     if store.has_batch(*batch):
@@ -41,8 +41,12 @@ def start_loading(
     initial: CallTables | None = None,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     interval: str | None = None,
+    fold_beyond: int = FOLD_BEYOND,
 ) -> StreamingQuery:
-    """Keep the call store under ``root`` current. After the first batch, each one writes only the calls in it."""
+    """Keep the call store under ``root`` current. After the first batch, each one writes only the calls in it.
+
+    Whenever more than ``fold_beyond`` such changes have gathered, the tables are written whole again.
+    """
     spark = deliveries.sparkSession
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -50,5 +54,6 @@ def start_loading(
         load_batch(store, rows, batch, clock())
         if not store.has_index:
             store.build_index()
+        store.fold(fold_beyond)
 
     return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/loading", interval)

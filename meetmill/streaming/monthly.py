@@ -14,7 +14,7 @@ from meetmill.operators.common import among, extracted, union_all
 from meetmill.schemas import DATE, INT, LONG, TEXT, record
 from meetmill.session import scratch_tables
 from meetmill.sources.versions import Dataset, VersionedFolder
-from meetmill.streaming.arrivals import Batch, for_each_batch, start
+from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
 
 FACTS = "call_facts"
 TALLIES = "host_tallies"
@@ -89,14 +89,18 @@ def count_batch(folder: VersionedFolder, calls: DataFrame, deliveries: DataFrame
 
 
 def start_monthly_activity(
-    deliveries: DataFrame, calls: DataFrame, root: str, interval: str | None = None
+    deliveries: DataFrame, calls: DataFrame, root: str, interval: str | None = None, fold_beyond: int = FOLD_BEYOND
 ) -> StreamingQuery:
     """Start from the figures of ``calls`` and update them after each batch. A restart needs the same ``calls``."""
     folder = VersionedFolder(deliveries.sparkSession, root, DATASETS)
     if not folder.version:
         folder.write(_figures(_tally(_contributions(calls, 1))))
-    writer = for_each_batch(deliveries, lambda rows, batch: count_batch(folder, calls, rows, batch))
-    return start(writer, f"{root}/_checkpoints/monthly", interval)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        count_batch(folder, calls, rows, batch)
+        folder.fold(fold_beyond)
+
+    return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/monthly", interval)
 
 
 def read_monthly_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meetmill.operators import assembly, cues, documents, pages, transcripts
 from meetmill.operators.common import join_totals
 from meetmill.operators.search_index import build_postings
+from meetmill.plans import processing
 from meetmill.queries import analytics, search
-from meetmill.session import in_parallel, scratch_tables, session_settings, spread
+from meetmill.session import PARSE_PARTITIONS, in_parallel, scratch_tables, session_settings, spread
 from meetmill.sources.filesystem import Location
 from meetmill.sources.parquet import read_table
 from tests.samples import NOW
@@ -41,6 +42,7 @@ def test_a_search_reads_only_its_lexemes_and_no_transcripts(spark, awkward_dir,
     search.build_search_index(spark, awkward_dir, str(tmp_path / "index"))
     plan = plan_of(search.search_calls(spark, awkward_dir, index_dir=str(tmp_path / "index")), capsys)
     assert "EqualTo(lexeme,reunião)" in plan and "raw_data" not in plan
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan)
 
 
 @pytest.mark.parametrize(
@@ -61,7 +63,7 @@ def test_work_within_a_call_parses_once_and_needs_neither_shuffle_nor_python(
     spark, many_files, table, operator, capsys
 ):
     plan = plan_of(operator(read_table(spark, many_files, table)), capsys)
-    assert not re.search("Exchange|Python|Pandas|InArrow", plan) and plan.count("parseJson") <= 1
+    assert not re.search("Exchange|Python|Pandas|InArrow", plan) and plan.count("from_json(") <= 1
 
 
 def test_assembly_shuffles_once_after_a_partial_aggregate(spark, many_files, capsys):
@@ -83,10 +85,20 @@ def test_a_hot_key_is_split_in_a_join_with_its_totals(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_only_small_inputs_are_spread(spark, data_dir, many_files):
-    small, large = (read_table(spark, folder, "call_pages") for folder in (data_dir, many_files))
-    assert spread(large, "page_id") is large
-    assert spread(small, "page_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_inputs_are_spread_only_on_request(spark, data_dir):
+    rows = read_table(spark, data_dir, "call_pages")
+    assert spread(rows, "page_id") is rows
+    with session_settings(spark, {PARSE_PARTITIONS: "5"}):
+        assert spread(rows, "page_id").rdd.getNumPartitions() == 5
+
+
+def test_the_main_run_shuffles_each_input_once_by_call(spark, many_files, capsys):
+    saved, heard = (read_table(spark, many_files, name) for name in ("call_pages", "transcriptions"))
+    ready = spark.range(99).selectExpr("string(id) AS call_id", "id AS page_id", "id + 1 AS transcription_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(processing._parsed_sides(ready, saved, heard, NOW, with_cards=True), capsys)
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", plan)
+    assert sorted(keys) == ["call_id", "call_id", "ready_id", "ready_id"] and plan.count("Exchange") == 4
 
 
 def test_scratch_tables_are_removed_even_after_an_error(spark):

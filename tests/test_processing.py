@@ -1,12 +1,17 @@
 """The main run, stopped at different points and started again."""
 
+from datetime import date
+
 import pytest
 
+from meetmill.operators import cues, pages, transcripts
 from meetmill.operators.manifest import call_states
-from meetmill.plans.processing import OUTPUTS, open_workspace, process_calls
+from meetmill.plans.processing import OUTPUTS, open_workspace, process_calls, read_texts
+from meetmill.queries import loading
 from meetmill.sources.parquet import read_call_tables, read_table, read_tables
 from meetmill.sources.progress import ProgressLog
-from tests.samples import NOW
+from meetmill.sources.store import CallStore
+from tests.samples import NOW, call, page, payload, quote, said, seats, transcription, write_tables
 from tests.support import assert_rows, assert_same
 
 
@@ -15,7 +20,7 @@ def run(spark, tables, root, **options):
         spark, str(root), read_call_tables(spark, tables), read_table(spark, tables, "progress_log")
     )
     inputs = read_tables(spark, tables, "call_manifest", "call_pages", "transcriptions")
-    return workspace, process_calls(workspace, *inputs, NOW, **options)
+    return workspace, process_calls(workspace, *inputs, NOW, with_texts=True, **options)
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +75,68 @@ def test_a_crash_between_outputs_and_progress_doubles_nothing(spark, awkward_dir
         patch.setattr(ProgressLog, "append", crash)
         run(spark, awkward_dir, tmp_path)
     assert_same_results(run(spark, awkward_dir, tmp_path)[0], uninterrupted[0])
+
+
+def test_texts_are_those_of_the_latest_page_and_transcription(spark, awkward_dir, uninterrupted):
+    workspace, outcomes = uninterrupted
+    saved, heard = read_tables(spark, awkward_dir, "call_pages", "transcriptions")
+    latest_page = dict(saved.groupBy("call_id").max("page_id").collect())
+    latest_speech = dict(heard.groupBy("call_id").max("transcription_id").collect())
+    transcript = dict(transcripts.transcript_texts(heard).select("transcription_id", "transcript_text").collect())
+    report = dict(transcripts.speaker_reports(heard).select("transcription_id", "report").collect())
+    card = dict(pages.summary_cards(pages.page_metadata(saved)).select("page_id", "card").collect())
+    quoted = dict(cues.cue_transcripts(saved).select("page_id", "body").collect())
+    expected = []
+    for call_id, has_document in outcomes.where("outcome = 'processed'").select("call_id", "document_written").collect():
+        page_id, speech = latest_page[call_id], latest_speech[call_id]
+        from_page = (card.get(page_id), quoted.get(page_id) if has_document else None)
+        expected.append((call_id, page_id, speech, transcript[speech], report[speech], *from_page))
+    assert_rows(read_texts(workspace), expected)
+
+
+def downloaded(markups):
+    """Input tables in which each call is listed and has this page and a transcription."""
+    return {
+        "call_manifest": [{"entry_no": n, "call_id": call_id} for n, call_id in enumerate(markups)],
+        "call_pages": [page(n, *item) for n, item in enumerate(markups.items())],
+        "transcriptions": [transcription(n, call_id, [said("A")]) for n, call_id in enumerate(markups)],
+    }
+
+
+def test_supplied_summaries_reach_documents_and_child_rows(spark, tmp_path):
+    topics = [{"title": "T", "points": ["p", None]}, {"title": None, "points": ["q"]}, None]
+    summary = {"purpose": None, "key_takeaways": ["k", "k", None], "topics": topics}
+    tables = downloaded({"a": payload(1), "b": payload(2, title=None), "c": payload("03"), "d": "no payload"})
+    folder = write_tables(tmp_path, {**tables, "stored_calls": [call(n, summary_data=summary) for n in (1, 2, 3)]})
+    kept = (True, None, ["k", "k", None], ["T", None, None], [], 3)
+    default = (False, "Demo e apresentação do Revisão do piloto", [], [], [], 0)
+    assert_rows(
+        loading.process_calls_with_summaries(spark, folder),
+        [("a", True, *kept, 1, 2, 0), ("b", False, *kept, None, None, None), ("c", True, *default, 0, 0, 0)],
+    )
+    made = spark.sql("""SELECT 'c' AS call_id, 'p' AS purpose, array('k') AS key_takeaways, array('s') AS next_steps,
+                               array(struct('T' AS title, array('x') AS points)) AS topics""")
+    found = loading.process_calls_with_summaries(spark, folder, summaries=made)
+    assert_rows(found.where("supplied"), [("c", True, True, "p", ["k"], ["T"], ["s"], 1, 1, 1, 1)])
+
+
+def test_calls_logged_as_processed_but_not_stored_are_recovered_once(spark, tmp_path):
+    later = payload(2, title="Depois") + quote(1, "Bia", "oi")
+    tables = downloaded({"1": payload(1), "01": payload(1), "02": payload(2), "2": later, "3": payload("x"), "4": ""})
+    log = [{"call_id": call_id, "outcome": "processed"} for call_id in ["1", "01", "02", "2", "2", "3", "4", "5"]]
+    tables["progress_log"] = [*log, {"call_id": "6", "outcome": "failed"}]
+    children = [*seats(1, "Ana"), *seats(2, "Órfã")]
+    folder = write_tables(tmp_path, {**tables, "stored_calls": [call(1)], "call_participants": children})
+    root, day, nothing = str(tmp_path / "work"), date(2024, 3, 4), (None,) * 4
+    assert_rows(
+        loading.recover_unloaded_calls(spark, folder, root),
+        [
+            ("01", "already_stored", None, 1, "Chamada", day, None),
+            *((call_id, "loaded", None, 2, "Depois", day, 1) for call_id in ("02", "2")),
+            ("3", "rejected", "bad_id", *nothing),
+            *((call_id, "no_document", None, *nothing) for call_id in ("4", "5")),
+        ],
+    )
+    assert_rows(CallStore(spark, f"{root}/store").tables().participants.select("name"), [("Ana",), ("Bia",)])
+    assert loading.recover_unloaded_calls(spark, folder, root).where("outcome = 'loaded'").isEmpty()
+    assert CallStore(spark, f"{root}/store").version == 1

@@ -9,19 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meetmill.functions.stemming import Stemming
 from meetmill.operators import integrity, merge
-from meetmill.operators.search_index import build_postings
+from meetmill.operators.search_index import BUCKET, build_postings
 from meetmill.plans import catalog, maintenance
 from meetmill.plans.importing import ImportCounts, import_documents
+from meetmill.plans.searching import search_store
 from meetmill.queries import loading_sql, upkeep, upkeep_sql
 from meetmill.queries.loading import call_overview
 from meetmill.schemas import LONG, TEXT, record
-from meetmill.sources import versions
 from meetmill.sources.parquet import read_call_tables, read_table
 from meetmill.sources.store import QUARANTINE, SEARCH_INDEX, WARNINGS, CallStore
 from meetmill.sources.versions import Dataset, VersionedFolder
 from meetmill.tables import CallTables
-from tests.samples import ABSENT, NOW, deliveries, document, frame
+from tests.samples import ABSENT, NOW, call, call_tables, deliveries, document, frame, seats
 from tests.support import assert_matches_sql, assert_rows, assert_same, rows_of, sql_tables
 
 NOTES = {"notes": Dataset(record(id=LONG, note=TEXT), "id"), "tags": Dataset(record(note_id=LONG), "note_id", "notes")}
@@ -56,17 +57,14 @@ def test_changes_replace_the_rows_of_their_keys(spark, tmp_path):
         folder.fold()
 
 
-def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(versions, "FEW_FILES", 3)
-    folder = VersionedFolder(spark, str(tmp_path / "my notes"), NOTES)
-    folder.write({"notes": spark.range(0, 80, numPartitions=8).withColumn("note", F.lit("old"))})
-    folder.write(changes={"notes": spark.range(5, 6).withColumn("note", F.lit("new"))})
-    for keys, pruned in [(spark.range(4, 12), True), (spark.range(0, 90, 5), False)]:
-        found = folder.lookup("notes", keys)
-        assert_same(found, folder.read("notes").join(keys, "id"))
-        found.explain()
-        assert ("file_path" in capsys.readouterr().out) == pruned
-    assert folder.lookup("notes", spark.range(100, 101)).isEmpty()
+def test_folding_bounds_the_folders_in_force(spark, tmp_path):
+    folder, in_force = VersionedFolder(spark, str(tmp_path / "my notes"), NOTES), []
+    for number in range(7):
+        folder.write(changes={"notes": spark.range(number, number + 2).withColumn("note", F.lit(f"v{number}"))})
+        folder.fold(beyond=2)
+        in_force.append(len(folder.paths("notes")))
+    assert in_force == [1, 2, 3, 1, 2, 3, 1]
+    assert_rows(folder.lookup("notes", spark.range(5, 100)), [(5, "v5"), (6, "v6"), (7, "v6")])
 
 
 def test_a_failed_or_overtaken_write_changes_nothing(spark, tmp_path):
@@ -116,11 +114,56 @@ def test_the_index_follows_imports_and_deletions(spark, awkward_dir, tmp_path):
     store = CallStore(spark, str(tmp_path), read_call_tables(spark, awkward_dir))
     store.build_index()
     load(store, document(1, title="Outro assunto"), document(70, title="o a", host_name=None))
-    assert_same(store.read(SEARCH_INDEX), build_postings(store.calls()))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls()))
     ids = spark.range(1, 3)
     assert_rows(maintenance.delete_calls(store, ids), [(1, 1, 1, 1, 1, 1), (2, 3, 1, 1, 0, 0)])
-    assert_same(store.read(SEARCH_INDEX), build_postings(store.calls()))
-    assert_rows(maintenance.delete_calls(store, ids), [(1, 0, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0)])
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls()))
+    assert_rows(maintenance.delete_calls(store, ids), [])
+
+
+def test_deleting_an_unknown_id_leaves_its_orphans(spark, tmp_path):
+    tables = call_tables(spark, stored_calls=[call(1)], call_participants=[*seats(1, "Ana"), *seats(2, "Bia")])
+    store = CallStore(spark, str(tmp_path), tables)
+    assert_rows(maintenance.delete_calls(store, spark.range(1, 3)), [(1, 1, 0, 0, 0, 0)])
+    assert_rows(store.tables().participants.select("name"), [("Bia",)])
+
+
+def test_a_reopened_store_keeps_its_stemmed_index_current(spark, tmp_path, capsys):
+    analyzer, initial = Stemming(("vamos",)), call_tables(spark, stored_calls=[call(1, "negociei"), call(2, "negociam")])
+    CallStore(spark, str(tmp_path), initial).build_index(analyzer)
+    store = CallStore(spark, str(tmp_path))
+    load(store, document(2), document(3, transcript_text="vamos negociar", date_formatted="2025-01-01"))
+    found = search_store(store, "vamos negociando")
+    assert_rows(found.select("id"), [(1,), (3,)])
+    found.explain("formatted")
+    assert "raw_data" not in capsys.readouterr().out
+    maintenance.apply_retention(store, date(2025, 7, 1))
+    assert_rows(search_store(store, "negociação").select("id"), [(3,)])
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls(), analyzer))
+
+
+def test_a_transcript_of_21_million_characters_is_loaded_and_indexed(spark, tmp_path):
+    head, tail = document(1, transcript_text="começo | fim").split("|")
+    body = F.concat(F.lit(head), F.repeat(F.lit("."), (F.col("id") + 21_000_000).cast("int")), F.lit(tail))
+    delivery = spark.range(1).select(F.col("id").alias("load_seq"), F.lit("long").alias("file_name"), body.alias("body"))
+    store = CallStore(spark, str(tmp_path))
+    assert import_documents(store, delivery, NOW).imported == 1
+    store.build_index()
+    assert_rows(store.read(SEARCH_INDEX).where("weights = 'D'").select("lexeme"), [("começo",), ("fim",)])
+
+
+def test_a_negative_zero_and_text_after_the_document_are_rejected(spark, tmp_path):
+    store = CallStore(spark, str(tmp_path))
+    endings = [',"end of the JSON text"', ",0]", "]"]
+    load(store, document(0), document(0).replace('"id": 0', '"id": -0'), *(document(1) + text for text in endings))
+    assert_rows(store.calls().select("id"), [(0,)])
+    assert_rows(store.read(QUARANTINE).select("reason"), [("bad_id",), *[("bad_json",)] * 3])
+
+
+def test_the_monthly_view_comes_newest_first(spark):
+    months = [date(2024, month, 1) for month in (3, 11, 1, 7, 5, 9)]
+    catalog.register_tables(call_tables(spark, stored_calls=[call(n, call_date=day) for n, day in enumerate(months)]))
+    assert [row["month"] for row in spark.table("call_stats").collect()] == sorted(months, reverse=True)
 
 
 def test_retention_leaves_no_new_orphans_and_nothing_for_a_second_run(spark, awkward_dir, tmp_path):
@@ -142,11 +185,19 @@ def test_repair_restores_lost_and_doubled_child_rows(spark, tmp_path):
     lost["participants_data"] = "if(true, NULL, participants_data)"
     whole = whole._replace(calls=whole.calls.withColumns({name: F.expr(sql) for name, sql in lost.items()}))
     store.replace(whole._replace(questions=whole.questions.where("call_id != 1"), topics=doubled))
-    assert_rows(maintenance.repair_child_rows(store, NOW), [(call_id, 1, 1, 1, 1, 1) for call_id in (1, 2, 3)])
+    outcomes = [(1, "repaired"), (2, "repaired"), (3, "unreadable")]
+    assert_rows(maintenance.repair_child_rows(store, NOW), [(*outcome, 1, 1, 1, 1, 1) for outcome in outcomes])
     for repaired, table in zip(store.tables(), whole):
         assert_same(repaired, table)
 
 
+def test_repair_does_not_rewrite_a_call_whose_count_includes_incomplete_entries(spark, tmp_path):
+    store = CallStore(spark, str(tmp_path))
+    load(store, document(1, questions=[{"question": "Quando?"}, {"speaker_id": "A"}]))
+    assert_rows(maintenance.repair_child_rows(store, NOW), [(1, "intact", 1, 1, 1, 1, 1)])
+    assert store.version == 1
+
+
 def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, data_dir, tmp_path):
     tables, store = read_call_tables(spark, data_dir), CallStore(spark, str(tmp_path / "it's here"))
     store.replace(CallTables(*(rows.repartition(6) for rows in tables)))

@@ -1,19 +1,22 @@
 """Streams end where a single batch run does, whatever the order of arrival, and after a batch is replayed."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from meetmill.operators import analytics
 from meetmill.operators.assembly import assemble_documents
-from meetmill.operators.search_index import build_postings
+from meetmill.operators.search_index import BUCKET, build_postings
 from meetmill.plans.importing import import_documents
 from meetmill.schemas import TABLES
 from meetmill.sources.parquet import read_call_tables, read_calls, read_table, read_tables
 from meetmill.sources.store import QUARANTINE, SEARCH_INDEX, CallStore
+from meetmill.sources.versions import VersionedFolder
 from meetmill.streaming import assembly, intake, loading, monthly
 from meetmill.streaming.arrivals import read_arrivals
-from tests.samples import NOW
-from tests.support import assert_same
+from tests.samples import ABSENT, NOW, deliveries, document, frame
+from tests.support import assert_rows, assert_same
 
 # Documents 2 and 7 arrive before the ones that they correct; document 2 lacks the duration that 1 has.
 DOCUMENT_WAVES = [["load_seq IN (2, 7, 9)"], ["load_seq = 1 OR load_seq > 9"], ["load_seq IN (3, 4, 5, 6, 8)"]]
@@ -69,10 +72,22 @@ def test_loading_equals_one_import(spark, awkward_dir, imported, tmp_path):
     for streamed, table in zip(store.tables(), imported.tables()):
         assert_same(streamed, table)
     assert_same(store.read(QUARANTINE), imported.read(QUARANTINE))
-    assert_same(store.read(SEARCH_INDEX), build_postings(imported.calls()))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(imported.calls()))
     assert len(store.paths("stored_calls")) == len(DOCUMENT_WAVES)
 
 
+def test_a_late_document_does_not_undo_an_import(spark, tmp_path):
+    def delivered(load_seq, **fields):
+        [row] = deliveries(document(1, title=f"v{load_seq}", **fields))
+        return frame(spark, "call_documents", [{**row, "load_seq": load_seq}])
+
+    store = CallStore(spark, str(tmp_path))
+    loading.load_batch(store, delivered(6, duration="6min"), ("stream", 0), NOW)
+    import_documents(store, delivered(9, duration=ABSENT), NOW)
+    loading.load_batch(store, delivered(7, duration=ABSENT).union(delivered(5, duration="5min")), ("stream", 1), NOW)
+    assert_rows(store.calls().select("title", "duration_minutes"), [("v9", 6)])
+
+
 def test_monthly_figures_take_back_what_corrections_undo(spark, awkward_dir, imported, tmp_path):
     out, calls = str(tmp_path / "out"), read_calls(spark, awkward_dir)
     deliver(
@@ -81,8 +96,9 @@ def test_monthly_figures_take_back_what_corrections_undo(spark, awkward_dir, imp
         tmp_path,
         ["call_documents"],
         DOCUMENT_WAVES,
-        lambda rows: monthly.start_monthly_activity(rows, calls, out),
+        lambda rows: monthly.start_monthly_activity(rows, calls, out, fold_beyond=1),
     )
+    assert len(VersionedFolder(spark, out, monthly.DATASETS).paths(monthly.FACTS)) == 1
     assert_same(
         monthly.read_monthly_activity(spark, out), analytics.monthly_activity(imported.calls(), 1000).drop("place")
     )
@@ -96,7 +112,8 @@ def test_assembly_keeps_the_latest_of_both_sides(spark, awkward_dir, tmp_path):
         ["page_id NOT IN (1, 2, 3, 6, 7)", "transcription_id BETWEEN 2 AND 10"],
         ["page_id IN (1, 7)", "transcription_id = 1"],
     ]
-    deliver(
-        spark, awkward_dir, tmp_path, names, waves, lambda *sides: assembly.start_assembly(*sides, out, lambda: NOW)
-    )
+    start = partial(assembly.start_assembly, root=out, clock=lambda: NOW, fold_beyond=1)
+    deliver(spark, awkward_dir, tmp_path, names, waves, start)
+    assert len(VersionedFolder(spark, out, assembly.DATASETS).paths(assembly.ASSEMBLED)) == 1
+    assert not list(tmp_path.glob("out/_checkpoints/*/state"))
     assert_same(assembly.read_assembled(spark, out), assemble_documents(*read_tables(spark, awkward_dir, *names), NOW))
