@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     # Once a step's result is a table, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so beyond it Spark has to generate code operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

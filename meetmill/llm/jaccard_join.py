@@ -1,21 +1,20 @@
 """An exact Jaccard self-join of documents on their word shingles.
 
 Pairs are compared in tiles of documents of one size band. The bit counts of their hashed bitmaps bound the overlap
-from above (Sandes, Teodoro and Melo, 2020), and only pairs that pass are intersected as sorted arrays.
+from above, and only pairs that pass are intersected as sorted arrays.
 
 A size band alone holds a fixed share of the corpus, so its tiles would grow with the square of it. Three steps that
 lose no link narrow the tiles first: equal sets are one node; a set with too many shingles of its own is left out; and
 a band is split by the rarest shingles, of which linked sets must share one (the prefix filter of Xiao and others, 2008).
 """
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import steps, unused_name
-from meetmill.llm.linking import all_links, connect
+from meetmill.llm.linking import Comparison, all_links, bitmap_filter, connect, reaches
 from meetmill.llm.shingles import BITMAP_WORDS, overlaps, private_counts, set_profiles, whole_sets
 from meetmill.llm.union_find import find
 from meetmill.session import Keep, materialize
@@ -88,35 +87,25 @@ def _block_members(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
         .groupBy("roster_0", "roster_1")
         .agg(F.min("block").alias("block"))
     )
-    return keep(entries.join(blocks, "block", "left_semi").join(sets.select("node", "sketch"), "node"))
-
-
-def _is_enough(overlap: Column, both_sizes: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * (both_sizes - overlap)
-
-
-def _may_link(one: Column, other: Column, percent: int) -> Column:
-    both_sizes = one["size"] + other["size"]
-    differing = sum(F.bit_count(one["bitmap"][n].bitwiseXOR(other["bitmap"][n])) for n in range(BITMAP_WORDS))
-    bound = F.least(one["size"], other["size"], F.shiftright(both_sizes - differing, 1))
-    return _is_enough(bound, both_sizes, percent)
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    # Marked as non-deterministic so that the filter below does not compute it a second time.
-    overlap = F.arrow_udf(overlaps, "long").asNondeterministic()("one", "other")
-    return (
-        pairs.join(sets.selectExpr("node AS low", "shingles AS one"), "low")
-        .join(sets.selectExpr("node AS high", "shingles AS other"), "high")
-        .select("low", "high", overlap.alias("overlap"), F.expr("bigint(size(one)) + size(other) AS both_sizes"))
-        .where(_is_enough(F.col("overlap"), F.col("both_sizes"), percent))
-        .selectExpr("low", "high", "overlap / (both_sizes - overlap) AS jaccard")
-    )
-
+    return keep(entries.join(blocks, "block", "left_semi"))
+
+
+def _comparison(sets: DataFrame, percent: int) -> Comparison:
+    may_link = bitmap_filter(BITMAP_WORDS, percent)
+    # Marked as non-deterministic so that the filter on it does not compute it a second time.
+    overlap = F.arrow_udf(overlaps, "long").asNondeterministic()
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(sets.selectExpr("node AS low", "sketch AS low_sketch", "shingles AS one"), "low")
+            .join(sets.selectExpr("node AS high", "sketch", "shingles AS other"), "high")
+            .where(may_link(F.col("low_sketch"), F.col("sketch")))
+            .withColumns({"overlap": overlap("one", "other"), "both_sizes": F.expr("low_sketch.size + sketch.size")})
+            .where(reaches(F.col("overlap"), F.col("both_sizes"), percent))
+            .selectExpr("low", "high", "overlap / (both_sizes - overlap) AS jaccard")
+        )
 
-def _comparison(corpus: _Corpus, percent: int, keep: Keep) -> tuple:
-    members = _block_members(corpus.sets, percent, keep)
-    return members, partial(_may_link, percent=percent), partial(_verify, sets=corpus.sets, percent=percent), keep
+    return Comparison(lambda nodes: sets.select("node", "sketch"), may_link, verify)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -128,7 +117,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with steps(docs.sparkSession) as keep:
         corpus = _prepare(docs, similarity, keep)
-        forest = connect(*_comparison(corpus, similarity.percent, keep))
+        members = _block_members(corpus.sets, similarity.percent, keep)
+        forest = connect(members, _comparison(corpus.sets, similarity.percent), keep)
         placed = keep(find(corpus.sets.select("node", "digest"), forest).join(corpus.classes, "digest"))
         smallest = keep(placed.groupBy("root").agg(F.min("class_id").alias("linked_id")))
         linked = placed.join(smallest, "root").select("digest", "linked_id")
@@ -148,8 +138,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     with steps(docs.sparkSession) as keep:
         corpus = _prepare(docs, similarity, keep)
         names = keep(corpus.sets.join(corpus.classes, "digest").select("node", "class_id"))
+        members = _block_members(corpus.sets, similarity.percent, keep)
         links = (
-            all_links(*_comparison(corpus, similarity.percent, keep))
+            all_links(members, _comparison(corpus.sets, similarity.percent), keep)
             .join(names.toDF("low", "one"), "low")
             .join(names.toDF("high", "other"), "high")
             .selectExpr("least(one, other) AS class_a", "greatest(one, other) AS class_b", "jaccard")

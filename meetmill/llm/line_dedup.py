@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import let, lines_of, steps, stripped, unused_name
-from meetmill.llm.linking import connect
+from meetmill.llm.linking import Comparison, bitmap_filter, connect
 from meetmill.llm.union_find import find
 from meetmill.session import Keep, materialize
 
 # In UTF-32 a shingle is found by its offset; in UTF-8 it would take a scan from the start of the line.
 _CHARSET, _CHARACTER_BYTES = "UTF-32", 4
-# Shingles per row of the signature aggregate, which shares the cost of a row among them.
-_STRIDE = 16
+# Shingles are hashed sixteen to a row, which shares the cost of a row among them.
+_HASHES = [f"hash_{step}" for step in range(16)]
+_BITMAP_WORDS = 32
 
 
 class LineMatch(NamedTuple):
@@ -40,25 +41,57 @@ class LineMatch(NamedTuple):
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
 
-def _last_offset(encoded: Column, match: LineMatch) -> Column:
-    """Where the last shingle starts. A line shorter than a shingle is its own only shingle."""
-    return F.greatest(F.length(encoded) - match.shingle_chars * _CHARACTER_BYTES, F.lit(0)) + 1
+def _shingle_rows(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Replace ``line`` by the hashes of its shingles, in rows of ``_HASHES``; the last row is filled with repeats.
 
+    A line shorter than a shingle is its own only shingle.
+    """
+    keys, width = [name for name in lines.columns if name != "line"], match.shingle_chars * _CHARACTER_BYTES
+    hashes = (
+        f"xxhash64(substring(encoded, least(start + {step * _CHARACTER_BYTES}, last), {width})) AS {name}"
+        for step, name in enumerate(_HASHES)
+    )
+    return (
+        lines.select(*keys, F.encode("line", _CHARSET).alias("encoded"))
+        .withColumn("last", F.greatest(F.length("encoded") - width, F.lit(0)) + 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(len(_HASHES) * _CHARACTER_BYTES))))
+        .selectExpr(*keys, *hashes)
+    )
 
-def _shingles(line: Column, match: LineMatch) -> Column:
-    def hashes(encoded: Column) -> Column:
-        offsets = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(_CHARACTER_BYTES))
-        width = match.shingle_chars * _CHARACTER_BYTES
-        return F.transform(offsets, lambda offset: F.xxhash64(F.substring(encoded, offset, width)))
 
-    return let(F.encode(line, _CHARSET), hashes)
+def _shingle_list(condition: str = "true") -> Column:
+    """An aggregate that puts the shingle rows of one line together again."""
+    return F.expr(f"flatten(collect_list(array({', '.join(_HASHES)})) FILTER (WHERE {condition}))")
 
 
-def _is_match(one: Column, other: Column, match: LineMatch) -> Column:
-    return let(
-        F.array(_shingles(one, match), _shingles(other, match)),
-        lambda sets: 100 * F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        >= match.percent * F.size(F.array_union(sets[0], sets[1])).cast("long"),
+def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """For each (node, line), the size of its shingle set and a bitmap in which each shingle has flipped one bit."""
+    words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_BITMAP_WORDS))
+    return (
+        _shingle_rows(lines.select("node", "line").repartition("node"), match)
+        .groupBy("node")
+        .agg(F.explode(F.array_distinct(_shingle_list())).alias("shingle"))
+        .groupBy("node", F.expr(f"pmod(shingle >> 6, {_BITMAP_WORDS}) AS word"))
+        .agg(F.expr("bit_xor(1L << int(shingle & 63)) AS bits"), F.count("*").alias("shingles"))
+        .groupBy("node")
+        .agg(F.expr(f"struct(sum(shingles) AS size, array({words}) AS bitmap) AS sketch"))
+    )
+
+
+def _matching(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The pairs whose exact Jaccard similarity is enough. Texts are shuffled by pair, so shingles need not be."""
+    sides = (
+        pairs.join(lines.selectExpr("node AS low", "line AS one"), "low")
+        .join(lines.selectExpr("node AS high", "line AS other"), "high")
+        .repartition("low", "high")
+        .selectExpr("low", "high", "posexplode(array(one, other)) AS (side, line)")
+    )
+    return (
+        _shingle_rows(sides, match)
+        .groupBy("low", "high")
+        .agg(_shingle_list("side = 0").alias("one"), _shingle_list("side = 1").alias("other"))
+        .where(f"100L * size(array_intersect(one, other)) >= {match.percent}L * size(array_union(one, other))")
+        .select("low", "high")
     )
 
 
@@ -81,23 +114,14 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Replace each line by its band keys. Rows are already grouped by digest, so this adds no shuffle."""
-    keys, width = [name for name in lines.columns if name != "line"], match.shingle_chars * _CHARACTER_BYTES
-    hashed = (
-        lines.select(*keys, F.encode("line", _CHARSET).alias("encoded"))
-        .withColumn("last", _last_offset(F.col("encoded"), match))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * _CHARACTER_BYTES))))
-        .selectExpr(*keys, *(
-            f"xxhash64(substring(encoded, least(start + {step * _CHARACTER_BYTES}, last), {width})) AS hash_{step}"
-            for step in range(_STRIDE)
-        ))
-    )
+    keys, hashed = [name for name in lines.columns if name != "line"], _shingle_rows(lines, match)
     # Each permutation flips a fixed random choice of the hash's bits. Its top bits are its own number,
     # so that no two permutations favour the same shingles, least of all two of one band.
     noise, count = random.Random(0), match.bands * match.band_rows
 
     def minimum(number: int) -> str:
         mask = number * 2**64 // count + noise.randrange(2**64 // count) - 2**63
-        return f"min(least({', '.join(f'hash_{step} ^ ({mask}L)' for step in range(_STRIDE))}))"
+        return f"min(least({', '.join(f'{name} ^ ({mask}L)' for name in _HASHES)}))"
 
     bands = [f"xxhash64({', '.join(map(minimum, range(band, count, match.bands)))})" for band in range(match.bands)]
     return (
@@ -114,7 +138,7 @@ def _bucket_members(lines: DataFrame, keep: Keep) -> DataFrame:
     entries = lines.select(F.explode("bands").alias("block"), "node", (-F.col("copies")).alias("rank"))
     crowded = keep(entries.groupBy("block").count().where("count > 1").select("block"))
     members = entries.join(crowded.hint("shuffle_hash"), "block", "left_semi")
-    return keep(members).withColumns({"anchor": F.lit(True), "sketch": F.lit(0)})
+    return keep(members).withColumn("anchor", F.lit(True))
 
 
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -133,16 +157,12 @@ def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
         lines = keep(_with_bands(_distinct_lines(docs), match))
         members = _bucket_members(lines, keep)
         suspects = keep(_with_texts(lines.join(members, "node", "left_semi"), docs))
-
-        def verify(pairs: DataFrame) -> DataFrame:
-            return (
-                pairs.join(suspects.selectExpr("node AS low", "line AS one"), "low")
-                .join(suspects.selectExpr("node AS high", "line AS other"), "high")
-                .where(_is_match(F.col("one"), F.col("other"), match))
-                .select("low", "high")
-            )
-
-        forest = connect(members, lambda one, other: F.lit(True), verify, keep)
+        comparison = Comparison(
+            lambda nodes: keep(_sketches(suspects.join(nodes, "node", "left_semi"), match)),
+            bitmap_filter(_BITMAP_WORDS, match.percent),
+            lambda pairs: _matching(pairs, suspects, match),
+        )
+        forest = connect(members, comparison, keep)
         firsts = find(suspects, forest).groupBy("root").agg(F.min(F.struct("document", "position")).alias("first"))
         unique = lines.join(suspects, "node", "left_anti").select("document", "position")
         kept = unique.unionByName(firsts.select("first.*"))

@@ -4,13 +4,11 @@
 
 - ``block``, ``node``: two nodes can only be linked if they share a block,
 - ``anchor``: and only if one of them is an anchor of that block;
-- ``rank``: lowest for the node that most others are likely to be linked to;
-- ``sketch``: a small summary from which ``may_link`` rules pairs out, never wrongly.
-
-``verify`` takes pairs (low, high) and keeps those that are really linked.
+- ``rank``: lowest for the node that most others are likely to be linked to.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,45 +16,71 @@ from pyspark.sql import functions as F
 from meetmill.llm.union_find import find, union
 from meetmill.session import Keep
 
-MayLink = Callable[[Column, Column], Column]
-Verify = Callable[[DataFrame], DataFrame]
-
 TILE_MEMBERS = 256
 
 
-def _candidates(probes: DataFrame, seats: DataFrame, on: list[str], may_link: MayLink) -> DataFrame:
-    """The distinct pairs of a probe and a seat that lie in different trees and that the sketches do not rule out."""
-    probes = probes.select(*on, F.struct("node", "root", "sketch").alias("probe"))
-    return (
-        probes.join(seats, on)
-        .where((F.col("probe.root") != F.col("root")) & may_link(F.col("probe.sketch"), F.col("sketch")))
-        .selectExpr("least(probe.node, node) AS low", "greatest(probe.node, node) AS high")
-        .distinct()
-    )
+class Comparison(NamedTuple):
+    sketches: Callable[[DataFrame], DataFrame]  # gives (node, sketch) for at least the nodes of a table
+    may_link: Callable[[Column, Column], Column]  # rules pairs out by their small sketches, never wrongly
+    verify: Callable[[DataFrame], DataFrame]  # keeps the pairs (low, high) that are really linked
+
+
+def reaches(overlap: Column, both_sizes: Column, percent: int) -> Column:
+    """Whether two sets with this overlap and this sum of sizes have a Jaccard similarity of ``percent`` or more."""
+    return (100 + percent) * overlap >= percent * both_sizes
+
+
+def bitmap_filter(words: int, percent: int) -> Callable[[Column, Column], Column]:
+    """``may_link`` for sketches (size, bitmap) in which each element of a set has flipped one of ``64 * words`` bits.
+
+    Two such bitmaps differ in no more bits than their sets differ in elements, which bounds the overlap from above
+    (Sandes, Teodoro and Melo, 2020).
+    """
+
+    def may_link(one: Column, other: Column) -> Column:
+        both_sizes = one["size"] + other["size"]
+        differing = sum(F.bit_count(one["bitmap"][n].bitwiseXOR(other["bitmap"][n])) for n in range(words))
+        return reaches(F.least(one["size"], other["size"], F.shiftright(both_sizes - differing, 1)), both_sizes, percent)
+
+    return may_link
+
 
+def _as_pairs(meetings: DataFrame, one: str, other: str) -> DataFrame:
+    return meetings.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
 
-def _tiled_candidates(probes: DataFrame, seats: DataFrame, may_link: MayLink) -> DataFrame:
-    """Cut each block, which has ``size`` seats, into tiles of about ``TILE_MEMBERS``, and send its probes to each."""
-    tiles = F.ceil(F.col("size") / TILE_MEMBERS)
-    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    probes = probes.withColumn("anchor", F.explode(F.expr("if(anchor, array(true, false), array(true))")))
-    seats = seats.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    return _candidates(probes, seats, ["block", "tile", "anchor"], may_link)
+
+def _tiled_candidates(seats: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
+    """The pairs from different trees, at least one of them ``probing``, that their sketches do not rule out.
+
+    Each block, of ``size`` seats, is cut into tiles of about ``TILE_MEMBERS``, and its probes visit every tile.
+    """
+    seats = keep(seats.select("block", "node", "anchor", "root", "size", "probing"))
+    seats = seats.join(comparison.sketches(seats), "node")
+    tiles, tile = F.ceil(F.col("size") / TILE_MEMBERS), ["block", "tile", "anchor"]
+    probes = (
+        seats.where("probing")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumn("anchor", F.explode(F.expr("if(anchor, array(true, false), array(true))")))
+        .select(*tile, F.struct("node", "root", "sketch").alias("probe"))
+    )
+    is_open = F.expr("probe.root != root AND (probe.node < node OR NOT probing)")
+    meetings = probes.join(seats.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)), tile)
+    return _as_pairs(meetings.where(is_open & comparison.may_link(F.col("probe.sketch"), F.col("sketch"))), "probe.node", "node")
 
 
-def connect(members: DataFrame, may_link: MayLink, verify: Verify, keep: Keep) -> DataFrame:
+def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
     """The forest (node, root) that all links within blocks would give, found with far fewer comparisons.
 
     First every member is compared with its block's leader, which joins a large group of copies in linear work. Then,
     in blocks that still span several trees, the members outside the largest tree are compared with all members of
     other trees. The only pairs never compared are those already connected, so the forest is exact.
     """
-    leaders = members.where("anchor").groupBy("block").agg(F.min(F.struct("rank", "node", "sketch")).alias("best"))
-    leaders = keep(leaders.selectExpr("block", "best.node", "best.node AS root", "best.sketch"))
-    tried = keep(_candidates(leaders, members.withColumn("root", F.col("node")), ["block"], may_link))
-    forest = union(verify(tried), keep)
+    best = F.expr("min(struct(NOT anchor, rank, node)).node AS leader")
+    leaders = keep(members.groupBy("block").agg(best, F.count("*").alias("size")))
+    followers = keep(members.join(leaders, "block").where("node != leader"))
+    forest = union(comparison.verify(keep(_as_pairs(followers, "leader", "node"))), keep)
 
-    placed = keep(find(members, forest))
+    placed = keep(find(followers.where("size > 2").select("block", "node", "anchor"), forest))
     unsettled = keep(
         placed.groupBy("block", "root")
         .count()
@@ -64,13 +88,12 @@ def connect(members: DataFrame, may_link: MayLink, verify: Verify, keep: Keep) -
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
         .where("largest.count < size")
     )
-    seats = placed.join(unsettled, "block")
-    rest = _tiled_candidates(seats.where("root != largest.root"), seats, may_link)
-    return union(keep(verify(keep(rest.join(tried, ["low", "high"], "left_anti")))), keep, forest)
+    seats = placed.join(unsettled, "block").withColumn("probing", F.expr("root != largest.root"))
+    return union(keep(comparison.verify(keep(_tiled_candidates(seats, comparison, keep)))), keep, forest)
 
 
-def all_links(members: DataFrame, may_link: MayLink, verify: Verify, keep: Keep) -> DataFrame:
+def all_links(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
     """Every link. A group of n near copies has up to n * (n - 1) / 2 of them; :func:`connect` avoids that."""
     sizes = keep(members.groupBy("block").agg(F.count("*").alias("size")))
-    seats = members.join(sizes, "block").withColumn("root", F.col("node"))
-    return verify(keep(_tiled_candidates(seats.where("anchor"), seats, may_link)))
+    seats = members.join(sizes, "block").withColumns({"root": F.col("node"), "probing": F.col("anchor")})
+    return comparison.verify(keep(_tiled_candidates(seats, comparison, keep)))
