@@ -8,6 +8,7 @@ each other, so there is no shuffle.
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -106,28 +107,36 @@ def _containers(page: Page) -> list[int]:
     return containers
 
 
-def _in_main_container(page: Page, roles: list[int], containers: list[int]) -> list[bool]:
-    """For each element, whether it lies in the container with the most running text directly in or just below it.
+def _main_container(page: Page, roles: list[int], containers: list[int]) -> int:
+    """The container with the most running text directly in or just below it; headlines and content markup weigh more.
 
-    Text in content markup and the headline weigh more. A container inside an ``article`` stands for that article.
+    One that is only a paragraph or section of a longer text stands for its parent, and one in an ``article`` for that.
     """
     elements = page.elements
-    scores = [0.0] * len(elements)
+    scores, own_tags = [0.0] * len(elements), defaultdict(list)
     for block in page.blocks:
         if roles[block.element] != _BOILERPLATE:
-            worth = _plain_length(block) * (4 if block.tag == "h1" else 1)
-            inner = containers[block.element]
+            inner, worth = containers[block.element], _plain_length(block) * (4 if block.tag == "h1" else 1)
+            own_tags[inner].append(block.tag)
             scores[inner] += worth
             if inner:
                 scores[containers[elements[inner].parent]] += worth / 2
     main = max(range(len(elements)), key=lambda n: (scores[n] * (10 if roles[n] == _CONTENT else 1), n))
-    around = main
+    around, parent = main, containers[elements[main].parent]
     while around and elements[around].tag != "article":
         around = elements[around].parent
-    inside = [False] * len(elements)
-    inside[around or main] = True
-    for number, element in enumerate(elements):
-        inside[number] |= inside[element.parent]
+    is_part = own_tags[main] == ["div"] or elements[main].tag == "section" and "h1" not in own_tags[main]
+    has_whole = roles[parent] == roles[main] and elements[parent].tag not in ("", "html", "body")
+    return around or (parent if is_part and has_whole else main)
+
+
+def _within(page: Page, container: int) -> list[bool]:
+    """For each element, whether it lies in the container or in a sibling of the same class, which continues it."""
+    main, inside = page.elements[container], [False] * len(page.elements)
+    kind = main.attributes.get("class")
+    for number, element in enumerate(page.elements):
+        continues = bool(kind) and element.parent == main.parent and element.attributes.get("class") == kind
+        inside[number] = number == container or continues or inside[element.parent]
     return inside
 
 
@@ -182,7 +191,7 @@ def _smoothness(page: Page, containers: list[int]) -> Iterator[tuple[int, int, i
 def main_text(markup: str | None) -> str:
     page = Page(markup or "")
     roles, containers = _markup_roles(page), _containers(page)
-    in_main = _in_main_container(page, roles, containers)
+    in_main = _within(page, _main_container(page, roles, containers))
     headline = _headline(page, roles, in_main)
     terminals = [
         round(_CAPACITY_UNITS * _log_odds(block, roles[block.element], in_main[block.element], number == headline))

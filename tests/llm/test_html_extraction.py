@@ -24,7 +24,8 @@ LAYOUTS = {
         <aside><p>{CHATTER}</p></aside><footer>{CHATTER}</footer>""",
     "class names": f"""<div class="cookie-banner">{CHATTER}</div><div class="with-sidebar"><div class="postBody">{BODY}
         <div class="share">Share this</div></div><div class="sideBar">{CHATTER}</div></div>""",
-    "no hints": f"""<div>{LINKS}</div><div>We use cookies.</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
+    "no hints": f"""<div>{LINKS}</div><div>We use cookies.</div>
+        <div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
         <div>{f"<div><b>Ann</b><p>{CHATTER}</p></div>" * 3}</div><div>&copy; 2020 Valley News</div>""",
     "tables": f"""<table><tr><td colspan=2>Valley News<tr><td>{LINKS}<td><h1>Flood</h1>{FIRST}<br><br>Yes.<br>{SECOND}
         <tr><td>All rights reserved</table>""",
@@ -32,8 +33,14 @@ LAYOUTS = {
     "boilerplate inside": f"""<article><header><h1>Flood</h1></header><div><p>{FIRST}<div class="ad">{CHATTER}</div>
         <p>Yes.<p hidden>No.<p style="display: none">No.</p><form><label>Mail</label><button>Go</button></form></div>
         <section><p>{SECOND}</section>{LINKS}</article>""",
-    "headline outside": f"<div><h1>Flood</h1><div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div></div><div>{LINKS}</div>",
-    "scripts": f"""<?xml?><!DOCTYPE html><HEAD><TITLE>T</TITLE><style>p{{}}</style><script src="a"/></HEAD><!-- <p>no</p> -->
+    "headline outside": f"""<div><h1>Flood</h1><div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div></div>
+        <div>{LINKS}</div>""",
+    "divs for paragraphs": f"""<div>{LINKS}</div><div><div><h1>Flood</h1></div><div>{FIRST}</div><div>Yes.</div>
+        <div><div>{SECOND}</div></div></div><div>Valley News</div>""",
+    "split by an advert": f"""<h1>Flood</h1><div class="x1"><p>{FIRST}</p><p>Yes.</p></div><div class="x2">Buy now</div>
+        <div class="x1"><div><p>{SECOND}</p></div></div>""",
+    "scripts": f"""<?xml?><!DOCTYPE html><HEAD><TITLE>T</TITLE><style>p{{}}</style><script src="a"/></HEAD>
+        <!-- <p>no</p> -->
         <div title="a > b">{BODY}<script>x = "</p><p>no"</script><svg><text>no</text></svg><noscript>no</noscript>""",
 }
 
@@ -44,7 +51,8 @@ def test_layouts(layout):
 
 
 def test_text_of_a_block():
-    markup = '<article><p> Fish &amp;\n\tchi<b>ps</b>&nbsp;&lt;b&gt; 1 < 2 &#233;&#x1F600; <a href="x">here</a> &amp;lt;'
+    markup = '<article><p> Fish &amp;\n\tchi<b>ps</b>&nbsp;&lt;b&gt; 1 < 2 &#233;&#x1F600;'
+    markup += ' <a href="x">here</a> &amp;lt;'
     assert main_text(markup) == "Fish & chips <b> 1 < 2 é😀 here &lt;"
 
 
