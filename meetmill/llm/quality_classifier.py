@@ -2,7 +2,7 @@
 
 A text is a bag of hashed terms, weighted by TF-IDF. A truncated singular value decomposition of the labelled texts
 gives the latent space. Their vectors are broadcast, every document is compared with all of them in blocks of exact
-cosine products, and the nearest vote with their similarity as weight. Scoring needs no shuffle.
+cosine products, and the nearest vote, weighted by similarity. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from meetmill.llm.batches import Words, hash_strings, scramble, split_words, text_slices
 from meetmill.llm.frames import broadcast_model
 
-# The columns of the term matrix: words, word shapes, and the distances at which words and word pairs come again.
-_WORD_TERMS, _SHAPE_TERMS, _DISTANCE_TERMS = 1536, 496, 8
-TERMS = _WORD_TERMS + _SHAPE_TERMS + 2 * _DISTANCE_TERMS
+# The columns of the term matrix: words, their shapes, their numbers of symbols,
+# and the distances at which words and word pairs come again.
+_WORD_TERMS, _SHAPE_TERMS, _SYMBOL_TERMS, _DISTANCE_TERMS = 1536, 493, 3, 8
+TERMS = _WORD_TERMS + _SHAPE_TERMS + _SYMBOL_TERMS + 2 * _DISTANCE_TERMS
 
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 _BLOCK_ROWS = 256
@@ -51,6 +52,7 @@ def _term_counts(words: Words) -> np.ndarray:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     shapes = shapes.dictionary_encode()
     shape = hash_strings(shapes.dictionary)[shapes.indices.to_numpy()]
+    symbols = pc.count_substring_regex(shapes.dictionary, "[^aA0]").to_numpy()[shapes.indices.to_numpy()]
     word = hash_strings(pc.utf8_lower(words.vocabulary))[words.codes]
     follows = np.diff(words.rows, prepend=-1) == 0
     pair = scramble(word) + np.roll(word, 1) * follows
@@ -62,6 +64,7 @@ def _term_counts(words: Words) -> np.ndarray:
     return np.hstack([
         count(word % _WORD_TERMS, _WORD_TERMS),
         count((shape % _SHAPE_TERMS)[words.codes], _SHAPE_TERMS),
+        count(np.minimum(symbols, _SYMBOL_TERMS - 1)[words.codes], _SYMBOL_TERMS),
         count(_recurrence(word, words.rows), _DISTANCE_TERMS),
         count(_recurrence(pair, words.rows), _DISTANCE_TERMS),
     ])
@@ -130,31 +133,32 @@ def train_quality_model(
     return QualityModel(projection, np.vstack([_embed(block, projection) for block in blocks]), known)
 
 
-def _vote(frequencies: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarray:
+def _vote(frequencies: np.ndarray, model: QualityModel, neighbours: int, sharpness: float) -> np.ndarray:
     scores = np.full(len(frequencies), 0.5)
     if len(model.labels):
         cosines = _embed(frequencies, model.projection) @ model.vectors.T
         last = max(len(model.labels) - neighbours, 0)
         needed = np.maximum(np.partition(cosines, last, axis=1)[:, last], np.float32(1 / _GRID**2))
         rows, voters = np.divmod(np.flatnonzero(cosines >= needed[:, None]), len(model.labels))
-        weights = cosines[rows, voters].astype(np.float64)
+        weights = cosines[rows, voters].astype(np.float64) ** sharpness
         total = np.bincount(rows, weights, len(scores))
         np.divide(np.bincount(rows, weights * model.labels[voters], len(scores)), total, out=scores, where=total > 0)
     return scores * frequencies.any(axis=1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7, sharpness: float = 8) -> DataFrame:
     """Add ``score``, the neighbours' weighted share of label 1, and ``predicted``: 1 from a score of 0.5 up, else 0.
 
-    Only the whole ``text`` is looked at. Examples that tie with the last neighbour all vote. A null or wordless text
-    scores 0; one that resembles no example scores 0.5, as does every text if there are no examples. Repeated rows
+    Only the whole ``text`` is looked at. A neighbour weighs its cosine to the power ``sharpness``, so that a few close
+    examples of a rare kind outvote distant ones; examples that tie with the last neighbour all vote. A null or wordless
+    text scores 0; one that resembles no example scores 0.5, as does every text if there are no examples. Repeated rows
     stay, and columns that already have these two names are replaced.
     """
     shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def vote(texts: pa.Array) -> pa.Array:
-        votes = [_vote(block, shared.value, neighbours) for block in _term_blocks(texts)]
+        votes = [_vote(block, shared.value, neighbours, sharpness) for block in _term_blocks(texts)]
         return pa.array(np.concatenate([np.zeros(0), *votes]))
 
     score = vote("text")

@@ -32,7 +32,7 @@ def test_held_out_texts_are_judged_by_their_exact_neighbours(spark, texts, model
     for row in score_quality(table(spark, list(enumerate(texts))[150:]), model).collect():
         cosines = model.vectors.astype(float) @ _embed(next(_term_blocks(pa.array([row["text"]]))), model.projection)[0]
         nearest = cosines >= np.sort(cosines)[-7]
-        assert row["score"] == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest]))
+        assert row["score"] == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest] ** 8))
         assert row["predicted"] == int(row["doc_id"] % 3 > 0)
 
 
