@@ -5,7 +5,7 @@ from above, and only pairs that pass are intersected as sorted arrays.
 
 A size band alone holds a fixed share of the corpus, so its tiles would grow with the square of it. Three steps that
 lose no link narrow the tiles first: equal sets are one node; a set with too many shingles of its own is left out; and
-a band is split by the rarest shingles, of which linked sets must share one (the prefix filter of Xiao and others, 2008).
+a band is split by the rarest shingles, of which linked sets must share one (prefix filtering; Xiao and others, 2008).
 """
 
 from typing import NamedTuple

@@ -40,7 +40,8 @@ def bitmap_filter(words: int, percent: int) -> Callable[[Column, Column], Column
     def may_link(one: Column, other: Column) -> Column:
         both_sizes = one["size"] + other["size"]
         differing = sum(F.bit_count(one["bitmap"][n].bitwiseXOR(other["bitmap"][n])) for n in range(words))
-        return reaches(F.least(one["size"], other["size"], F.shiftright(both_sizes - differing, 1)), both_sizes, percent)
+        bound = F.least(one["size"], other["size"], F.shiftright(both_sizes - differing, 1))
+        return reaches(bound, both_sizes, percent)
 
     return may_link
 
@@ -65,7 +66,8 @@ def _tiled_candidates(seats: DataFrame, comparison: Comparison, keep: Keep) -> D
     )
     is_open = F.expr("probe.root != root AND (probe.node < node OR NOT probing)")
     meetings = probes.join(seats.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)), tile)
-    return _as_pairs(meetings.where(is_open & comparison.may_link(F.col("probe.sketch"), F.col("sketch"))), "probe.node", "node")
+    possible = meetings.where(is_open & comparison.may_link(F.col("probe.sketch"), F.col("sketch")))
+    return _as_pairs(possible, "probe.node", "node")
 
 
 def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:

@@ -75,7 +75,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         sources.withColumn("cap", F.col("source_size") * recipe.max_epochs)
         .withColumn("per_weight", per_weight)
         .withColumn("per_weight", F.coalesce(F.max("per_weight").over(everything), F.lit(0.0)))
-        .selectExpr("key", "source_size", "least(per_weight * weight, cap) AS target", "per_weight * weight >= cap AS capped")
+        .withColumn("share", F.col("per_weight") * F.col("weight"))
+        .selectExpr("key", "source_size", "least(share, cap) AS target", "share >= cap AS capped")
     )
 
 
@@ -104,8 +105,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     """
     size, lot = F.size(words_of(F.col("text"))).cast("long"), F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     split, draw, quota = (unused_name(docs, name) for name in ("split", "draw", "quota"))
-    counts = docs.groupBy(_source_key().alias("key")).count()
-    splits = counts.select(F.struct("key", F.ceil(F.col("count") / shard_rows(docs.count())).alias("shards")).alias(split))
+    shard_count = F.ceil(F.count("*") / shard_rows(docs.count())).alias("shards")
+    splits = docs.groupBy(_source_key().alias("key")).agg(shard_count).select(F.struct("key", "shards").alias(split))
     dealt = (
         docs.withColumns({"size": size, draw: lot})
         .join(materialize(splits, "source-shards"), _source_key() == F.col(split)["key"])

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "x", "a\x00b c\u00a0d", "😀 É ß İ 漢字", "one two three four", "12 34 !!"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "x", "a\x00b c\u00a0d", "😀 É ß İ 漢字"]
+ODD_TEXTS += ["one two three four", "12 34 !!"]
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:

@@ -64,7 +64,7 @@ def test_bitmaps_never_understate_the_overlap(texts):
 
 def test_one_of_each_group_stays_among_odd_rows(spark):
     long_text = prose(random.Random(5), 200_000)
-    staying = [(1, long_text, 7), (3, "twice", 7), (3, "twice", 7), (3, "same id", None), (None, "no id", 7), (5, None, 7)]
+    staying = [(1, long_text, 7), *[(3, "twice", 7)] * 2, (3, "same id", None), (None, "no id", 7), (5, None, 7)]
     rows = [*staying, (2, f"{long_text} and more", 7), (4, "Twice", 7), (6, "same  id", 7)]
     assert_rows(drop_near_duplicates(table(spark, rows, "doc_id long, text string, component_id int")), staying)
 

@@ -18,13 +18,15 @@ def ngrams(text: str) -> list[str]:
 
 
 def test_posteriors_match_naive_bayes_without_hashing(spark):
-    training = [("en", "The cat, the hat"), ("en", "that"), ("fr", "le chat été"), ("fr", "12"), (None, "chat"), ("x", None)]
+    training = [("en", "The cat, the hat"), ("en", "that"), ("fr", "le chat été")]
+    training += [("fr", "12"), (None, "chat"), ("x", None)]
     space, texts = NgramSpace(bits=20), ["hat", "CHAT!", "é", "a", "t 1 e"]
     counts = {"en": Counter(ngrams(training[0][1]) + ngrams("that")), "fr": Counter(ngrams(training[2][1]))}
+    totals = {lang: found.total() + 0.1 * space.buckets for lang, found in counts.items()}
     model = train_language_model(table(spark, training, LABELLED), space)
     for row in identify_languages(table(spark, enumerate(texts)).coalesce(1), model).collect():
         joint = {
-            lang: prior * math.prod((counts[lang][g] + 0.1) / (counts[lang].total() + 0.1 * 2**20) for g in ngrams(row["text"]))
+            lang: prior * math.prod((counts[lang][g] + 0.1) / totals[lang] for g in ngrams(row["text"]))
             for lang, prior in [("en", 2), ("fr", 1)]
         }
         assert row["lang_pred"] == max(joint, key=joint.get)
@@ -34,7 +36,8 @@ def test_posteriors_match_naive_bayes_without_hashing(spark):
 def test_odd_rows_and_ties(spark):
     model = train_language_model(table(spark, [("b", "kalo"), ("a", "kalo")], LABELLED))
     texts = [None, "", " 12 ?! 😀", "漢字", "kalo", "kalo", prose(random.Random(13), 200_000)]
-    result = identify_languages(table(spark, [(None, text, "old") for text in texts], "doc_id long, text string, score string"), model)
+    docs = table(spark, [(None, text, "old") for text in texts], "doc_id long, text string, score string")
+    result = identify_languages(docs, model)
     assert_rows(result, [(None, text, *((0.0, "und") if n < 3 else (0.5, "a"))) for n, text in enumerate(texts)])
 
 

@@ -20,7 +20,8 @@ def test_apportionment_equals_handing_out_seats_one_by_one(spark):
             seats[max(range(len(votes)), key=lambda n: (Fraction(votes[n], 2 * seats[n] + 1), -n))] += 1
         claims += [(group, party, vote, house) for party, vote in enumerate([*votes, 0])]
         expected += [(group, party, won) for party, won in enumerate(seats)]
-    assert_rows(sainte_lague(table(spark, claims, "area int, party int, votes long, house long"), ["area"], "party"), expected)
+    claims = table(spark, claims, "area int, party int, votes long, house long")
+    assert_rows(sainte_lague(claims, ["area"], "party"), expected)
 
 
 def reshared_targets(sizes: Counter) -> dict:

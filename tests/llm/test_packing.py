@@ -52,14 +52,17 @@ def test_a_piece_goes_to_the_shortest_pack():
 def test_documents_come_back_out_of_their_sequences(spark, monkeypatch):
     monkeypatch.setattr("meetmill.llm.packing.shard_rows", lambda rows: 7)
     rng, tokenizer = random.Random(17), Tokenizer.from_file(tokenizer_file())
-    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(200)), "a " * 63, "a " * 64, prose(rng, 30_000)]
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(200))]
+    texts += ["a " * 63, "a " * 64, prose(rng, 30_000)]
     docs = table(spark, [(n, text, "old") for n, text in enumerate(texts)], "doc_id long, text string, length string")
     packed = pack(cut_into_pieces(docs, tokenizer_file(), 1, 64), 64)
     sequences, rebuilt = {row["sequence_id"]: row for row in build_sequences(packed, 64).collect()}, defaultdict(list)
     for piece in sorted(packed.collect()):
         assert piece["start"] == len(rebuilt[piece["doc_id"]])
-        rebuilt[piece["doc_id"]] += numbers(sequences[piece["sequence_id"]]["ids"])[piece["offset"] :][: piece["length"]]
-    assert list(rebuilt.values()) == [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+        ids = numbers(sequences[piece["sequence_id"]]["ids"])
+        rebuilt[piece["doc_id"]] += ids[piece["offset"] :][: piece["length"]]
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    assert list(rebuilt.values()) == expected
     assert sorted(sequences) == list(range(len(sequences)))
     assert sum(map(len, rebuilt.values())) > 0.99 * 64 * len(sequences)
     for row in sequences.values():
@@ -68,7 +71,7 @@ def test_documents_come_back_out_of_their_sequences(spark, monkeypatch):
 
 
 def test_repeated_rows_and_null_ids_get_places_of_their_own(spark):
-    packed = pack(cut_into_pieces(table(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "a")]), tokenizer_file(), 1, 4), 4)
+    packed = pack(cut_into_pieces(table(spark, [(1, "a"), (None, "a")] * 2), tokenizer_file(), 1, 4), 4)
     assert sorted(packed.select("sequence_id", "offset").collect()) == [(0, 0), (0, 2), (1, 0), (1, 2)]
 
 

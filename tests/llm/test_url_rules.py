@@ -27,8 +27,10 @@ def test_nested_rules_match_brute_force(spark, monkeypatch):
         return "".join(["/", *rng.choices(["a", "b", "/", "é", "\U0010ffff"], k=4)][: rng.randint(0, 5)])
 
     rules = [(host(["a", "ab", "a-b"]), path(), rng.choice(["allow", "block"])) for _ in range(150)]
-    urls = [f"https://{host(['a', 'A', 'ab', 'a-b', 'É', ''])}{path()}{rng.choice(['', '?a/b', '#/a'])}" for _ in range(900)]
-    urls += [None, "", "a.org/a", "://", "http://a.org:80/a", "x://a.org?u=y://b.com/", "http://a.net/", "http://a.org/\na"]
+    labels = ["a", "A", "ab", "a-b", "É", ""]
+    urls = [f"https://{host(labels)}{path()}{rng.choice(['', '?a/b', '#/a'])}" for _ in range(900)]
+    urls += [None, "", "a.org/a", "://", "http://a.org:80/a", "x://a.org?u=y://b.com/"]
+    urls += ["http://a.net/", "http://a.org/\na"]
     result = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, rules, RULES))
     expected = [(number, *brute_force(url, rules)) for number, url in enumerate(urls)]
     assert_rows(result.select("page_id", "host", "path", "rule", "verdict"), expected)
