@@ -4,6 +4,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +58,9 @@ def lines_of(text: Column) -> Column:
 
 
 def stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Without the ASCII white space around it. Trimming reads all of a text, so its two ends are looked at first."""
+    is_padded = reduce(or_, (text.startswith(space) | text.endswith(space) for space in WHITE_SPACE))
+    return F.when(is_padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,7 +82,7 @@ def shard_rows(total_rows: int) -> int:
 
 
 def with_columns_of(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows and texts that an operator leaves, with just the columns of ``docs``, whatever else it adds or replaces."""
+    """The rows and texts that an operator leaves, with just the columns of ``docs``, whatever else it adds."""
     read = [name for name in ("doc_id", "source", "text") if name in docs.columns]
     working = [name if name in read else f"carried_{number}" for number, name in enumerate(docs.columns)]
     return operator(docs.toDF(*working)).select(*working).toDF(*docs.columns)

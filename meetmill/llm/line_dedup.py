@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import let, lines_of, steps, stripped, unused_name
-from meetmill.llm.linking import Comparison, bitmap_filter, connect
+from meetmill.llm.linking import Comparison, bitmap_filter, connect, reaches
 from meetmill.llm.union_find import find
 from meetmill.session import Keep, materialize
 
 # In UTF-32 a shingle is found by its offset; in UTF-8 it would take a scan from the start of the line.
 _CHARSET, _CHARACTER_BYTES = "UTF-32", 4
-# Shingles are hashed sixteen to a row, which shares the cost of a row among them.
-_HASHES = [f"hash_{step}" for step in range(16)]
+# Signatures take 32 shingles to a row, which shares the cost of a row among them.
+_HASHES = [f"hash_{step}" for step in range(32)]
 _BITMAP_WORDS = 32
 
 
@@ -35,43 +35,38 @@ class LineMatch(NamedTuple):
     band_rows: int = 4
     recall: float = 0.99
 
+    @property
+    def shingle_bytes(self) -> int:
+        return self.shingle_chars * _CHARACTER_BYTES
+
     @property
     def bands(self) -> int:
         missed = 1 - (self.percent / 100) ** self.band_rows
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
 
-def _shingle_rows(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Replace ``line`` by the hashes of its shingles, in rows of ``_HASHES``; the last row is filled with repeats.
+def _last_offset(encoded: Column, match: LineMatch) -> Column:
+    """Where the last shingle starts. A line shorter than a shingle is its own only shingle."""
+    return F.greatest(F.length(encoded) - match.shingle_bytes, F.lit(0)) + 1
 
-    A line shorter than a shingle is its own only shingle.
-    """
-    keys, width = [name for name in lines.columns if name != "line"], match.shingle_chars * _CHARACTER_BYTES
-    hashes = (
-        f"xxhash64(substring(encoded, least(start + {step * _CHARACTER_BYTES}, last), {width})) AS {name}"
-        for step, name in enumerate(_HASHES)
-    )
-    return (
-        lines.select(*keys, F.encode("line", _CHARSET).alias("encoded"))
-        .withColumn("last", F.greatest(F.length("encoded") - width, F.lit(0)) + 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(len(_HASHES) * _CHARACTER_BYTES))))
-        .selectExpr(*keys, *hashes)
-    )
 
+def _shingle_set(line: Column, match: LineMatch) -> Column:
+    """The distinct shingles of a line, as 64-bit hashes."""
+
+    def hashes(encoded: Column) -> Column:
+        offsets = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(_CHARACTER_BYTES))
+        return F.transform(offsets, lambda offset: F.xxhash64(F.substring(encoded, offset, match.shingle_bytes)))
 
-def _shingle_list(condition: str = "true") -> Column:
-    """An aggregate that puts the shingle rows of one line together again."""
-    return F.expr(f"flatten(collect_list(array({', '.join(_HASHES)})) FILTER (WHERE {condition}))")
+    return F.array_distinct(let(F.encode(line, _CHARSET), hashes))
 
 
 def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
     """For each (node, line), the size of its shingle set and a bitmap in which each shingle has flipped one bit."""
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_BITMAP_WORDS))
     return (
-        _shingle_rows(lines.select("node", "line").repartition("node"), match)
-        .groupBy("node")
-        .agg(F.explode(F.array_distinct(_shingle_list())).alias("shingle"))
-        .groupBy("node", F.expr(f"pmod(shingle >> 6, {_BITMAP_WORDS}) AS word"))
+        lines.select("node", _shingle_set(F.col("line"), match).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("node", F.expr(f"shingle >> 6 & {_BITMAP_WORDS - 1} AS word"))
         .agg(F.expr("bit_xor(1L << int(shingle & 63)) AS bits"), F.count("*").alias("shingles"))
         .groupBy("node")
         .agg(F.expr(f"struct(sum(shingles) AS size, array({words}) AS bitmap) AS sketch"))
@@ -79,18 +74,16 @@ def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs whose exact Jaccard similarity is enough. Texts are shuffled by pair, so shingles need not be."""
-    sides = (
+    """The pairs whose exact Jaccard similarity is enough."""
+
+    def is_enough(sets: Column) -> Column:
+        overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        return reaches(overlap, F.size(sets[0]).cast("long") + F.size(sets[1]), match.percent)
+
+    return (
         pairs.join(lines.selectExpr("node AS low", "line AS one"), "low")
         .join(lines.selectExpr("node AS high", "line AS other"), "high")
-        .repartition("low", "high")
-        .selectExpr("low", "high", "posexplode(array(one, other)) AS (side, line)")
-    )
-    return (
-        _shingle_rows(sides, match)
-        .groupBy("low", "high")
-        .agg(_shingle_list("side = 0").alias("one"), _shingle_list("side = 1").alias("other"))
-        .where(f"100L * size(array_intersect(one, other)) >= {match.percent}L * size(array_union(one, other))")
+        .where(let(F.transform(F.array("one", "other"), lambda line: _shingle_set(line, match)), is_enough))
         .select("low", "high")
     )
 
@@ -114,7 +107,17 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Replace each line by its band keys. Rows are already grouped by digest, so this adds no shuffle."""
-    keys, hashed = [name for name in lines.columns if name != "line"], _shingle_rows(lines, match)
+    keys = [name for name in lines.columns if name != "line"]
+    hashes = (
+        f"xxhash64(substring(encoded, least(start + {step * _CHARACTER_BYTES}, last), {match.shingle_bytes})) AS {name}"
+        for step, name in enumerate(_HASHES)
+    )
+    hashed = (
+        lines.select(*keys, F.encode("line", _CHARSET).alias("encoded"))
+        .withColumn("last", _last_offset(F.col("encoded"), match))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(len(_HASHES) * _CHARACTER_BYTES))))
+        .selectExpr(*keys, *hashes)
+    )
     # Each permutation flips a fixed random choice of the hash's bits. Its top bits are its own number,
     # so that no two permutations favour the same shingles, least of all two of one band.
     noise, count = random.Random(0), match.bands * match.band_rows
@@ -127,9 +130,8 @@ def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
     return (
         hashed.groupBy(*keys)
         .agg(F.expr(f"array({', '.join(bands)})").alias("bands"))
-        .selectExpr(
-            "monotonically_increasing_id() AS node", "struct(doc_id, text_hash) AS document", "position", "copies", "bands"
-        )
+        .withColumn("node", F.monotonically_increasing_id())
+        .selectExpr("node", "struct(doc_id, text_hash) AS document", "position", "copies", "bands")
     )
 
 

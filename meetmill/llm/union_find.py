@@ -21,18 +21,24 @@ def _compress(forest: DataFrame, keep: Keep) -> DataFrame:
             return forest
 
 
+def _trees(links: DataFrame, keep: Keep) -> DataFrame | None:
+    """Every node hooks itself under the smallest node that it is linked to; links between the trees are merged next."""
+    if links.isEmpty():
+        return None
+    hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+    return union(links, keep, _compress(keep(hooks), keep))
+
+
 def union(links: DataFrame, keep: Keep, forest: DataFrame | None = None) -> DataFrame:
     """Merge the trees at the two ends of every link (low, high); each tree's root is its smallest node.
 
-    In a pass, every root hooks itself under the smallest root that it is linked to. The number of linked trees halves
-    at least every second pass. All steps are joins and partial aggregates, so no tree is ever gathered in one place.
+    The number of linked trees halves at least every second pass, and each pass sees only the links that are left
+    between them. All steps are joins and partial aggregates, so no tree is ever gathered in one place.
     """
-    while True:
-        if forest is not None:
-            links = find(find(links, forest, "low", "low"), forest, "high", "high").where("low != high")
-            links = links.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
-        links = keep(links)
-        hooks = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
-        if links.isEmpty():
-            return hooks if forest is None else forest
-        forest = _compress(keep(hooks if forest is None else forest.unionByName(hooks)), keep)
+    if forest is None:
+        links = keep(links.select("low", "high"))
+        forest = _trees(links, keep)
+        return links.toDF("node", "root") if forest is None else forest
+    ends = find(find(links, forest, "low", "low"), forest, "high", "high").where("low != high")
+    above = _trees(keep(ends.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()), keep)
+    return forest if above is None else keep(find(forest, above, "root").unionByName(above).select("node", "root"))
