@@ -78,7 +78,7 @@ def test_several_topics_are_found_in_reviewed_calls(spark, data_dir):
     found = wanted = right = 0
     for row in summarized(reviews.where(F.col("call_date") < CUTOFF), reviews.where(F.col("call_date") >= CUTOFF)):
         if row["text"] and row["summary_data"] and row["summary_data"]["topics"]:
-            ours, theirs = ({topic["title"] for topic in side["topics"] if topic} for side in (row, row["summary_data"]))
+            ours, theirs = ({t["title"] for t in side["topics"] if t} for side in (row, row["summary_data"]))
             found, wanted, right = found + len(ours), wanted + len(theirs), right + len(ours & theirs)
     assert right > 0.7 * found and right > 0.7 * wanted
 
@@ -103,7 +103,8 @@ def test_rare_topics_and_rare_words_count(spark):
 
 def test_a_word_beyond_the_commonest_forty_thousand_decides_a_topic(spark):
     filler = " ".join(f"w{number}" for number in range(40_000))
-    examples = spark.createDataFrame([(f"{filler} zebra", "A"), (f"{filler} zepelim", "B")], "text string, label string")
+    rows = [(f"{filler} zebra", "A"), (f"{filler} zepelim", "B")]
+    examples = spark.createDataFrame(rows, "text string, label string")
     tagged = TopicModel.train(examples).predict(spark.sql("VALUES ('zebra'), ('zepelim') AS texts(text)"))
     assert_rows(tagged, [("zebra", "A"), ("zepelim", "B")])
 

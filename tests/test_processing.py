@@ -86,8 +86,8 @@ def test_texts_are_those_of_the_latest_page_and_transcription(spark, awkward_dir
     report = dict(transcripts.speaker_reports(heard).select("transcription_id", "report").collect())
     card = dict(pages.summary_cards(pages.page_metadata(saved)).select("page_id", "card").collect())
     quoted = dict(cues.cue_transcripts(saved).select("page_id", "body").collect())
-    expected = []
-    for call_id, has_document in outcomes.where("outcome = 'processed'").select("call_id", "document_written").collect():
+    expected, processed = [], outcomes.where("outcome = 'processed'")
+    for call_id, has_document in processed.select("call_id", "document_written").collect():
         page_id, speech = latest_page[call_id], latest_speech[call_id]
         from_page = (card.get(page_id), quoted.get(page_id) if has_document else None)
         expected.append((call_id, page_id, speech, transcript[speech], report[speech], *from_page))

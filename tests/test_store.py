@@ -129,7 +129,8 @@ def test_deleting_an_unknown_id_leaves_its_orphans(spark, tmp_path):
 
 
 def test_a_reopened_store_keeps_its_stemmed_index_current(spark, tmp_path, capsys):
-    analyzer, initial = Stemming(("vamos",)), call_tables(spark, stored_calls=[call(1, "negociei"), call(2, "negociam")])
+    analyzer = Stemming(("vamos",))
+    initial = call_tables(spark, stored_calls=[call(1, "negociei"), call(2, "negociam")])
     CallStore(spark, str(tmp_path), initial).build_index(analyzer)
     store = CallStore(spark, str(tmp_path))
     load(store, document(2), document(3, transcript_text="vamos negociar", date_formatted="2025-01-01"))
@@ -145,7 +146,7 @@ def test_a_reopened_store_keeps_its_stemmed_index_current(spark, tmp_path, capsy
 def test_a_transcript_of_21_million_characters_is_loaded_and_indexed(spark, tmp_path):
     head, tail = document(1, transcript_text="começo | fim").split("|")
     body = F.concat(F.lit(head), F.repeat(F.lit("."), (F.col("id") + 21_000_000).cast("int")), F.lit(tail))
-    delivery = spark.range(1).select(F.col("id").alias("load_seq"), F.lit("long").alias("file_name"), body.alias("body"))
+    delivery = spark.range(1).withColumn("body", body).selectExpr("id AS load_seq", "'long' AS file_name", "body")
     store = CallStore(spark, str(tmp_path))
     assert import_documents(store, delivery, NOW).imported == 1
     store.build_index()
