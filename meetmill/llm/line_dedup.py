@@ -7,6 +7,7 @@ component only the first line of the corpus stays.
 
 import math
 import random
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +106,23 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _band_keys(match: LineMatch) -> Iterator[str]:
+    """For each band, an aggregate over rows of ``_HASHES`` that hashes its minima together.
+
+    A permutation flips fixed random bits in one half of a shingle's hash, so it favours the hashes nearest to its mask.
+    Every three bands interleave their masks in a stretch of their own. The rows of a band then pick different shingles,
+    yet in a short line no single shingle is picked by all bands, where an edit would spoil them all.
+    """
+    noise, stretch = random.Random(0), 3 * match.band_rows
+    spacing = 2**32 // (stretch * math.ceil(match.bands / 3))
+    for band in range(match.bands):
+        halves = [f"int(shiftright(shiftleft({name}, {band % 2 * 32}), 32))" for name in _HASHES]
+        places = range(band // 3 * stretch + band % 3, (band // 3 + 1) * stretch, 3)
+        masks = [place * spacing + noise.randrange(spacing) - 2**31 for place in places]
+        minima = (f"min(least({', '.join(f'{half} ^ ({mask})' for half in halves)}))" for mask in masks)
+        yield f"xxhash64({', '.join(minima)})"
+
+
 def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Replace each line by its band keys. Rows are already grouped by digest, so this adds no shuffle."""
     keys = [name for name in lines.columns if name != "line"]
@@ -118,18 +136,9 @@ def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(len(_HASHES) * _CHARACTER_BYTES))))
         .selectExpr(*keys, *hashes)
     )
-    # Each permutation flips a fixed random choice of the hash's bits. Its top bits are its own number,
-    # so that no two permutations favour the same shingles, least of all two of one band.
-    noise, count = random.Random(0), match.bands * match.band_rows
-
-    def minimum(number: int) -> str:
-        mask = number * 2**64 // count + noise.randrange(2**64 // count) - 2**63
-        return f"min(least({', '.join(f'{name} ^ ({mask}L)' for name in _HASHES)}))"
-
-    bands = [f"xxhash64({', '.join(map(minimum, range(band, count, match.bands)))})" for band in range(match.bands)]
     return (
         hashed.groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(bands)})").alias("bands"))
+        .agg(F.expr(f"array({', '.join(_band_keys(match))})").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
         .selectExpr("node", "struct(doc_id, text_hash) AS document", "position", "copies", "bands")
     )

@@ -1,4 +1,5 @@
 import random
+import string
 
 from meetmill.llm.line_dedup import LineMatch, remove_repeated_lines
 from tests.llm.corpora import assert_no_python, components, edited, prose, table
@@ -27,6 +28,15 @@ def test_matches_brute_force(spark):
     assert_no_python(result)
 
 
+def test_pairs_just_at_the_threshold_are_found_whatever_their_length(spark):
+    rng, texts = random.Random(19), []
+    for shingles in (10, 40, 400):
+        lines = ["".join(rng.choices(string.ascii_letters, k=shingles + 7)) for _ in range(700)]
+        texts.append("\n".join(lines + [line[: -shingles // 5] for line in lines]))
+    for row in remove_repeated_lines(table(spark, enumerate(texts))).collect():
+        assert 0.98 * 700 <= row["lines_removed"] <= 700
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(3), 40_000)
     rows = [
