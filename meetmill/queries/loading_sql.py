@@ -212,6 +212,42 @@ FROM (
 
 PROCESS_CALL_BATCH = f"SELECT call_id, outcome, error, document_written, loaded FROM ({_OUTCOMES})"
 
+PROCESS_CALLS_WITH_SUMMARIES = f"""
+WITH written AS (
+    SELECT call_id, loaded, {integer_id("o.id")} AS number, o.title, summary_data AS s
+    FROM ({_OUTCOMES}) o LEFT JOIN stored_calls c ON c.id::VARCHAR = o.id WHERE document_written
+),
+winners AS (SELECT number, s AS w FROM written WHERE loaded QUALIFY call_id = max(call_id) OVER (PARTITION BY number))
+SELECT call_id, loaded, s IS NOT NULL AS supplied,
+       if(supplied, s.purpose, 'Demo e apresentação do ' || coalesce(title, 'produto')) AS purpose,
+       coalesce(s.key_takeaways, []) AS key_takeaways, coalesce([t.title FOR t IN s.topics], []) AS topic_titles,
+       coalesce(s.next_steps, []) AS next_steps,
+       coalesce(list_sum([len(t.points) FOR t IN s.topics]), 0)::BIGINT AS point_count,
+       if(loaded, coalesce(list_count([t.title FOR t IN w.topics]), 0), NULL) AS topic_rows,
+       if(loaded, coalesce(list_count(w.key_takeaways), 0), NULL) AS takeaway_rows,
+       if(loaded, coalesce(list_count(w.next_steps), 0), NULL) AS next_step_rows
+FROM written LEFT JOIN winners USING (number)"""
+
+RECOVER_UNLOADED_CALLS = f"""
+WITH judged AS MATERIALIZED (
+    SELECT call_id, title, date_formatted, participant_names, {integer_id("id")} AS number,
+           CASE WHEN status IS NULL THEN NULL WHEN number IS NULL THEN 'bad_id' WHEN url IS NULL THEN 'no_url'
+                WHEN title IS NULL THEN 'no_title' WHEN date_formatted = '' THEN 'bad_date' END AS reason,
+           CASE WHEN status IS NULL THEN 'no_document' WHEN reason IS NOT NULL THEN 'rejected' END AS failure
+    FROM (
+        SELECT call_id FROM progress_log WHERE outcome = 'processed' EXCEPT SELECT id::VARCHAR FROM stored_calls
+    ) LEFT JOIN ({ASSEMBLE_CALL_DOCUMENTS}) USING (call_id)
+),
+calls_after AS (
+    SELECT id, title, call_date, participant_count, 'already_stored' AS origin FROM stored_calls
+    UNION ALL
+    SELECT number, title, try_cast(date_formatted AS DATE), len(participant_names)::INT, 'loaded'
+    FROM judged WHERE failure IS NULL AND number NOT IN (SELECT id FROM stored_calls)
+    QUALIFY call_id = max(call_id) OVER (PARTITION BY number)
+)
+SELECT call_id, coalesce(failure, origin) AS outcome, reason, id, c.title, call_date, participant_count
+FROM judged LEFT JOIN calls_after c ON c.id = number AND failure IS NULL"""
+
 # The report is stated once; here it reads tables of the same names that hold the state after the run.
 PROCESS_CALLS_AND_REPORT = f"""
 WITH written AS MATERIALIZED (
