@@ -48,13 +48,12 @@ class CallStore(VersionedFolder):
 
     @property
     def has_index(self) -> bool:
-        return bool(self.paths(SEARCH_INDEX))
+        return bool(self.paths(INDEX_ANALYZER))
 
     @property
     def analyzer(self) -> Analyzer:
         """The stop words and word forms that the index was built with."""
-        saved = self.paths(INDEX_ANALYZER) and self.read(INDEX_ANALYZER).first()
-        return analyzer_from(saved["description"]) if saved else DEFAULT_ANALYZER
+        return analyzer_from(self.read(INDEX_ANALYZER).first()["description"]) if self.has_index else DEFAULT_ANALYZER
 
     def tables(self) -> CallTables:
         return self._initial if self._initial and not self.exists else CallTables.from_names(self.read)

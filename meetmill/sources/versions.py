@@ -28,7 +28,7 @@ class Dataset:
 
     A change replaces all rows of the ``key`` values in it, or of those in the same change of the ``parent``
     dataset. Without a key, it can only be written whole. ``arrange`` orders the rows of every write and adds the
-    column ``partition_by``, if there is one.
+    integer column ``partition_by``, if there is one.
     """
 
     schema: StructType
@@ -109,13 +109,15 @@ class VersionedFolder:
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         dataset, base = self._datasets[name], f"{self.root}/{name}"
-
-        def load(paths: list[str], **options: str) -> DataFrame:
-            return self.spark.read.load(paths, dataset.file_format, dataset.schema, **options, **JSON_OPTIONS)
-
-        if dataset.partition_by:
-            return union_all(load([f"{base}/{f}"]).withColumn("version", F.lit(_version_of(f))) for f in folders)
-        return load([f"{base}/{folder}" for folder in folders], basePath=base)
+        load = partial(self.spark.read.load, format=dataset.file_format, **JSON_OPTIONS)
+        if not dataset.partition_by:
+            return load([f"{base}/{folder}" for folder in folders], schema=dataset.schema, basePath=base)
+        # The column is declared because a write without rows leaves no partition to discover it from.
+        schema = StructType(list(dataset.schema)).add(dataset.partition_by, "integer")
+        return union_all(
+            load(f"{base}/{folder}", schema=schema).withColumn("version", F.lit(_version_of(folder)))
+            for folder in folders
+        )
 
     def write(
         self,

@@ -121,6 +121,16 @@ def test_the_index_follows_imports_and_deletions(spark, awkward_dir, tmp_path):
     assert_rows(maintenance.delete_calls(store, ids), [])
 
 
+def test_an_index_may_start_empty_and_a_load_may_add_nothing_to_it(spark, tmp_path):
+    store = CallStore(spark, str(tmp_path))
+    store.build_index()
+    load(store, document(1))
+    load(store, document("abc"))
+    assert_rows(search_store(store, "piloto").select("id"), [(1,)])
+    store.fold()
+    assert_rows(search_store(store, "piloto").select("id"), [(1,)])
+
+
 def test_deleting_an_unknown_id_leaves_its_orphans(spark, tmp_path):
     tables = call_tables(spark, stored_calls=[call(1)], call_participants=[*seats(1, "Ana"), *seats(2, "Bia")])
     store = CallStore(spark, str(tmp_path), tables)
