@@ -23,6 +23,7 @@ _WORD_TERMS, _SHAPE_TERMS, _SYMBOL_TERMS, _DISTANCE_TERMS = 1536, 493, 3, 8
 TERMS = _WORD_TERMS + _SHAPE_TERMS + _SYMBOL_TERMS + 2 * _DISTANCE_TERMS
 
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
+_SPARSE_ENTRY = np.dtype([("term", "<u2"), ("frequency", "<f4")])
 _BLOCK_ROWS = 256
 # Coordinates are multiples of 1/2048. Their products then add up without rounding in single precision,
 # so a text's score does not depend on the block that it is in.
@@ -85,12 +86,33 @@ def _embed(frequencies: np.ndarray, projection: np.ndarray) -> np.ndarray:
     return (np.rint(_unit(frequencies @ projection) * _GRID) / _GRID).astype(np.float32)
 
 
-def _leading_directions(matrix: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The first right singular vectors, by randomised subspace iteration (Halko, Martinsson and Tropp, 2011)."""
-    basis = np.random.default_rng(seed).standard_normal((matrix.shape[1], 2 * count), np.float32)
-    for _ in range(4):
-        basis = np.linalg.qr(matrix.T @ (matrix @ basis)).Q
-    return basis @ np.linalg.svd(matrix @ basis, full_matrices=False).Vh[:count].T
+def _sparse(frequencies: np.ndarray) -> bytes:
+    terms = np.flatnonzero(frequencies)
+    return np.rec.fromarrays([terms, frequencies[terms]], dtype=_SPARSE_ENTRY).tobytes()
+
+
+def _dense_blocks(examples: list[np.ndarray]) -> Iterator[np.ndarray]:
+    for first in range(0, len(examples), _BLOCK_ROWS):
+        some = examples[first : first + _BLOCK_ROWS]
+        block = np.zeros((len(some), TERMS), np.float32)
+        for row, entries in zip(block, some):
+            row[entries["term"]] = entries["frequency"]
+        yield block
+
+
+def _fit_projection(examples: list[np.ndarray], dimensions: int, seed: int) -> np.ndarray:
+    """The first right singular vectors of the examples' TF-IDF matrix, each scaled by the terms' IDF.
+
+    Randomised subspace iteration (Halko, Martinsson and Tropp, 2011) needs only one dense block of rows at a time.
+    """
+    holders = sum(np.count_nonzero(block, axis=0) for block in _dense_blocks(examples))
+    idf = (1 + np.log((1 + len(examples)) / (1 + holders))).astype(np.float32)
+    image = np.random.default_rng(seed).standard_normal((TERMS, 2 * dimensions), np.float32)
+    for _ in range(5):
+        basis = np.linalg.qr(image).Q
+        image = sum(rows.T @ (rows @ basis) for rows in (_unit(block * idf) for block in _dense_blocks(examples)))
+    strongest = np.linalg.eigh(basis.T @ image).eigenvectors[:, -dimensions:]
+    return (idf[:, None] * (basis @ strongest)).astype(np.float64)
 
 
 def train_quality_model(
@@ -113,7 +135,7 @@ def train_quality_model(
 
     @F.arrow_udf("binary")
     def frequencies_of(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for block in _term_blocks(texts) for row in block], pa.binary())
+        return pa.array([_sparse(row) for block in _term_blocks(texts) for row in block], pa.binary())
 
     examples = (
         docs.select("doc_id", "text")
@@ -122,15 +144,13 @@ def train_quality_model(
         .agg(F.max("text").alias("text"))
         .select("doc_id", "label", frequencies_of("text").alias("frequencies"))
     )
-    found = sorted((doc_id, label, np.frombuffer(row, np.float32)) for doc_id, label, row in examples.collect())
-    found = [(label, row) for _, label, row in found if row.any()]
+    found = [example for example in sorted(examples.collect()) if example["frequencies"]]
     if not found:
         return QualityModel(np.zeros((TERMS, 0)), np.zeros((0, 0), np.float32), np.zeros(0))
-    known, frequencies = np.array([label for label, _ in found]), np.stack([row for _, row in found])
-    idf = (1 + np.log((1 + len(known)) / (1 + np.count_nonzero(frequencies, axis=0)))).astype(np.float32)
-    projection = (idf[:, None] * _leading_directions(_unit(frequencies * idf), dimensions, seed)).astype(np.float64)
-    blocks = np.split(frequencies, range(_BLOCK_ROWS, len(known), _BLOCK_ROWS))
-    return QualityModel(projection, np.vstack([_embed(block, projection) for block in blocks]), known)
+    entries = [np.frombuffer(example["frequencies"], _SPARSE_ENTRY) for example in found]
+    projection = _fit_projection(entries, dimensions, seed)
+    vectors = np.vstack([_embed(block, projection) for block in _dense_blocks(entries)])
+    return QualityModel(projection, vectors, np.array([example["label"] for example in found]))
 
 
 def _vote(frequencies: np.ndarray, model: QualityModel, neighbours: int, sharpness: float) -> np.ndarray:
