@@ -12,7 +12,7 @@ from meetmill.llm.line_dedup import remove_repeated_lines
 from meetmill.llm.mixing import cycled_weights, plan_mix
 from meetmill.llm.packing import pack
 from meetmill.llm.quality_classifier import score_quality, train_quality_model
-from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios, mark_trusted
 from meetmill.llm.tokenizing import cut_into_pieces
 from meetmill.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from meetmill.sources.parquet import table_path
@@ -94,7 +94,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document under the quality rules, with the documents that are labelled good as the trusted texts."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
-    judged = apply_quality_rules(docs, fit_log_ratios(docs.join(good, "doc_id", "left"), F.col("quality") == 1))
+    marked = mark_trusted(docs, read_corpus_table(spark, data_dir, "labels").where("quality = 1"))
+    judged = apply_quality_rules(docs, fit_log_ratios(marked, F.col("trusted")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
