@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from meetmill.session import Keep, scratch_tables, session_settings
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 _STEP_SETTINGS = {
     # Once a step's result is a table, nothing reads its shuffle files again.
@@ -50,7 +49,10 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 
 def words_of(text: Column) -> Column:
     """The runs between ASCII white space; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    # Plain replacing and splitting are several times faster than a pattern.
+    for space in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
 def lines_of(text: Column) -> Column:
