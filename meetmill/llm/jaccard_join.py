@@ -91,21 +91,19 @@ def _block_members(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
 
 
 def _comparison(sets: DataFrame, percent: int) -> Comparison:
-    may_link = bitmap_filter(BITMAP_WORDS, percent)
     # Marked as non-deterministic so that the filter on it does not compute it a second time.
     overlap = F.arrow_udf(overlaps, "long").asNondeterministic()
 
     def verify(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(sets.selectExpr("node AS low", "sketch AS low_sketch", "shingles AS one"), "low")
-            .join(sets.selectExpr("node AS high", "sketch", "shingles AS other"), "high")
-            .where(may_link(F.col("low_sketch"), F.col("sketch")))
-            .withColumns({"overlap": overlap("one", "other"), "both_sizes": F.expr("low_sketch.size + sketch.size")})
+            pairs.join(sets.selectExpr("node AS low", "shingles AS one"), "low")
+            .join(sets.selectExpr("node AS high", "shingles AS other"), "high")
+            .withColumns({"overlap": overlap("one", "other"), "both_sizes": F.expr("bigint(size(one)) + size(other)")})
             .where(reaches(F.col("overlap"), F.col("both_sizes"), percent))
             .selectExpr("low", "high", "overlap / (both_sizes - overlap) AS jaccard")
         )
 
-    return Comparison(lambda nodes: sets.select("node", "sketch"), may_link, verify)
+    return Comparison(sets.select("node", "sketch"), bitmap_filter(BITMAP_WORDS, percent), verify)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

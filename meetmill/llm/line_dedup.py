@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import let, lines_of, steps, stripped, unused_name
-from meetmill.llm.linking import Comparison, bitmap_filter, connect, reaches
+from meetmill.llm.linking import Comparison, bitmap_filter, connect
 from meetmill.llm.union_find import find
+from meetmill.operators.common import once, union_all
 from meetmill.session import Keep, materialize
 
 # In UTF-32 a shingle is found by its offset; in UTF-8 it would take a scan from the start of the line.
 _CHARSET, _CHARACTER_BYTES = "UTF-32", 4
 # Signatures take 32 shingles to a row, which shares the cost of a row among them.
 _HASHES = [f"hash_{step}" for step in range(32)]
-_BITMAP_WORDS = 32
+# A bitmap costs about as much as one exact comparison, so it pays for the lines in buckets of this many or more.
+_CROWD, _BITMAP_WORDS = 6, 32
 
 
 class LineMatch(NamedTuple):
@@ -51,21 +53,21 @@ def _last_offset(encoded: Column, match: LineMatch) -> Column:
     return F.greatest(F.length(encoded) - match.shingle_bytes, F.lit(0)) + 1
 
 
-def _shingle_set(line: Column, match: LineMatch) -> Column:
-    """The distinct shingles of a line, as 64-bit hashes."""
+def _shingles(line: Column, match: LineMatch) -> Column:
+    """The shingles of a line, as 64-bit hashes."""
 
     def hashes(encoded: Column) -> Column:
         offsets = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(_CHARACTER_BYTES))
         return F.transform(offsets, lambda offset: F.xxhash64(F.substring(encoded, offset, match.shingle_bytes)))
 
-    return F.array_distinct(let(F.encode(line, _CHARSET), hashes))
+    return let(F.encode(line, _CHARSET), hashes)
 
 
 def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
     """For each (node, line), the size of its shingle set and a bitmap in which each shingle has flipped one bit."""
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_BITMAP_WORDS))
     return (
-        lines.select("node", _shingle_set(F.col("line"), match).alias("shingles"))
+        lines.select("node", F.array_distinct(_shingles(F.col("line"), match)).alias("shingles"))
         .select("node", F.explode_outer("shingles").alias("shingle"))
         .groupBy("node", F.expr(f"shingle >> 6 & {_BITMAP_WORDS - 1} AS word"))
         .agg(F.expr("bit_xor(1L << int(shingle & 63)) AS bits"), F.count("*").alias("shingles"))
@@ -76,15 +78,11 @@ def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 def _matching(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
     """The pairs whose exact Jaccard similarity is enough."""
-
-    def is_enough(sets: Column) -> Column:
-        overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return reaches(overlap, F.size(sets[0]).cast("long") + F.size(sets[1]), match.percent)
-
     return (
         pairs.join(lines.selectExpr("node AS low", "line AS one"), "low")
         .join(lines.selectExpr("node AS high", "line AS other"), "high")
-        .where(let(F.transform(F.array("one", "other"), lambda line: _shingle_set(line, match)), is_enough))
+        .select("low", "high", once(F.array(*(_shingles(F.col(side), match) for side in ("one", "other")))).alias("s"))
+        .where(f"100L * size(array_intersect(s[0], s[1])) >= {match.percent}L * size(array_union(s[0], s[1]))")
         .select("low", "high")
     )
 
@@ -145,11 +143,10 @@ def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _bucket_members(lines: DataFrame, keep: Keep) -> DataFrame:
-    """The lines of every band bucket that has several. The line with the most exact copies leads its bucket."""
+    """The lines of every band bucket that has several, with their ``count``. The most often copied line leads."""
     entries = lines.select(F.explode("bands").alias("block"), "node", (-F.col("copies")).alias("rank"))
-    crowded = keep(entries.groupBy("block").count().where("count > 1").select("block"))
-    members = entries.join(crowded.hint("shuffle_hash"), "block", "left_semi")
-    return keep(members).withColumn("anchor", F.lit(True))
+    shared = keep(entries.groupBy("block").count().where("count > 1"))
+    return keep(entries.join(shared.hint("shuffle_hash"), "block")).withColumn("anchor", F.lit(True))
 
 
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -162,22 +159,29 @@ def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.join(wanted, "document").select("document", F.inline(found)).dropDuplicates(["node"])
 
 
-def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Per ``document`` the ``positions`` of the lines that are the first of their component."""
+def _first_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Per ``document`` the lines that are the first of their component, as ``masks`` of 64 positions each."""
     with steps(docs.sparkSession) as keep:
         lines = keep(_with_bands(_distinct_lines(docs), match))
         members = _bucket_members(lines, keep)
         suspects = keep(_with_texts(lines.join(members, "node", "left_semi"), docs))
+        in_crowds = suspects.join(members.where(F.col("count") >= _CROWD), "node", "left_semi")
         comparison = Comparison(
-            lambda nodes: keep(_sketches(suspects.join(nodes, "node", "left_semi"), match)),
+            keep(_sketches(in_crowds, match)),
             bitmap_filter(_BITMAP_WORDS, match.percent),
             lambda pairs: _matching(pairs, suspects, match),
         )
-        forest = connect(members, comparison, keep)
+        forest = connect(members.drop("count"), comparison, keep)
         firsts = find(suspects, forest).groupBy("root").agg(F.min(F.struct("document", "position")).alias("first"))
-        unique = lines.join(suspects, "node", "left_anti").select("document", "position")
-        kept = unique.unionByName(firsts.select("first.*"))
-        return materialize(kept.groupBy("document").agg(F.collect_list("position").alias("positions")), "first-lines")
+        # Every distinct line sets its bit, a suspect clears it, and the first of a component sets it again.
+        flips = union_all(rows.select("document.*", "position") for rows in (lines, suspects, firsts.select("first.*")))
+        masks = (
+            flips.groupBy("doc_id", "text_hash", F.expr("position >> 6 AS word"))
+            .agg(F.expr("bit_xor(1L << position % 64) AS bits"))
+            .groupBy(F.struct("doc_id", "text_hash").alias("document"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("masks"))
+        )
+        return materialize(masks, "first-lines")
 
 
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -189,14 +193,15 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     a hash. Other columns are unchanged, except that an existing ``lines_removed`` is replaced.
     """
     kept = unused_name(docs, "kept")
-    firsts = first_lines(docs, match).select(F.struct("document", "positions").alias(kept))
+    firsts = _first_lines(docs, match).select(F.struct("document", "masks").alias(kept))
+
+    def stays(line: Column, position: Column) -> Column:
+        bits = F.try_element_at(F.col(kept)["masks"], F.shiftright(position, 6))
+        return (F.getbit(bits, position % 64) == 1) | (stripped(line) == "")
 
     def remaining(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, position: F.when(stripped(line) == "", position)))
-        positions = F.sort_array(F.concat(F.coalesce(F.col(kept)["positions"], F.array()), blank))
-        return let(positions, lambda staying: F.struct(
-            F.array_join(F.transform(staying, lambda position: lines[position]), "\n").alias("text"),
-            (F.size(lines) - F.size(staying)).cast("long").alias("removed"),
+        return let(F.filter(lines, stays), lambda staying: F.struct(
+            F.array_join(staying, "\n").alias("text"), (F.size(lines) - F.size(staying)).cast("long").alias("removed")
         ))
 
     return (

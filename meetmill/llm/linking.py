@@ -20,7 +20,7 @@ TILE_MEMBERS = 256
 
 
 class Comparison(NamedTuple):
-    sketches: Callable[[DataFrame], DataFrame]  # gives (node, sketch) for at least the nodes of a table
+    sketches: DataFrame  # node and sketch; pairs with a node that has none are all verified
     may_link: Callable[[Column, Column], Column]  # rules pairs out by their small sketches, never wrongly
     verify: Callable[[DataFrame], DataFrame]  # keeps the pairs (low, high) that are really linked
 
@@ -41,7 +41,7 @@ def bitmap_filter(words: int, percent: int) -> Callable[[Column, Column], Column
         both_sizes = one["size"] + other["size"]
         differing = sum(F.bit_count(one["bitmap"][n].bitwiseXOR(other["bitmap"][n])) for n in range(words))
         bound = F.least(one["size"], other["size"], F.shiftright(both_sizes - differing, 1))
-        return reaches(bound, both_sizes, percent)
+        return one.isNull() | other.isNull() | reaches(bound, both_sizes, percent)
 
     return may_link
 
@@ -50,13 +50,23 @@ def _as_pairs(meetings: DataFrame, one: str, other: str) -> DataFrame:
     return meetings.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
 
 
-def _tiled_candidates(seats: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
+def _leader_candidates(followers: DataFrame, comparison: Comparison) -> DataFrame:
+    """The pairs of a node and a leader of its blocks that their sketches do not rule out."""
+    return (
+        _as_pairs(followers, "leader", "node")
+        .join(comparison.sketches.toDF("low", "one"), "low", "left")
+        .join(comparison.sketches.toDF("high", "other"), "high", "left")
+        .where(comparison.may_link(F.col("one"), F.col("other")))
+        .select("low", "high")
+    )
+
+
+def _tiled_candidates(seats: DataFrame, comparison: Comparison) -> DataFrame:
     """The pairs from different trees, at least one of them ``probing``, that their sketches do not rule out.
 
     Each block, of ``size`` seats, is cut into tiles of about ``TILE_MEMBERS``, and its probes visit every tile.
     """
-    seats = keep(seats.select("block", "node", "anchor", "root", "size", "probing"))
-    seats = seats.join(comparison.sketches(seats), "node")
+    seats = seats.join(comparison.sketches, "node", "left")
     tiles, tile = F.ceil(F.col("size") / TILE_MEMBERS), ["block", "tile", "anchor"]
     probes = (
         seats.where("probing")
@@ -80,7 +90,7 @@ def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame
     best = F.expr("min(struct(NOT anchor, rank, node)).node AS leader")
     leaders = keep(members.groupBy("block").agg(best, F.count("*").alias("size")))
     followers = keep(members.join(leaders, "block").where("node != leader"))
-    forest = union(comparison.verify(keep(_as_pairs(followers, "leader", "node"))), keep)
+    forest = union(comparison.verify(keep(_leader_candidates(followers, comparison))), keep)
 
     placed = keep(find(followers.where("size > 2").select("block", "node", "anchor"), forest))
     unsettled = keep(
@@ -91,11 +101,11 @@ def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame
         .where("largest.count < size")
     )
     seats = placed.join(unsettled, "block").withColumn("probing", F.expr("root != largest.root"))
-    return union(keep(comparison.verify(keep(_tiled_candidates(seats, comparison, keep)))), keep, forest)
+    return union(keep(comparison.verify(keep(_tiled_candidates(keep(seats), comparison)))), keep, forest)
 
 
 def all_links(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
     """Every link. A group of n near copies has up to n * (n - 1) / 2 of them; :func:`connect` avoids that."""
     sizes = keep(members.groupBy("block").agg(F.count("*").alias("size")))
     seats = members.join(sizes, "block").withColumns({"root": F.col("node"), "probing": F.col("anchor")})
-    return comparison.verify(keep(_tiled_candidates(seats, comparison, keep)))
+    return comparison.verify(keep(_tiled_candidates(keep(seats), comparison)))
