@@ -65,11 +65,6 @@ def stripped(text: Column) -> Column:
     return F.when(is_padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where the body reads it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def unused_name(frame: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in frame.columns}

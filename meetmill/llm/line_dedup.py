@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.llm.frames import let, lines_of, steps, stripped, unused_name
+from meetmill.functions.lists import bind
+from meetmill.llm.frames import lines_of, steps, stripped, unused_name
 from meetmill.llm.linking import Comparison, bitmap_filter, connect
 from meetmill.llm.union_find import find
 from meetmill.operators.common import once, union_all
@@ -60,7 +61,7 @@ def _shingles(line: Column, match: LineMatch) -> Column:
         offsets = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(_CHARACTER_BYTES))
         return F.transform(offsets, lambda offset: F.xxhash64(F.substring(encoded, offset, match.shingle_bytes)))
 
-    return let(F.encode(line, _CHARSET), hashes)
+    return bind(F.encode(line, _CHARSET), hashes)
 
 
 def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -151,7 +152,7 @@ def _bucket_members(lines: DataFrame, keep: Keep) -> DataFrame:
 
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = lines.groupBy("document").agg(F.collect_list(F.struct("node", "position")).alias("wanted"))
-    found = let(
+    found = bind(
         lines_of(F.col("text")),
         lambda all_lines: F.transform("wanted", lambda w: w.withField("line", stripped(all_lines[w["position"]]))),
     )
@@ -200,13 +201,13 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
         return (F.getbit(bits, position % 64) == 1) | (stripped(line) == "")
 
     def remaining(lines: Column) -> Column:
-        return let(F.filter(lines, stays), lambda staying: F.struct(
+        return bind(F.filter(lines, stays), lambda staying: F.struct(
             F.array_join(staying, "\n").alias("text"), (F.size(lines) - F.size(staying)).cast("long").alias("removed")
         ))
 
     return (
         docs.join(firsts, _document_key() == F.col(kept)["document"], "left")
-        .withColumn(kept, let(lines_of(F.col("text")), remaining))
+        .withColumn(kept, bind(lines_of(F.col("text")), remaining))
         .withColumns({
             "text": F.when(F.col("text").isNotNull(), F.col(kept)["text"]),
             "lines_removed": F.col(kept)["removed"],

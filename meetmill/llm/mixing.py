@@ -3,6 +3,8 @@
 Blocks of equally many words are the seats. They go to the sources by highest quotients of their targets, and each
 source's blocks go to its shards in the same way. A shard lays its documents end to end in a seeded order and takes its
 quota of blocks from the front, starting over at the end. So at most one document per shard is taken in part.
+
+A task sees one shard's documents, one source's shard totals, or the totals of the sources, and never a whole source.
 """
 
 from collections.abc import Sequence

@@ -15,6 +15,7 @@ from meetmill.llm.quality_classifier import score_quality, train_quality_model
 from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios, mark_trusted
 from meetmill.llm.tokenizing import cut_into_pieces
 from meetmill.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
+from meetmill.session import spread
 from meetmill.sources.parquet import table_path
 
 TOKENIZER_FILE, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
@@ -29,7 +30,8 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir, name))
+    return spread(table, table.columns[0])
 
 
 def _fold(folds: int) -> Column:
