@@ -207,7 +207,7 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
 
     return (
         docs.join(firsts, _document_key() == F.col(kept)["document"], "left")
-        .withColumn(kept, bind(lines_of(F.col("text")), remaining))
+        .withColumn(kept, once(bind(lines_of(F.col("text")), remaining)))
         .withColumns({
             "text": F.when(F.col("text").isNotNull(), F.col(kept)["text"]),
             "lines_removed": F.col(kept)["removed"],
