@@ -9,7 +9,7 @@ each other, so there is no shuffle.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ _PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre u
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOTICE = re.compile(r"©|cookies|all rights reserved|privacy policy|advertisement|sponsored|subscribe|sign in|log in")
 
-# The classifier: what each feature of a block adds to its log-odds of being content.
+# The default classifier, set by hand: what each feature of a block adds to its log-odds of being content.
 WEIGHTS = {
     "bias": -2.5,
     "in_main_container": 5.0,
@@ -153,8 +153,8 @@ def _headline(page: Page, roles: list[int], in_main: list[bool]) -> int | None:
     return found
 
 
-def _log_odds(block: Block, role: int, in_main: bool, is_headline: bool) -> float:
-    features = {
+def _features(block: Block, role: int, in_main: bool, is_headline: bool) -> dict[str, float]:
+    return {
         "bias": 1,
         "in_main_container": in_main,
         "in_content_markup": role == _CONTENT,
@@ -164,7 +164,17 @@ def _log_odds(block: Block, role: int, in_main: bool, is_headline: bool) -> floa
         "headline": is_headline,
         "notice": len(block.text) < _NOTICE_LENGTH and _NOTICE.search(block.text.lower()) is not None,
     }
-    return sum(WEIGHTS[name] * value for name, value in features.items())
+
+
+def block_features(page: Page) -> list[dict[str, float]]:
+    """What the classifier sees of each block, under the names of ``WEIGHTS``."""
+    roles = _markup_roles(page)
+    in_main = _within(page, _main_container(page, roles, _containers(page)))
+    headline = _headline(page, roles, in_main)
+    return [
+        _features(block, roles[block.element], in_main[block.element], number == headline)
+        for number, block in enumerate(page.blocks)
+    ]
 
 
 def _tree_distance(elements: list[Element], one: int, other: int) -> int:
@@ -175,8 +185,9 @@ def _tree_distance(elements: list[Element], one: int, other: int) -> int:
     return steps
 
 
-def _smoothness(page: Page, containers: list[int]) -> Iterator[tuple[int, int, int]]:
+def _smoothness(page: Page) -> Iterator[tuple[int, int, int]]:
     """Edges to the block before, weaker the farther apart the two are in the tree, and to the sibling before."""
+    containers = _containers(page)
     homes = [containers[block.element] for block in page.blocks]
     last_in: dict[int, int] = {}
     for number, home in enumerate(homes):
@@ -188,29 +199,26 @@ def _smoothness(page: Page, containers: list[int]) -> Iterator[tuple[int, int, i
         last_in[home] = number
 
 
-def main_text(markup: str | None) -> str:
+def main_text(markup: str | None, weights: Mapping[str, float] = WEIGHTS) -> str:
     page = Page(markup or "")
-    roles, containers = _markup_roles(page), _containers(page)
-    in_main = _within(page, _main_container(page, roles, containers))
-    headline = _headline(page, roles, in_main)
     terminals = [
-        round(_CAPACITY_UNITS * _log_odds(block, roles[block.element], in_main[block.element], number == headline))
-        for number, block in enumerate(page.blocks)
+        round(_CAPACITY_UNITS * sum(weights[name] * value for name, value in features.items()))
+        for features in block_features(page)
     ]
-    is_content = source_side(terminals, _smoothness(page, containers))
+    is_content = source_side(terminals, _smoothness(page))
     return "\n".join(block.text for block, wanted in zip(page.blocks, is_content) if wanted)
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
     """Add ``text``: the content blocks of the whole ``html``, in page order, one per line.
 
     Character references are decoded and white space inside a block becomes one space. A null or empty page, or one
     that is all boilerplate, gives the empty text; a block that could go either way is left out. Repeated rows stay,
-    and a column that is already called ``text`` is replaced.
+    and a column that is already called ``text`` is replaced. :mod:`meetmill.llm.html_training` fits ``weights``.
     """
 
     @F.arrow_udf("string")
     def extract(markups: pa.Array) -> pa.Array:
-        return pa.array([main_text(markup.as_py()) for markup in markups], pa.string())
+        return pa.array([main_text(markup.as_py(), weights) for markup in markups], pa.string())
 
     return pages.withColumn("text", extract("html"))
