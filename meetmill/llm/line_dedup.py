@@ -122,17 +122,31 @@ def _band_keys(match: LineMatch) -> Iterator[str]:
         yield f"xxhash64({', '.join(minima)})"
 
 
+def _runs(line: Column, match: LineMatch) -> Column:
+    """A line as encoded, overlapping runs with one row's shingles each.
+
+    Outside whole-stage generated code, every read of a binary column copies it. Hashing shingles straight from the
+    line would then take time with the square of its length.
+    """
+    stride = len(_HASHES) * _CHARACTER_BYTES
+
+    def cut(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(stride))
+        return F.transform(starts, lambda at: F.substring(encoded, at, stride + match.shingle_bytes - _CHARACTER_BYTES))
+
+    return bind(F.encode(line, _CHARSET), cut)
+
+
 def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Replace each line by its band keys. Rows are already grouped by digest, so this adds no shuffle."""
     keys = [name for name in lines.columns if name != "line"]
     hashes = (
-        f"xxhash64(substring(encoded, least(start + {step * _CHARACTER_BYTES}, last), {match.shingle_bytes})) AS {name}"
+        f"xxhash64(substring(run, least({1 + step * _CHARACTER_BYTES}, last), {match.shingle_bytes})) AS {name}"
         for step, name in enumerate(_HASHES)
     )
     hashed = (
-        lines.select(*keys, F.encode("line", _CHARSET).alias("encoded"))
-        .withColumn("last", _last_offset(F.col("encoded"), match))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(len(_HASHES) * _CHARACTER_BYTES))))
+        lines.select(*keys, F.explode(_runs(F.col("line"), match)).alias("run"))
+        .withColumn("last", _last_offset(F.col("run"), match))
         .selectExpr(*keys, *hashes)
     )
     return (

@@ -1,7 +1,9 @@
 import random
 import string
+import threading
 
 from meetmill.llm.line_dedup import LineMatch, remove_repeated_lines
+from meetmill.session import session_settings
 from tests.llm.corpora import assert_no_python, components, edited, prose, table
 from tests.support import assert_rows
 
@@ -65,6 +67,17 @@ def test_odd_rows(spark):
     ])
 
 
+def test_a_long_line_takes_linear_time_without_whole_stage_code(spark):
+    line = "".join(random.Random(4).choices(string.ascii_letters, k=1_000_000))
+    deadline = threading.Timer(120, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        with session_settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+            assert_rows(remove_repeated_lines(table(spark, [(1, line), (2, line)])), [(1, line, 0), (2, "", 1)])
+    finally:
+        deadline.cancel()
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
