@@ -32,7 +32,8 @@ _FILES_PER_BATCH = 64
 _TASK_BYTES, _OPENING_BYTES = 128 * 1024**2, 16 * 1024
 
 
-def _open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+def open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a folder, which tasks can take along, and the folder's path on it."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", Location(spark, folder).uri()))
 
 
@@ -43,7 +44,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     and times and of descending into subfolders. Only a mounted folder can be listed piece by piece, so for millions of
     files in an object store, give the readers the store's inventory as their ``listing`` instead.
     """
-    storage, root = _open_folder(spark, folder)
+    storage, root = open_folder(spark, folder)
     arrow_entry = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 
     def name_batches(_: Batches) -> Batches:
@@ -75,7 +76,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each listed ``file_path``. Bytes that are not UTF-8 become replacement characters."""
-    storage, root = _open_folder(listing.sparkSession, folder)
+    storage, root = open_folder(listing.sparkSession, folder)
 
     def content(path: str) -> str:
         with storage.open_input_stream(posixpath.join(root, path), compression=None) as stream:
@@ -98,7 +99,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``file_path`` inside a new folder, and return the number of files."""
     if Location(files.sparkSession, folder).exists():
         raise FileExistsError(folder)
-    storage, root = _open_folder(files.sparkSession, folder)
+    storage, root = open_folder(files.sparkSession, folder)
     storage.create_dir(root)
 
     def write(batches: Batches) -> Batches:
