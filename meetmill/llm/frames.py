@@ -78,6 +78,17 @@ def shard_rows(total_rows: int) -> int:
     return max(1000, math.isqrt(total_rows))
 
 
+def join_in_lanes(rows: DataFrame, values: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """Left-join ``values``, at most one row per ``key``, to rows of which any share may have the same key.
+
+    The columns ``spread_by`` deal a key's rows into lanes, and a value is copied only to the lanes that ask for it.
+    """
+    lanes, lane = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unused_name(rows, "lane")
+    rows = rows.withColumn(lane, F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
+    asked = rows.select(key, lane).distinct().join(values, key)
+    return rows.join(asked, [key, lane], "left").drop(lane)
+
+
 def with_columns_of(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that an operator leaves, with just the columns of ``docs``, whatever else it adds."""
     read = [name for name in ("doc_id", "source", "text") if name in docs.columns]
