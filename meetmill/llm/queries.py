@@ -1,10 +1,12 @@
-"""Ready-made runs of the corpus operators over a folder with ``documents``, ``labels`` and ``pages`` tables."""
+"""Ready-made runs of the corpus operators over a folder of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meetmill.llm.frames import steps
 from meetmill.llm.html_extraction import extract_main_text
 from meetmill.llm.jaccard_join import near_duplicate_groups
 from meetmill.llm.language_id import identify_languages, train_language_model
@@ -15,11 +17,16 @@ from meetmill.llm.quality_classifier import score_quality, train_quality_model
 from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios, mark_trusted
 from meetmill.llm.tokenizing import cut_into_pieces
 from meetmill.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
-from meetmill.session import spread
+from meetmill.llm.warc_reading import read_archives, resolve_revisits
+from meetmill.llm.warc_writing import write_archives
+from meetmill.llm.whitening import fit_whitening, identity_error, is_usable, on_grid, scaled_deviation, whiten
+from meetmill.queries import RUN_TIME
+from meetmill.session import materialize, new_folder, spread
 from meetmill.sources.parquet import table_path
 
 TOKENIZER_FILE, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
 SOURCE_WEIGHTS = (3, 1, 2)
+GRID_STEPS, WHITENED_COMPONENTS = 256, 4
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -100,3 +107,40 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(docs, fit_log_ratios(marked, F.col("trusted")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, captured_at: datetime = RUN_TIME
+) -> DataFrame:
+    """Write all pages to WARC archives and describe each record as read back, a revisit by its response's payload."""
+    folder = output_dir or new_folder(spark, "archives")
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), folder, captured_at)
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = read_archives(spark, folder, archives).withColumns(digests)
+    records = records.select("page_id", "record_type", "record_id", "refers_to", "file_path", "offset", *digests)
+    return resolve_revisits(materialize(records, "archive-records"), list(digests)).selectExpr(
+        "page_id", *digests, "record_type", "original_page_id AS refers_to"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on each of the four leading components, with its deviation and the quality of the fit.
+
+    Vectors are rounded to a grid and each distinct one is fitted once, so that copies do not pull the components.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = usable.select("vec_id", on_grid(F.col("embedding"), GRID_STEPS).alias("embedding"))
+    with steps(spark) as keep:
+        distinct = keep(vectors.select("embedding").distinct()).dropna()
+        model = fit_whitening(distinct, WHITENED_COMPONENTS)
+        error, deviation = identity_error(distinct, model), scaled_deviation(F.col("embedding"), distinct)
+    values = whiten(vectors.withColumn("deviation", deviation), model)
+    return values.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

@@ -37,3 +37,12 @@ reached(doc_id, one) AS (
     SELECT doc_id, doc_id FROM words UNION SELECT doc_id, other FROM reached JOIN links USING (one)
 )
 SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+firsts AS (
+    SELECT *, if(strlen(payload) < 100, page_id, min(page_id) OVER (PARTITION BY payload)) AS stored FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(stored = page_id, 'response', 'revisit') AS record_type, nullif(stored, page_id) AS refers_to
+FROM firsts"""

@@ -18,8 +18,12 @@ def share(frame, condition: str) -> float:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.url_verdicts, queries_sql.URL_VERDICTS), (queries.duplicate_groups, queries_sql.DUPLICATE_GROUPS)],
-    ids=["url verdicts", "duplicate groups"],
+    [
+        (queries.url_verdicts, queries_sql.URL_VERDICTS),
+        (queries.duplicate_groups, queries_sql.DUPLICATE_GROUPS),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+    ],
+    ids=["url verdicts", "duplicate groups", "archived pages"],
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     connection = duckdb.connect()
