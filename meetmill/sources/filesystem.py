@@ -43,10 +43,19 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def each_name(self) -> Iterator[str]:
+        """The names directly inside this folder, fetched page by page where the storage can do that."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that fits a glob pattern."""
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)

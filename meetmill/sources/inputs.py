@@ -47,6 +47,21 @@ def _numbered(listing: DataFrame, number: Column | None) -> DataFrame:
     return files.join(reached, "range").selectExpr(*listing.columns, "greatest(base, reached) + place AS number")
 
 
+def number_documents(listing: DataFrame, load_seq: Column | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``_final.json`` files directly inside a listed folder, each with its ``load_seq``.
+
+    They load oldest first and then by name, unless ``load_seq`` gives an expression over ``file_path`` and
+    ``modified_at``. Files of the same millisecond as some that were numbered ``earlier`` come after those.
+    """
+    finished = listing.where(F.col("file_path").endswith(FINAL_SUFFIX) & ~F.col("file_path").contains("/"))
+    files = _numbered(finished, load_seq)
+    if earlier is not None and load_seq is None:
+        taken = earlier.groupBy(F.shiftright("load_seq", _TIE_BITS).alias("millisecond")).count()
+        files = files.join(taken, F.shiftright("number", _TIE_BITS) == F.col("millisecond"), "left")
+        files = files.withColumn("number", F.col("number") + F.zeroifnull("count"))
+    return files.select(F.col("number").cast("long").alias("load_seq"), *listing.columns)
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold a JSON array of entries. Ids may be numbers or strings.
 
@@ -124,11 +139,10 @@ def read_documents(
 ) -> DataFrame:
     """Read the ``_final.json`` files directly inside a folder, one document each, as raw text.
 
-    They load oldest first and then by name, unless ``load_seq`` gives an expression over ``file_path`` and
-    ``modified_at``. A ``listing`` with the columns of :func:`list_files` saves listing the folder.
+    :func:`number_documents` says in which order they load. A ``listing`` with the columns of :func:`list_files`, such
+    as an object store's inventory, saves listing the folder.
     """
     listing = list_files(spark, folder) if listing is None else listing
-    finished = listing.where(F.col("file_path").endswith(FINAL_SUFFIX) & ~F.col("file_path").contains("/"))
-    return read_files(_numbered(finished, load_seq), folder).selectExpr(
-        "number AS load_seq", "file_path AS file_name", "content AS body", "modified_at"
+    return read_files(number_documents(listing, load_seq), folder).selectExpr(
+        "load_seq", "file_path AS file_name", "content AS body", "modified_at"
     )

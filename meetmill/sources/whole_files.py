@@ -11,21 +11,21 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meetmill.schemas import TEXT
-from meetmill.session import materialize
+from meetmill.session import materialize, new_folder
 from meetmill.sources.filesystem import Location
 
 Batches = Iterator[pa.RecordBatch]
 
-NAMES_PER_BATCH = 4096
+NAMES_PER_BATCH, NAMES_PER_PAGE = 4096, 65_536
 
 _FILES_PER_BATCH = 64
 # A task reads about this many bytes, where opening a file counts as the second number.
@@ -37,28 +37,43 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", Location(spark, folder).uri()))
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """A folder's files as ``(file_path, size_bytes, modified_at)``.
+def list_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The names directly inside a folder, as ``file_path``. No process ever holds more than a page of them.
 
-    The names in the folder itself are passed on batch by batch. All tasks then share the work of looking up their sizes
-    and times and of descending into subfolders. Only a mounted folder can be listed piece by piece, so for millions of
-    files in an object store, give the readers the store's inventory as their ``listing`` instead.
+    A folder can only be listed in sequence. A task streams a mounted one. Arrow would fetch a remote listing whole, so
+    that is paged through Hadoop's file system instead and written page by page.
     """
     storage, root = open_folder(spark, folder)
-    arrow_entry = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+    if not isinstance(storage, LocalFileSystem):
+        table = new_folder(spark, "file-names")
+        for page in chain([()], batched(Location(spark, folder).each_name(), NAMES_PER_PAGE)):
+            names = spark.createDataFrame(pa.table({"file_path": pa.array(page, pa.string())}))
+            names.coalesce(1).write.parquet(table, mode="append")
+        return spark.read.schema("file_path string").parquet(table)
 
     def name_batches(_: Batches) -> Batches:
-        if isinstance(storage, LocalFileSystem):
-            names = (entry.name for entry in os.scandir(root))
-        else:
-            names = (entry.base_name for entry in storage.get_file_info(FileSelector(root)))
-        for some in batched(names, NAMES_PER_BATCH):
+        for some in batched((entry.name for entry in os.scandir(root)), NAMES_PER_BATCH):
             yield pa.record_batch({"file_path": some})
 
+    return spark.range(1, numPartitions=1).mapInArrow(name_batches, "file_path string")
+
+
+def describe_files(names: DataFrame, folder: str, recursive: bool = False) -> DataFrame:
+    """The files among some names in a folder, or also below them, as ``(file_path, size_bytes, modified_at)``."""
+    storage, root = open_folder(names.sparkSession, folder)
+    arrow_entry = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+
+    def entries_below(path: str) -> Iterator[FileInfo]:
+        if not isinstance(storage, LocalFileSystem):
+            yield from storage.get_file_info(FileSelector(path, recursive=True))
+            return
+        for entry in os.scandir(path):
+            is_folder = entry.is_dir(follow_symlinks=False)
+            yield from entries_below(entry.path) if is_folder else [storage.get_file_info(entry.path)]
+
     def files_at(names: list[str]) -> Iterator[tuple[str, int, int]]:
         for entry in storage.get_file_info([posixpath.join(root, name) for name in names]):
-            descend = recursive and entry.type == FileType.Directory
-            for found in storage.get_file_info(FileSelector(entry.path, recursive=True)) if descend else [entry]:
+            for found in entries_below(entry.path) if recursive and entry.type == FileType.Directory else [entry]:
                 if found.is_file:
                     yield posixpath.relpath(found.path, root), found.size, (found.mtime_ns or 0) // 1000
 
@@ -67,20 +82,32 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
             for files in batched(files_at(batch["file_path"].to_pylist()), NAMES_PER_BATCH):
                 yield pa.record_batch(list(zip(*files)), arrow_entry)
 
-    names = spark.range(1, numPartitions=1).mapInArrow(name_batches, "file_path string")
     # Names are tiny next to the work they stand for, so adaptive execution must not merge these partitions.
-    names = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    names = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "file_path")
     files = names.mapInArrow(describe, "file_path string, size_bytes long, modified_micros long")
     return files.selectExpr("file_path", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of each listed ``file_path``. Bytes that are not UTF-8 become replacement characters."""
-    storage, root = open_folder(listing.sparkSession, folder)
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """A folder's files. All tasks share the work of looking up sizes and times and of descending into subfolders."""
+    return describe_files(list_names(spark, folder), folder, recursive)
+
 
-    def content(path: str) -> str:
-        with storage.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-            return stream.read().decode(errors="replace")
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``file_path``, in the partitions that a table or stream has.
+
+    Bytes that are not UTF-8 become replacement characters. A file that has gone since it was listed has null.
+    """
+    storage, root = open_folder(files.sparkSession, folder)
+
+    def content(path: str) -> str | None:
+        try:
+            with storage.open_input_stream(posixpath.join(root, path), compression=None) as stream:
+                return stream.read().decode(errors="replace")
+        except FileNotFoundError:
+            if storage.get_file_info(root).type == FileType.NotFound:
+                raise
+            return None
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
@@ -88,17 +115,26 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
                 few = batch.slice(start, _FILES_PER_BATCH)
                 yield few.append_column("content", pa.array(map(content, few["file_path"].to_pylist()), pa.string()))
 
+    return files.mapInArrow(read, StructType(list(files.schema)).add("content", TEXT))
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """:func:`with_contents` in as many tasks as the listed ``size_bytes`` call for."""
     listing = materialize(listing, "files-to-read")
     [work] = listing.agg(F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES))).first()
     tasks = max(work // _TASK_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
-    schema = StructType(list(listing.schema)).add("content", TEXT)
-    return listing.repartition(tasks, "file_path").mapInArrow(read, schema)
+    return with_contents(listing.repartition(tasks, "file_path"), folder)
 
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``file_path`` inside a new folder, and return the number of files."""
     if Location(files.sparkSession, folder).exists():
         raise FileExistsError(folder)
+    return add_files(files, folder)
+
+
+def add_files(files: DataFrame, folder: str) -> int:
+    """:func:`write_files` for a folder that may exist. Files that are there already stay as they are."""
     storage, root = open_folder(files.sparkSession, folder)
     storage.create_dir(root)
 
@@ -108,6 +144,8 @@ def write_files(files: DataFrame, folder: str) -> int:
                 path = posixpath.normpath(posixpath.join(root, name))
                 if not path.startswith(root + "/"):
                     raise ValueError(f"{name!r} lies outside the folder")
+                if storage.get_file_info(path).is_file:
+                    continue
                 storage.create_dir(posixpath.dirname(path))
                 # A task may die at any moment, also while its second attempt runs, so a file appears only when whole.
                 draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"

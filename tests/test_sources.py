@@ -7,13 +7,14 @@ from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meetmill.functions.filenames import document_file_name
 from meetmill.plans.reporting import export_calls
-from meetmill.sources import database, datasets, inputs
+from meetmill.sources import database, datasets, inputs, whole_files
 from meetmill.sources.parquet import read_call_tables, read_calls
 from meetmill.sources.progress import ProgressLog, read_progress_files
 from meetmill.sources.whole_files import list_files, read_files, write_files
@@ -99,6 +100,18 @@ def test_whole_files_round_trip(spark, tmp_path):
         write_files(spark.sql("SELECT '../escaped' AS file_path, '' AS content"), str(tmp_path / "other"))
 
 
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    files = {**{f"_{number} [a]_final.json": "x" * number for number in range(7)}, "sub/deep/.b": "y"}
+    folder = lay_out(tmp_path, files)
+    monkeypatch.setattr(whole_files, "NAMES_PER_PAGE", 3)
+    remote = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    monkeypatch.setattr(whole_files, "open_folder", lambda *_: (remote, tmp_path.name))
+    pages = whole_files.list_names(spark, folder).groupBy("_metadata.file_name").count()
+    assert_rows(pages.select("count"), [(3,), (3,), (2,)])
+    found = read_files(list_files(spark, folder, recursive=True), folder)
+    assert_rows(found.select("file_path", "content"), files.items())
+
+
 def test_manifest_ids_may_be_numbers_and_entries_keep_their_order(spark, tmp_path):
     entries = [
         {"id": 5_000_000_000, "url": "u", "title": "t", "date": "Jul 1, 2025"},
