@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meetmill.functions.dates import month_of
 from meetmill.operators.common import extracted, top, with_calls
+from meetmill.tables import CallTables
 
 # Calls under the first bound are short and calls over the second are long, in minutes.
 SHORT_BELOW = 10
@@ -134,6 +135,22 @@ def participant_activity(calls: DataFrame, participants: DataFrame) -> DataFrame
     )
 
 
+def participation_by_company(tables: CallTables) -> DataFrame:
+    """Per company, its extracted calls, their rows of participants, topics and questions, and the largest roster.
+
+    Every step but the last goes by call id, so tables that are bucketed by it are shuffled only as company totals.
+    """
+    calls = extracted(tables.calls).selectExpr("id AS call_id", "company_domain")
+    kinds = ("participants", "topics", "questions")
+    for kind in kinds:
+        calls = calls.join(getattr(tables, kind).groupBy("call_id").agg(F.count("*").alias(kind)), "call_id", "left")
+    return calls.fillna(0, kinds).groupBy("company_domain").agg(
+        F.count("*").alias("call_count"),
+        *(F.sum(kind).alias(kind) for kind in kinds),
+        F.max("participants").alias("largest_roster"),
+    )
+
+
 def top_participants(calls: DataFrame, participants: DataFrame, limit: int = 10) -> DataFrame:
     activity = participant_activity(calls, participants).drop("first_call", "last_call")
     return top(activity, limit, F.desc("call_count"), "name")

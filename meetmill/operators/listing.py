@@ -1,12 +1,14 @@
 """Finding calls of any status: by id, by age, and page by page, newest first."""
 
 from datetime import date, timedelta
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meetmill.functions.text import integer_id
 from meetmill.operators.common import top
+from meetmill.schemas import CALL_MONTH
 
 LISTED_COLUMNS = ("id", "title", "call_date", "duration_minutes", "host_name", "status")
 
@@ -28,14 +30,27 @@ def lookup_calls(calls: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def dated_between(calls: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Calls between two inclusive dates, either of which may be left open.
+
+    If the calls have the ``CALL_MONTH`` that a store partitions them by, no other month's files are opened.
+    """
+    by_month = CALL_MONTH in calls.columns
+    for day, admits in ((start, ge), (end, le)):
+        if day is not None:
+            calls = calls.where(admits(F.col("call_date"), day))
+            calls = calls.where(admits(F.col(CALL_MONTH), day.replace(day=1))) if by_month else calls
+    return calls
+
+
 def recent_calls(calls: DataFrame, today: date, days: int = 30) -> DataFrame:
     """Calls dated at most ``days`` before today, or later."""
-    return calls.where(~is_expired(today, days)).orderBy(*newest_first())
+    return dated_between(calls, start=today - timedelta(days=days)).orderBy(*newest_first())
 
 
-def is_expired(today: date, days: int) -> Column:
-    """Whether a call is more than ``days`` old."""
-    return F.col("call_date") < today - timedelta(days=days)
+def expired_calls(calls: DataFrame, today: date, days: int) -> DataFrame:
+    """Calls that are more than ``days`` old."""
+    return dated_between(calls, end=today - timedelta(days=days + 1))
 
 
 def list_calls(calls: DataFrame, offset: int = 0, page_size: int = 100, pages: int = 1) -> DataFrame:

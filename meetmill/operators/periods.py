@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meetmill.operators.common import extracted, join_totals, union_all
+from meetmill.operators.listing import dated_between
 from meetmill.tables import CallTables
 
 
 def calls_in_range(calls: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Extracted calls between two inclusive dates, either of which may be left open."""
-    calls = extracted(calls)
-    if start is not None:
-        calls = calls.where(F.col("call_date") >= start)
-    if end is not None:
-        calls = calls.where(F.col("call_date") <= end)
-    return calls
+    return dated_between(extracted(calls), start, end)
 
 
 def _with_row_count(calls: DataFrame, children: DataFrame, name: str) -> DataFrame:

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from meetmill.functions.json_values import allow_repeated_keys, is_boolean_sql, is_text_sql, parse_strictly
 from meetmill.functions.text import or_blank
-from meetmill.operators.common import once
-from meetmill.schemas import ANY_JSON
+from meetmill.schemas import ANY_JSON, RAW_JSON
+
+
+def with_raw_json(calls: DataFrame) -> DataFrame:
+    """The calls with ``RAW_JSON``, null where ``raw_data`` is unreadable. Calls that bring it along are not parsed."""
+    if RAW_JSON in calls.columns:
+        return calls
+    allow_repeated_keys(calls.sparkSession)
+    return calls.withColumn(RAW_JSON, parse_strictly(F.col("raw_data"), ANY_JSON))
 
 
 def with_raw_fields(calls: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -16,11 +23,10 @@ def with_raw_fields(calls: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
     Strings, integers and booleans are taken as text; anything else, or nothing, is empty.
     """
-    allow_repeated_keys(calls.sparkSession)
-    parsed = calls.withColumn("raw_json", once(parse_strictly(F.col("raw_data"), ANY_JSON)))
-    found = parsed.withColumns({name: F.try_variant_get("raw_json", path, "variant") for name, path in paths.items()})
+    values = {name: F.try_variant_get(RAW_JSON, path, "variant") for name, path in paths.items()}
+    found = with_raw_json(calls).withColumns(values)
     is_scalar = {name: F.expr(f"{is_text_sql(f'`{name}`')} OR {is_boolean_sql(f'`{name}`')}") for name in paths}
-    return found.drop("raw_json").withColumns(
+    return found.drop(RAW_JSON).withColumns(
         {name: or_blank(F.when(is_scalar[name], F.col(name).cast("string"))) for name in paths}
     )
 
@@ -28,7 +34,7 @@ def with_raw_fields(calls: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 def calls_by_raw_fields(calls: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Calls and minutes for every combination of the raw fields."""
     return (
-        with_raw_fields(calls.select("raw_data", "duration_minutes"), paths)
+        with_raw_fields(with_raw_json(calls).select(RAW_JSON, "duration_minutes"), paths)
         .groupBy(*paths)
         .agg(F.count("*").alias("call_count"), F.sum("duration_minutes").alias("total_duration"))
     )

@@ -1,6 +1,11 @@
-"""Matching and ranking calls over the full-text index."""
+"""Matching and ranking calls over the full-text index.
 
-from collections.abc import Sequence
+A search starts from its rarest lexemes, so that the rows of a common one are cut down before they are shuffled. Ranking
+takes frequencies as the index stores them, and works out proximity only where a stored bound leaves a call a chance.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
@@ -8,17 +13,18 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meetmill.functions import scores
 from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer, tokens
 from meetmill.functions.lists import or_empty
 from meetmill.operators.common import once, top
+from meetmill.operators.keys import FewKeys, Keys, is_among, keys_of
+from meetmill.operators.listing import newest_first
 from meetmill.operators.search_index import hit_list, postings_of
+from meetmill.session import Keep, scratch_tables
 
-# What a hit is worth in the title, host, purpose and transcript.
-WEIGHTS = {"A": 1.0, "B": 0.4, "C": 0.2, "D": 0.1}
-# The sum of 1/j² over all j, which keeps a term's score below its greatest weight.
-SERIES_LIMIT = 1.64493406685
-# Hits further apart than this add nothing to a score.
-MAX_DISTANCE = 100
+DECIMALS = 6
+# For each place in a ranking by proximity, this many of the most promising calls are scored to find a score to beat.
+TRIED_PER_PLACE = 5
 
 # Lexemes with their positions in a phrase; a single term is a phrase of one.
 Phrase = tuple[tuple[str, int], ...]
@@ -47,6 +53,17 @@ class Search:
     def lexemes(self) -> list[str]:
         return sorted({lexeme for clause in self.clauses for part in clause for phrase in part for lexeme, _ in phrase})
 
+    @property
+    def matches_without_hits(self) -> bool:
+        return any(excluded and not required for required, excluded in self.clauses)
+
+    @property
+    def by_proximity(self) -> bool:
+        return len(self.clauses) == 1 and len(self.wanted) > 1
+
+    def column_of(self, lexeme: str) -> str:
+        return f"frequency_{self.lexemes.index(lexeme)}"
+
 
 def prepare_search(spark: SparkSession, query: str | Sequence[Clause], analyzer: Analyzer = DEFAULT_ANALYZER) -> Search:
     """Turn a search's words into lexemes with the very expression that indexes text. Plain text needs all its words."""
@@ -65,82 +82,114 @@ def prepare_search(spark: SparkSession, query: str | Sequence[Clause], analyzer:
     return Search(tuple((required(clause), phrases(clause.excluded)) for clause in clauses))
 
 
-def _hits_of(lexeme: str) -> Column:
-    return F.filter("hits", lambda hit: hit["lexeme"] == lexeme)
+def _candidates(index: DataFrame, search: Search) -> Keys | None:
+    """The calls that have the rarest lexeme of a clause, as only they can match; None if that rules out nothing."""
+    if search.matches_without_hits or len(search.lexemes) < 2:
+        return None
+    counts = Counter(dict(postings_of(index, search.wanted).groupBy("lexeme").count().collect()))
+    needed = ([lexeme for phrase in required for lexeme, _ in phrase] for required, _ in search.clauses)
+    rarest = {min(lexemes, key=counts.__getitem__) for lexemes in needed if lexemes}
+    if len(rarest) == len(search.lexemes):
+        return None
+    return keys_of(postings_of(index, rarest), "call_id", sum(counts[lexeme] for lexeme in rarest))
 
 
-def _occurs(phrase: Phrase) -> Column:
+def _occurs(phrase: Phrase, search: Search) -> Column:
     def starts(lexeme: str, offset: int) -> Column:
-        return F.transform(_hits_of(lexeme), lambda hit: hit["position"] - offset)
+        return F.transform(F.filter("hits", lambda hit: hit["lexeme"] == lexeme), lambda hit: hit["position"] - offset)
 
-    return F.size(reduce(F.array_intersect, (starts(*word) for word in phrase))) > 0
+    if len(phrase) == 1:
+        return F.col(search.column_of(phrase[0][0])).isNotNull()
+    return F.array_size(reduce(F.array_intersect, (starts(*word) for word in phrase))) > 0
 
 
-def _matches(postings: DataFrame, calls: DataFrame, search: Search) -> DataFrame:
-    """The matching calls with ``first_clause`` and their ``hits`` of the search's lexemes, in text order."""
-    weight = " ".join(f"WHEN '{letter}' THEN {value}D" for letter, value in WEIGHTS.items())
-    hit = f"struct(position, lexeme, CASE letter {weight} END AS weight)"
-    own_hits = f"zip_with(positions, split(weights, ''), (position, letter) -> {hit})"
-    # A group holds at most one row per lexeme of the search.
-    hits = (
-        postings_of(postings, search.lexemes)
-        .groupBy(F.col("call_id").alias("id"))
-        .agg(F.expr(f"sort_array(flatten(collect_list({own_hits}))) AS hits"))
-    )
+def _matches(rows: DataFrame, calls: DataFrame, search: Search) -> DataFrame:
+    """From the index rows of a search's lexemes, the calls that match.
+
+    Each has its ``id``, ``call_date`` and ``first_clause``, each lexeme's frequency, and all their ``hits`` in text
+    order. Positions are neither read nor shuffled unless a phrase or a later step needs the hits.
+    """
+    frequencies = {search.column_of(one): F.when(F.col("lexeme") == one, F.col("frequency")) for one in search.lexemes}
+    if len(frequencies) == 1:
+        found = rows.withColumns({**frequencies, "hits": F.expr(scores.hits_sql())})
+    else:
+        # A group holds at most one row per lexeme of the search.
+        found = rows.groupBy("call_id", "call_date").agg(
+            F.expr(f"sort_array(flatten(collect_list({scores.hits_sql()}))) AS hits"),
+            *(F.max(value).alias(name) for name, value in frequencies.items()),
+        )
+    found = found.withColumnRenamed("call_id", "id")
+    if search.matches_without_hits:
+        found = calls.select("id", "call_date").join(found.drop("call_date"), "id", "left")
+        found = found.withColumn("hits", or_empty("hits"))
     first_clause = F.when(F.lit(False), 0)
     for number, (required, excluded) in enumerate(search.clauses, start=1):
-        conditions = [*map(_occurs, required), *(~_occurs(phrase) for phrase in excluded)]
+        conditions = [*(_occurs(one, search) for one in required), *(~_occurs(one, search) for one in excluded)]
         if conditions:
             first_clause = first_clause.when(reduce(and_, conditions), number)
-    matches_without_hits = any(excluded and not required for required, excluded in search.clauses)
-    return (
-        calls.select("id", "title", "call_date")
-        .join(hits, "id", "left" if matches_without_hits else "inner")
-        .withColumn("hits", or_empty("hits"))
-        .withColumn("first_clause", once(first_clause))
-        .dropna(subset="first_clause")
-    )
-
-
-def match_calls(postings: DataFrame, calls: DataFrame, search: Search) -> DataFrame:
-    """All calls that meet a clause, each with the number of the first one it meets. An empty search finds none."""
-    return _matches(postings, calls, search).drop("hits")
-
-
-def _frequency_score(lexemes: Sequence[str]) -> Column:
-    """The mean over the lexemes of their hits' weights, the j-th hit counting 1/j² of its weight."""
+    return found.withColumn("first_clause", once(first_clause)).dropna(subset="first_clause")
 
-    def term_score(lexeme: str) -> Column:
-        shares = F.transform(_hits_of(lexeme), lambda hit, index: hit["weight"] / F.pow(index + 1, 2))
-        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
 
-    return reduce(add, map(term_score, lexemes), F.lit(0.0)) / (SERIES_LIMIT * max(len(lexemes), 1))
+def match_calls(index: DataFrame, calls: DataFrame, search: Search) -> DataFrame:
+    """All calls that meet a clause, each with the number of the first one it meets. An empty search finds none.
 
+    ``index`` holds the calls' index rows and is read several times, so it should be a written table.
+    """
+    rows, titles = postings_of(index, search.lexemes), calls.select("id", "title")
+    if candidates := _candidates(index, search):
+        rows, titles = candidates.pick(rows, "call_id"), candidates.pick(titles, "id")
+    return _matches(rows, calls, search).join(titles, "id").select("id", "title", "call_date", "first_clause")
+
+
+def _best(rows: DataFrame, calls: DataFrame, search: Search, limit: int) -> DataFrame:
+    matches = _matches(rows, calls, search)
+    if search.by_proximity:
+        matches = matches.withColumn("hits", F.filter("hits", lambda hit: hit["lexeme"].isin(search.wanted)))
+        score = scores.proximity()
+    else:
+        total = reduce(add, (F.zeroifnull(search.column_of(lexeme)) for lexeme in search.wanted), F.lit(0.0))
+        score = total / (scores.SERIES_LIMIT * max(len(search.wanted), 1))
+    return matches.select("id", "call_date", F.round(score, DECIMALS).alias("score")).orderBy(_by_rank()).limit(limit)
+
+
+def _contenders(rows: DataFrame, calls: DataFrame, search: Search, limit: int, keep: Keep) -> Keys:
+    """The calls whose bound on the proximity score reaches a score that ``limit`` matches are known to have."""
+    bounds = keep(
+        rows.where(is_among("lexeme", search.wanted))
+        .groupBy("call_id")
+        .agg(F.count("*").alias("lexemes"), scores.proximity_bound().alias("bound"))
+        .where(F.col("lexemes") == len(search.wanted))
+    )
+    tried = TRIED_PER_PLACE * limit
+    promising = keys_of(bounds.orderBy(F.desc("bound"), "call_id").limit(tried), "call_id", tried)
+    known = [row["score"] for row in _best(promising.pick(rows, "call_id"), calls, search, limit).collect()]
+    to_beat = min(known, default=0) if len(known) == limit else 0
+    return keys_of(bounds.where(F.col("bound") >= to_beat - 10**-DECIMALS), "call_id")
 
-def _proximity_score() -> Column:
-    """One minus the product of (1 - closeness) over the pairs of hits of different lexemes.
 
-    Positions are distinct, so a hit's partners are among the next ``MAX_DISTANCE`` hits and the work stays linear.
-    """
-    distance = "(hits[j].position - hit.position)"
-    closeness = f"sqrt(hit.weight * hits[j].weight / (1.005D + 0.05D * exp({distance} / 1.5D - 2)))"
-    counts = f"hits[j].lexeme != hit.lexeme AND {distance} <= {MAX_DISTANCE}"
-    partners = f"sequence(i, least(i + {MAX_DISTANCE}, size(hits) - 1))"
-    remoteness = f"aggregate({partners}, 1D, (product, j) -> if({counts}, product * (1 - {closeness}), product))"
-    per_hit = f"transform(hits, (hit, i) -> {remoteness})"
-    return F.expr(f"1 - aggregate({per_hit}, 1D, (product, factor) -> product * factor)")
+def _by_rank() -> list[Column]:
+    return [F.desc("score"), *newest_first()]
 
 
-def rank_calls(postings: DataFrame, calls: DataFrame, search: Search, limit: int = 20) -> DataFrame:
-    """The best matches, newest first among equal scores.
+def rank_calls(
+    index: DataFrame,
+    calls: DataFrame,
+    search: Search,
+    limit: int = 20,
+    find_calls: Callable[[Keys], DataFrame] | None = None,
+) -> DataFrame:
+    """The best matches, newest first among equal scores. ``index`` is as for :func:`match_calls`.
 
     A single clause that needs several lexemes scores by how close they stand; any other search by how often they occur.
+    The index alone settles the order, ties included, and only the winners are looked up, by ``find_calls`` if given.
     """
-    by_proximity = len(search.clauses) == 1 and len(search.wanted) > 1
-    score = _proximity_score() if by_proximity else _frequency_score(search.wanted)
-    scored = (
-        _matches(postings, calls, search)
-        .withColumn("hits", F.filter("hits", lambda hit: hit["lexeme"].isin(search.wanted)))
-        .select("id", "title", "call_date", F.round(score, 6).alias("score"))
-    )
-    return top(scored, limit, F.desc("score"), F.desc("call_date"), "id")
+    rows = postings_of(index, search.lexemes)
+    if candidates := _candidates(index, search):
+        rows = candidates.pick(rows, "call_id")
+    with scratch_tables(index.sparkSession) as keep:
+        if search.by_proximity and not isinstance(candidates, FewKeys):
+            rows = _contenders(rows, calls, search, limit, keep).pick(postings_of(index, search.lexemes), "call_id")
+        best = index.sparkSession.createDataFrame(_best(rows, calls, search, limit).toArrow())
+    winners = keys_of(best, "id", limit)
+    titles = (find_calls(winners) if find_calls else winners.pick(calls, "id")).select("id", "title")
+    return top(titles.join(best, "id"), limit, *_by_rank())

@@ -1,9 +1,9 @@
 """The full-text index: for every call and lexeme, where it occurs and in which field.
 
-A call's postings are worked out within its own row, so a common word makes no hot key.
+The fields are A title, B host, C purpose and D transcript. A call's tokens are grouped within its own row, so a common
+word makes no hot group.
 """
 
-import zlib
 from collections.abc import Collection
 from functools import reduce
 from operator import or_
@@ -11,28 +11,35 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.functions.json_values import allow_repeated_keys, parse_strictly, typed_sql
-from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer, tokens
+from meetmill.functions import scores
+from meetmill.functions.json_values import typed_sql
+from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer, PluralFolding, tokens
 from meetmill.functions.lists import runs
 from meetmill.operators.common import replace_rows
-from meetmill.schemas import TEXT, record
+from meetmill.operators.keys import FewKeys, bucket_of, is_among
+from meetmill.operators.raw_fields import with_raw_json
+from meetmill.schemas import INDEX_ROWS, POSTINGS, RAW_JSON, TEXT
+from meetmill.session import Keep
 
 # A written index has a folder for each hash bucket of the lexemes.
 BUCKET, BUCKETS = "bucket", 32
 
+_PER_CALL = ("call_id", "call_date", "last_a", "last_b", "last_c")
+_AS_SPELLED = PluralFolding(stop_words=(), endings=())
+
 
 def _tokenized(calls: DataFrame) -> DataFrame:
     """Each call's ``tokens`` through title, host, purpose and transcript, and the last position of the first three."""
-    allow_repeated_keys(calls.sparkSession)
-    parsed = calls.withColumn("json", parse_strictly(F.col("raw_data"), record(transcript_text=TEXT)))
+    parsed = with_raw_json(calls).withColumn("transcript", F.try_variant_get(RAW_JSON, "$.transcript_text", "variant"))
     fields = {
         "a": "title",
         "b": "host_name",
         "c": "summary_data.purpose",
-        "d": F.expr(typed_sql("json.transcript_text", TEXT)),
+        "d": F.expr(typed_sql("transcript", TEXT)),
     }
-    return parsed.select("id", *(tokens(text).alias(weight) for weight, text in fields.items())).selectExpr(
+    return parsed.withColumns({weight: tokens(text) for weight, text in fields.items()}).selectExpr(
         "id AS call_id",
+        "call_date",
         "concat(a, b, c, d) AS tokens",
         "size(a) AS last_a",
         "size(a) + size(b) AS last_b",
@@ -56,25 +63,57 @@ def hit_list(words: Column, analyzer: Analyzer, only: Collection[str] | None = N
     return F.filter(F.transform(words, hit_if_possible), lambda found: found["lexeme"].isin(list(only)))
 
 
-def build_postings(
+def _positions(calls: DataFrame, analyzer: Analyzer, only: Collection[str] | None = None) -> DataFrame:
+    """A row per call and lexeme with its ``positions``, worked out within the call's own row."""
+    by_lexeme = runs(F.sort_array(hit_list(F.col("tokens"), analyzer, only)), "lexeme")
+    hits = _tokenized(calls).withColumn("hits", F.explode(by_lexeme))
+    return hits.selectExpr(*_PER_CALL, "hits[0].lexeme AS lexeme", "hits.position AS positions")
+
+
+def _as_index_rows(positions: DataFrame) -> DataFrame:
+    weight = "CASE WHEN p > last_c THEN 'D' WHEN p > last_b THEN 'C' WHEN p > last_a THEN 'B' ELSE 'A' END"
+    weighted = positions.withColumn("weights", F.expr(f"array_join(transform(positions, p -> {weight}), '')"))
+    return weighted.withColumns({"frequency": scores.frequency(), "reach": scores.reach()}).select(INDEX_ROWS.names)
+
+
+def index_rows(
     calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, only: Collection[str] | None = None
 ) -> DataFrame:
-    """The index rows of the calls. ``weights`` has a letter per position: A title, B host, C purpose, D transcript.
+    """The calls' postings, each with what ranking needs to know without its positions or the calls table.
 
     ``only`` gives just the rows of some lexemes, which is all that one search needs when no index is stored.
     """
-    by_lexeme = runs(F.sort_array(hit_list(F.col("tokens"), analyzer, only)), "lexeme")
-    weight = "CASE WHEN p > last_c THEN 'D' WHEN p > last_b THEN 'C' WHEN p > last_a THEN 'B' ELSE 'A' END"
-    return (
-        _tokenized(calls)
-        .withColumn("hits", F.explode(by_lexeme))
-        .selectExpr(
-            "call_id",
-            "hits[0].lexeme AS lexeme",
-            "hits.position AS positions",
-            f"array_join(transform(hits.position, p -> {weight}), '') AS weights",
-        )
-    )
+    return _as_index_rows(_positions(calls, analyzer, only))
+
+
+def build_postings(
+    calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, only: Collection[str] | None = None
+) -> DataFrame:
+    """Where each lexeme occurs in each call. ``weights`` has a letter per position, from A to D by its field."""
+    return index_rows(calls, analyzer, only).select(POSTINGS.names)
+
+
+def build_lexicon(calls: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each distinct ``token`` of the calls with its ``lexeme``, null for a stop word."""
+    distinct = _tokenized(calls).select(F.explode("tokens").alias("token")).distinct()
+    return distinct.withColumn("lexeme", analyzer.lexeme(F.col("token")))
+
+
+def index_rows_by_lexicon(calls: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """:func:`index_rows` with lexemes looked up in a written table of distinct tokens. Others are not indexed.
+
+    The join sees each token once per call, and a group holds only one call's forms of one lexeme.
+    """
+    spelled = _positions(calls, _AS_SPELLED).withColumnRenamed("lexeme", "token")
+    found = spelled.join(lexicon.select("token", "lexeme").dropna(), "token").groupBy(*_PER_CALL, "lexeme")
+    return _as_index_rows(found.agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")))
+
+
+def index_calls(calls: DataFrame, analyzer: Analyzer, keep: Keep) -> DataFrame:
+    """:func:`index_rows` by the cheaper way. Folding a plural costs less than a join; stemming costs far more."""
+    if isinstance(analyzer, PluralFolding):
+        return index_rows(calls, analyzer)
+    return index_rows_by_lexicon(calls, keep(build_lexicon(calls, analyzer)))
 
 
 def in_search_order(postings: DataFrame) -> DataFrame:
@@ -82,21 +121,21 @@ def in_search_order(postings: DataFrame) -> DataFrame:
 
     Rebalancing cuts a large bucket into several files, each with the rows of some of the calls.
     """
-    bucketed = postings.withColumn(BUCKET, (F.crc32("lexeme") % BUCKETS).cast("int"))
+    bucketed = postings.withColumn(BUCKET, bucket_of("lexeme", BUCKETS))
     return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "lexeme", "call_id")
 
 
 def postings_of(postings: DataFrame, lexemes: Collection[str]) -> DataFrame:
     """The rows of some lexemes. Of a written index, only their buckets are opened."""
     if BUCKET in postings.columns:
-        postings = postings.where(F.col(BUCKET).isin([zlib.crc32(lexeme.encode()) % BUCKETS for lexeme in lexemes]))
-    return postings.where(F.col("lexeme").isin(list(lexemes)))
+        postings = postings.where(is_among(BUCKET, FewKeys(lexemes).buckets(BUCKETS)))
+    return postings.where(is_among("lexeme", lexemes))
 
 
-def refresh_postings(postings: DataFrame, written_calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
-    """The index after some calls were inserted or updated. Only those calls are read."""
+def refresh_index(index: DataFrame, written_calls: DataFrame, analyzer: Analyzer, keep: Keep) -> DataFrame:
+    """The index rows after some calls were inserted or updated. Only those calls are read."""
     written_ids = written_calls.selectExpr("id AS call_id")
-    return replace_rows(postings.drop(BUCKET), written_ids, build_postings(written_calls, analyzer))
+    return replace_rows(index.drop(BUCKET), written_ids, index_calls(written_calls, analyzer, keep))
 
 
 def vocabulary(calls: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:

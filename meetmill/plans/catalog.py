@@ -1,6 +1,7 @@
 """SQL access: the six tables, three statistics views and the period summary function, by name."""
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -12,12 +13,17 @@ from meetmill.schemas import CALL_TABLES
 from meetmill.session import in_parallel
 from meetmill.sources.filesystem import Location
 from meetmill.sources.store import CallStore
-from meetmill.tables import CALLS_TABLE, CallTables
+from meetmill.tables import CALLS_TABLE, CallTables, call_key
 
 Parameters = Mapping[str, Any] | Sequence[Any] | None
 
 SQL_NAMES = {name: "calls" if name == CALLS_TABLE else name for name in CALL_TABLES}
 
+# Published copies lie in this folder of the store. Each is marked once the catalog has been switched to it.
+PUBLISHED, _IN_USE = "published", "_SWITCHED"
+# The share of the calls table that one bucket is meant to hold, and the most buckets that Spark allows by default.
+BUCKET_BYTES, MAX_BUCKETS = 1024**3, 100_000
+
 # In these statements {db} is the database's name and a dot, or nothing for a session's temporary objects.
 VIEWS = {
     "call_stats": """
@@ -126,33 +132,77 @@ def first_row(spark: SparkSession, statement: str, parameters: Parameters = None
     return run_sql(spark, statement, parameters).first()
 
 
-def _location_sql(spark: SparkSession, path: str) -> str:
-    # The catalog would take a relative path as relative to its warehouse folder.
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", Location(spark, path).absolute()) + "'"
+def _text_sql(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
+def _shows(spark: SparkSession, table: str, source: str) -> bool:
+    """Whether a catalog table is the published copy of ``source``. One whose files the catalog owns is refused."""
+    if not spark.catalog.tableExists(table):
+        return False
+    details = spark.catalog.getTable(table)
+    if details.tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists already, and replacing it would lose its contents")
+    return details.description == source
+
+
+def _write_bucketed(rows: DataFrame, key: str, buckets: int, table: str, folder: str) -> None:
+    # Rebalancing hashes as bucketing does, so a bucket gets one file, or several if a huge call is in it.
+    writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, "parquet", path=folder)
 
 
-def publish(store: CallStore, database: str) -> None:
-    """Show the store's current rows in a catalog database, creating whatever is absent.
+def publish(store: CallStore, database: str, buckets: int | None = None) -> None:
+    """Copy the store's current rows to a catalog database, creating whatever is absent.
 
-    A catalog table is one folder, so pending changes are folded in first, and later ones show after the next
-    publish. Publishing an unchanged store changes nothing. ``USE`` the database to call ``calls_summary``.
+    All six tables get the same ``buckets`` by call id, so they join and group by call without a shuffle. They are
+    written under other names and swapped in when all are complete. Later changes show after the next publish, and
+    publishing an unchanged store changes nothing. ``USE`` the database to call ``calls_summary``.
     """
     spark = store.spark
     if not database.isidentifier():
         raise ValueError(f"{database!r} is not a plain database name")
-    if len(store.paths(CALLS_TABLE)) != 1:
-        store.replace(store.tables())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_location_sql(spark, f'{store.root}/_catalog')}")
-    for name, schema in CALL_TABLES.items():
-        table, location = f"{database}.{SQL_NAMES[name]}", _location_sql(spark, store.paths(name)[0])
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+    store.create()
+    # The catalog would take a relative path as relative to its warehouse folder.
+    root = Location(spark, store.root).absolute()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text_sql(f'{root}/_catalog')}")
+    source, tables = f"Version {store.version} of {root}", {name: f"{database}.{SQL_NAMES[name]}" for name in SQL_NAMES}
+    if not all([_shows(spark, table, source) for table in tables.values()]):
+        by_size = min(store.size_bytes(CALLS_TABLE) // BUCKET_BYTES, MAX_BUCKETS)
+        buckets, draft = buckets or max(by_size, spark.sparkContext.defaultParallelism), uuid.uuid4().hex
+        folder = f"{root}/{PUBLISHED}/{database}/{store.version:010d}-{draft}"
+        copies = (
+            partial(_write_bucketed, rows, call_key(name), buckets, f"{tables[name]}_{draft}", f"{folder}/{name}")
+            for name, rows in store.tables().by_name().items()
+        )
+        in_parallel(spark, copies)
+        for table in tables.values():
+            spark.sql(f"COMMENT ON TABLE {table}_{draft} IS {_text_sql(source)}")
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(f"ALTER TABLE {table}_{draft} RENAME TO {table}")
+        Location(spark, f"{folder}/{_IN_USE}").create("")
     _define_views_and_function(spark, database)
     missing = [table for table in SQL_NAMES.values() if not spark.catalog.tableExists(f"{database}.{table}")]
     if missing:
         raise RuntimeError(f"{database} lacks the tables {', '.join(missing)}")
 
 
+def published_tables(spark: SparkSession, database: str) -> CallTables:
+    """The bucketed tables of a database, for operators that join calls with their child rows."""
+    return CallTables.from_names(lambda name: spark.table(f"{database}.{SQL_NAMES[name]}"))
+
+
+def superseded_copies(store: CallStore) -> list[str]:
+    """The published copies of the store that are older than the one their database was last switched to."""
+    found = []
+    for database in Location(store.spark, f"{store.root}/{PUBLISHED}").names():
+        folder = f"{store.root}/{PUBLISHED}/{database}"
+        versions = {f"{folder}/{name}": name.partition("-")[0] for name in Location(store.spark, folder).names()}
+        switched = [versions[path] for path in versions if Location(store.spark, f"{path}/{_IN_USE}").exists()]
+        found += [path for path, version in versions.items() if version < max(switched, default="")]
+    return sorted(found)
+
+
 def refresh_statistics(spark: SparkSession, database: str) -> None:
     """Record each published table's rows and bytes in the catalog, where the planner looks for them."""
     statements = (f"ANALYZE TABLE {database}.{table} COMPUTE STATISTICS" for table in SQL_NAMES.values())

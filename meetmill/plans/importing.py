@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meetmill.operators import documents, merge
 from meetmill.operators.common import latest_per, replace_rows
+from meetmill.operators.keys import keys_of
 from meetmill.operators.validation import fault_list
 from meetmill.session import Keep, materialize, scratch_tables
 from meetmill.sources.inputs import read_documents
@@ -67,8 +68,9 @@ def import_documents(
     with scratch_tables(store.spark) as keep:
         staged, counts = stage_documents(deliveries, keep)
         revisions = documents.accepted(staged)
-        written = keep(calls_to_write(revisions, store.calls_among(revisions), run_time))
-        marks = merge.load_marks(written, store.lookup(LOAD_MARKS, written))
+        ids = keys_of(revisions, "id", counts.imported)
+        written = keep(calls_to_write(revisions, store.calls_among(ids), run_time))
+        marks = merge.load_marks(written, store.lookup(LOAD_MARKS, ids))
         store.upsert(documents.normalize(written), {**problem_records(staged), LOAD_MARKS: marks})
     log.info("Imported %d of %d documents; %d failed", counts.imported, counts.total, counts.failed)
     return counts

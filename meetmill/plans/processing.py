@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from meetmill.functions.lists import runs
 from meetmill.operators import assembly, documents, pages
 from meetmill.operators.common import among, once, union_all
 from meetmill.operators.cues import cue_list, turns_as_text
+from meetmill.operators.keys import Keys, keys_of
 from meetmill.operators.manifest import FAILED, PROCESSED, SKIPPED, plan_attempts
 from meetmill.operators.merge import revised_calls
 from meetmill.operators.transcripts import speaker_list, transcript_text, with_speaker_reports
 from meetmill.schemas import CALL_DOCUMENT, CUES, FLAG, LONG, PAGE_METADATA, SPEAKERS, TEXT, record
 from meetmill.session import in_parallel, materialize, new_folder, scratch_tables, spread
 from meetmill.sources.datasets import JSON_OPTIONS, save_table
+from meetmill.sources.layouts import WIDE_ROWS, Plain
 from meetmill.sources.progress import ProgressLog
 from meetmill.sources.store import CallStore
 from meetmill.sources.versions import Dataset, VersionedFolder
@@ -27,16 +30,12 @@ log = logging.getLogger(__name__)
 
 
 def _per_call(fields: StructType) -> Dataset:
-    return Dataset(StructType([*record(call_id=TEXT), *fields]), key="call_id", file_format="json")
+    return Dataset(StructType([*record(call_id=TEXT), *fields]), key="call_id", layout=Plain("json"))
 
 
-# The readable outputs. Their files are sorted by call, so that looking one up skips most of each file.
+# The readable outputs, which are looked up by call.
 TEXT_KINDS = ("transcript", "speaker_report", "summary_card", "cue_transcript")
-_TEXTS = Dataset(
-    record(call_id=TEXT, page_id=LONG, transcription_id=LONG, text=TEXT),
-    key="call_id",
-    arrange=lambda texts: texts.sortWithinPartitions("call_id"),
-)
+_TEXTS = Dataset(record(call_id=TEXT, page_id=LONG, transcription_id=LONG, text=TEXT), "call_id", layout=WIDE_ROWS)
 
 # Keyed by call, so that work which is repeated after a stop replaces its earlier output.
 OUTPUTS = {
@@ -132,9 +131,10 @@ def recover_calls(
         return materialize(work.selectExpr("call_id", "outcome", *details), "recovered-calls")
 
 
-def read_texts(workspace: Workspace) -> DataFrame:
-    """The readable outputs of all runs so far: one row per call, with a column for each of ``TEXT_KINDS``."""
-    first, *others = (workspace.outputs.read(kind).withColumnRenamed("text", kind) for kind in TEXT_KINDS)
+def read_texts(workspace: Workspace, call_ids: Keys | None = None) -> DataFrame:
+    """The readable outputs of some or all calls so far: one row per call, with a column for each of ``TEXT_KINDS``."""
+    read = partial(workspace.outputs.lookup, keys=call_ids) if call_ids else workspace.outputs.read
+    first, *others = (read(kind).withColumnRenamed("text", kind) for kind in TEXT_KINDS)
     for texts in others:
         first = first.join(texts.drop("page_id", "transcription_id"), "call_id", "left")
     return first
@@ -190,8 +190,9 @@ def _rejected(work: DataFrame) -> DataFrame:
 def _load(store: CallStore, work: DataFrame, run_time: datetime) -> None:
     transcript = F.from_json("raw_data", record(transcript_text=TEXT), JSON_OPTIONS)
     revisions = documents.accepted(work).withColumn("transcript_data", transcript)
+    stored = store.calls_among(keys_of(revisions, "id"))
     with scratch_tables(store.spark) as keep:
-        store.upsert(documents.normalize(keep(revised_calls(revisions, store.calls_among(revisions), run_time))))
+        store.upsert(documents.normalize(keep(revised_calls(revisions, stored, run_time))))
 
 
 def _texts(processed: DataFrame) -> dict[str, DataFrame]:

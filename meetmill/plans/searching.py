@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from meetmill.functions.analyzers import describe_analyzer
 from meetmill.functions.lexemes import Analyzer
 from meetmill.operators.search import Clause, prepare_search, rank_calls
-from meetmill.operators.search_index import build_postings
+from meetmill.operators.search_index import index_rows
+from meetmill.session import scratch_tables
 from meetmill.sources.store import SEARCH_INDEX, CallStore
 
 
@@ -20,7 +21,8 @@ def search_store(
     """
     own = store.analyzer
     analyzer = analyzer or own
-    calls, search = store.calls(), prepare_search(store.spark, query, analyzer)
+    calls, search = store.calls(derived=True), prepare_search(store.spark, query, analyzer)
     if store.has_index and describe_analyzer(analyzer) == describe_analyzer(own):
-        return rank_calls(store.read(SEARCH_INDEX), calls, search, limit)
-    return rank_calls(build_postings(calls, analyzer, only=search.lexemes), calls, search, limit)
+        return rank_calls(store.read(SEARCH_INDEX), calls, search, limit, store.calls_among)
+    with scratch_tables(store.spark) as keep:
+        return rank_calls(keep(index_rows(calls, analyzer, search.lexemes)), calls, search, limit, store.calls_among)

@@ -150,7 +150,7 @@ def recent_calls(spark: SparkSession, data_dir: str, today: date = TODAY, days:
 
 def expired_calls(spark: SparkSession, data_dir: str, today: date = TODAY, days: int = 365) -> DataFrame:
     """The calls that retention would remove; a dry run that changes nothing."""
-    return _listed_calls(spark, data_dir).where(listing.is_expired(today, days))
+    return listing.expired_calls(_listed_calls(spark, data_dir), today, days)
 
 
 def calls_in_range(

@@ -1,7 +1,14 @@
 """The results of :mod:`meetmill.queries.upkeep`, stated plainly in DuckDB's SQL."""
 
-from meetmill.queries.analytics_sql import MONTHLY_CALL_STATS, PARTICIPANT_ACTIVITY, TOPIC_FREQUENCY
-from meetmill.queries.common_sql import union_all
+from meetmill.queries.analytics_sql import (
+    LOOKUP_CALLS_BY_ID,
+    MONTHLY_CALL_STATS,
+    PARTICIPANT_ACTIVITY,
+    QUERY_RAW_JSON_FIELDS,
+    TOPIC_FREQUENCY,
+)
+from meetmill.queries.common_sql import EXTRACTED_CALLS, union_all
+from meetmill.queries.loading_sql import IMPORTED_CALLS, LATEST_DOCUMENTS
 
 # Per child table: the stored count of its rows, and its required text.
 _CHILDREN = {
@@ -83,3 +90,35 @@ SYNC_CALLS_DATABASE = f"""
 SELECT id, title, call_date, duration_minutes, host_name, transcript_data.transcript_text,
        {" + ".join(map(_rows_of_call, _CHILDREN))} AS child_rows
 FROM stored_calls"""
+
+PARTICIPATION_BY_COMPANY = f"""
+SELECT company_domain, count(*) AS call_count, sum(people)::BIGINT AS participants, sum(topics)::BIGINT AS topics,
+       sum(questions)::BIGINT AS questions, max(people) AS largest_roster
+FROM (
+    SELECT company_domain, {_rows_of_call("call_participants")} AS people, {_rows_of_call("call_topics")} AS topics,
+           {_rows_of_call("call_questions")} AS questions
+    FROM {EXTRACTED_CALLS}
+) GROUP BY ALL"""
+
+PARTITION_CALLS_BY_MONTH = f"""
+WITH before AS (SELECT id, date_trunc('month', call_date)::DATE AS month FROM stored_calls),
+after AS MATERIALIZED (
+    SELECT id, date_trunc('month', call_date)::DATE AS month, duration_minutes FROM ({IMPORTED_CALLS})
+)
+SELECT month, count(b.id) AS calls_before,
+       count(a.id) FILTER (a.id NOT IN (SELECT id FROM before)) AS inserted,
+       count(a.id) FILTER (b.id IN (SELECT id FROM ({LATEST_DOCUMENTS}))) AS updated,
+       count(a.id) FILTER (b.id IS NULL AND a.id IN (SELECT id FROM before)) AS moved_in,
+       count(b.id) FILTER (a.id IS NULL) AS moved_out,
+       count(a.id) AS calls_after, sum(duration_minutes)::BIGINT AS total_duration
+FROM before b FULL JOIN after a USING (id, month) GROUP BY month"""
+
+STORED_CALLS_IN_QUARTER = f"""
+SELECT id, title, call_date, duration_minutes, host_name, status FROM ({IMPORTED_CALLS})
+WHERE call_date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31'"""
+
+LOOKUP_STORED_CALLS = f"""
+WITH imported AS MATERIALIZED ({IMPORTED_CALLS})
+SELECT * FROM (WITH stored_calls AS (FROM imported) {LOOKUP_CALLS_BY_ID})"""
+
+QUERY_STORED_JSON_FIELDS = QUERY_RAW_JSON_FIELDS

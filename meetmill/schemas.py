@@ -171,7 +171,11 @@ CALL_TABLES = {
     "call_questions": record(call_id=LONG, speaker_id=TEXT, question=TEXT, question_order=INT, created_at=INSTANT),
 }
 
+# Columns that a store derives for its calls: the first day of the month of call_date, and raw_data as a variant.
+CALL_MONTH, RAW_JSON = "call_month", "raw_json"
+
 POSTINGS = record(call_id=LONG, lexeme=TEXT, positions=ArrayType(INT), weights=TEXT)
+INDEX_ROWS = StructType([*POSTINGS, *record(call_date=DATE, frequency=DOUBLE, reach=DOUBLE)])
 
 TABLES = {
     "call_manifest": MANIFEST,

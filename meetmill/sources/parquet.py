@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meetmill.operators.common import no_rows
 from meetmill.schemas import TABLES
 from meetmill.session import spread
 from meetmill.tables import CallTables
@@ -30,3 +31,8 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_call_tables(spark: SparkSession, data_dir: str) -> CallTables:
     return CallTables.from_names(lambda name: read_table(spark, data_dir, name))
+
+
+def read_calls_alone(spark: SparkSession, data_dir: str) -> CallTables:
+    """The calls with empty child tables, for jobs that need no child rows."""
+    return CallTables.from_names(lambda name: no_rows(spark, TABLES[name]))._replace(calls=read_calls(spark, data_dir))

@@ -4,37 +4,53 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meetmill.functions.analyzers import analyzer_from, describe_analyzer
 from meetmill.functions.lexemes import DEFAULT_ANALYZER, Analyzer
-from meetmill.operators.common import among
+from meetmill.operators.keys import Keys
 from meetmill.operators.merge import replace_calls
-from meetmill.operators.search_index import BUCKET, build_postings, in_search_order
-from meetmill.schemas import CALL_TABLES, LONG, POSTINGS, TEXT, record
-from meetmill.session import spread
+from meetmill.operators.raw_fields import with_raw_json
+from meetmill.operators.search_index import BUCKET, in_search_order, index_calls
+from meetmill.schemas import ANY_JSON, CALL_TABLES, CALLS, INDEX_ROWS, LONG, RAW_JSON, TEXT, record
+from meetmill.session import scratch_tables, spread
+from meetmill.sources.layouts import NARROW_ROWS, WIDE_ROWS, Keyed, Plain
 from meetmill.sources.versions import Dataset, VersionedFolder
-from meetmill.tables import CALLS_TABLE, CallTables, call_key
+from meetmill.tables import CALLS_TABLE, CHILD_TABLES, CallTables, call_key
 
 SEARCH_INDEX = "search_index"
 INDEX_ANALYZER = "index_analyzer"
 LOAD_MARKS = "load_marks"
 QUARANTINE = "quarantine"
 WARNINGS = "validation_warnings"
+RECEIPTS = "receipts"
 
 DATASETS = {
-    **{name: Dataset(schema, call_key(name), CALLS_TABLE) for name, schema in CALL_TABLES.items()},
-    SEARCH_INDEX: Dataset(POSTINGS, "call_id", CALLS_TABLE, arrange=in_search_order, partition_by=BUCKET),
+    CALLS_TABLE: Dataset(
+        StructType(list(CALLS)).add(RAW_JSON, ANY_JSON), "id", layout=Keyed(WIDE_ROWS.page_rows, dated_by="call_date")
+    ),
+    **{name: Dataset(CALL_TABLES[name], "call_id", CALLS_TABLE, NARROW_ROWS) for name in CHILD_TABLES},
+    SEARCH_INDEX: Dataset(INDEX_ROWS, "call_id", CALLS_TABLE, Plain(arrange=in_search_order, partition_by=BUCKET)),
     INDEX_ANALYZER: Dataset(record(description=TEXT)),
     # Which documents a call's values came from, so that an older one arriving late cannot undo them.
-    LOAD_MARKS: Dataset(record(id=LONG, load_seq=LONG, duration_seq=LONG, transcript_seq=LONG), "id"),
+    LOAD_MARKS: Dataset(
+        record(id=LONG, load_seq=LONG, duration_seq=LONG, transcript_seq=LONG), "id", layout=NARROW_ROWS
+    ),
     QUARANTINE: Dataset(record(load_seq=LONG, file_name=TEXT, reason=TEXT, body=TEXT), "load_seq"),
     WARNINGS: Dataset(record(load_seq=LONG, file_name=TEXT, field=TEXT, problem=TEXT), "load_seq"),
+    # Every document that a stream delivered, with its call's id or the reason why it was rejected.
+    RECEIPTS: Dataset(record(load_seq=LONG, file_name=TEXT, size_bytes=LONG, id=LONG, reason=TEXT), "load_seq"),
 }
 
 
+def _with_raw_json(tables: CallTables) -> dict[str, DataFrame]:
+    return tables._replace(calls=with_raw_json(tables.calls)).by_name()
+
+
 class CallStore(VersionedFolder):
     """The tables under ``root``. Until the first write they read as ``initial``, or as empty.
 
+    All tables can be read by call id, and the calls also by month, without a scan; see :mod:`meetmill.sources.layouts`.
     The search index is optional. Once it is built, every write keeps it current with the analyzer that built it.
     """
 
@@ -55,15 +71,30 @@ class CallStore(VersionedFolder):
         """The stop words and word forms that the index was built with."""
         return analyzer_from(self.read(INDEX_ANALYZER).first()["description"]) if self.has_index else DEFAULT_ANALYZER
 
-    def tables(self) -> CallTables:
-        return self._initial if self._initial and not self.exists else CallTables.from_names(self.read)
+    def _table(self, name: str, ids: Keys | None = None, derived: bool = False) -> DataFrame:
+        if self._initial and not self.exists:
+            rows = self._initial.by_name()[name]
+            return ids.pick(rows, call_key(name)) if ids else rows
+        rows = self.lookup(name, ids) if ids else self.read(name)
+        return rows if derived else rows.select(CALL_TABLES[name].names)
 
-    def calls(self) -> DataFrame:
-        return self.read(CALLS_TABLE) if self.exists else self.tables().calls
+    def calls(self, derived: bool = False) -> DataFrame:
+        """With ``derived``, written calls also have ``CALL_MONTH`` and ``RAW_JSON``.
+
+        Operators that find these columns open only the months of a date range, and do not parse ``raw_data``.
+        """
+        return self._table(CALLS_TABLE, derived=derived)
 
-    def calls_among(self, ids: DataFrame) -> DataFrame:
-        """The stored calls that have one of ``ids.id``."""
-        return self.lookup(CALLS_TABLE, ids) if self.exists else among(self.calls(), ids, "id")
+    def tables(self, derived: bool = False) -> CallTables:
+        return CallTables.from_names(lambda name: self._table(name, derived=derived))
+
+    def calls_among(self, ids: Keys) -> DataFrame:
+        """The stored calls that have one of the ids."""
+        return self._table(CALLS_TABLE, ids)
+
+    def tables_among(self, ids: Keys) -> CallTables:
+        """The rows that some calls have in each of the six tables."""
+        return CallTables.from_names(lambda name: self._table(name, ids))
 
     def create(self) -> None:
         """Write the initial tables, unless the store exists already."""
@@ -77,7 +108,7 @@ class CallStore(VersionedFolder):
             rows, key = self.read(name), DATASETS[name].key
             return rows if removed is None else rows.join(removed.selectExpr(f"id AS {key}"), key, "left_anti")
 
-        whole = tables.by_name()
+        whole = _with_raw_json(tables)
         if self.has_index:
             whole[SEARCH_INDEX] = kept(SEARCH_INDEX)
         if self.paths(LOAD_MARKS):
@@ -93,12 +124,13 @@ class CallStore(VersionedFolder):
         """
         whole, changes = {}, dict(records or {})
         if self.exists:
-            changes.update(written.by_name())
+            changes.update(_with_raw_json(written))
         else:
-            whole = replace_calls(self.tables(), written).by_name()
-        if self.has_index:
-            changes[SEARCH_INDEX] = build_postings(spread(written.calls, "id"), self.analyzer)
-        self.write(whole, changes, batch)
+            whole = _with_raw_json(replace_calls(self.tables(), written))
+        with scratch_tables(self.spark) as keep:
+            if self.has_index:
+                changes[SEARCH_INDEX] = index_calls(spread(written.calls, "id"), self.analyzer, keep)
+            self.write(whole, changes, batch)
 
     def build_index(self, analyzer: Analyzer | None = None) -> None:
         """Index all stored calls afresh, by default with the same analyzer as before."""
@@ -107,9 +139,7 @@ class CallStore(VersionedFolder):
         if description is None:
             raise TypeError(f"A store cannot remember an analyzer of type {type(analyzer).__name__}")
         self.create()
-        self.write(
-            {
-                SEARCH_INDEX: build_postings(spread(self.calls(), "id"), analyzer),
-                INDEX_ANALYZER: self.spark.range(1, numPartitions=1).withColumn("description", F.lit(description)),
-            }
-        )
+        described = self.spark.range(1, numPartitions=1).withColumn("description", F.lit(description))
+        with scratch_tables(self.spark) as keep:
+            index = index_calls(spread(self.calls(derived=True), "id"), analyzer, keep)
+            self.write({SEARCH_INDEX: index, INDEX_ANALYZER: described})

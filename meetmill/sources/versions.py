@@ -6,9 +6,8 @@ A dataset's first subfolder is a whole copy; later ones hold only the rows of th
 """
 
 import json
-import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meetmill.operators.common import among, join_totals, no_rows, replace_rows, union_all
+from meetmill.operators.common import join_totals, replace_rows
+from meetmill.operators.keys import Keys, keys_of
+from meetmill.schemas import INT, TEXT, record
 from meetmill.session import in_parallel
-from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.filesystem import Location
+from meetmill.sources.layouts import Folders, Layout, Plain
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,13 @@ class Dataset:
     """How a dataset is kept.
 
     A change replaces all rows of the ``key`` values in it, or of those in the same change of the ``parent``
-    dataset. Without a key, it can only be written whole. ``arrange`` orders the rows of every write and adds the
-    integer column ``partition_by``, if there is one.
+    dataset. Without a key, it can only be written whole.
     """
 
     schema: StructType
     key: str | None = None
     parent: str | None = None
-    file_format: str = "parquet"
-    arrange: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: str | None = None
+    layout: Layout = Plain()
 
 
 def _version_of(folder: str) -> int:
@@ -73,13 +71,13 @@ class VersionedFolder:
         """The folders of earlier versions that this one does not need. Deleted rows last until these are removed."""
         needed = set()
         for name, folders in self._folders.items():
-            needed.update((name, posixpath.dirname(folder)) for folder in folders)
-            needed.update((self._datasets[name].parent, posixpath.dirname(folder)) for folder in folders[1:])
+            needed.update((name, _version_of(folder)) for folder in folders)
+            needed.update((self._datasets[name].parent, _version_of(folder)) for folder in folders[1:])
         return sorted(
             f"{self.root}/{name}/{folder}"
             for name in self._folders
             for folder in Location(self.spark, f"{self.root}/{name}").names()
-            if (name, folder) not in needed and _version_of(folder) < self.version
+            if (name, _version_of(folder)) not in needed and _version_of(folder) < self.version
         )
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
@@ -88,36 +86,32 @@ class VersionedFolder:
 
     def read(self, name: str) -> DataFrame:
         """A dataset's current rows; none if it was never written."""
-        dataset = self._datasets[name]
-        if name not in self._folders:
-            return no_rows(self.spark, dataset.schema)
-        whole, *changes = self._folders[name]
-        rows = self._scan(name, [whole])
+        return self._current(name)
+
+    def lookup(self, name: str, keys: Keys | DataFrame) -> DataFrame:
+        """The current rows of some keys. Of a dataset with a keyed layout, little else is read."""
+        return self._current(name, keys_of(keys, self._datasets[name].key) if isinstance(keys, DataFrame) else keys)
+
+    def _current(self, name: str, keys: Keys | None = None, since: int = 0) -> DataFrame:
+        """The rows still in force among those that were written from version ``since`` on."""
+        folders = [folder for folder in self._folders.get(name, []) if _version_of(folder) >= since]
+        rows, changes = self._scan(name, folders[:1], keys), folders[1:]
         if changes:
-            owner, key = dataset.parent or name, dataset.key
-            changed = self._scan(owner, changes).select(F.col(self._datasets[owner].key).alias(key), "version")
-            new_rows = self._scan(name, changes)
+            parent, key = self._datasets[name].parent, self._datasets[name].key
+            changed = new_rows = self._scan(name, changes, keys)
+            if parent:
+                changed = self._scan(parent, changes, keys).withColumn(key, F.col(self._datasets[parent].key))
             if len(changes) > 1:
                 newest = changed.groupBy(key).agg(F.max("version").alias("version"))
                 new_rows = join_totals(new_rows, newest, [key, "version"], "left_semi")
             rows = replace_rows(rows, changed.select(key), new_rows)
-        return rows.drop("version")
-
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys."""
-        return among(self.read(name), keys, self._datasets[name].key)
-
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        dataset, base = self._datasets[name], f"{self.root}/{name}"
-        load = partial(self.spark.read.load, format=dataset.file_format, **JSON_OPTIONS)
-        if not dataset.partition_by:
-            return load([f"{base}/{folder}" for folder in folders], schema=dataset.schema, basePath=base)
-        # The column is declared because a write without rows leaves no partition to discover it from.
-        schema = StructType(list(dataset.schema)).add(dataset.partition_by, "integer")
-        return union_all(
-            load(f"{base}/{folder}", schema=schema).withColumn("version", F.lit(_version_of(folder)))
-            for folder in folders
-        )
+        return rows.drop("version", "write")
+
+    def _scan(self, name: str, folders: Sequence[str], keys: Keys | None) -> DataFrame:
+        dataset = self._datasets[name]
+        schema = StructType([*dataset.schema, *record(version=INT, write=TEXT)])
+        files = Folders(self.spark, f"{self.root}/{name}", folders, schema)
+        return dataset.layout.find(files, dataset.key, keys) if keys and folders else dataset.layout.load(files)
 
     def write(
         self,
@@ -129,28 +123,44 @@ class VersionedFolder:
 
         ``batch`` names the stream and batch that the version comes from.
         """
-        whole, changes = whole or {}, changes or {}
+        self._commit({**(whole or {}), **(changes or {})}, dict.fromkeys(whole or {}, 0), batch)
+
+    def _commit(
+        self, written: Mapping[str, DataFrame], replace_since: Mapping[str, int], batch: tuple[str, int] | None = None
+    ) -> None:
         version = self.version + 1
-        folder = f"version={version}/{uuid.uuid4().hex}"
-
-        def save(name: str, rows: DataFrame) -> None:
-            dataset = self._datasets[name]
-            rows = rows.selectExpr(dataset.schema.names)
-            writer = (dataset.arrange(rows) if dataset.arrange else rows).write.options(**JSON_OPTIONS)
-            writer.save(f"{self.root}/{name}/{folder}", dataset.file_format, partitionBy=dataset.partition_by)
-
-        in_parallel(self.spark, (partial(save, *dataset) for dataset in {**whole, **changes}.items()))
-        folders = {
-            **self._folders,
-            **{name: [folder] for name in whole},
-            **{name: [*self._folders.get(name, []), folder] for name in changes},
-        }
+        folder = f"version={version}/write={uuid.uuid4().hex}"
+
+        def save(name: str, rows: DataFrame) -> tuple[str, list[str]]:
+            dataset, since = self._datasets[name], replace_since.get(name, version)
+            new = dataset.layout.save(rows.selectExpr(dataset.schema.names), dataset.key, f"{self.root}/{name}", folder)
+            return name, [*(old for old in self._folders.get(name, []) if _version_of(old) < since), new]
+
+        folders = self._folders | dict(in_parallel(self.spark, (partial(save, *rows) for rows in written.items())))
         batches = {**self._batches, **dict([batch] if batch else [])}
         self._version_file(version).create(json.dumps({"folders": folders, "batches": batches}, indent=1))
         self.version, self._folders, self._batches = version, folders, batches
 
+    def _cheap_to_merge_since(self, name: str) -> int:
+        """The version from which a dataset's newest folders are of like size; 0 if that includes its whole copy."""
+        *older, newest = (Location(self.spark, path) for path in self.paths(name))
+        merged = newest.size() + older.pop().size()
+        while older and (size := older[-1].size()) <= 2 * merged:
+            merged += size
+            older.pop()
+        return _version_of(self._folders[name][len(older)]) if older else 0
+
     def fold(self, beyond: int = 0) -> None:
-        """Once any dataset has over ``beyond`` changes, write all changed ones whole, so that reads need no join."""
-        changes = {name: len(folders) - 1 for name, folders in self._folders.items() if len(folders) > 1}
-        if max(changes.values(), default=0) > beyond:
-            self.write({name: self.read(name) for name in changes})
+        """Write every changed dataset whole, so that reads need no join.
+
+        With ``beyond``, only datasets with more changes than that are touched, and only their newest folders of like
+        size are merged. A large table is then rewritten once its changes reach half its size, and not before.
+        """
+        crowded = {
+            name: self._cheap_to_merge_since(name) if beyond else 0
+            for name, folders in self._folders.items()
+            if len(folders) - 1 > beyond and not self._datasets[name].parent
+        }
+        owners = {name: self._datasets[name].parent or name for name in self._folders if len(self._folders[name]) > 1}
+        if since := {name: crowded[owner] for name, owner in owners.items() if owner in crowded}:
+            self._commit({name: self._current(name, since=version) for name, version in since.items()}, since)

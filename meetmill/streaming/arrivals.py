@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 Batch = tuple[str, int]
 
-# Each batch adds a folder of changes that readers have to join in. Beyond this many, a stream writes its tables whole.
+# Each batch adds a folder of changes that readers have to join in. Beyond this many, a stream merges the newest ones.
 FOLD_BEYOND = 32
 
 

@@ -9,12 +9,31 @@ from pyspark.sql.streaming import StreamingQuery
 from meetmill.operators.assembly import document_sides, latest_sides, with_documents
 from meetmill.schemas import CALL_DOCUMENT, TEXT, record
 from meetmill.session import scratch_tables
+from meetmill.sources.layouts import WIDE_ROWS
 from meetmill.sources.versions import Dataset, VersionedFolder
 from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
 
 ASSEMBLED = "assembled_calls"
 SIDES = "latest_sides"
-DATASETS = {ASSEMBLED: Dataset(record(call_id=TEXT, problem=TEXT, document=CALL_DOCUMENT), key="call_id")}
+DATASETS = {
+    ASSEMBLED: Dataset(record(call_id=TEXT, problem=TEXT, document=CALL_DOCUMENT), "call_id", layout=WIDE_ROWS)
+}
+
+
+def open_assembly(sides: DataFrame, root: str) -> VersionedFolder:
+    """The documents under ``root``, and beside them the latest of each call's ``sides``."""
+    waiting = Dataset(sides.schema, "call_id", layout=WIDE_ROWS)
+    return VersionedFolder(sides.sparkSession, root, {**DATASETS, SIDES: waiting})
+
+
+def assemble_batch(folder: VersionedFolder, sides: DataFrame, batch: Batch, run_time: datetime) -> None:
+    """Assemble anew the calls that a batch has a side of; a batch that the folder already holds changes nothing."""
+    if folder.has_batch(*batch):
+        return
+    with scratch_tables(folder.spark) as keep:
+        sides = keep(sides)
+        latest = keep(latest_sides(folder.lookup(SIDES, sides).unionByName(sides)))
+        folder.write(changes={SIDES: latest, ASSEMBLED: with_documents(latest, run_time)}, batch=batch)
 
 
 def start_assembly(
@@ -28,17 +47,13 @@ def start_assembly(
     """Keep a table of each call's current document, or of the reason why it has none yet.
 
     Either side may come after any delay, so each call's latest page and transcription wait in a table beside the
-    documents and the stream itself has no state. A batch rewrites only the calls that it brought news of.
+    documents and the stream itself has no state. A batch reads and writes only the calls that it has news of.
     """
     sides = document_sides(pages, transcriptions)
-    folder = VersionedFolder(pages.sparkSession, root, {**DATASETS, SIDES: Dataset(sides.schema, key="call_id")})
+    folder = open_assembly(sides, root)
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        if not folder.has_batch(*batch):
-            with scratch_tables(folder.spark) as keep:
-                arrived = keep(arrived)
-                latest = keep(latest_sides(folder.lookup(SIDES, arrived).unionByName(arrived)))
-                folder.write(changes={SIDES: latest, ASSEMBLED: with_documents(latest, clock())}, batch=batch)
+        assemble_batch(folder, arrived, batch, clock())
         folder.fold(fold_beyond)
 
     return start(for_each_batch(sides, handle), f"{root}/_checkpoints/assembly", interval)

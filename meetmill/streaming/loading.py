@@ -4,16 +4,18 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meetmill.operators import documents
-from meetmill.operators.common import union_all
-from meetmill.operators.merge import revised_calls
+from meetmill.operators.common import join_totals, union_all
+from meetmill.operators.keys import keys_of
+from meetmill.operators.merge import revised_calls, with_child_row_counts
 from meetmill.plans.importing import problem_records, stage_documents
 from meetmill.session import scratch_tables
-from meetmill.sources.store import LOAD_MARKS, CallStore
+from meetmill.sources.store import LOAD_MARKS, RECEIPTS, CallStore
 from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
-from meetmill.tables import CallTables
+from meetmill.tables import CHILD_TABLES, CallTables
 
 
 def load_batch(store: CallStore, deliveries: DataFrame, batch: Batch, run_time: datetime) -> None:
@@ -24,15 +26,20 @@ def load_batch(store: CallStore, deliveries: DataFrame, batch: Batch, run_time:
     """
     if store.has_batch(*batch):
         return
+    if "size_bytes" not in deliveries.columns:
+        deliveries = deliveries.withColumn("size_bytes", F.octet_length("body").cast("long"))
     with scratch_tables(store.spark) as keep:
-        staged, _ = stage_documents(deliveries, keep)
+        staged, counts = stage_documents(deliveries, keep)
         revisions = documents.accepted(staged)
-        stored = store.calls_among(revisions)
+        ids = keys_of(revisions, "id", counts.imported)
+        stored = store.calls_among(ids)
         if store.paths(LOAD_MARKS):
-            earlier = documents.with_questions(stored.join(store.lookup(LOAD_MARKS, revisions), "id"))
+            earlier = documents.with_questions(stored.join(store.lookup(LOAD_MARKS, ids), "id"))
             revisions = union_all([revisions, earlier])
         written = keep(revised_calls(revisions, stored, run_time))
-        store.upsert(documents.normalize(written), {**problem_records(staged), LOAD_MARKS: written}, batch)
+        receipts = staged.withColumn("id", F.when(F.col("reason").isNull(), F.col("id")))
+        records = {**problem_records(staged), LOAD_MARKS: written, RECEIPTS: receipts}
+        store.upsert(documents.normalize(written), records, batch)
 
 
 def start_loading(
@@ -42,18 +49,37 @@ def start_loading(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     interval: str | None = None,
     fold_beyond: int = FOLD_BEYOND,
+    build_index: bool = True,
+    name: str = "loading",
 ) -> StreamingQuery:
-    """Keep the call store under ``root`` current. After the first batch, each one writes only the calls in it.
+    """Keep the call store under ``root`` current. After the first batch, each reads and writes only its calls.
 
-    Whenever more than ``fold_beyond`` such changes have gathered, the tables are written whole again.
+    Whenever more than ``fold_beyond`` such changes have gathered, they are merged. Without ``build_index`` a search
+    index is kept current only if the store has one. Each source of deliveries keeps its progress under its ``name``.
     """
     spark = deliveries.sparkSession
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         store = CallStore(spark, root, initial)
         load_batch(store, rows, batch, clock())
-        if not store.has_index:
+        if build_index and not store.has_index:
             store.build_index()
         store.fold(fold_beyond)
 
-    return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/loading", interval)
+    return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/{name}", interval)
+
+
+def delivery_report(store: CallStore) -> DataFrame:
+    """What became of every streamed document, with its call as it is stored now and that call's ``child_rows``.
+
+    The ``outcome`` is ``rejected`` with a ``reason``, ``current`` for the document that the call was last written from,
+    or else ``superseded``.
+    """
+    tables, shown = store.tables(), ["id", "title", "call_date", "duration_minutes"]
+    calls = store.read(LOAD_MARKS).selectExpr("id", "load_seq AS current_seq").join(tables.calls.select(shown), "id")
+    return join_totals(store.read(RECEIPTS), with_child_row_counts(calls, tables), ["id"], "left").selectExpr(
+        *("load_seq", "file_name", "size_bytes"),
+        "nvl2(reason, 'rejected', if(load_seq = current_seq, 'current', 'superseded')) AS outcome",
+        *("reason", *shown),
+        f"{' + '.join(CHILD_TABLES)} AS child_rows",
+    )

@@ -1,7 +1,8 @@
 """Keep the monthly dashboard figures current while new and corrected documents arrive.
 
-A correction has to take back what its call added before. So the job remembers a few facts about each streamed
-call, and keeps tallies per month and host that can go down as well as up; the monthly table is their sum.
+A correction has to take back what its call added before. So the job remembers a few facts about each call, and
+how many calls each host has in each month, which tells when a month gains or loses a host. A batch looks up only its
+own calls and hosts, and moves the monthly sums by the difference.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meetmill.functions.dates import month_of
 from meetmill.operators import documents
-from meetmill.operators.common import among, extracted, union_all
+from meetmill.operators.common import extracted, union_all
 from meetmill.schemas import DATE, INT, LONG, TEXT, record
-from meetmill.session import scratch_tables
+from meetmill.session import Keep, scratch_tables
+from meetmill.sources.layouts import NARROW_ROWS
 from meetmill.sources.versions import Dataset, VersionedFolder
 from meetmill.streaming.arrivals import FOLD_BEYOND, Batch, for_each_batch, start
 
@@ -23,10 +25,11 @@ MONTHLY = "monthly_activity"
 _FACT = record(
     id=LONG, call_date=DATE, status=TEXT, host_name=TEXT, duration_minutes=INT, load_seq=LONG, duration_seq=LONG
 )
+_SUMS = ("calls", "timed_calls", "minutes", "hosts")
 DATASETS = {
-    FACTS: Dataset(_FACT, key="id"),
-    TALLIES: Dataset(record(month=DATE, host_name=TEXT, calls=LONG, timed_calls=LONG, minutes=LONG)),
-    MONTHLY: Dataset(record(month=DATE, call_count=LONG, total_duration=LONG, unique_hosts=LONG)),
+    FACTS: Dataset(_FACT, "id", layout=NARROW_ROWS),
+    TALLIES: Dataset(record(month_and_host=TEXT, tally=LONG), "month_and_host", layout=NARROW_ROWS),
+    MONTHLY: Dataset(record(month=DATE, **dict.fromkeys(_SUMS, LONG))),
 }
 
 # The sequence number that says which version of a call each fact is taken from.
@@ -41,25 +44,23 @@ _STORED_SEQ = -(2**63)
 def _contributions(facts: DataFrame, sign: int) -> DataFrame:
     return extracted(facts).select(
         month_of("call_date").alias("month"),
-        "host_name",
+        F.concat(month_of("call_date").cast("string"), "host_name").alias("month_and_host"),
         F.lit(sign).alias("calls"),
         F.expr(f"nvl2(duration_minutes, {sign}, 0) AS timed_calls"),
         F.expr(f"{sign}L * coalesce(duration_minutes, 0) AS minutes"),
     )
 
 
-def _tally(*contributions: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("calls", "timed_calls", "minutes"))
-    return union_all(contributions).groupBy("month", "host_name").agg(*sums).where("calls > 0")
-
-
-def _figures(tallies: DataFrame) -> dict[str, DataFrame]:
-    monthly = tallies.groupBy("month").agg(
-        F.sum("calls").alias("call_count"),
-        F.when(F.sum("timed_calls") > 0, F.sum("minutes")).alias("total_duration"),
-        F.count("host_name").alias("unique_hosts"),
+def _moved_figures(folder: VersionedFolder, contributions: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The monthly sums after some contributions, and the tallies that those change."""
+    steps = keep(contributions.groupBy("month", "month_and_host").agg(*(F.sum(one).alias(one) for one in _SUMS[:-1])))
+    tallies = keep(
+        steps.join(folder.lookup(TALLIES, steps), "month_and_host", "left")
+        .withColumn("tally", F.zeroifnull("tally") + F.col("calls"))
+        .withColumn("hosts", F.expr("nvl2(month_and_host, int(tally > 0) - int(tally - calls > 0), 0)"))
     )
-    return {TALLIES: tallies, MONTHLY: monthly}
+    months = union_all([folder.read(MONTHLY), tallies]).groupBy("month").agg(*(F.sum(one).alias(one) for one in _SUMS))
+    return months.where("calls > 0"), tallies.dropna(subset="month_and_host")
 
 
 def _fact_after(among: str) -> Column:
@@ -68,40 +69,50 @@ def _fact_after(among: str) -> Column:
     return F.expr(f"struct({', '.join(values)})")
 
 
-def _changes(arrived: DataFrame, calls: DataFrame, streamed: DataFrame) -> DataFrame:
+def _changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` facts of every call that a batch has a document for."""
-    stored = calls.withColumns(dict.fromkeys(_DECIDED_BY.values(), F.lit(_STORED_SEQ))).select(_FACT.names)
-    known = among(stored.unionByName(streamed), arrived, "id").withColumn("known", F.lit(True))
-    versions = union_all([known, arrived]).groupBy("id")
+    versions = union_all([known.withColumn("known", F.lit(True)), arrived]).groupBy("id")
     return versions.agg(_fact_after("known").alias("old"), _fact_after("true").alias("new"))
 
 
-def count_batch(folder: VersionedFolder, calls: DataFrame, deliveries: DataFrame, batch: Batch) -> None:
+def open_figures(calls: DataFrame, root: str) -> VersionedFolder:
+    """The figures under ``root``. Only if there are none yet are ``calls`` read, as the state to start from."""
+    folder = VersionedFolder(calls.sparkSession, root, DATASETS)
+    if not folder.version:
+        facts = calls.withColumns(dict.fromkeys(_DECIDED_BY.values(), F.lit(_STORED_SEQ)))
+        with scratch_tables(folder.spark) as keep:
+            months, tallies = _moved_figures(folder, _contributions(facts, 1), keep)
+            folder.write({FACTS: facts, TALLIES: tallies, MONTHLY: months})
+    return folder
+
+
+def count_batch(folder: VersionedFolder, deliveries: DataFrame, batch: Batch) -> None:
     """Move the figures by the difference that one batch makes; a batch that they already hold changes nothing."""
     if folder.has_batch(*batch):
         return
     flat = documents.flatten_documents(documents.accepted(documents.parse_documents(deliveries)))
     with scratch_tables(folder.spark) as keep:
-        changes = keep(_changes(keep(flat.select(_FACT.names)), calls, folder.read(FACTS)))
+        arrived = keep(flat.select(_FACT.names))
+        changes = keep(_changes(arrived, folder.lookup(FACTS, arrived)))
         old, new = changes.select("old.*"), changes.select("id", "new.*")
-        tallies = _tally(folder.read(TALLIES), _contributions(old, -1), _contributions(new, 1))
-        folder.write(_figures(tallies), {FACTS: new}, batch)
+        months, tallies = _moved_figures(folder, _contributions(old, -1).union(_contributions(new, 1)), keep)
+        folder.write({MONTHLY: months}, {FACTS: new, TALLIES: tallies}, batch)
 
 
 def start_monthly_activity(
     deliveries: DataFrame, calls: DataFrame, root: str, interval: str | None = None, fold_beyond: int = FOLD_BEYOND
 ) -> StreamingQuery:
-    """Start from the figures of ``calls`` and update them after each batch. A restart needs the same ``calls``."""
-    folder = VersionedFolder(deliveries.sparkSession, root, DATASETS)
-    if not folder.version:
-        folder.write(_figures(_tally(_contributions(calls, 1))))
+    """Start from the figures of ``calls`` and update them after each batch."""
+    folder = open_figures(calls, root)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        count_batch(folder, calls, rows, batch)
+        count_batch(folder, rows, batch)
         folder.fold(fold_beyond)
 
     return start(for_each_batch(deliveries, handle), f"{root}/_checkpoints/monthly", interval)
 
 
 def read_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedFolder(spark, root, DATASETS).read(MONTHLY)
+    return VersionedFolder(spark, root, DATASETS).read(MONTHLY).selectExpr(
+        "month", "calls AS call_count", "if(timed_calls > 0, minutes, NULL) AS total_duration", "hosts AS unique_hosts"
+    )

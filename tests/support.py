@@ -1,14 +1,15 @@
-"""Comparing DataFrames with each other, with plain rows and with DuckDB's answer to a statement."""
+"""Comparing DataFrames with each other, with plain rows and with DuckDB's answers, and measuring what they cost."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from meetmill.schemas import TABLES
+from meetmill.session import session_settings
 
 
 def sql_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -67,3 +68,32 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
     columns = [column[0] for column in answer.description]
     assert frame.columns == columns, f"{frame.columns} are not {columns}"
     assert_rows(frame, answer.fetchall())
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What a local session reads from files while the action runs."""
+
+    def so_far() -> int:
+        counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    before = so_far()
+    # Vectored reads would bypass the counters.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        action()
+    return so_far() - before
+
+
+def metric_total(frame: DataFrame, name: str) -> int:
+    """Run a frame, and add up one of Spark's metrics over all steps of its plan."""
+
+    def total(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        own, children = step.metrics().get(name), step.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())

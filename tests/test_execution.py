@@ -40,9 +40,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
 
 def test_a_search_reads_only_its_lexemes_and_no_transcripts(spark, awkward_dir, tmp_path, capsys):
     search.build_search_index(spark, awkward_dir, str(tmp_path / "index"))
-    plan = plan_of(search.search_calls(spark, awkward_dir, index_dir=str(tmp_path / "index")), capsys)
-    assert "EqualTo(lexeme,reunião)" in plan and "raw_data" not in plan
-    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan)
+    ranked, matched = (
+        plan_of(query(spark, awkward_dir, "reunião", str(tmp_path / "index")), capsys)
+        for query in (search.search_calls, search.match_calls)
+    )
+    assert "EqualTo(lexeme,reunião)" in matched and "raw_data" not in ranked + matched
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", matched)
 
 
 @pytest.mark.parametrize(

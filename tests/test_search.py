@@ -9,7 +9,7 @@ import pytest
 from meetmill.functions.lexemes import DEFAULT_ANALYZER, PluralFolding
 from meetmill.functions.stemming import Stemming
 from meetmill.operators.search import Clause, match_calls, prepare_search, rank_calls
-from meetmill.operators.search_index import build_postings, vocabulary
+from meetmill.operators.search_index import build_postings, index_rows, vocabulary
 from meetmill.queries import search
 from meetmill.sources.parquet import read_calls
 from tests.samples import call, frame
@@ -21,9 +21,7 @@ def calls_saying(spark, *transcripts):
 
 
 def ranked(calls, query, analyzer=DEFAULT_ANALYZER, limit=20):
-    found = rank_calls(
-        build_postings(calls, analyzer), calls, prepare_search(calls.sparkSession, query, analyzer), limit
-    )
+    found = rank_calls(index_rows(calls, analyzer), calls, prepare_search(calls.sparkSession, query, analyzer), limit)
     return [(row["id"], row["score"]) for row in found.collect()]
 
 
@@ -76,7 +74,7 @@ def test_clauses(spark, query, expected):
     calls, prepared = calls_saying(
         spark, "fim do mês", "fins deste mês", "mês do fim", "outro", None
     ), prepare_search(spark, query)
-    found = match_calls(build_postings(calls, only=prepared.lexemes), calls, prepared)
+    found = match_calls(index_rows(calls, only=prepared.lexemes), calls, prepared)
     assert {row["id"]: row["first_clause"] for row in found.collect()} == expected
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from meetmill.functions.stemming import Stemming
 from meetmill.operators import integrity, merge
-from meetmill.operators.search_index import BUCKET, build_postings
+from meetmill.operators.search_index import BUCKET, index_rows
 from meetmill.plans import catalog, maintenance
 from meetmill.plans.importing import ImportCounts, import_documents
 from meetmill.plans.searching import search_store
 from meetmill.queries import loading_sql, upkeep, upkeep_sql
 from meetmill.queries.loading import call_overview
 from meetmill.schemas import LONG, TEXT, record
+from meetmill.session import session_settings
 from meetmill.sources.parquet import read_call_tables, read_table
 from meetmill.sources.store import QUARANTINE, SEARCH_INDEX, WARNINGS, CallStore
 from meetmill.sources.versions import Dataset, VersionedFolder
@@ -114,10 +115,10 @@ def test_the_index_follows_imports_and_deletions(spark, awkward_dir, tmp_path):
     store = CallStore(spark, str(tmp_path), read_call_tables(spark, awkward_dir))
     store.build_index()
     load(store, document(1, title="Outro assunto"), document(70, title="o a", host_name=None))
-    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls()))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), index_rows(store.calls()))
     ids = spark.range(1, 3)
     assert_rows(maintenance.delete_calls(store, ids), [(1, 1, 1, 1, 1, 1), (2, 3, 1, 1, 0, 0)])
-    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls()))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), index_rows(store.calls()))
     assert_rows(maintenance.delete_calls(store, ids), [])
 
 
@@ -150,7 +151,7 @@ def test_a_reopened_store_keeps_its_stemmed_index_current(spark, tmp_path, capsy
     assert "raw_data" not in capsys.readouterr().out
     maintenance.apply_retention(store, date(2025, 7, 1))
     assert_rows(search_store(store, "negociação").select("id"), [(3,)])
-    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(store.calls(), analyzer))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), index_rows(store.calls(), analyzer))
 
 
 def test_a_transcript_of_21_million_characters_is_loaded_and_indexed(spark, tmp_path):
@@ -211,14 +212,18 @@ def test_repair_does_not_rewrite_a_call_whose_count_includes_incomplete_entries(
 
 def test_compaction_keeps_every_row_in_fewer_ordered_files(spark, data_dir, tmp_path):
     tables, store = read_call_tables(spark, data_dir), CallStore(spark, str(tmp_path / "it's here"))
-    store.replace(CallTables(*(rows.repartition(6) for rows in tables)))
+    # Without its hint to rebalance, a write leaves a file for every task.
+    with session_settings(spark, {"spark.sql.optimizer.disableHints": "true"}):
+        store.replace(CallTables(*(rows.repartition(6) for rows in tables)))
     report = maintenance.compact(store, "compacted", target_file_bytes=300_000)
     assert_matches_sql(report.drop("files_before", "files_after"), sql_tables(data_dir), upkeep_sql.ROWS_AND_CALLS)
     assert report.where("files_after >= files_before").isEmpty()
     for compacted, table in zip(store.tables(), tables):
         assert_same(compacted, table)
-    for path in tmp_path.glob("*/*/version=2/*/*.parquet"):
-        ids = pq.read_table(path, partitioning=None).column(0).to_pylist()
+    files = list(tmp_path.glob("*/*/version=2/**/*.parquet"))
+    assert len(files) == sum(row["files_after"] for row in report.collect())
+    for path in files:
+        ids = pq.ParquetFile(path).read(["id", "call_id"]).column(0).to_pylist()
         assert ids == sorted(ids)
     details = dict(row[:2] for row in spark.sql("DESCRIBE EXTENDED compacted.calls").collect())
     assert details["Statistics"].endswith(f"{tables.calls.count()} rows")

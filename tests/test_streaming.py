@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meetmill.operators import analytics
 from meetmill.operators.assembly import assemble_documents
-from meetmill.operators.search_index import BUCKET, build_postings
+from meetmill.operators.search_index import BUCKET, index_rows
 from meetmill.plans.importing import import_documents
 from meetmill.schemas import TABLES
 from meetmill.sources.parquet import read_call_tables, read_calls, read_table, read_tables
@@ -72,7 +72,7 @@ def test_loading_equals_one_import(spark, awkward_dir, imported, tmp_path):
     for streamed, table in zip(store.tables(), imported.tables()):
         assert_same(streamed, table)
     assert_same(store.read(QUARANTINE), imported.read(QUARANTINE))
-    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), build_postings(imported.calls()))
+    assert_same(store.read(SEARCH_INDEX).drop(BUCKET), index_rows(imported.calls()))
     assert len(store.paths("stored_calls")) == len(DOCUMENT_WAVES)
 
 
@@ -96,7 +96,7 @@ def test_monthly_figures_take_back_what_corrections_undo(spark, awkward_dir, imp
         tmp_path,
         ["call_documents"],
         DOCUMENT_WAVES,
-        lambda rows: monthly.start_monthly_activity(rows, calls, out, fold_beyond=1),
+        lambda rows: monthly.start_monthly_activity(rows, calls, out, fold_beyond=len(DOCUMENT_WAVES) - 1),
     )
     assert len(VersionedFolder(spark, out, monthly.DATASETS).paths(monthly.FACTS)) == 1
     assert_same(
