@@ -3,12 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meetmill.functions.stemming import Stemming
-from meetmill.operators import artifacts, integrity, manifest
+from meetmill.operators import artifacts, integrity, listing, manifest, raw_fields
+from meetmill.operators.keys import FewKeys
 from meetmill.operators.search import Clause
 from meetmill.plans import catalog, extracting, importing, maintenance, processing, reporting
 from meetmill.plans.processing import Workspace
@@ -20,6 +21,7 @@ from meetmill.sources.exports import EXPORT_FORMATS
 from meetmill.sources.parquet import read_call_tables
 from meetmill.sources.whole_files import list_files
 from meetmill.streaming.arrivals import read_arrivals
+from meetmill.streaming.downloads import WatchedFolder, load_downloads
 from meetmill.streaming.loading import start_loading
 
 Options = argparse.Namespace
@@ -27,8 +29,8 @@ Command = Callable[[Workspace, Options], DataFrame | None]
 
 
 def _downloads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    listing = materialize(list_files(spark, folder, recursive=True), "downloads")
-    return inputs.read_pages(spark, folder, listing=listing), inputs.read_transcription_files(spark, folder, listing)
+    files = materialize(list_files(spark, folder, recursive=True), "downloads")
+    return inputs.read_pages(spark, folder, listing=files), inputs.read_transcription_files(spark, folder, files)
 
 
 def _process(workspace: Workspace, options: Options) -> DataFrame:
@@ -54,8 +56,7 @@ def _documents(workspace: Workspace, options: Options) -> None:
 
 def _texts(workspace: Workspace, options: Options) -> None:
     """Print the readable outputs of a call that was processed with --texts."""
-    texts = processing.read_texts(workspace)
-    for row in texts.where(texts["call_id"] == options.call_id).collect():
+    for row in processing.read_texts(workspace, FewKeys([options.call_id])).collect():
         print(*filter(None, (row[kind] for kind in processing.TEXT_KINDS)), sep="\n\n")
 
 
@@ -92,6 +93,27 @@ def _follow(workspace: Workspace, options: Options) -> None:
     start_loading(deliveries, workspace.store.root, workspace.store.tables(), interval=options.every).awaitTermination()
 
 
+def _watch(workspace: Workspace, options: Options) -> DataFrame:
+    """Load the _final.json files that have appeared in a download folder since the last run, or keep doing so."""
+    store, min_age = workspace.store, timedelta(seconds=options.min_age)
+    folder = WatchedFolder(store.spark, options.downloads, min_age=min_age, reload_changed=options.reload_changed)
+    return load_downloads(folder, store.root, store.tables(), options.every).groupBy("outcome", "reason").count()
+
+
+def _calls(workspace: Workspace, options: Options) -> DataFrame:
+    """List the calls with some ids or between two dates, newest first. Only their part of the store is read."""
+    store = workspace.store
+    calls = store.calls_among(FewKeys(options.ids)) if options.ids else store.calls(derived=True)
+    found = listing.dated_between(calls, options.since, options.until)
+    return found.select(*listing.LISTED_COLUMNS).orderBy(*listing.newest_first())
+
+
+def _fields(workspace: Workspace, options: Options) -> DataFrame:
+    """Count calls and minutes by fields of their raw JSON, each given as NAME=PATH, such as stage=$.crm.stage."""
+    paths = dict(field.split("=", 1) for field in options.fields)
+    return raw_fields.calls_by_raw_fields(workspace.store.calls(derived=True), paths)
+
+
 def _report(workspace: Workspace, options: Options) -> None:
     """Save the analytics report in a new folder and print it."""
     print(reporting.as_text(reporting.write_report(workspace.store.tables(), options.folder, options.format).first()))
@@ -148,6 +170,12 @@ def _compact(workspace: Workspace, options: Options) -> DataFrame:
     return maintenance.compact(workspace.store, options.database)
 
 
+def _publish(workspace: Workspace, options: Options) -> DataFrame:
+    """Copy the tables to a catalog database, bucketed by call so that they join without a shuffle."""
+    catalog.publish(workspace.store, options.database, options.buckets)
+    return catalog.object_row_counts(workspace.store.spark, options.database)
+
+
 def _sizes(workspace: Workspace, options: Options) -> DataFrame:
     """Show each table's rows and bytes."""
     return maintenance.store_stats(workspace.store)
@@ -155,7 +183,7 @@ def _sizes(workspace: Workspace, options: Options) -> DataFrame:
 
 def _superseded(workspace: Workspace, options: Options) -> None:
     """List the store's folders that are no longer in force and may be deleted."""
-    print(*workspace.store.superseded_paths(), sep="\n")
+    print(*workspace.store.superseded_paths(), *catalog.superseded_copies(workspace.store), sep="\n")
 
 
 def _instant(text: str) -> datetime:
@@ -193,6 +221,16 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_follow, "inbox")
     option("--format", choices=("parquet", "json"), default="parquet")
     option("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
+    option = command(_watch, "downloads")
+    option("--every", type=int, metavar="SECONDS", help="keep running, and look this often")
+    option("--min-age", type=int, default=0, metavar="SECONDS", help="wait until a file has not changed for this long")
+    option("--reload-changed", action="store_true", help="load a file again when its size or time changes")
+    option = command(_calls)
+    option("ids", nargs="*", type=int)
+    option("--since", type=date.fromisoformat, metavar="DATE")
+    option("--until", type=date.fromisoformat, metavar="DATE")
+    option = command(_fields)
+    option("fields", nargs="+", metavar="NAME=PATH")
     option = command(_report, "folder")
     option("--format", choices=reporting.REPORT_FORMATS, default="json")
     option = command(_export, "folder")
@@ -217,6 +255,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("ids", nargs="+", type=int)
     option = command(_compact)
     option("--database")
+    option = command(_publish, "database")
+    option("--buckets", type=int)
     command(_sizes)
     command(_superseded)
     return parser

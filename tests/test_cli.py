@@ -50,3 +50,9 @@ def test_from_downloads_to_search_and_reports(spark, tmp_path, capsys):
         shutil.rmtree(path)
     assert "|total|6|" in run("sizes")
     assert "|1|8|" in run("search", "piloto")
+
+    (folder.parent / "_t - d - 10_final.json").write_text(document(10, crm={"stage": "ganho"}), "utf-8")
+    assert "|current|NULL|2|" in run("watch", folder.parent)
+    assert "|10|Revisão" in run("calls", 10, 11) and "|10|" not in run("calls", "--since", "2025-01-01")
+    assert "|ganho|1|15|" in run("fields", "stage=$.crm.stage")
+    assert "|calls|table|2|" in run("publish", "from_the_command_line", "--buckets", 2)
