@@ -1,24 +1,31 @@
 """Summaries made of a call's own sentences, chosen by what stored summaries picked up from their transcripts.
 
-Everything learned lies in two tables, so neither topics nor words are limited in number. One says how strongly a word
-points to a topic; a call gets the topics that its words point to most. The other gives, per topic and word, the chance
-that the word appears in a section of the summary when it was said. A sentence scores the number of its words that are
-expected there, relative to its length.
+Everything learned lies in tables, so neither topics nor words are limited in number. One says how strongly a word
+points to a topic; a call gets the topics that its words point to most. A section takes the sentences that
+:mod:`meetmill.operators.notes` expects to be noted in it. Where there are none, another table gives, per topic and
+word, the chance that the word appears in that section when it was said, and a sentence scores the number of its words
+that are expected there, relative to its length.
 """
 
+from __future__ import annotations
+
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.functions.lexemes import content_words
+from meetmill.functions.lists import or_empty
 from meetmill.operators.common import extracted, join_totals, latest_per, once
-from meetmill.session import materialize, scratch_tables
+from meetmill.operators.notes import long_words, noted_sentences, overlap, sentences_of, train_notes
+from meetmill.operators.transcripts import transcript_text
+from meetmill.session import in_parallel, materialize, new_folder, scratch_tables
+from meetmill.sources.datasets import save_table
 
 # The sections in the order in which they choose, and how many sentences each takes. Topics choose their points last.
 SECTIONS = {"purpose": 1, "key_takeaways": 3, "next_steps": 2}
-POINTS_PER_TOPIC = 3
-SENTENCE_BREAK = r"(?U)(?<=[.!?…])\s+|\s*\n\s*"
+POINTS_PER_TOPIC, MOST_NOTES = 3, 8
 
 # A word points to a topic if it closes this share of the gap between the topic's usual chance and certainty.
 MIN_GAIN = 0.15
@@ -35,6 +42,12 @@ _SCORED = [*SECTIONS, "points"]
 class SummaryModel(NamedTuple):
     topic_words: DataFrame  # topic, word, weight
     word_chances: DataFrame  # topic, word, and a column for each section and for the topic's points
+    cue_weights: DataFrame  # cue, and a column for each section
+    fillers: DataFrame  # word
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SummaryModel:
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))
 
 
 def summarized_transcripts(calls: DataFrame) -> DataFrame:
@@ -62,9 +75,12 @@ def _topic_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def train_summary_model(examples: DataFrame) -> SummaryModel:
-    """Learn from every topic and word of the rows (text, summary_data) that have a text and a topic."""
-    with scratch_tables(examples.sparkSession) as keep:
+def train_summary_model(examples: DataFrame, folder: str | None = None) -> SummaryModel:
+    """Learn from every topic, sentence and word of the rows (text, summary_data); save the model in a new folder."""
+    spark = examples.sparkSession
+    folder = folder or new_folder(spark, "summary-model")
+    with scratch_tables(spark) as keep:
+        about_notes = train_notes(examples, keep)
         examples = keep(_topic_examples(examples))
         by_topic = examples.selectExpr("said", *SECTIONS, "inline(topics)")
         # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
@@ -86,7 +102,8 @@ def train_summary_model(examples: DataFrame) -> SummaryModel:
         weights = gains.where(F.col("gain") >= MIN_GAIN).selectExpr(
             "topic", "word", f"gain * said / (said + {_DOUBT}) AS weight"
         )
-        return SummaryModel(materialize(weights, "topic-words"), materialize(chances, "word-chances"))
+        tables = zip([weights, chances, *about_notes], (f"{folder}/{name}" for name in SummaryModel._fields))
+        return SummaryModel(*in_parallel(spark, (partial(save_table, *table) for table in tables)))
 
 
 def _topics(words: DataFrame, model: SummaryModel) -> DataFrame:
@@ -123,11 +140,16 @@ def _best_unused(section: str, count: int, condition: str = "true") -> str:
 
 
 def _choose(scored: DataFrame) -> DataFrame:
-    """Let each section in turn, and then each topic, take its best sentences that are not used yet."""
-    chosen = scored.selectExpr("*", "cast(array() AS array<int>) AS used")
+    """Let each section take its noted sentences, or else its best ones that are not used yet, and then each topic."""
+    chosen = scored.withColumn("noted", or_empty("noted")).withColumn("used", F.col("noted.number"))
     for section, count in SECTIONS.items():
-        chosen = chosen.selectExpr("*", f"{_best_unused(section, count)} AS picks").selectExpr(
-            "* EXCEPT (used, picks)", "concat(used, picks) AS used", f"transform(picks, n -> sentences[n]) AS {section}"
+        notes = f"slice(filter(noted, n -> n.section = '{section}'), 1, {1 if section == 'purpose' else MOST_NOTES})"
+        in_order = f"array_distinct(array_sort({notes}, (a, b) -> a.number - b.number).text) AS notes"
+        picks = f"if(size({notes}) > 0, array(), {_best_unused(section, count)}) AS picks"
+        chosen = chosen.selectExpr("*", in_order, picks).selectExpr(
+            "* EXCEPT (used, notes, picks)",
+            "concat(used, picks) AS used",
+            f"concat(notes, transform(picks, n -> sentences[n])) AS {section}",
         )
     points = f"transform({_best_unused('points', POINTS_PER_TOPIC, 's.topic = title')}, n -> sentences[n])"
     topics = f"transform(coalesce(titles, array()), title -> named_struct('title', title, 'points', {points}))"
@@ -135,10 +157,9 @@ def _choose(scored: DataFrame) -> DataFrame:
 
 
 def summarize_texts(transcripts: DataFrame, model: SummaryModel) -> DataFrame:
-    """The summary of each ``(call_id, text)``. No sentence is used twice, and questions count only for the topics."""
-    sentences = F.array_remove(F.array_distinct(F.split("text", SENTENCE_BREAK)), "")
+    """The summary of each ``(call_id, text)``. It depends on nothing but that text, and uses no sentence twice."""
     with scratch_tables(transcripts.sparkSession) as keep:
-        calls = keep(transcripts.select("call_id", sentences.alias("sentences")))
+        calls = keep(transcripts.select("call_id", sentences_of("text").alias("sentences")))
         words = keep(
             calls.selectExpr("call_id", "posexplode(sentences) AS (number, sentence)")
             .withColumn("words", once(_word_set("sentence")))
@@ -147,13 +168,31 @@ def summarize_texts(transcripts: DataFrame, model: SummaryModel) -> DataFrame:
         )
         topics = keep(_topics(words, model))
         scores = _sentence_scores(words.where("NOT asks"), topics, model)
-        chosen = _choose(calls.join(topics, "call_id", "left").join(scores, "call_id", "left"))
+        for found in (topics, scores, noted_sentences(calls, model.cue_weights, model.fillers)):
+            calls = calls.join(found, "call_id", "left")
+        chosen = _choose(calls)
         purpose = "coalesce(get(purpose, 0), get(filter(sentences, s -> NOT endswith(s, '?')), 0)) AS purpose"
         return materialize(chosen.selectExpr("call_id", purpose, "key_takeaways", "topics", "next_steps"), "summaries")
 
 
-def summarize_calls(transcriptions: DataFrame, calls: DataFrame) -> DataFrame:
-    """Learn from the stored calls, and summarize the latest transcription of every transcribed call."""
-    spoken = transcriptions.selectExpr("call_id", "transcription_id", r"concat_ws('\n', utterances.text) AS text")
-    latest = latest_per(spoken, "call_id", "transcription_id")
-    return summarize_texts(latest, train_summary_model(summarized_transcripts(calls)))
+def latest_transcripts(transcriptions: DataFrame) -> DataFrame:
+    """The ``text`` of the latest transcription of each ``call_id``."""
+    spoken = transcriptions.select("call_id", "transcription_id", transcript_text("utterances").alias("text"))
+    return latest_per(spoken, "call_id", "transcription_id").drop("transcription_id")
+
+
+def mean_overlaps(summarized: DataFrame) -> DataFrame:
+    """Per field, how much summaries overlap with the hand-written ``summary_data`` beside them.
+
+    A row counts for a field if its ``text`` and the hand-written field have words.
+    """
+    fields = {**{section: section for section in SECTIONS}, "topic_titles": "topics.title"}
+
+    def of_field(path: str) -> Column:
+        ours, theirs = (long_words(F.concat_ws(" ", column)) for column in (path, f"summary_data.{path}"))
+        return F.when(F.size(theirs) > 0, overlap(ours, theirs))
+
+    judged = summarized.where(F.size(long_words("text")) > 0)
+    overlaps = judged.select([of_field(path).alias(name) for name, path in fields.items()])
+    by_field = overlaps.unpivot([], list(fields), "field", "overlap").groupBy("field")
+    return by_field.agg(F.count("overlap").alias("calls"), F.avg("overlap").alias("mean_overlap"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.operators import collaboration, summaries, topics
+from meetmill.operators.common import union_all
+from meetmill.schemas import SUMMARY
 from meetmill.session import in_parallel, new_folder
 from meetmill.sources.datasets import save_json, save_table
 from meetmill.sources.parquet import read_for_parsing, read_table, read_tables
@@ -50,7 +52,29 @@ def tag_call_topics(
     return suggestions
 
 
-def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A purpose, takeaways, topics and next steps for every transcribed call."""
-    inputs = (read_for_parsing(spark, data_dir, name) for name in ("transcriptions", "stored_calls"))
-    return summaries.summarize_calls(*inputs)
+def summarize_calls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 1, 1)
+) -> DataFrame:
+    """A purpose, takeaways, topics and next steps for every transcribed call, and for every review from ``cutoff`` on.
+
+    Learns from the stored and reviewed calls before that day. Saves the ``model``, each field's mean ``overlap`` with
+    what the later reviewers wrote, and the transcribed calls' ``summaries``, which the main run accepts.
+    """
+    folder, is_earlier = output_dir or new_folder(spark, "summaries"), F.col("call_date") < cutoff
+    names = ("transcriptions", "stored_calls", "reviewed_calls")
+    transcriptions, calls, reviews = (read_for_parsing(spark, data_dir, name) for name in names)
+    reviews = reviews.withColumnRenamed("transcript_text", "text")
+    examples = union_all([summaries.summarized_transcripts(calls.where(is_earlier)), reviews.where(is_earlier)])
+    model = summaries.train_summary_model(examples, f"{folder}/model")
+
+    def keyed(texts: DataFrame, source: str, key: str) -> DataFrame:
+        return texts.withColumn("call_id", F.expr(f"struct('{source}' AS source, string({key}) AS call_id)"))
+
+    later = keyed(reviews.where(~is_earlier), "review", "review_id")
+    transcribed = keyed(summaries.latest_transcripts(transcriptions), "transcription", "call_id")
+    found = summaries.summarize_texts(union_all([transcribed, later]), model)
+    save_json(summaries.mean_overlaps(found.join(later, "call_id")), f"{folder}/overlap")
+    found = found.select("call_id.*", *SUMMARY.names)
+    for_calls = found.where("source = 'transcription'").select("call_id", F.struct(SUMMARY.names).alias("summary_data"))
+    save_table(for_calls, f"{folder}/summaries")
+    return found

@@ -177,6 +177,9 @@ CALL_MONTH, RAW_JSON = "call_month", "raw_json"
 POSTINGS = record(call_id=LONG, lexeme=TEXT, positions=ArrayType(INT), weights=TEXT)
 INDEX_ROWS = StructType([*POSTINGS, *record(call_date=DATE, frequency=DOUBLE, reach=DOUBLE)])
 
+# Calls that a person summarized by hand.
+REVIEWS = record(review_id=LONG, title=TEXT, call_date=DATE, host_name=TEXT, transcript_text=TEXT, summary_data=SUMMARY)
+
 TABLES = {
     "call_manifest": MANIFEST,
     "progress_log": PROGRESS_LOG,
@@ -185,4 +188,5 @@ TABLES = {
     "transcriptions": TRANSCRIPTIONS,
     "call_documents": DELIVERIES,
     **CALL_TABLES,
+    "reviewed_calls": REVIEWS,
 }

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from statistics import mean
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meetmill.operators import summaries
 from meetmill.operators.topics import TopicModel, call_transcripts, with_labels
 from meetmill.queries import insights
+from meetmill.schemas import SUMMARY
 from meetmill.sources.parquet import read_calls, read_table
 from tests.samples import call, frame
 from tests.support import assert_rows, assert_same
@@ -112,4 +113,41 @@ def test_a_word_beyond_the_commonest_forty_thousand_decides_a_topic(spark):
 def test_every_transcribed_call_gets_a_summary(spark, awkward_dir):
     found = insights.summarize_calls(spark, awkward_dir)
     assert_same(found.select("call_id"), read_table(spark, awkward_dir, "transcriptions").select("call_id").distinct())
-    assert_rows(found.where("call_id = '2'"), [("2", None, [], [], [])])
+    assert_rows(found.where("call_id = '2'"), [("transcription", "2", None, [], [], [])])
+
+
+def test_summaries_of_later_reviews_overlap_with_what_the_reviewers_wrote(spark, data_dir, tmp_path):
+    def fields(summary):
+        titles = [topic["title"] for topic in summary["topics"] or [] if topic]
+        listed = {"purpose": [summary["purpose"]], "topic_titles": titles}
+        listed |= {name: summary[name] or [] for name in ("key_takeaways", "next_steps")}
+        texts = {name: " ".join(filter(None, entries)).lower() for name, entries in listed.items()}
+        return {name: set(re.findall(r"[^\W_]{4,}", text)) for name, text in texts.items()}
+
+    found = insights.summarize_calls(spark, data_dir, str(tmp_path)).where("source = 'review'").drop("source")
+    later = read_table(spark, data_dir, "reviewed_calls").where(F.col("call_date") >= CUTOFF)
+    later = later.selectExpr("string(review_id) AS call_id", "transcript_text AS text", "summary_data")
+    overlaps = defaultdict(list)
+    for row in found.join(later.where("text != '' AND summary_data IS NOT NULL"), "call_id").collect():
+        for (name, ours), theirs in zip(fields(row).items(), fields(row["summary_data"]).values()):
+            overlaps[name] += [2 * len(ours & theirs) / (len(ours) + len(theirs))] if theirs else []
+    means = {name: mean(values) for name, values in overlaps.items()}
+    assert min(means.values()) > 0.45 and means["topic_titles"] > 0.65
+    assert_rows(spark.read.json(str(tmp_path / "overlap")).select("field", "mean_overlap"), means.items())
+
+    saved_model = summaries.SummaryModel.load(spark, str(tmp_path / "model"))
+    assert_same(summaries.summarize_texts(later.drop("summary_data").repartition(3), saved_model), found)
+    assert spark.read.parquet(str(tmp_path / "summaries")).schema["summary_data"].dataType == SUMMARY
+
+
+def test_a_noted_sentence_loses_its_lead_in_but_never_its_negation(spark):
+    def example(n):
+        text = f"Speaker A: Falamos do item{n}. Anota aí: não pagar conta{n}, combinado. Ontem fechou plano{n}."
+        summary = {"next_steps": [f"Pagar conta{n}"], "key_takeaways": [f"Plano{n} fechado ontem"]}
+        return call(n, text, summary_data=summary)
+
+    stored = frame(spark, "stored_calls", [example(number) for number in range(10)])
+    model = summaries.train_summary_model(summaries.summarized_transcripts(stored))
+    said = "Speaker B: Anota aí: não mudar o CRM, combinado. Falamos do tempo.\n\nSpeaker A: Ontem fechou tudo."
+    found = summaries.summarize_texts(spark.sql("SELECT 1 AS call_id, ? AS text", [said]), model)
+    assert_rows(found.select("key_takeaways", "next_steps"), [(["Ontem fechou tudo."], ["não mudar o CRM"])])
