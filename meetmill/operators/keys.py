@@ -43,8 +43,11 @@ class FewKeys:
     def pick(self, rows: DataFrame, key: str) -> DataFrame:
         return rows.where(is_among(key, self.values))
 
-    def buckets(self, buckets: int) -> set[int]:
-        return {zlib.crc32(str(value).encode()) % buckets for value in self.values}
+    def by_bucket(self, buckets: int) -> dict[int, list[int | str]]:
+        found = {}
+        for value in self.values:
+            found.setdefault(zlib.crc32(str(value).encode()) % buckets, []).append(value)
+        return found
 
 
 @dataclass(frozen=True)

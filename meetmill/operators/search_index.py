@@ -128,7 +128,7 @@ def in_search_order(postings: DataFrame) -> DataFrame:
 def postings_of(postings: DataFrame, lexemes: Collection[str]) -> DataFrame:
     """The rows of some lexemes. Of a written index, only their buckets are opened."""
     if BUCKET in postings.columns:
-        postings = postings.where(is_among(BUCKET, FewKeys(lexemes).buckets(BUCKETS)))
+        postings = postings.where(is_among(BUCKET, FewKeys(lexemes).by_bucket(BUCKETS)))
     return postings.where(is_among("lexeme", lexemes))
 
 

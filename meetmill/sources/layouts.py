@@ -7,18 +7,18 @@ row groups and pages.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meetmill.functions.dates import month_of
 from meetmill.operators.common import no_rows
-from meetmill.operators.keys import FewKeys, Keys, any_of, bucket_of, is_among
-from meetmill.schemas import CALL_MONTH, DATE, INT, record
+from meetmill.operators.keys import FewKeys, Keys, ManyKeys, any_of, bucket_of, is_among
+from meetmill.schemas import CALL_MONTH, DATE, INT, TEXT, record
 from meetmill.sources.datasets import JSON_OPTIONS
 from meetmill.sources.filesystem import Location
 
@@ -84,6 +84,8 @@ class Keyed:
         bucket_rows = int(rows.sparkSession.conf.get(BUCKET_ROWS, str(BUCKET_PAGES * self.page_rows)))
         buckets, partitions = max(math.ceil(rows.count() / bucket_rows), 1), self._partitions.names
         folder, rows = f"{folder}/buckets={buckets}", rows.withColumn("key_bucket", bucket_of(key, buckets))
+        # Parquet does not see folders. Told its bucket by a column, a file is searched only for that bucket's keys.
+        rows = rows.withColumn("bucket_label", F.concat("key_bucket", F.lit(f" of {buckets}")))
         if self.dated_by:
             rows = rows.withColumn(CALL_MONTH, month_of(self.dated_by))
         # Rebalancing gives a small partition one file, and cuts that of a hot key or month into several.
@@ -91,29 +93,39 @@ class Keyed:
         writer.option("parquet.page.row.count.limit", self.page_rows).parquet(f"{base}/{folder}", None, partitions)
         return folder
 
-    def _load(self, folders: Folders) -> DataFrame:
-        return folders.load(StructType([*record(buckets=INT), *self._partitions]))
+    def _load(self, folders: Folders, condition: Column) -> DataFrame:
+        working = record(bucket_label=TEXT, buckets=INT)
+        rows = folders.load(StructType([*working, *self._partitions]))
+        return rows.where(condition).drop(*working.names, "key_bucket")
 
     def load(self, folders: Folders) -> DataFrame:
-        return self._load(folders).drop("buckets", "key_bucket")
+        return self._load(folders, F.lit(True))
 
     def find(self, folders: Folders, key: str, keys: Keys) -> DataFrame:
-        rows = keys.pick(self._buckets_with(folders, keys).drop("buckets", "key_bucket"), key)
+        counts = {name: int(re.search(r"buckets=(\d+)$", name)[1]) for name in folders.names}
+        find = self._find_few if isinstance(keys, FewKeys) else self._find_many
+        rows = find(folders, counts, key, keys)
         return self._in_own_months(rows, key, keys) if self.dated_by else rows
 
-    def _buckets_with(self, folders: Folders, keys: Keys) -> DataFrame:
-        counts = {name: int(re.search(r"buckets=(\d+)$", name)[1]) for name in folders.names}
-        wanted = {count: sorted(keys.buckets(count)) if count > 1 else [0] for count in set(counts.values())}
-        if isinstance(keys, FewKeys):
-            # Spark would list all buckets before it filters them, so the few that are wanted are named.
-            names = (f"{name}/key_bucket={bucket}" for name, count in counts.items() for bucket in wanted[count])
-            written = [name for name in names if Location(folders.spark, f"{folders.base}/{name}").exists()]
-            return self._load(folders._replace(names=written))
-        rows = self._load(folders)
-        for count, buckets in wanted.items():
-            if len(buckets) < count:
-                rows = rows.where(f"buckets != {count} OR key_bucket IN ({', '.join(map(str, [-1, *buckets]))})")
-        return rows
+    def _find_few(self, folders: Folders, counts: Mapping[str, int], key: str, keys: FewKeys) -> DataFrame:
+        # Spark would list all buckets before it filters them, so the few that are wanted are named.
+        names = (f"{name}/key_bucket={bucket}" for name, count in counts.items() for bucket in keys.by_bucket(count))
+        written = [name for name in names if Location(folders.spark, f"{folders.base}/{name}").exists()]
+        in_own_bucket = [
+            (F.col("bucket_label") == f"{bucket} of {count}") & is_among(key, values)
+            for count in set(counts.values())
+            for bucket, values in keys.by_bucket(count).items()
+        ]
+        return self._load(folders._replace(names=written), any_of(in_own_bucket))
+
+    def _find_many(self, folders: Folders, counts: Mapping[str, int], key: str, keys: ManyKeys) -> DataFrame:
+        wanted = {count: keys.buckets(count) for count in set(counts.values()) - {1}}
+        conditions = (
+            f"(buckets != {count} OR key_bucket IN ({', '.join(map(str, [-1, *buckets]))}))"
+            for count, buckets in wanted.items()
+            if len(buckets) < count
+        )
+        return keys.pick(self._load(folders, F.expr(" AND ".join(conditions) or "true")), key)
 
     def _in_own_months(self, rows: DataFrame, key: str, keys: Keys) -> DataFrame:
         """Learn from the key column alone which months hold the keys, so that no other column is read in vain."""

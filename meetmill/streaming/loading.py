@@ -34,6 +34,7 @@ def load_batch(store: CallStore, deliveries: DataFrame, batch: Batch, run_time:
         ids = keys_of(revisions, "id", counts.imported)
         stored = store.calls_among(ids)
         if store.paths(LOAD_MARKS):
+            stored = keep(stored)
             earlier = documents.with_questions(stored.join(store.lookup(LOAD_MARKS, ids), "id"))
             revisions = union_all([revisions, earlier])
         written = keep(revised_calls(revisions, stored, run_time))

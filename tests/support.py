@@ -78,8 +78,9 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         return sum(counter.getBytesRead() for counter in counters)
 
     before = so_far()
-    # Vectored reads would bypass the counters.
-    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+    # Vectored reads would bypass the counters, and the usual 64 KB of read-ahead would blur what was asked for.
+    exact = {"parquet.hadoop.vectored.io.enabled": "false", "fs.file.impl.disable.cache": "true"}
+    with session_settings(spark, {**exact, "io.file.buffer.size": "512"}):
         action()
     return so_far() - before
 
