@@ -6,175 +6,44 @@ them differently, so a short line stays with its article and a wordy one goes wi
 each other, so there is no shuffle.
 """
 
-import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meetmill.llm.html_blocks import Block, Element, Page
+from meetmill.llm.html_blocks import Element, Page
+from meetmill.llm.html_features import Outline
 from meetmill.llm.min_cut import source_side
 
-# Elements, and words in class, id and role attributes, that mark boilerplate or content.
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav".split())
-_BOILERPLATE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr legal login "
-    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended "
-    "related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar topbar widget".split()
-)
-_HEADER_NAMES = frozenset(["head", "header"])
-_CONTENT_TAGS = frozenset(["article", "main"])
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-_PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NOTICE = re.compile(r"©|cookies|all rights reserved|privacy policy|advertisement|sponsored|subscribe|sign in|log in")
-
-# The default classifier, set by hand: what each feature of a block adds to its log-odds of being content.
+# What each feature adds to a block's log-odds of being content, as html_training.fit_default_weights gives it.
 WEIGHTS = {
-    "bias": -2.5,
-    "in_main_container": 5.0,
-    "in_content_markup": 1.0,
-    "in_boilerplate_markup": -9.0,
-    "link_share": -4.5,
-    "length": 0.6,
-    "headline": 4.0,
-    "notice": -1.0,
+    "bias": -4.09,
+    "in_main_container": 9.96,
+    "in_content_markup": -0.37,
+    "beside_content_markup": -8.56,
+    "headline": 15.65,
+    "paragraph": 0.32,
+    "sentence": -0.49,
+    "length": -0.02,
+    "link_share": 0.87,
+    "group_link_share": -14.83,
+    "notice": -0.41,
+    "label": -10.46,
+    "in_landmark": -10.96,
+    "in_named": -10.36,
+    "in_hinted": -3.17,
+    "in_page_header": -11.98,
+    "in_thread": -3.11,
+    "around_landmark": -2.18,
+    "around_named": 0.3,
+    "around_hinted": 0.97,
+    "around_page_header": -1.84,
+    "around_thread": 0.0,
 }
 ADJACENT_WEIGHT, SIBLING_WEIGHT = 0.6, 0.5
 
-_TYPICAL_LENGTH, _NOTICE_LENGTH, _FARTHEST = 80, 200, 8
-_CAPACITY_UNITS = 1000
-_CONTENT, _BOILERPLATE = 1, -1
-
-
-def _plain_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _names(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
-        return set()
-    written = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {part.lower() for part in _NAME_PARTS.findall(written)}
-
-
-def _markup_roles(page: Page) -> list[int]:
-    """For each element, whether it or an ancestor is marked as boilerplate, else as content, else 0.
-
-    A wrapper around the page's ``main`` element, or around its headline and most of its text, is no boilerplate
-    whatever it is called.
-    """
-    elements = page.elements
-    length = [0.0] * len(elements)
-    for block in page.blocks:
-        length[block.element] += _plain_length(block) * (block.tag != "h1")
-    has_headline, has_main = [e.tag == "h1" for e in elements], [e.tag == "main" for e in elements]
-    for number in range(len(elements) - 1, 0, -1):
-        parent = elements[number].parent
-        length[parent] += length[number]
-        has_headline[parent] |= has_headline[number]
-        has_main[parent] |= has_main[number]
-
-    roles = [0] * len(elements)
-    for number, element in enumerate(elements):
-        role = roles[element.parent]
-        if role != _BOILERPLATE:
-            names = _names(element)
-            is_header = element.tag == "header" or not names.isdisjoint(_HEADER_NAMES)
-            is_content = element.tag in _CONTENT_TAGS or not names.isdisjoint(_CONTENT_NAMES)
-            heads_article = has_headline[number] and (is_content or role == _CONTENT)
-            marked = element.tag in _BOILERPLATE_TAGS or not names.isdisjoint(_BOILERPLATE_NAMES)
-            wraps = has_main[number] or has_headline[number] and length[number] > length[0] / 2
-            if marked and not wraps or is_header and not heads_article and not has_main[number]:
-                role = _BOILERPLATE
-            elif is_content:
-                role = _CONTENT
-        roles[number] = role
-    return roles
-
-
-def _containers(page: Page) -> list[int]:
-    """For each element, the nearest block-level element around it that is more than a paragraph or a list."""
-    containers = [0] * len(page.elements)
-    for number, element in enumerate(page.elements):
-        is_container = element.box == number and element.tag not in _PARAGRAPH_TAGS
-        containers[number] = number if is_container else containers[element.parent]
-    return containers
-
-
-def _main_container(page: Page, roles: list[int], containers: list[int]) -> int:
-    """The container with the most running text directly in or just below it; headlines and content markup weigh more.
-
-    One that is only a paragraph or section of a longer text stands for its parent, and one in an ``article`` for that.
-    """
-    elements = page.elements
-    scores, own_tags = [0.0] * len(elements), defaultdict(list)
-    for block in page.blocks:
-        if roles[block.element] != _BOILERPLATE:
-            inner, worth = containers[block.element], _plain_length(block) * (4 if block.tag == "h1" else 1)
-            own_tags[inner].append(block.tag)
-            scores[inner] += worth
-            if inner:
-                scores[containers[elements[inner].parent]] += worth / 2
-    main = max(range(len(elements)), key=lambda n: (scores[n] * (10 if roles[n] == _CONTENT else 1), n))
-    around, parent = main, containers[elements[main].parent]
-    while around and elements[around].tag != "article":
-        around = elements[around].parent
-    is_part = own_tags[main] == ["div"] or elements[main].tag == "section" and "h1" not in own_tags[main]
-    has_whole = roles[parent] == roles[main] and elements[parent].tag not in ("", "html", "body")
-    return around or (parent if is_part and has_whole else main)
-
-
-def _within(page: Page, container: int) -> list[bool]:
-    """For each element, whether it lies in the container or in a sibling of the same class, which continues it."""
-    main, inside = page.elements[container], [False] * len(page.elements)
-    kind = main.attributes.get("class")
-    for number, element in enumerate(page.elements):
-        continues = bool(kind) and element.parent == main.parent and element.attributes.get("class") == kind
-        inside[number] = number == container or continues or inside[element.parent]
-    return inside
-
-
-def _headline(page: Page, roles: list[int], in_main: list[bool]) -> int | None:
-    """The first ``h1`` block in the main container, or else the last one before it."""
-    found, reached = None, False
-    for number, block in enumerate(page.blocks):
-        reached |= in_main[block.element]
-        if block.tag == "h1" and roles[block.element] != _BOILERPLATE:
-            if in_main[block.element]:
-                return number
-            if not reached:
-                found = number
-    return found
-
-
-def _features(block: Block, role: int, in_main: bool, is_headline: bool) -> dict[str, float]:
-    return {
-        "bias": 1,
-        "in_main_container": in_main,
-        "in_content_markup": role == _CONTENT,
-        "in_boilerplate_markup": role == _BOILERPLATE,
-        "link_share": block.link_share,
-        "length": max(-2.0, min(math.log(len(block.text) / _TYPICAL_LENGTH), 2.0)),
-        "headline": is_headline,
-        "notice": len(block.text) < _NOTICE_LENGTH and _NOTICE.search(block.text.lower()) is not None,
-    }
-
-
-def block_features(page: Page) -> list[dict[str, float]]:
-    """What the classifier sees of each block, under the names of ``WEIGHTS``."""
-    roles = _markup_roles(page)
-    in_main = _within(page, _main_container(page, roles, _containers(page)))
-    headline = _headline(page, roles, in_main)
-    return [
-        _features(block, roles[block.element], in_main[block.element], number == headline)
-        for number, block in enumerate(page.blocks)
-    ]
+_FARTHEST, _CAPACITY_UNITS = 8, 1000
 
 
 def _tree_distance(elements: list[Element], one: int, other: int) -> int:
@@ -185,10 +54,9 @@ def _tree_distance(elements: list[Element], one: int, other: int) -> int:
     return steps
 
 
-def _smoothness(page: Page) -> Iterator[tuple[int, int, int]]:
+def _smoothness(page: Page, outline: Outline) -> Iterator[tuple[int, int, int]]:
     """Edges to the block before, weaker the farther apart the two are in the tree, and to the sibling before."""
-    containers = _containers(page)
-    homes = [containers[block.element] for block in page.blocks]
+    homes = [outline.homes[block.element] for block in page.blocks]
     last_in: dict[int, int] = {}
     for number, home in enumerate(homes):
         if number:
@@ -201,11 +69,12 @@ def _smoothness(page: Page) -> Iterator[tuple[int, int, int]]:
 
 def main_text(markup: str | None, weights: Mapping[str, float] = WEIGHTS) -> str:
     page = Page(markup or "")
+    outline = Outline(page)
     terminals = [
         round(_CAPACITY_UNITS * sum(weights[name] * value for name, value in features.items()))
-        for features in block_features(page)
+        for features in outline.features()
     ]
-    is_content = source_side(terminals, _smoothness(page))
+    is_content = source_side(terminals, _smoothness(page, outline))
     return "\n".join(block.text for block, wanted in zip(page.blocks, is_content) if wanted)
 
 

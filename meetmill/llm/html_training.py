@@ -1,20 +1,21 @@
 """Fitting the block classifier of the HTML extraction to pages whose main text is known.
 
-Spark parses and labels every block and counts the blocks by their features. All features are flags but two, which are
-bounded and rounded to twentieths. So at most 2^5 * 21 * 81 rows of counts are collected, however many pages there are,
-and a logistic regression is solved on those.
+Spark parses and labels every block and counts the blocks by their features, which are flags or bounded numbers rounded
+to twentieths. A logistic regression is solved on those counts.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.llm.html_blocks import Page
-from meetmill.llm.html_extraction import WEIGHTS, block_features
+from meetmill.llm.html_extraction import WEIGHTS
+from meetmill.llm.html_features import Outline
+from meetmill.llm.html_samples import sample_pages
 
 _GRID = 20
 _NEWTON_STEPS, _HALVINGS = 50, 30
@@ -25,8 +26,8 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for markup, text in zip(batch["html"], batch["text"]):
             page, wanted = Page(markup.as_py()), {" ".join(line.split()) for line in text.as_py().split("\n")}
-            for block, features in zip(page.blocks, block_features(page)):
-                cell = tuple(round(_GRID * features[name]) for name in WEIGHTS)
+            for block, features in zip(page.blocks, Outline(page).features()):
+                cell = tuple(round(_GRID * features.get(name, 0)) for name in WEIGHTS)
                 blocks[cell] += 1
                 content[cell] += block.text in wanted
     yield pa.record_batch({
@@ -36,9 +37,10 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     })
 
 
-def _regress(features: np.ndarray, blocks: np.ndarray, content: np.ndarray, pull: float) -> np.ndarray:
-    """Newton's method on the log loss plus a ridge around the defaults, taking the best fraction of each step."""
-    weights = default = np.array(list(WEIGHTS.values()))
+def _regress(cells: list[tuple], default: np.ndarray, pull: float) -> np.ndarray:
+    """Newton's method on the log loss plus a ridge around ``default``, taking the best fraction of each step."""
+    features, blocks, content = map(np.array, zip(*sorted(cells)))
+    features, weights = features / _GRID, default
 
     def loss(candidate: np.ndarray) -> float:
         odds = features @ candidate
@@ -53,13 +55,15 @@ def _regress(features: np.ndarray, blocks: np.ndarray, content: np.ndarray, pull
     return weights
 
 
-def train_block_weights(labelled: DataFrame, pull: float = 0.1) -> dict[str, float]:
+def train_block_weights(
+    labelled: DataFrame, pull: float = 0.1, start: Mapping[str, float] = WEIGHTS, max_patterns: int = 200_000
+) -> dict[str, float]:
     """Weights for ``extract_main_text``, learned from all rows of ``html`` and the ``text`` that it should give.
 
     A block is content if it equals a line of ``text``, white space aside; with an empty text all are boilerplate.
-    ``pull`` draws the weights towards the defaults, so a feature that no block has keeps its weight, and an empty table
-    gives the defaults. Rows with a null page or text teach nothing, a repeated row counts each time, and other columns
-    are ignored.
+    ``pull`` draws the weights towards ``start``, so a feature that no block has keeps its weight, and an empty table
+    changes none. The fit uses the ``max_patterns`` commonest combinations of features, which bounds what is collected.
+    Rows with a null page or text teach nothing, a repeated row counts each time, and other columns are ignored.
     """
     if pull <= 0:
         raise ValueError("pull must be positive")
@@ -68,10 +72,18 @@ def train_block_weights(labelled: DataFrame, pull: float = 0.1) -> dict[str, flo
         .dropna()
         .mapInArrow(_count_blocks, "cell array<int>, blocks long, content long")
         .groupBy("cell")
-        .agg(F.sum("blocks"), F.sum("content"))
+        .agg(F.sum("blocks").alias("blocks"), F.sum("content"))
+        .orderBy(F.desc("blocks"), "cell")
+        .limit(max_patterns)
         .collect()
     )
     if not cells:
-        return dict(WEIGHTS)
-    features, blocks, content = map(np.array, zip(*sorted(cells)))
-    return dict(zip(WEIGHTS, _regress(features / _GRID, blocks, content, pull).tolist()))
+        return dict(start)
+    return dict(zip(WEIGHTS, _regress(cells, np.array([start[name] for name in WEIGHTS]), pull).tolist()))
+
+
+def fit_default_weights(spark: SparkSession, pages: int = 3000) -> dict[str, float]:
+    """The weights that the extraction uses unless it is given others, fitted from zero on the sample layouts."""
+    labelled = spark.createDataFrame(pa.table(list(zip(*sample_pages(pages))), ["html", "text"]))
+    weights = train_block_weights(labelled, pull=0.3, start=dict.fromkeys(WEIGHTS, 0.0))
+    return {name: round(weight, 2) for name, weight in weights.items()}

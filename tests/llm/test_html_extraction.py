@@ -39,6 +39,23 @@ LAYOUTS = {
         <div><div>{SECOND}</div></div></div><div>Valley News</div>""",
     "split by an advert": f"""<h1>Flood</h1><div class="x1"><p>{FIRST}</p><p>Yes.</p></div><div class="x2">Buy now</div>
         <div class="x1"><div><p>{SECOND}</p></div></div>""",
+    "subject in a class": f"""<main><article class="post category-legal">{BODY.replace("h1", "h2")}</article>
+        <div class="comments">{f"<p>{CHATTER}</p>" * 500}</div></main>""",
+    "layout in a class": f'<h1>Flood</h1><div class="content has-sidebar">{BODY.partition("</h1>")[2]}</div>',
+    "tag in a class": f'<h1>Flood</h1><article class="post tag-social">{BODY.partition("</h1>")[2]}</article>',
+    "anchors": f"""<article><h1>Flood</h1><section id="discussion"><p>{FIRST}</p></section>
+        <h2 id="related-work">Yes.</h2><p>{SECOND}</p></article>""",
+    "section header": f"""<article><h1>Flood</h1><p>{FIRST}</p>
+        <section><header><h2>Yes.</h2></header><p>{SECOND}</p></section></article>""",
+    "comments inside": f"""<article>{BODY}<ol class="commentlist"><li>{CHATTER}<li>{CHATTER}</ol>
+        <div class="comentarios"><p>{CHATTER}</p></div></article>""",
+    "unmarked notices": f"<article>{BODY}<div>Advertisement</div><p>Copyright 2020 Valley News.</p></article>",
+    "unmarked comments": f"<div>{BODY}</div><div>{f'<p>{CHATTER} {CHATTER}</p>' * 3}</div>",
+    "unmarked text beside": f"<main><article>{BODY}</article><div><p>{CHATTER * 9}</p></div></main>",
+    "roles": f"""<div role="banner">{CHATTER}</div><div role="main">{BODY}
+        <div role="complementary">{CHATTER}</div></div><div role="contentinfo">{CHATTER}</div>""",
+    "no wrapper": f"""<body><header><p>{CHATTER}</p></header><nav>{LINKS}</nav>{BODY}<form><p>{CHATTER}</p></form>
+        <footer><p>{CHATTER}</p></footer></body>""",
     "scripts": f"""<?xml?><!DOCTYPE html><HEAD><TITLE>T</TITLE><style>p{{}}</style><script src="a"/></HEAD>
         <!-- <p>no</p> -->
         <div title="a > b">{BODY}<script>x = "</p><p>no"</script><svg><text>no</text></svg><noscript>no</noscript>""",

@@ -1,11 +1,14 @@
 """All pages here are made up."""
 
 import random
+import re
+from statistics import mean
 
 import pytest
 
 from meetmill.llm.html_extraction import WEIGHTS, extract_main_text, main_text
-from meetmill.llm.html_training import train_block_weights
+from meetmill.llm.html_samples import sample_pages
+from meetmill.llm.html_training import fit_default_weights, train_block_weights
 from tests.llm.corpora import prose, table
 from tests.support import assert_rows
 
@@ -50,3 +53,16 @@ def test_nothing_to_learn_from(spark):
     assert train_block_weights(table(spark, [], LABELLED)) == WEIGHTS
     with pytest.raises(ValueError, match="pull"):
         train_block_weights(table(spark, [], LABELLED), pull=0)
+
+
+def test_the_default_weights_are_the_fitted_ones(spark):
+    assert fit_default_weights(spark) == pytest.approx(WEIGHTS, abs=0.011)
+
+
+def test_the_default_weights_on_layouts_that_were_not_fitted():
+    def layout(markup: str) -> str:
+        return "".join(re.findall("<[^>]*>", markup))
+
+    fitted = {layout(markup) for markup, _ in sample_pages(3000)}
+    held_out = [(markup, text) for markup, text in sample_pages(1000, seed=1) if layout(markup) not in fitted]
+    assert len(held_out) > 800 and mean(main_text(markup) == text for markup, text in held_out) > 0.93
