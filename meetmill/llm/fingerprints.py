@@ -4,6 +4,9 @@ The lexicon holds the terms whose inverse document frequency lies in a band. A t
 and hashed, once for the whole lexicon and once for each of several random subsets of it. An edit changes only the
 hashes of subsets that hold an edited term. Each random draw splits the lexicon into subsets of a half, a quarter, an
 eighth and so on, so that texts of any length have subsets small enough to outlast an edit.
+
+A hash of very few terms would match unrelated texts, so the terms outside the band form a secondary lexicon that
+supplies what a text lacks of a minimum (Kołcz and Chowdhury, 2008). One more word changes at most two of its terms.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +29,7 @@ from meetmill.llm.batches import (
 )
 from meetmill.llm.frames import broadcast_model, steps
 
-DRAWS = 8
+DRAWS, MIN_TERMS = 8, 12
 MAX_LEXICON_TERMS = 2**24
 
 _PUNCTUATION = "!\"'(),.:;?[]{}«»‘’“”¡¿…"
@@ -74,10 +77,12 @@ def _hash_runs(terms: np.ndarray, firsts: np.ndarray, digest: Callable[[bytes, i
     return [digest(packed[start:end], seed) for start, end in zip(ends, ends[1:])]
 
 
-def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
+def _fingerprints(texts: pa.Array, lexicon: np.ndarray, min_terms: int) -> pa.Array:
     terms, rows, places = _distinct_terms(texts)
     known = (np.searchsorted(lexicon, terms, "right") > np.searchsorted(lexicon, terms))[places]
-    wanted = known | (np.bincount(rows[known], minlength=len(texts)) == 0)[rows]
+    others_before = offsets_of(~known)
+    turn = others_before[:-1] - others_before[np.searchsorted(rows, np.arange(len(texts)))][rows]
+    wanted = known | (turn < min_terms - np.bincount(rows[known], minlength=len(texts))[rows])
     rows, places = rows[wanted], places[wanted]
 
     owners = [np.arange(len(texts))]
@@ -94,19 +99,21 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
     return pc.binary_join(list_array(by_text, offsets_of(np.bincount(owners))), _SEPARATOR)
 
 
-def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str] | None = None) -> DataFrame:
+def add_fingerprints(
+    docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str] | None = None, min_terms: int = MIN_TERMS
+) -> DataFrame:
     """Add the ``fingerprint`` of the whole ``text``, or for ``columns`` each named fingerprint of its text column.
 
     A fingerprint is hexadecimal hashes joined by ``-``. The first is the plain I-Match hash, on which copies can be
-    grouped; the others belong to the subsets of which the text has a term. A text without any lexicon term is
-    fingerprinted by all its terms, and a null text like the empty one. Repeated rows stay, and columns that already
-    have the new names are replaced.
+    grouped; the others belong to the subsets of which the text has a term. A text's lexicon terms are topped up to
+    ``min_terms`` with its other terms, lowest hash first. A null text is fingerprinted like the empty one. Repeated
+    rows stay, and columns that already have the new names are replaced.
     """
     shared = broadcast_model(docs.sparkSession, lexicon)
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_fingerprints(part, shared.value) for _, part in text_slices(texts)])
+        return pa.concat_arrays([_fingerprints(part, shared.value, min_terms) for _, part in text_slices(texts)])
 
     return docs.withColumns({name: fingerprint(text) for name, text in (columns or {"fingerprint": "text"}).items()})
 

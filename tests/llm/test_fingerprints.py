@@ -4,7 +4,8 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from meetmill.llm.fingerprints import add_fingerprints, build_lexicon, likeness
+from meetmill.llm.batches import scramble
+from meetmill.llm.fingerprints import DRAWS, MIN_TERMS, add_fingerprints, build_lexicon, likeness
 from tests.llm.corpora import ODD_TEXTS, edited, prose, table
 
 
@@ -20,11 +21,38 @@ def test_lexicon_is_the_band_of_document_frequencies(spark):
 
 def test_only_the_set_of_lexicon_terms_counts(spark):
     texts = ["the cat sat on a mat", "Mat, mat and CAT!", "the cat", "no known term", "not one either"]
-    found = dict(add_fingerprints(table(spark, enumerate(texts)), hashes("cat", "mat", "dog")).drop("text").collect())
+    found = add_fingerprints(table(spark, enumerate(texts)), hashes("cat", "mat", "dog"), min_terms=2)
+    found = dict(found.drop("text").collect())
     assert found[0] == found[1] and len(set(found.values())) == 4
     assert found[0].split("-")[0] == xxhash.xxh64_hexdigest(hashes("cat", "mat").tobytes())
 
 
+def test_fingerprints_equal_hashing_each_subset_by_hand(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, length) for length in (0, 1, 5, 12, 20, 30, 400)]
+    lexicon = hashes(*{word for text in texts for word in text.split() if len(word) % 2})
+
+    def by_hand(text: str) -> list[str]:
+        terms = sorted(hashes(*set(text.split())), key=lambda term: term not in lexicon)
+        terms = np.sort(np.array(terms[: max(MIN_TERMS, np.isin(terms, lexicon).sum())], "<u8"))
+        found = [xxhash.xxh64_hexdigest(terms.tobytes())]
+        for draw in range(1, DRAWS + 1):
+            lowest_bits = [int(coin) & -int(coin) for coin in scramble(terms + np.uint64(draw))]
+            subsets = (terms[[bit == wanted for bit in lowest_bits]] for wanted in sorted(set(lowest_bits)))
+            found += [xxhash.xxh32_hexdigest(subset.tobytes(), draw) for subset in subsets]
+        return found
+
+    found = add_fingerprints(table(spark, enumerate(texts)).coalesce(1), lexicon).select("text", "fingerprint")
+    assert dict(found.collect()) == {text: "-".join(by_hand(text)) for text in texts}
+
+
+def test_a_first_lexicon_term_does_not_change_a_text_beyond_recognition(spark):
+    text = prose(random.Random(14), 200)
+    pairs = table(spark, [(text, f"{text} cat"), (text, f"{text} bird")], "a string, b string")
+    found = add_fingerprints(pairs, hashes("cat"), {"one": "a", "other": "b"})
+    assert found.agg(F.min(likeness(F.col("one"), F.col("other")))).first()[0] > 0.7
+
+
 def test_likeness_follows_the_share_of_common_terms(spark):
     rng = random.Random(11)
     texts = [prose(rng, rng.choice([40, 300, 3000])) for _ in range(60)]
