@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of documents on their word shingles.
 
 Pairs are compared in tiles of documents of one size band. The bit counts of their hashed bitmaps bound the overlap
-from above, and only pairs that pass are intersected as sorted arrays.
+from above, and only pairs that pass are intersected as sorted arrays. A bitmap of fixed width says nothing about sets
+much larger than it, so those also have one whose width doubles with their size band.
 
 A size band alone holds a fixed share of the corpus, so its tiles would grow with the square of it. Three steps that
 lose no link narrow the tiles first: equal sets are one node; a set with too many shingles of its own is left out; and
@@ -17,6 +18,7 @@ from meetmill.llm.frames import steps, unused_name
 from meetmill.llm.linking import Comparison, all_links, bitmap_filter, connect, reaches
 from meetmill.llm.shingles import BITMAP_WORDS, overlaps, private_counts, set_profiles, whole_sets
 from meetmill.llm.union_find import find
+from meetmill.operators.common import once
 from meetmill.session import Keep, materialize
 
 
@@ -48,9 +50,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, keep: Keep) -> _Corpus:
     texts = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("class_id")), "left_semi")
     sets = whole_sets(texts, width).dropDuplicates(["digest"])
     sketch = F.struct(F.size("shingles").cast("long").alias("size"), "bitmap")
-    return _Corpus(profiles, classes, keep(
-        sets.select(F.monotonically_increasing_id().alias("node"), "digest", "shingles", sketch.alias("sketch"))
-    ))
+    nodes = sets.withColumns({"node": F.monotonically_increasing_id(), "sketch": sketch}).drop("bitmap")
+    return _Corpus(profiles, classes, keep(nodes))
 
 
 def _prefix_entries(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -90,13 +91,33 @@ def _block_members(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     return keep(entries.join(blocks, "block", "left_semi"))
 
 
+def _within_wide_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (low, high) without those of large sets whose wide bitmaps differ in too many bits for a link.
+
+    The wider of two bitmaps is folded down to the width of the other.
+    """
+    large = sets.where(F.col("sketch.size") > 64 * BITMAP_WORDS).select("node", "sketch.size", "wide_bitmap")
+    width = "least(size(one), size(other))"
+    folded = f"aggregate(sequence(word, size(both) - 1, {width}), 0L, (bits, place) -> bits ^ both[place])"
+    differing = F.expr(f"aggregate(sequence(0, {width} - 1), 0L, (total, word) -> total + bit_count({folded}))")
+    both_sizes = F.col("one_size") + F.col("other_size")
+    return (
+        pairs.join(large.toDF("low", "one_size", "one"), "low", "left")
+        .join(large.toDF("high", "other_size", "other"), "high", "left")
+        .withColumn("both", once(F.concat("one", "other")))
+        .where(F.col("both").isNull() | reaches(F.shiftright(both_sizes - differing, 1), both_sizes, percent))
+        .select("low", "high")
+    )
+
+
 def _comparison(sets: DataFrame, percent: int) -> Comparison:
     # Marked as non-deterministic so that the filter on it does not compute it a second time.
     overlap = F.arrow_udf(overlaps, "long").asNondeterministic()
 
     def verify(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(sets.selectExpr("node AS low", "shingles AS one"), "low")
+            _within_wide_bound(pairs, sets, percent)
+            .join(sets.selectExpr("node AS low", "shingles AS one"), "low")
             .join(sets.selectExpr("node AS high", "shingles AS other"), "high")
             .withColumns({"overlap": overlap("one", "other"), "both_sizes": F.expr("bigint(size(one)) + size(other)")})
             .where(reaches(F.col("overlap"), F.col("both_sizes"), percent))

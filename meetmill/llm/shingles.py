@@ -51,12 +51,15 @@ class ShingleSets:
         """A short name for each set, which is never ``_SHARED``."""
         return np.frombuffer(b"".join(self.digests), "<i8")[::2] | 1
 
-    def bitmaps(self) -> np.ndarray:
-        """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets differ in shingles."""
-        bitmaps = np.zeros(len(self.sizes) * BITMAP_WORDS, np.int64)
-        word = (self.hashes >> 6) % BITMAP_WORDS
-        np.bitwise_xor.at(bitmaps, self.rows * BITMAP_WORDS + word, 1 << (self.hashes & 63))
-        return bitmaps
+    def bitmaps(self, words: np.ndarray) -> pa.ListArray:
+        """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets differ in shingles.
+
+        Each set's number of ``words`` is a power of two, and folding a bitmap in half gives that of half the width.
+        """
+        offsets = offsets_of(words)
+        bitmaps, word = np.zeros(offsets[-1], np.int64), (self.hashes >> 6) & (words - 1)[self.rows]
+        np.bitwise_xor.at(bitmaps, offsets[self.rows] + word, 1 << (self.hashes & 63))
+        return list_array(bitmaps, offsets)
 
 
 def set_profiles(docs: DataFrame, width: int) -> DataFrame:
@@ -76,7 +79,7 @@ def set_profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per row the ``digest``, the sorted ``shingles`` and the ``bitmap`` of its set."""
+    """Per row its set's ``digest``, sorted ``shingles``, ``bitmap``, and ``wide_bitmap`` of a bit or two a shingle."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,10 +88,12 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch({
                     "digest": pa.array(sets.digests, pa.binary()),
                     "shingles": list_array(sets.hashes, offsets_of(sets.sizes)),
-                    "bitmap": list_array(sets.bitmaps(), np.arange(len(texts) + 1) * BITMAP_WORDS),
+                    "bitmap": sets.bitmaps(np.full(len(texts), BITMAP_WORDS)),
+                    "wide_bitmap": sets.bitmaps(1 << np.frexp(sets.sizes // 64)[1]),
                 })
 
-    return docs.select("text").mapInArrow(build, "digest binary, shingles array<long>, bitmap array<long>")
+    columns = "digest binary, shingles array<long>, bitmap array<long>, wide_bitmap array<long>"
+    return docs.select("text").mapInArrow(build, columns)
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +131,15 @@ def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFram
 
     def gather(bucket: pa.Table) -> pa.Table:
         _, owners = _sole_owners(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "owners")))
-        return pa.table({"owner": np.sort(owners[owners != _SHARED])})
+        return pa.table(list(np.unique_counts(owners[owners != _SHARED])), ["owner", "private"])
 
     return (
         docs.select("text")
         .mapInArrow(scatter, "bucket long, shingles array<int>, owners array<long>")
         .groupBy("bucket")
-        .applyInArrow(gather, "owner long")
+        .applyInArrow(gather, "owner long, private long")
         .groupBy("owner")
-        .agg(F.count("*").alias("private"))
+        .agg(F.sum("private").alias("private"))
     )
 
 

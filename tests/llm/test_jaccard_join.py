@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meetmill.llm import jaccard_join
 from meetmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from meetmill.llm.shingles import BITMAP_WORDS, ShingleSets
+from meetmill.llm.shingles import BITMAP_WORDS, ShingleSets, overlaps
 from tests.llm.corpora import ODD_TEXTS, components, edited, prose, table, words
 from tests.support import assert_rows
 
@@ -55,8 +56,10 @@ def test_pairs_match_brute_force(spark, texts):
     ])
 
 
-def test_bitmaps_never_understate_the_overlap(texts):
-    bitmaps = ShingleSets(pa.array(texts).fill_null(""), 5).bitmaps().view(np.uint64).reshape(-1, BITMAP_WORDS)
+@pytest.mark.parametrize("width", [BITMAP_WORDS, 4 * BITMAP_WORDS])
+def test_bitmaps_never_understate_the_overlap(texts, width):
+    bitmaps = ShingleSets(pa.array(texts).fill_null(""), 5).bitmaps(np.full(len(texts), width))
+    bitmaps = bitmaps.values.to_numpy().view(np.uint64).reshape(-1, width)
     sets = [shingles(text) for text in texts]
     for one, other in combinations(range(len(texts)), 2):
         assert np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum() <= len(sets[one] ^ sets[other])
@@ -71,3 +74,16 @@ def test_one_of_each_group_stays_among_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
+
+
+def test_long_texts_from_shared_paragraphs_are_ruled_out_by_their_bitmaps(spark, monkeypatch):
+    rng, verified = random.Random(21), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(jaccard_join, "overlaps", lambda one, other: verified.add(len(one)) or overlaps(one, other))
+    pool = [prose(rng, 250) for _ in range(30)]
+    texts = [" ".join(rng.sample(pool, 10)) for _ in range(150)]
+    # The shortened copies have bitmaps of half the width.
+    texts += [edited(rng, texts[0], 60), *(" ".join(texts[n].split()[:length]) for n, length in [(1, 1876), (2, 1875)])]
+    sets = [frozenset(map(hash, shingles(text))) for text in texts]
+    expected = components(len(texts), lambda a, b: 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])))
+    assert_rows(near_duplicate_groups(table(spark, enumerate(texts))).drop("n_shingles"), enumerate(expected))
+    assert expected[-3:] == [0, 1, 152] and 0 < verified.value < len(texts) ** 2 / 2 / 100
