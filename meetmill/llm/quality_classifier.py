@@ -121,11 +121,11 @@ def train_quality_model(
     """Fit on ``docs`` (doc_id, text) that have a ``quality`` of 0 or 1 in ``labels`` (doc_id, quality).
 
     At most ``max_examples`` documents are used, chosen by a seeded hash of the id; that bounds both what is
-    collected and what is later broadcast. Null ids, null labels and texts without words teach nothing. Of several
+    collected and what is later broadcast. Null ids, other labels and texts without words teach nothing. Of several
     labels for one id the lowest counts, and of several texts the one that sorts last.
     """
     chosen = (
-        labels.where(F.col("quality").isNotNull())
+        labels.where(F.col("quality").cast("double").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("float").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")

@@ -53,3 +53,9 @@ def test_empty_tables(spark):
     model = train_quality_model(table(spark, []), table(spark, [], LABELS))
     assert_rows(score_quality(table(spark, [(1, "word"), (2, "")]), model), [(1, "word", 0.5, 1), (2, "", 0.0, 0)])
     assert score_quality(table(spark, []), model).collect() == []
+
+
+def test_labels_other_than_0_and_1_teach_nothing(spark):
+    docs = table(spark, enumerate(["aa bb", "cc dd", "aa bb ee", "cc dd ff"]))
+    model = train_quality_model(docs, table(spark, [(0, 1), (1, 0), (2, 2), (3, -1)], LABELS))
+    assert all(0 <= row["score"] <= 1 for row in score_quality(docs, model).collect())
