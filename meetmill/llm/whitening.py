@@ -139,7 +139,8 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
         offsets = pa.array(np.cumsum([0, *usable]) * transform.shape[1], pa.int32())
         return pa.ListArray.from_arrays(offsets, ((matrix[usable] - mean) @ transform).ravel(), mask=pa.array(~usable))
 
-    return rows.withColumn("whitened", whitened(column))
+    # Marked as non-deterministic so that a later filter on it does not compute it a second time.
+    return rows.withColumn("whitened", whitened.asNondeterministic()(column))
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
