@@ -1,19 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and ``labels`` tables.
-All but the last return the columns that they were given. Nulls, empty texts and repeated rows are treated as the
-operator of the stage describes; an empty table stays empty.
+All but the last return the columns that they were given. Every stage reads texts whole, however long, and leaves an
+empty table empty. ``meetmill.llm.packing.build_sequences`` turns the last one's result into padded training rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import stripped, with_columns_of
-from meetmill.llm.jaccard_join import drop_near_duplicates
+from meetmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from meetmill.llm.line_dedup import remove_repeated_lines
 from meetmill.llm.mixing import cycled_weights, plan_mix, take_mix
 from meetmill.llm.quality_classifier import score_quality, train_quality_model
-from meetmill.llm.queries import SOURCE_WEIGHTS, packing_layout, read_corpus_table
+from meetmill.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_corpus_table
 from meetmill.session import materialize, scratch_tables
 
 
@@ -22,31 +22,52 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and wordless texts. It learns from ``sf_dir``."""
+    """Drop what the quality classifier rejects, which includes null and wordless texts. It learns from ``sf_dir``.
+
+    Each row is judged alone, whatever its id and however often it is repeated. A score of exactly a half stays.
+    """
     model = train_quality_model(read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels"))
     return with_columns_of(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen earlier in the corpus, and the documents that this leaves without a word."""
-    has_rest = (F.col("lines_removed") == 0) | (stripped(F.col("text")) != "")
-    return _recounted(with_columns_of(docs, lambda rows: remove_repeated_lines(rows).where(has_rest)))
+    """Remove lines seen earlier in the corpus, and the documents of which only scraps would be left.
+
+    Those are documents without another word, and near copies of an earlier one that lose a line, since the next stage
+    could no longer recognize their remains. The lower id is earlier, null first. Repeats of a row get the same result,
+    and a null text stays null.
+    """
+    ids = near_duplicate_groups(docs).groupBy("doc_id").agg(F.expr("bool_and(doc_id > component_id) AS is_copy"))
+    copies = materialize(ids.where("is_copy"), "copies")
+    is_scrap = (F.col("lines_removed") > 0) & ((stripped(F.col("text")) == "") | F.col("is_copy").isNotNull())
+
+    def without_scraps(rows: DataFrame) -> DataFrame:
+        return remove_repeated_lines(rows).join(copies, "doc_id", "left").where(~is_scrap)
+
+    return _recounted(with_columns_of(docs, without_scraps))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of each group of near copies, keep the document with the smallest id, once. Wordless texts are in no group."""
+    return drop_near_duplicates(docs).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. A repeat has its document's id."""
+    """Repeat or leave out documents until the sources have their weights. A repeat has its document's id.
+
+    Null is a source like any other, a wordless text is never taken, repeated rows count each time, and ties go by a
+    hash of id and text. Words are allotted in blocks, so a mix of less than half a block is empty.
+    """
     weights = cycled_weights(docs, SOURCE_WEIGHTS)
     return _recounted(with_columns_of(docs, lambda rows: take_mix(plan_mix(rows, weights))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a sequence."""
-    return packing_layout(docs)
+    """Tokenize every row, and give each piece its ``ids`` and its place in a sequence.
+
+    Repeats of a row are numbered as ``copy``, and a null or empty text is the end token alone.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

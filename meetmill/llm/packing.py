@@ -7,7 +7,7 @@ place by a join on that length and its rank.
 
 import heapq
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -67,7 +67,7 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table({name: pa.array([slot[n] for slot in slots], pa.int64()) for n, name in enumerate(names)})
 
 
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int], identity: Sequence[str]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is salted, and its shards are numbered side by side."""
     rows = shard_rows(sum(histogram.values()))
     shard_counts = pieces.sparkSession.createDataFrame(pa.table({
@@ -75,25 +75,25 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
         "shards": pa.array([-(-pieces_of_length // rows) for pieces_of_length in histogram.values()], pa.int64()),
     }))
     salted = (
-        pieces.select("length", F.xxhash64("doc_id", "start").alias("lot"), F.struct("*").alias("piece"))
+        pieces.select("length", F.xxhash64(*identity).alias("lot"), F.struct("*").alias("piece"))
         .join(F.broadcast(shard_counts), "length")
         .withColumn("shard", F.pmod("lot", "shards"))
     )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shard_starts = salted.groupBy("length", "shard").count().select("length", "shard", earlier.alias("earlier"))
-    in_shard = Window.partitionBy("length", "shard").orderBy("lot", "piece.doc_id", "piece.start")
+    in_shard = Window.partitionBy("length", "shard").orderBy("lot", *(F.col("piece")[name] for name in identity))
     return salted.join(shard_starts, ["length", "shard"]).select(
         "length", "piece", (F.col("earlier") + F.row_number().over(in_shard) - 1).alias("rank")
     )
 
 
-def pack(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, max_length: int = 2048, identity: Sequence[str] = ("doc_id", "start")) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, start, length), so that no sequence exceeds ``max_length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length are ranked by a hash of
-    doc_id and start, so reruns agree. Every row gets a place of its own, also a repeated row or one with a null id.
-    A length that is null or not from 1 to ``max_length`` is refused. Other columns are carried along, and any that
-    already have the two new names are replaced.
+    the ``identity`` columns, so reruns agree as far as those tell pieces apart. Every row gets a place of its own, also
+    a repeated row or one with a null id. A length that is null or not from 1 to ``max_length`` is refused. Other
+    columns are carried along, and any that already have the two new names are replaced.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     usable = F.when(F.col("length").between(1, max_length), F.col("length"))
@@ -102,7 +102,7 @@ def pack(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, max_length)))
     return (
-        _ranked(pieces, histogram)
+        _ranked(pieces, histogram, identity)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(

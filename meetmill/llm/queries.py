@@ -59,12 +59,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_file, END_ID, SEQUENCE_LENGTH)
+    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_LENGTH)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(digests, SEQUENCE_LENGTH)
+    return pack(digests, SEQUENCE_LENGTH, ["doc_id", "start", "ids_crc32"])
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`packing_layout` with the ``ids`` themselves, from which ``build_sequences`` makes the training rows.
+
+    A repeated row is tokenized once. Its repeats are numbered as ``copy`` and placed independently of each other.
+    """
+    distinct = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    pieces = (
+        cut_into_pieces(distinct, _tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_LENGTH, ["copies"])
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    return pack(pieces, SEQUENCE_LENGTH, ["doc_id", "copy", "start", "ids_crc32"]).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids"
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from meetmill.llm.batches import offsets_of, split_words, text_slices
@@ -85,32 +86,36 @@ class Encoder:
         return encoded
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, carried: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize each whole ``text``, add ``end_id``, and cut the ids into full pieces of ``max_length`` and a rest.
 
     Returns doc_id, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a document of its
-    own, also where its id is null or repeated. Other columns are ignored. The tokenizer file, in the format of the
-    ``tokenizers`` library, is read where this function is called and is broadcast from there.
+    own, also where its id is null or repeated. Each piece gets the ``carried`` columns; others are ignored. The
+    tokenizer file, in the format of the ``tokenizers`` library, is read here and broadcast.
     """
     encoder = broadcast_model(docs.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
-    names = [column.split()[0] for column in PIECES.split(", ")]
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried)
+    schema = StructType([*StructType.fromDDL(PIECES), *docs.schema[2:]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             for first, texts in text_slices(batch["text"], _SLICE_BYTES):
-                doc_ids, pieces = batch["doc_id"].slice(first, len(texts)).to_pylist(), []
-                for doc_id, ids in zip(doc_ids, encoder.value.encode(texts)):
+                pieces = []
+                for row, ids in enumerate(encoder.value.encode(texts), start=first):
                     ids += end
                     total = len(ids) // width
                     for start in range(0, total, max_length):
                         piece = ids[start * width : (start + max_length) * width]
-                        pieces.append((doc_id, start, len(piece) // width, total, piece))
+                        pieces.append((row, start, len(piece) // width, total, piece))
                 if pieces:
-                    *numbers, ids = zip(*pieces)
-                    yield pa.record_batch([*(pa.array(n, pa.int64()) for n in numbers), pa.array(ids)], names)
+                    rows, *own = map(pa.array, zip(*pieces))
+                    doc_ids, *others = batch.drop_columns("text").take(rows).columns
+                    yield pa.record_batch([doc_ids, *own, *others], schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.mapInArrow(cut, schema)

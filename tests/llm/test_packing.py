@@ -82,3 +82,19 @@ def test_impossible_lengths_are_refused(spark):
 
 def test_empty_table(spark):
     assert pack(cut_into_pieces(table(spark, []), tokenizer_file(), 1)).collect() == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=60))
+def test_the_histogram_plan_equals_placing_piece_by_piece(lengths):
+    packs = []
+    for length in sorted(lengths, reverse=True):
+        packs.sort()
+        if packs and packs[0] + length <= 20:
+            packs[0] += length
+        else:
+            packs.append(length)
+    planned = Counter()
+    for runs, sequences in plan_patterns(Counter(lengths), 20):
+        planned[sum(length * repeats for length, repeats in runs)] += sequences
+    assert planned == Counter(packs)

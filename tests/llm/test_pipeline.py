@@ -2,13 +2,17 @@
 
 import os
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from meetmill.llm.queries import read_corpus_table
+from meetmill.llm.packing import build_sequences
+from meetmill.llm.queries import END_ID, TOKENIZER_FILE, read_corpus_table
 from meetmill.session import materialize
 from tests.llm.corpora import edited, prose, table, words
 
@@ -82,3 +86,42 @@ def test_empty_tables(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(os.path.join(folder, name)).empty_table(), tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_training_sequences_can_be_rebuilt_from_the_result_alone(spark, folder):
+    packed, texts_by_id = corpus_pipeline.run(spark, folder), texts(read_corpus_table(spark, folder).collect())
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in build_sequences(packed).collect()}
+    rebuilt = defaultdict(list)
+    for piece in packed.drop("ids").orderBy("start").collect():
+        ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        rebuilt[piece["doc_id"], piece["doc_tokens"], piece["copy"]] += ids.tolist()
+    assert all(len(ids) == tokens and ids[-1] == END_ID for (_, tokens, _), ids in rebuilt.items())
+    assert {copy for *_, copy in rebuilt} == {1, 2}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    for (doc_id, *_), ids in rebuilt.items():
+        original_in_order = iter(tokenizer.encode(texts_by_id[doc_id], add_special_tokens=False).ids)
+        assert all(token in original_in_order for token in ids[:-1])
+
+
+def test_neither_scraps_of_near_copies_nor_repeated_rows_survive(spark, folder):
+    rng = random.Random(19)
+    shared, own = "\n".join(prose(rng, 30) for _ in range(10)), prose(rng, 12)
+    rows = [(1, shared), (1, shared), (2, f"{shared}\n{prose(rng, 12)}"), (3, f"{shared.splitlines()[0]}\n{own}")]
+    unrepeated = materialize(corpus_pipeline.drop_repeated_lines(spark, table(spark, rows, COLUMNS), folder), "lines")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, unrepeated, folder)
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, shared), (3, own)]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, folder, name, stage):
+    long = prose(random.Random(20), 30_000, "th er on an in the of and")
+    rows = [(None, None), (1, ""), (2, " \n"), (3, long, None, "a"), (3, long, None, "a"), (4, long, "en", None)]
+    found = stage(spark, table(spark, rows, COLUMNS), folder)
+    ids = Counter(row["doc_id"] for row in (found.where("start = 0") if name == "packing" else found).collect())
+    assert ids == {
+        "quality_classifier": {3: 2, 4: 1},
+        "line_dedup": {None: 1, 1: 1, 2: 1, 3: 2},
+        "near_duplicates": {None: 1, 1: 1, 2: 1, 3: 1},
+        "source_mixing": {3: 4, 4: 2},
+        "packing": {None: 1, 1: 1, 2: 1, 3: 2, 4: 1},
+    }[name]
