@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meetmill.llm.frames import stripped, with_columns_of
-from meetmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from meetmill.llm.jaccard_join import drop_near_duplicates
 from meetmill.llm.line_dedup import remove_repeated_lines
 from meetmill.llm.mixing import cycled_weights, plan_mix, take_mix
 from meetmill.llm.quality_classifier import score_quality, train_quality_model
 from meetmill.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_corpus_table
 from meetmill.session import materialize, scratch_tables
 
+SMALLEST_REST = 0.25
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -33,16 +35,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines seen earlier in the corpus, and the documents of which only scraps would be left.
 
-    Those are documents without another word, and near copies of an earlier one that lose a line, since the next stage
-    could no longer recognize their remains. The lower id is earlier, null first. Repeats of a row get the same result,
-    and a null text stays null.
+    Those lose lines and keep no word, or less than ``SMALLEST_REST`` of their characters. They are mostly near copies,
+    whose remains the next stage could no longer recognize. The lower id is earlier, null first. Repeats of a row get
+    the same result, and a null text stays null.
     """
-    ids = near_duplicate_groups(docs).groupBy("doc_id").agg(F.expr("bool_and(doc_id > component_id) AS is_copy"))
-    copies = materialize(ids.where("is_copy"), "copies")
-    is_scrap = (F.col("lines_removed") > 0) & ((stripped(F.col("text")) == "") | F.col("is_copy").isNotNull())
+    has_rest = (stripped(F.col("text")) != "") & (F.length("text") >= SMALLEST_REST * F.col("whole"))
 
     def without_scraps(rows: DataFrame) -> DataFrame:
-        return remove_repeated_lines(rows).join(copies, "doc_id", "left").where(~is_scrap)
+        shortened = remove_repeated_lines(rows.withColumn("whole", F.length("text")))
+        return shortened.where((F.col("lines_removed") == 0) | has_rest)
 
     return _recounted(with_columns_of(docs, without_scraps))
 

@@ -105,7 +105,7 @@ def test_the_training_sequences_can_be_rebuilt_from_the_result_alone(spark, fold
 
 def test_neither_scraps_of_near_copies_nor_repeated_rows_survive(spark, folder):
     rng = random.Random(19)
-    shared, own = "\n".join(prose(rng, 30) for _ in range(10)), prose(rng, 12)
+    shared, own = "\n".join(prose(rng, 30) for _ in range(10)), prose(rng, 20)
     rows = [(1, shared), (1, shared), (2, f"{shared}\n{prose(rng, 12)}"), (3, f"{shared.splitlines()[0]}\n{own}")]
     unrepeated = materialize(corpus_pipeline.drop_repeated_lines(spark, table(spark, rows, COLUMNS), folder), "lines")
     kept = corpus_pipeline.keep_one_of_each_group(spark, unrepeated, folder)
