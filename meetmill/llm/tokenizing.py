@@ -27,7 +27,7 @@ _WORD_BOUND_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 _SLICE_BYTES = 2**22
 _CALL_SIZE = 2000
@@ -117,5 +117,7 @@ def cut_into_pieces(
                     rows, *own = map(pa.array, zip(*pieces))
                     doc_ids, *others = batch.drop_columns("text").take(rows).columns
                     yield pa.record_batch([doc_ids, *own, *others], schema.names)
+        # The worker lives on and runs other jobs' tasks.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(cut, schema)
