@@ -3,6 +3,9 @@
 Exact copies are folded first. Each distinct line gets a MinHash signature of its character shingles, lines that agree
 in a band of it are verified by their exact Jaccard similarity, and union-find joins the verified pairs. Of each
 component only the first line of the corpus stays.
+
+Lines made from one template fill a band's bucket without matching each other. Such a bucket is divided by its lines'
+rarest shingles, which loses no match and avoids comparing all its pairs.
 """
 
 import math
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from meetmill.functions.lists import bind
 from meetmill.llm.frames import lines_of, steps, stripped, unused_name
 from meetmill.llm.linking import Comparison, bitmap_filter, connect
+from meetmill.llm.prefix_filter import rare_element_blocks
 from meetmill.llm.union_find import find
 from meetmill.operators.common import once, union_all
 from meetmill.session import Keep, materialize
@@ -64,12 +68,16 @@ def _shingles(line: Column, match: LineMatch) -> Column:
     return bind(F.encode(line, _CHARSET), hashes)
 
 
+def _shingle_sets(lines: DataFrame, match: LineMatch) -> DataFrame:
+    return lines.select("node", F.array_distinct(_shingles(F.col("line"), match)).alias("elements"))
+
+
 def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
     """For each (node, line), the size of its shingle set and a bitmap in which each shingle has flipped one bit."""
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_BITMAP_WORDS))
     return (
-        lines.select("node", F.array_distinct(_shingles(F.col("line"), match)).alias("shingles"))
-        .select("node", F.explode_outer("shingles").alias("shingle"))
+        _shingle_sets(lines, match)
+        .select("node", F.explode_outer("elements").alias("shingle"))
         .groupBy("node", F.expr(f"shingle >> 6 & {_BITMAP_WORDS - 1} AS word"))
         .agg(F.expr("bit_xor(1L << int(shingle & 63)) AS bits"), F.count("*").alias("shingles"))
         .groupBy("node")
@@ -181,10 +189,16 @@ def _first_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
         members = _bucket_members(lines, keep)
         suspects = keep(_with_texts(lines.join(members, "node", "left_semi"), docs))
         in_crowds = suspects.join(members.where(F.col("count") >= _CROWD), "node", "left_semi")
+
+        def by_rare_shingles(nodes: DataFrame) -> DataFrame:
+            sets = _shingle_sets(suspects.join(nodes, "node", "left_semi"), match)
+            return rare_element_blocks(sets, match.percent, keep)
+
         comparison = Comparison(
             keep(_sketches(in_crowds, match)),
             bitmap_filter(_BITMAP_WORDS, match.percent),
             lambda pairs: _matching(pairs, suspects, match),
+            by_rare_shingles,
         )
         forest = connect(members.drop("count"), comparison, keep)
         firsts = find(suspects, forest).groupBy("root").agg(F.min(F.struct("document", "position")).alias("first"))

@@ -17,12 +17,15 @@ from meetmill.llm.union_find import find, union
 from meetmill.session import Keep
 
 TILE_MEMBERS = 256
+# A block is crowded if more members than this lie outside its largest tree, each of which would meet all the others.
+CROWD_PROBES = 128
 
 
 class Comparison(NamedTuple):
     sketches: DataFrame  # node and sketch; pairs with a node that has none are all verified
     may_link: Callable[[Column, Column], Column]  # rules pairs out by their small sketches, never wrongly
     verify: Callable[[DataFrame], DataFrame]  # keeps the pairs (low, high) that are really linked
+    regroup: Callable[[DataFrame], DataFrame] | None = None  # members of finer blocks that hold all links of some nodes
 
 
 def reaches(overlap: Column, both_sizes: Column, percent: int) -> Column:
@@ -80,17 +83,19 @@ def _tiled_candidates(seats: DataFrame, comparison: Comparison) -> DataFrame:
     return _as_pairs(possible, "probe.node", "node")
 
 
-def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame:
+def connect(members: DataFrame, comparison: Comparison, keep: Keep, forest: DataFrame | None = None) -> DataFrame:
     """The forest (node, root) that all links within blocks would give, found with far fewer comparisons.
 
     First every member is compared with its block's leader, which joins a large group of copies in linear work. Then,
     in blocks that still span several trees, the members outside the largest tree are compared with all members of
-    other trees. The only pairs never compared are those already connected, so the forest is exact.
+    other trees. If the comparison can regroup, the members of crowded blocks are instead connected through its finer
+    blocks. The only linked pairs never compared are those already connected, so no link is lost. The trees of an
+    earlier ``forest`` stay joined.
     """
     best = F.expr("min(struct(NOT anchor, rank, node)).node AS leader")
     leaders = keep(members.groupBy("block").agg(best, F.count("*").alias("size")))
     followers = keep(members.join(leaders, "block").where("node != leader"))
-    forest = union(comparison.verify(keep(_leader_candidates(followers, comparison))), keep)
+    forest = union(comparison.verify(keep(_leader_candidates(followers, comparison))), keep, forest)
 
     placed = keep(find(followers.where("size > 2").select("block", "node", "anchor"), forest))
     unsettled = keep(
@@ -100,6 +105,11 @@ def connect(members: DataFrame, comparison: Comparison, keep: Keep) -> DataFrame
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
         .where("largest.count < size")
     )
+    is_crowded = F.col("size") - F.col("largest.count") > CROWD_PROBES
+    if comparison.regroup and not unsettled.where(is_crowded).isEmpty():
+        crowd = keep(placed.join(unsettled.where(is_crowded), "block", "left_semi").select("node").distinct())
+        forest = connect(comparison.regroup(crowd), comparison._replace(regroup=None), keep, forest)
+        unsettled = unsettled.join(placed.join(crowd, "node", "left_anti").select("block").distinct(), "block")
     seats = placed.join(unsettled, "block").withColumn("probing", F.expr("root != largest.root"))
     return union(keep(comparison.verify(keep(_tiled_candidates(keep(seats), comparison)))), keep, forest)
 

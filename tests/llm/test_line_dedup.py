@@ -1,7 +1,12 @@
+import math
 import random
 import string
 import threading
 
+import pytest
+from pyspark.sql import functions as F
+
+from meetmill.llm import linking
 from meetmill.llm.line_dedup import LineMatch, remove_repeated_lines
 from meetmill.session import session_settings
 from tests.llm.corpora import assert_no_python, components, edited, prose, table
@@ -16,7 +21,9 @@ def brute_force(texts: list[str]) -> list[str]:
     return ["\n".join(line for number, line in kept if number == wanted) for wanted in range(len(texts))]
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("crowd_probes", [0, linking.CROWD_PROBES])
+def test_matches_brute_force(spark, monkeypatch, crowd_probes):
+    monkeypatch.setattr(linking, "CROWD_PROBES", crowd_probes)
     rng = random.Random(2)
     originals = [prose(rng, rng.randint(8, 60), "ka lö mi né ru 漢 te 😀 wi zu bar den") for _ in range(25)]
     lines = [edited(rng, rng.choice(originals), rng.randint(0, 4)) for _ in range(240)]
@@ -30,6 +37,34 @@ def test_matches_brute_force(spark):
     assert_no_python(result)
 
 
+def templated(member: int, rng: random.Random) -> str:
+    return f"This entry was posted by member {member} and is filed under general news, ref {rng.randrange(10**6)}"
+
+
+def test_templated_lines_match_brute_force(spark):
+    rng = random.Random(23)
+    texts = ["\n".join(templated(rng.randrange(10_000, 14_000), rng) for _ in range(10)) for _ in range(90)]
+    result = sorted(remove_repeated_lines(table(spark, enumerate(texts))).collect())
+    assert [row["text"] for row in result] == brute_force(texts)
+    assert sum(row["lines_removed"] for row in result) > 50
+
+
+def test_a_templated_line_meets_few_others(spark, monkeypatch):
+    tiled_candidates, pairs = linking._tiled_candidates, {}
+
+    def counted(seats, comparison):
+        blocks = seats.groupBy("block").agg(F.count("*"), F.count_if("anchor")).collect()
+        pairs[lines] += sum(math.comb(size, 2) - math.comb(size - anchors, 2) for _, size, anchors in blocks)
+        return tiled_candidates(seats, comparison)
+
+    monkeypatch.setattr(linking, "_tiled_candidates", counted)
+    for lines in (20_000, 40_000):
+        rng, pairs[lines] = random.Random(24), 0
+        remove_repeated_lines(table(spark, [(number, templated(number, rng)) for number in range(lines)]))
+        assert pairs[lines] < 20 * lines
+    assert pairs[40_000] < 3 * pairs[20_000]
+
+
 def test_pairs_just_at_the_threshold_are_found_whatever_their_length(spark):
     rng, texts = random.Random(19), []
     for shingles in (10, 40, 400):
