@@ -3,6 +3,7 @@
 With its labels reversed, a host is a prefix of all its subdomains, and a prefix is an interval of sorted keys. URLs are
 sorted together with the ends of those intervals, and a sweep keeps the stack of intervals that are open. One sweep
 finds the ruled hosts around a URL's host; a second finds, under each of them, the innermost rule around its path.
+Each sweep runs side by side over ranges of keys, so neither a busy host nor a long list of rules meets in one task.
 """
 
 import string
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meetmill.llm.frames import shard_rows, steps
+from meetmill.llm.frames import steps
 from meetmill.session import Keep, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -36,36 +37,47 @@ def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _sweep(points: DataFrame, prefixes: DataFrame, lane_rows: int, keep: Keep) -> DataFrame:
-    """For points (root, key, item), the ``stack`` of the prefixes (root, key, value) around the key, outermost first.
+def _lanes(points: DataFrame, prefixes: DataFrame, keep: Keep) -> DataFrame:
+    """Points (step 0) and the starts (1) and ends (-1) of prefixes, cut into key ranges that are numbered as ``lane``.
 
-    Keys only nest under the same root, and a point whose root has no prefixes is left out. The points of a busy root
-    are dealt to several lanes, each with a copy of the root's prefixes and never with fewer points than prefixes.
+    Equal points may lie in several lanes. A prefix starts again in each later lane that it reaches into, so besides its
+    own range a lane gets only the one stack that is open where it begins.
     """
     key = F.col("key").cast("binary")
     ends = F.stack(F.lit(2), key, F.lit(1), F.concat(key, F.lit(_PAST_ALL)), F.lit(-1)).alias("key", "step")
-    bounds = prefixes.select("root", "value", ends)
-    nesting = bounds.select(F.sum("step").over(Window.partitionBy("root").orderBy("key")).alias("depth"))
-    deepest = nesting.agg(F.max("depth")).first()[0] or 1
-    lanes = keep(
-        points.groupBy("root")
-        .agg(F.count("*").alias("points"))
-        .join(prefixes.groupBy("root").agg(F.count("*").alias("prefixes")), "root")
-        .selectExpr("root", f"ceil(points / greatest(prefixes, {lane_rows})) AS lanes")
+    events = keep(
+        prefixes.select("root", key.alias("prefix"), "value", ends)
+        .unionByName(points.withColumns({"key": key, "step": F.lit(0)}), allowMissingColumns=True)
+        .repartitionByRange("root", "key", F.desc("step"), F.xxhash64("item"))
+        .withColumn("lane", F.spark_partition_id())
     )
-    bounds = bounds.join(lanes, "root").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    points = points.join(lanes, "root").withColumns(
-        {"key": key, "step": F.lit(0), "lane": F.pmod(F.xxhash64("item"), "lanes")}
+    carried = (
+        events.where("step != 0")
+        .groupBy("root", "prefix", "value")
+        .agg(F.min("lane").alias("first_lane"), F.max("lane").alias("last_lane"))
+        .where("first_lane < last_lane")
+        .withColumn("lane", F.expr("explode(sequence(first_lane + 1, last_lane))"))
+        .selectExpr("lane", "root", "prefix AS key", "1 AS step", "value")
     )
-    so_far = Window.partitionBy("root", "lane").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    return events.drop("prefix").unionByName(keep(carried), allowMissingColumns=True)
+
+
+def _sweep(points: DataFrame, prefixes: DataFrame, keep: Keep) -> DataFrame:
+    """For points (root, key, item), the ``stack`` of the prefixes (root, key, value) around the key, outermost first.
+
+    Keys only nest under the same root, and a point inside no prefix is left out.
+    """
+    in_order = Window.partitionBy("lane").orderBy("root", "key", F.desc("step"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    events, depth = _lanes(points, prefixes, keep), F.sum("step").over(so_far).cast("int")
+    deepest = events.where("step != 0").withColumn("depth", depth).agg(F.max("depth")).first()[0] or 1
     # Whatever was last pushed to a level is still there as long as the stack is that deep.
     levels = [
         F.last(F.expr(f"if(step = 1 AND depth = {level}, value, NULL)"), ignorenulls=True).over(so_far)
         for level in range(1, deepest + 1)
     ]
     return (
-        bounds.unionByName(points, allowMissingColumns=True)
-        .withColumn("depth", F.sum("step").over(so_far).cast("int"))
+        events.withColumn("depth", depth)
         .withColumn("stack", F.slice(F.array(*levels), 1, F.col("depth")))
         .where("step = 0 AND depth > 0")
         .select("item", "stack")
@@ -90,17 +102,14 @@ def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = [F.substring_index(host, ".", -1).alias("root"), _host_key(host).alias("key")]
     with steps(places.sparkSession) as keep:
         places, rules = keep(places.distinct()), keep(_ranked_rules(rules))
-        lane_rows = shard_rows(places.count())
         hosts = _sweep(
             places.select(*by_host, F.struct("host", "path").alias("item")),
             rules.select(*by_host, _host_key(host).alias("value")).distinct(),
-            lane_rows,
             keep,
         )
         paths = _sweep(
             keep(hosts.selectExpr("explode(stack) AS root", "item")).withColumn("key", F.col("item.path")),
             rules.select(_host_key(host).alias("root"), F.col("path").alias("key"), "value"),
-            lane_rows,
             keep,
         )
         best = paths.groupBy("item").agg(F.max(F.element_at("stack", -1)).alias("best"))

@@ -1,7 +1,12 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from meetmill.llm import url_rules
 from meetmill.llm.url_rules import judge_urls
+from meetmill.session import session_settings
 from tests.llm.corpora import assert_no_python, table
 from tests.support import assert_rows
 
@@ -16,8 +21,32 @@ def brute_force(url: str | None, rules: list[tuple]) -> tuple:
     return host, path, rule, verdict
 
 
-def test_nested_rules_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("meetmill.llm.url_rules.shard_rows", lambda rows: 5)
+@pytest.fixture
+def lanes(spark):
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield 24
+
+
+def test_many_rules_and_a_busy_host_are_shared_among_the_lanes(spark, lanes, monkeypatch):
+    cut_into_lanes, largest_shares = url_rules._lanes, []
+
+    def measured(*arguments):
+        events = cut_into_lanes(*arguments)
+        sizes = [size for _, size in events.groupBy("lane").count().collect()]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return events
+
+    monkeypatch.setattr(url_rules, "_lanes", measured)
+    rules = spark.range(100_000).selectExpr("concat('s', 2 * id, '.com') AS host", "'/a' AS path", "'block' AS verdict")
+    pages = spark.range(60_000).selectExpr("id", "concat('http://w.s', if(id % 3 = 0, 0, id), '.com/a', id) AS url")
+    result = judge_urls(pages, rules.union(table(spark, [("com", "/", "allow")], RULES)), default="none")
+    is_listed = F.expr("id % 3 = 0 OR id % 2 = 0")
+    assert_rows(result.groupBy(is_listed, "verdict").count(), [(True, "block", 40_000), (False, "allow", 20_000)])
+    assert len(largest_shares) == 2 and max(largest_shares) < 2 / lanes
+
+
+def test_nested_rules_match_brute_force(spark, lanes):
     rng = random.Random(6)
 
     def host(labels: list[str]) -> str:
