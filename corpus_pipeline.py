@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights. A repeat has its document's id.
 
     Null is a source like any other, a wordless text is never taken, repeated rows count each time, and ties go by a
-    hash of id and text. Words are allotted in blocks, so a mix of less than half a block is empty.
+    hash of id and text. Words are allotted in blocks, which shrink to single words in a tiny mix.
     """
     weights = cycled_weights(docs, SOURCE_WEIGHTS)
     return _recounted(with_columns_of(docs, lambda rows: take_mix(plan_mix(rows, weights))))

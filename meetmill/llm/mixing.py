@@ -18,12 +18,16 @@ from meetmill.session import materialize
 
 
 class Recipe(NamedTuple):
-    """The mix has ``volume`` times the words of the corpus, and no word more than ``max_epochs`` times."""
+    """The mix has ``volume`` times the words of the corpus, and no word more than ``max_epochs`` times.
+
+    Blocks have ``block_words`` words, or fewer, down to one, if the smallest target would not fill ``min_blocks``.
+    """
 
     volume: float = 1.5
     max_epochs: int = 2
     block_words: int = 64
     seed: int = 0
+    min_blocks: int = 50
 
 
 def sainte_lague(claims: DataFrame, groups: Sequence[str], party: str) -> DataFrame:
@@ -83,17 +87,19 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _quotas(shards: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per shard its ``quota`` of blocks. A source at its cap gives all that it has, and the others are apportioned."""
-    house = F.round(F.sum("target").over(Window.partitionBy()) / recipe.block_words).cast("long")
+    """Per shard the words ``wanted`` of it. A source at its cap gives all it has; the others get quotas of blocks."""
+    smallest = targets.where("target > 0 AND NOT capped").agg(F.min("target")).first()[0] or 0
+    block_words = max(1, min(recipe.block_words, int(smallest / recipe.min_blocks)))
+    house = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
     claims = targets.where("NOT capped").select("key", F.col("target").alias("votes"), house.alias("house"))
     per_source = sainte_lague(claims, [], "key").withColumnRenamed("seats", "house")
     per_shard = sainte_lague(shards.withColumnRenamed("words", "votes").join(per_source, "key"), ["key"], "shard")
-    whole = F.ceil(F.col("words") * recipe.max_epochs / recipe.block_words)
+    whole, apportioned = F.col("words") * recipe.max_epochs, F.zeroifnull("seats") * block_words
     return (
         shards.join(targets, "key")
         .join(per_shard, ["key", "shard"], "left")
-        .withColumn("quota", F.when(F.col("capped"), whole).otherwise(F.coalesce("seats", F.lit(0))))
-        .select("key", "shard", "words", "quota", "source_size", "target")
+        .withColumn("wanted", F.when(F.col("capped"), whole).otherwise(F.least(apportioned, whole)))
+        .select("key", "shard", "words", "wanted", "source_size", "target")
     )
 
 
@@ -122,8 +128,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         quotas = materialize(_quotas(shards, targets, recipe), "block-quotas")
 
     quotas = quotas.select(F.struct("key", "shard").alias(split), F.struct("*").alias(quota))
-    words, size = F.col(quota)["words"], F.col("size")
-    wanted = F.least(F.col(quota)["quota"] * recipe.block_words, words * recipe.max_epochs)
+    words, wanted, size = F.col(quota)["words"], F.col(quota)["wanted"], F.col("size")
     rest = wanted % F.greatest(words, F.lit(1))
     epochs = F.round((wanted - rest) / F.greatest(words, F.lit(1))).cast("long")
     in_order = Window.partitionBy(split).orderBy(draw, "doc_id").rowsBetween(Window.unboundedPreceding, 0)

@@ -71,6 +71,18 @@ def test_missing_weights_and_a_volume_beyond_all_caps(spark):
     assert_rows(plan_mix(docs, weights).select("doc_id", "target", "taken"), [(1, 6.0, 6), (2, 0.0, 0), (3, 0.0, 0)])
 
 
+def test_a_mix_smaller_than_a_block_is_apportioned_word_by_word(spark):
+    docs = table(spark, [(1, "w " * 9, "x"), (2, "w " * 5, "y"), (3, "w " * 7, "z")], DOCS)
+    planned = plan_mix(docs, cycled_weights(docs, (3, 1, 2)))
+    assert_rows(planned.select("target", "taken"), [(15.75, 16), (5.25, 5), (10.5, 11)])
+
+
+def test_a_tiny_target_beside_a_large_one_is_met(spark):
+    docs = table(spark, [(1, "w " * 9000, "x"), (2, "w " * 1000, "y")], DOCS)
+    weights = table(spark, [("x", 999), ("y", 1)], "source string, weight int")
+    assert_rows(plan_mix(docs, weights).select("source", "taken"), [("x", 14_985), ("y", 15)])
+
+
 def test_empty_table(spark):
     docs = table(spark, [], DOCS)
     assert take_mix(plan_mix(docs, cycled_weights(docs, (1,)))).collect() == []
