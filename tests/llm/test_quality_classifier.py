@@ -36,6 +36,19 @@ def test_held_out_texts_are_judged_by_their_exact_neighbours(spark, texts, model
         assert row["predicted"] == int(row["doc_id"] % 3 > 0)
 
 
+def test_the_projection_matches_an_exact_decomposition(spark, texts):
+    labels = table(spark, [(n, int(n % 3 > 0)) for n in range(len(texts))], LABELS)
+    model = train_quality_model(table(spark, enumerate(texts)), labels)
+    counts = np.vstack(list(_term_blocks(pa.array(texts)))).astype(float)
+    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0)))
+    weighted = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    _, strengths, directions = np.linalg.svd(weighted, full_matrices=False)
+    basis = model.projection / idf[:, None]
+    assert basis.T @ basis == pytest.approx(np.eye(48), abs=1e-4)
+    assert np.sum((weighted @ basis) ** 2) == pytest.approx(np.sum(strengths[:48] ** 2), rel=0.01)
+    assert np.linalg.norm(directions[:3] @ basis, axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     long_text = prose(random.Random(15), 200_000)
     rows = [(None, None, "old"), (1, "", None), (2, " \n", "old"), (3, long_text, "old"), (3, long_text, "old")]
