@@ -23,7 +23,7 @@ from meetmill.llm.batches import (
 BITMAP_WORDS = 16
 
 _SHARED = 0
-_BUCKET_SHINGLES = 2**20
+_BUCKET_SHINGLES, _TASK_BUCKETS = 2**20, 4
 _COMBINE_BYTES = 2**22
 
 
@@ -112,7 +112,8 @@ def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFram
 
     Shingles travel in packed lists, to as many hash buckets as keep a bucket near a million of them. Copies are
     folded before the shuffle, so a frequent shingle is sent once per batch. Within its bucket a shingle is known by
-    32 bits; a collision makes a private shingle look shared, never the other way round.
+    32 bits; a collision makes a private shingle look shared, never the other way round. A task gets a few buckets,
+    however many shuffle partitions the session has.
     """
     buckets = total_shingles // _BUCKET_SHINGLES + 64
 
@@ -124,7 +125,7 @@ def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFram
                 keys, owners = _sole_owners(keys, sets.owners()[sets.rows])
                 firsts = run_starts(keys >> 32)
                 yield pa.record_batch({
-                    "bucket": keys[firsts] >> 32,
+                    "bucket": (keys[firsts] >> 32).astype(np.int32),
                     "shingles": list_array(keys.astype(np.int32), np.append(firsts, len(keys))),
                     "owners": list_array(owners, np.append(firsts, len(keys))),
                 })
@@ -135,7 +136,8 @@ def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFram
 
     return (
         docs.select("text")
-        .mapInArrow(scatter, "bucket long, shingles array<int>, owners array<long>")
+        .mapInArrow(scatter, "bucket int, shingles array<int>, owners array<long>")
+        .repartitionById(buckets // _TASK_BUCKETS + 1, "bucket")
         .groupBy("bucket")
         .applyInArrow(gather, "owner long, private long")
         .groupBy("owner")
