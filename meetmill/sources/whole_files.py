@@ -8,7 +8,6 @@ The functions that run in tasks are closures over Arrow file systems, so executo
 
 import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import batched, chain
@@ -20,21 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meetmill.schemas import TEXT
-from meetmill.session import materialize, new_folder
+from meetmill.session import new_folder
 from meetmill.sources.filesystem import Location
+from meetmill.sources.listed_files import ListedFiles, batches_with_contents, open_uri, save_listing
 
 Batches = Iterator[pa.RecordBatch]
 
 NAMES_PER_BATCH, NAMES_PER_PAGE = 4096, 65_536
 
-_FILES_PER_BATCH = 64
-# A task reads about this many bytes, where opening a file counts as the second number.
-_TASK_BYTES, _OPENING_BYTES = 128 * 1024**2, 16 * 1024
-
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a folder, which tasks can take along, and the folder's path on it."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", Location(spark, folder).uri()))
+    return open_uri(Location(spark, folder).uri())
 
 
 def list_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,30 +96,25 @@ def with_contents(files: DataFrame, folder: str) -> DataFrame:
     """
     storage, root = open_folder(files.sparkSession, folder)
 
-    def content(path: str) -> str | None:
-        try:
-            with storage.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-                return stream.read().decode(errors="replace")
-        except FileNotFoundError:
-            if storage.get_file_info(root).type == FileType.NotFound:
-                raise
-            return None
-
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                few = batch.slice(start, _FILES_PER_BATCH)
-                yield few.append_column("content", pa.array(map(content, few["file_path"].to_pylist()), pa.string()))
+            yield from batches_with_contents(batch, storage, root)
 
     return files.mapInArrow(read, StructType(list(files.schema)).add("content", TEXT))
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """:func:`with_contents` in as many tasks as the listed ``size_bytes`` call for."""
-    listing = materialize(listing, "files-to-read")
-    [work] = listing.agg(F.zeroifnull(F.sum(F.col("size_bytes") + _OPENING_BYTES))).first()
-    tasks = max(work // _TASK_BYTES, listing.sparkSession.sparkContext.defaultParallelism)
-    return with_contents(listing.repartition(tasks, "file_path"), folder)
+    """Like :func:`with_contents`, but in partitions that :class:`ListedFiles` plans from the ``size_bytes``."""
+    spark, stored = listing.sparkSession, new_folder(listing.sparkSession, "files-to-read")
+    save_listing(listing, stored)
+    spark.dataSource.register(ListedFiles)
+    return spark.read.load(
+        Location(spark, folder).uri(),
+        ListedFiles.name(),
+        StructType(list(listing.schema)).add("content", TEXT),
+        listing=Location(spark, stored).uri(),
+        min_tasks=spark.sparkContext.defaultParallelism,
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> int:
