@@ -3,7 +3,8 @@
 import json
 import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meetmill.llm.batches import offsets_of, split_words, text_slices
 from meetmill.llm.frames import broadcast_model
@@ -27,6 +29,9 @@ _WORD_BOUND_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_BYTES_AS_CHARACTERS = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_CLOSING_MARK = "[.,;:!?]"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_CLOSING_MARK}*$"
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 _SLICE_BYTES = 2**22
@@ -44,6 +49,67 @@ def _works_word_by_word(definition: dict) -> bool:
     )
 
 
+def _tokenizer(definition: dict) -> Tokenizer:
+    return Tokenizer.from_str(json.dumps({**definition, "truncation": None, "padding": None}))
+
+
+def _id_runs(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The ids between consecutive offsets, each run as one binary value."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids, counts = [np.empty(0, ID_TYPE)], []
+    for some in batched(texts.to_pylist(), _CALL_SIZE):
+        found = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
+        counts += map(len, found)
+    return _id_runs(np.concatenate(ids), offsets_of(counts))
+
+
+class _PlainWords:
+    """Encodes words of Latin-1 letters, with or without closing marks, many to a call.
+
+    Normalizing and splitting a word cost the tokenizer more than its merges do. For these words they come down to
+    lower-casing, parting the marks from the letters and spelling bytes as characters, which are done here in bulk.
+    """
+
+    def __init__(self, definition: dict):
+        at_spaces = {"type": "CharDelimiterSplit", "delimiter": " "}
+        self._merger = _tokenizer({**definition, "normalizer": None, "pre_tokenizer": at_spaces, "added_tokens": []})
+        vocabulary, suffix = definition["model"]["vocab"], definition["model"]["end_of_word_suffix"]
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        accented = "".join(map(chr, range(ord("À"), ord("ÿ") + 1)))
+        [(spelled, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(accented)
+        self._spelling = np.arange(256, dtype="<u2")
+        self._spelling[list(accented.encode())] = list(map(ord, spelled))
+
+    @staticmethod
+    def suit(definition: dict) -> bool:
+        """Whether a tokenizer that works word by word does just those steps, and shows where each word ends."""
+        normalizer, model = definition["normalizer"] or {}, definition["model"]
+        return (
+            {"type": "Lowercase"} in normalizer.get("normalizers", [normalizer])
+            and definition["pre_tokenizer"].get("pretokenizers", [])[1:] == [_BYTES_AS_CHARACTERS]
+            and model.get("end_of_word_suffix") == "</w>"
+            and all(f"{character}</w>" in model["vocab"] for character in ByteLevel.alphabet())
+            and all("<" in token["content"] for token in definition["added_tokens"])
+        )
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), f"{_CLOSING_MARK}+", r" \0")
+        ids = [np.empty(0, ID_TYPE)]
+        for some in batched(parted.to_numpy(zero_copy_only=False), _CALL_SIZE):
+            spelled = self._spelling[np.frombuffer(" ".join(some).encode(), np.uint8)].tobytes().decode("utf-16-le")
+            [encoding] = self._merger.encode_batch_fast([spelled], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(ids)
+        part_offsets = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
+        return _id_runs(ids, part_offsets[offsets_of(pc.count_substring(parted, " ").to_numpy() + 1)])
+
+
 class Encoder:
     """Encodes texts to the bytes of their ids. As a broadcast value it lives as long as the Python worker.
 
@@ -53,37 +119,49 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        return _tokenizer(json.loads(self._definition))
+
+    @cached_property
+    def _plain(self) -> _PlainWords | None:
+        definition = json.loads(self._definition)
+        return _PlainWords(definition) if _PlainWords.suit(definition) else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+            return _encode_each(self._whole, texts).to_pylist()
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, vocabulary))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, found in zip(new, self._encode_each([vocabulary[place] for place in new])):
-            ids[place] = found
-            if len(self._remembered) < _REMEMBERED_WORDS and len(vocabulary[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[vocabulary[place]] = found
-        in_order = pa.array(ids, pa.large_binary()).take(words.codes)
+        in_order = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
         by_text = pa.LargeListArray.from_arrays(offsets_of(words.counts), in_order)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encoded = []
-        for first in range(0, len(texts), _CALL_SIZE):
-            found = self._tokenizer.encode_batch_fast(texts[first : first + _CALL_SIZE], add_special_tokens=False)
-            ids = [encoding.ids for encoding in found]
-            flat = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            ends = (offsets_of(list(map(len, ids))) * ID_TYPE.itemsize).tolist()
-            encoded += [flat[start:end] for start, end in zip(ends, ends[1:])]
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # Arrow hashes the second array anew for every search, so the known words are sought among this slice's.
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids, new_ids]).take(places)
+        self._remember(new_words, new_ids)
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._plain is None:
+            return _encode_each(self._whole, words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = [self._plain.encode(words.filter(plain)), _encode_each(self._whole, words.filter(~plain))]
+        return pa.concat_arrays(ids).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        if room := _REMEMBERED_WORDS - len(self._known_words):
+            chosen = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)[:room]
+            self._known_words = pa.concat_arrays([self._known_words, words.take(chosen)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(chosen)])
 
 
 def cut_into_pieces(

@@ -35,6 +35,27 @@ def test_encoder_equals_the_tokenizer(name):
     assert list(map(numbers, found)) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("remembered", [0, 50, 10**6])
+def test_words_encoded_in_bulk_or_remembered_equal_the_tokenizer(monkeypatch, remembered):
+    monkeypatch.setattr("meetmill.llm.tokenizing._REMEMBERED_WORDS", remembered)
+    rng, tokenizer = random.Random(25), Tokenizer.from_file(tokenizer_file())
+    letters = [chr(code) for code in range(256) if chr(code).isalpha()] + ["×", "÷"]
+    endings = ["", "", ".", ",", "?!", ";:.", "'s", ".a", "</w>"]
+    pool = ["".join(rng.choices(letters, k=rng.randint(1, 20))) + rng.choice(endings) for _ in range(9000)]
+    encoder = Encoder(tokenizer.to_str())
+    for count in (0, 900, 1, 900):
+        texts = [" ".join(rng.choices(pool, k=rng.randint(0, 30))) for _ in range(count)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(numbers, encoder.encode(pa.array(texts, pa.string())))) == expected
+
+
+def test_an_added_word_keeps_its_own_id():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.add_tokens(["kalomine"])
+    [found] = Encoder(tokenizer.to_str()).encode(pa.array(["a kalomine."]))
+    assert numbers(found) == tokenizer.encode("a kalomine.", add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 10**9)))
 def test_patterns_place_every_piece_once(histogram):
