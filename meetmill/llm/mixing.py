@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from meetmill.llm.frames import shard_rows, steps, unused_name, words_of
 from meetmill.session import materialize
 
+_NEW = ("size", "source_size", "target", "taken")
+
 
 class Recipe(NamedTuple):
     """The mix has ``volume`` times the words of the corpus, and no word more than ``max_epochs`` times.
@@ -103,6 +105,59 @@ def _quotas(shards: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _size() -> Column:
+    return F.size(words_of(F.col("text"))).cast("long")
+
+
+def _draw(recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
+
+
+def _dealt(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give rows (source, draw) the ``key`` of their source and their ``shard`` of it."""
+    return rows.withColumn("key", _source_key()).join(splits, "key").withColumn("shard", F.pmod("draw", "shards"))
+
+
+class _Allotment(NamedTuple):
+    sizes: DataFrame  # per row: doc_id, source, size and draw
+    splits: DataFrame  # per source: its number of shards
+    quotas: DataFrame  # per shard: its whole epochs, the rest in words, and its source's size and target
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return _dealt(rows, self.splits).join(self.quotas, ["key", "shard"])
+
+
+def _allot(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> _Allotment:
+    """Measure every text once, and work out the quotas from the sizes alone."""
+    sizes = materialize(docs.select("doc_id", "source", _size().alias("size"), _draw(recipe).alias("draw")), "sizes")
+    shard_count = F.ceil(F.count("*") / shard_rows(sizes.count())).alias("shards")
+    splits = materialize(sizes.groupBy(_source_key().alias("key")).agg(shard_count), "source-shards")
+    with steps(docs.sparkSession) as keep:
+        shards = keep(_dealt(sizes, splits).groupBy("key", "shard").agg(F.sum("size").alias("words")))
+        weights = weights.where("weight > 0").groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
+        sources = shards.groupBy("key").agg(F.sum("words").alias("source_size")).join(weights, "key", "left")
+        targets = keep(_targets(sources.withColumn("weight", F.expr("double(coalesce(weight, 0))")), recipe))
+        passes = {"epochs": F.expr("wanted DIV greatest(words, 1)"), "rest": F.expr("wanted % greatest(words, 1)")}
+        quotas = materialize(_quotas(shards, targets, recipe).withColumns(passes), "block-quotas")
+    return _Allotment(sizes, splits, quotas)
+
+
+def _left_of(words: str) -> Column:
+    """What remains of a shard's ``words`` after the rows that it has drawn before this one."""
+    in_order = Window.partitionBy("key", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    return F.col(words) - F.sum("size").over(in_order) + F.col("size")
+
+
+def _taken(left: Column) -> Column:
+    return F.col("epochs") * F.col("size") + F.least(F.greatest(left, F.lit(0)), "size")
+
+
+def mix_ledger(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """:func:`plan_mix` with only doc_id and source beside the four new columns, for which texts are read just once."""
+    allotment = _allot(docs, weights, recipe)
+    return allotment.of(allotment.sizes).withColumn("taken", _taken(_left_of("rest"))).select("doc_id", *_NEW, "source")
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add to every row its ``size`` in words, its source's ``source_size`` and ``target``, and the words ``taken``.
 
@@ -110,38 +165,28 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     source like any other. A source with no positive weight gives nothing, and repeated weights add up. The choice
     depends only on the seed and the rows, so reruns agree. Repeated rows count each time. Other columns are carried
     along, and any that already have the four new names are replaced.
+
+    Texts are not sorted. The sizes tell at which draw each shard's quota runs out, and a row only compares its own
+    draw with that cut. Just the rows at a cut, which are one document and its repeats, meet to share what is left.
     """
-    size, lot = F.size(words_of(F.col("text"))).cast("long"), F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-    split, draw, quota = (unused_name(docs, name) for name in ("split", "draw", "quota"))
-    shard_count = F.ceil(F.count("*") / shard_rows(docs.count())).alias("shards")
-    splits = docs.groupBy(_source_key().alias("key")).agg(shard_count).select(F.struct("key", "shards").alias(split))
-    dealt = (
-        docs.withColumns({"size": size, draw: lot})
-        .join(materialize(splits, "source-shards"), _source_key() == F.col(split)["key"])
-        .withColumn(split, F.struct(_source_key().alias("key"), F.pmod(draw, F.col(split)["shards"]).alias("shard")))
-    )
-    with steps(docs.sparkSession) as keep:
-        shards = keep(dealt.groupBy(f"{split}.key", f"{split}.shard").agg(F.sum("size").alias("words")))
-        weights = weights.where("weight > 0").groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
-        sources = shards.groupBy("key").agg(F.sum("words").alias("source_size")).join(weights, "key", "left")
-        targets = keep(_targets(sources.withColumn("weight", F.expr("double(coalesce(weight, 0))")), recipe))
-        quotas = materialize(_quotas(shards, targets, recipe), "block-quotas")
-
-    quotas = quotas.select(F.struct("key", "shard").alias(split), F.struct("*").alias(quota))
-    words, wanted, size = F.col(quota)["words"], F.col(quota)["wanted"], F.col("size")
-    rest = wanted % F.greatest(words, F.lit(1))
-    epochs = F.round((wanted - rest) / F.greatest(words, F.lit(1))).cast("long")
-    in_order = Window.partitionBy(split).orderBy(draw, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.sum(size).over(in_order) - size
-    return (
-        dealt.join(quotas, split)
-        .withColumns({
-            "source_size": F.col(quota)["source_size"],
-            "target": F.col(quota)["target"],
-            "taken": epochs * size + F.least(F.greatest(rest - before, F.lit(0)), size),
-        })
-        .drop(split, draw, quota)
+    allotment, carried = _allot(docs, weights, recipe), docs.drop(*_NEW)
+    cuts = (
+        allotment.of(allotment.sizes)
+        .withColumn("left", _left_of("rest"))
+        .where("left >= 0")
+        .groupBy("key", "shard")
+        .agg(F.max(F.struct("draw", "left")).alias("last"))
+        .selectExpr("key", "shard", "last.draw AS cut", "last.left AS at_cut")
     )
+    allotment = allotment._replace(quotas=materialize(allotment.quotas.join(cuts, ["key", "shard"]), "shard-cuts"))
+    rows = allotment.of(carried.select("source", _draw(recipe).alias("draw"), F.struct("*").alias("row")))
+
+    def planned(some: DataFrame, left: Column) -> DataFrame:
+        measured = some.select("*", "row.doc_id", "row.text").withColumn("size", _size())
+        return measured.withColumn("taken", _taken(left)).select("row.*", *_NEW)
+
+    clear = planned(rows.where("draw != cut"), F.expr("if(draw < cut, size, 0)"))
+    return clear.union(planned(rows.where("draw = cut"), _left_of("at_cut")))
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

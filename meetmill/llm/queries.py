@@ -11,7 +11,7 @@ from meetmill.llm.html_extraction import extract_main_text
 from meetmill.llm.jaccard_join import near_duplicate_groups
 from meetmill.llm.language_id import identify_languages, train_language_model
 from meetmill.llm.line_dedup import remove_repeated_lines
-from meetmill.llm.mixing import cycled_weights, plan_mix
+from meetmill.llm.mixing import cycled_weights, mix_ledger
 from meetmill.llm.packing import pack
 from meetmill.llm.quality_classifier import score_quality, train_quality_model
 from meetmill.llm.quality_rules import apply_quality_rules, fit_log_ratios, mark_trusted
@@ -110,8 +110,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 1.5 times the corpus, with sources weighted 3, 1, 2 in turn."""
     docs = read_corpus_table(spark, data_dir)
-    planned = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix_ledger(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from fractions import Fraction
 
 import pytest
 
-from meetmill.llm.mixing import Recipe, cycled_weights, plan_mix, sainte_lague, take_mix
+from meetmill.llm.mixing import Recipe, cycled_weights, mix_ledger, plan_mix, sainte_lague, take_mix
 from tests.llm.corpora import assert_no_python, prose, table, words
-from tests.support import assert_rows, assert_same
+from tests.support import assert_rows, assert_same, metric_total
 
 DOCS = "doc_id long, text string, source string"
 
@@ -65,6 +65,18 @@ def test_sources_reach_their_targets(spark, monkeypatch):
     assert_same(plan_mix(docs.repartition(3), cycled_weights(docs, (3, 1, 2))), planned)
 
 
+def test_cuts_equal_running_totals_and_leave_the_texts_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr("meetmill.llm.mixing.shard_rows", lambda rows: 150)
+    rng = random.Random(26)
+    rows = [(n or None, prose(rng, rng.choice([0, 5, 400])), rng.choice(["a", "b", None])) for n in range(300)]
+    docs = table(spark, rows * 3, DOCS)
+    weights = cycled_weights(docs, (3, 1, 2))
+    ledger, planned = mix_ledger(docs, weights), plan_mix(docs, weights)
+    assert_no_python(ledger)
+    assert_same(planned.select(*ledger.columns), ledger)
+    assert 0 < metric_total(planned, "shuffleRecordsWritten") < 3 * len(rows) / 10
+
+
 def test_missing_weights_and_a_volume_beyond_all_caps(spark):
     docs = table(spark, [(1, "a b c", "x"), (2, "d e", "y"), (3, "f", "z")], DOCS)
     weights = table(spark, [("x", 1), ("x", 1), ("z", None), ("absent", 5)], "source string, weight int")
