@@ -239,3 +239,32 @@ def test_publishing_never_replaces_a_managed_table(spark, tmp_path):
     with pytest.raises(ValueError, match="call_topics"):
         catalog.publish(CallStore(spark, str(tmp_path / "store")), "taken")
     assert spark.table("taken.call_topics").count() == 3
+
+
+def test_changed_child_rows_are_read_when_their_parent_has_another_number_of_buckets(spark, tmp_path):
+    def change(ids, tagged):
+        notes = spark.range(*ids).selectExpr("id", "DATE'2024-01-01' AS day", "'a' AS note")
+        return {"notes": notes, "tags": spark.range(*tagged).toDF("note_id")}
+
+    folder = VersionedFolder(spark, str(tmp_path), NOTES)
+    with session_settings(spark, {BUCKET_ROWS: "4"}):
+        folder.write(change((0, 12), (0, 12)))
+        folder.write(changes=change((2, 12), (2, 5)))
+        folder.write(changes=change((4, 9), (8, 9)))
+    assert_rows(folder.read("tags"), zip([0, 1, 2, 3, 8]))
+    assert_rows(folder.lookup("tags", FewKeys({1, 3, 4, 9})), zip([1, 3]))
+    # The child's changes outlast those of a parent that is written whole.
+    folder.write({"notes": folder.read("notes")})
+    reopened = VersionedFolder(spark, str(tmp_path), NOTES)
+    assert_rows(reopened.lookup("tags", ManyKeys(spark.range(1, 12), True)), zip([1, 2, 3, 8]))
+
+
+def test_retention_follows_an_import_of_more_calls_than_a_bucket_holds(spark, tmp_path):
+    store = CallStore(spark, str(tmp_path), call_tables(spark))
+    store.create()
+    old = (document(n, date_formatted="2020-01-01", questions=[]) for n in (2, 3))
+    with session_settings(spark, {BUCKET_ROWS: "2"}):
+        import_documents(store, documents(spark, document(1), *old), NOW)
+    maintenance.apply_retention(store, date(2024, 6, 1))
+    assert_rows(store.calls().select("id"), [(1,)])
+    assert_rows(store.read("call_questions").select("call_id"), [(1,)])
