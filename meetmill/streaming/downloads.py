@@ -6,6 +6,7 @@ folder's listing against a Parquet log of the files announced so far and appends
 that Spark follows and checkpoints, and tasks fetch the files that each batch of it names.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -62,7 +63,9 @@ class WatchedFolder:
         with scratch_tables(self.spark) as keep:
             new = keep(new)
             if found := new.count():
-                writer = number_documents(new, self.load_seq, earlier).hint("rebalance").write
+                # Each file of the log becomes a batch that may search the whole store, so there should be few.
+                batches = math.ceil(found / self.files_per_batch)
+                writer = number_documents(new, self.load_seq, earlier).repartitionByRange(batches, "load_seq").write
                 writer.option("maxRecordsPerFile", self.files_per_batch).parquet(log, mode="append")
         return found
 

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
+from meetmill.session import session_settings
 from meetmill.sources.store import QUARANTINE, CallStore
 from meetmill.streaming.downloads import WatchedFolder, load_downloads, take_in_downloads
 from tests.samples import NOW, document
@@ -97,3 +98,12 @@ def test_a_running_watch_picks_up_new_files_until_it_is_stopped(spark, tmp_path)
             for query in session.streams.active:
                 query.stop()
         assert_rows(watch.result().select("id"), [(1,)])
+
+
+def test_files_that_appear_together_make_no_more_batches_than_their_number_needs(spark, tmp_path):
+    watched, root = tmp_path / "downloads", tmp_path / "intake"
+    appear(watched, {f"{n}_final.json": document(n) for n in range(60)})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        taken = take_in_downloads(WatchedFolder(spark, str(watched), files_per_batch=40), str(root))
+    assert_rows(taken.select("id"), zip(range(60)))
+    assert len(list(root.glob("_checkpoints/*/commits/[0-9]*"))) == 2
