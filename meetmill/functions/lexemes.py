@@ -66,6 +66,11 @@ class PluralFolding:
 DEFAULT_ANALYZER = PluralFolding()
 
 
+def lexemes_of(words: Column | str, analyzer: Analyzer = DEFAULT_ANALYZER) -> Column:
+    """The lexemes of a list of tokens in order, without the stop words."""
+    return F.array_compact(F.transform(words, lambda token: analyzer.lexeme(token)))
+
+
 def content_words(text: Column | str, analyzer: Analyzer = DEFAULT_ANALYZER) -> Column:
     """The lexemes of a text in order, without its stop words."""
-    return F.array_compact(F.transform(tokens(text), lambda token: analyzer.lexeme(token)))
+    return lexemes_of(tokens(text), analyzer)

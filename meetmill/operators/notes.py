@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meetmill.functions.lexemes import tokens
 from meetmill.functions.lists import bind, or_empty
 from meetmill.operators.common import once
+from meetmill.operators.keys import common_keys
 from meetmill.session import Keep
 
 NOTED_SECTIONS = ("purpose", "key_takeaways", "next_steps")
@@ -45,30 +46,48 @@ def overlap(one: Column, other: Column) -> Column:
     return F.try_divide(2 * F.size(F.array_intersect(one, other)), F.size(one) + F.size(other))
 
 
-def _cues(sentence: Column) -> Column:
-    def of_words(words: Column) -> Column:
-        opening = F.concat_ws("", F.lit("^"), F.get(words, 0))
-        ends = [opening, F.concat_ws(" ", opening, F.get(words, 1)), F.concat(F.substring(sentence, -1, 1), F.lit("$"))]
-        first_verb = F.transform(F.slice(words, 2, 2), lambda word: F.concat_ws("-", opening, F.substring(word, -2, 2)))
-        longer = F.filter(words, lambda word: F.length(word) >= SHORTEST_WORD)
-        endings = F.transform(longer, lambda word: F.concat(F.lit("-"), F.substring(word, -3, 3)))
-        return F.array_distinct(F.concat(F.array(F.lit(_ANY), *ends), first_verb, endings, words))
+def cues_of(sentence: Column, words: Column) -> Column:
+    """The distinct cues of a sentence whose tokens are ``words``."""
 
-    return bind(tokens(sentence), of_words)
+    def ending(word: Column) -> Column:
+        return F.when(F.length(word) >= SHORTEST_WORD, F.concat(F.lit("-"), F.substring(word, -3, 3))).otherwise(_ANY)
+
+    opening = F.concat_ws("", F.lit("^"), F.get(words, 0))
+    ends = [opening, F.concat_ws(" ", opening, F.get(words, 1)), F.concat(F.substring(sentence, -1, 1), F.lit("$"))]
+    first_verb = F.transform(F.slice(words, 2, 2), lambda word: F.concat_ws("-", opening, F.substring(word, -2, 2)))
+    return F.array_union(F.concat(F.array(F.lit(_ANY), *ends), first_verb, F.transform(words, ending)), words)
+
+
+def _sketched(words: Column) -> Column:
+    """A set of ``words`` with its ``size``, and 64 ``bits`` of which each word has set one."""
+
+    def with_word(bits: Column, word: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word).bitwiseAND(63)))
+
+    bits = F.aggregate(words, F.lit(0).cast("long"), with_word)
+    return F.struct(words.alias("words"), F.size(words).alias("size"), bits.alias("bits"))
+
+
+def _restating_overlap(sentence: Column, entry: Column) -> Column:
+    """The overlap of two sketched sets, or null where their bits show that it is below ``MIN_OVERLAP``."""
+    # Each bit that only the entry has stands for at least one word that the sentence lacks.
+    most_shared = entry["size"] - F.bit_count(entry["bits"].bitwiseAND(F.bitwise_not(sentence["bits"])))
+    is_possible = F.try_divide(2 * most_shared, sentence["size"] + entry["size"]) >= MIN_OVERLAP
+    return F.when(is_possible, overlap(sentence["words"], entry["words"]))
 
 
 def _traced_sentences(examples: DataFrame) -> DataFrame:
     """Every ``sentence`` of the examples whose summaries restate them, with the ``notes`` that came from it."""
 
-    def source_of(words: Column) -> Column:
+    def source_of(entry: Column) -> Column:
         def best(overlaps: Column) -> Column:
             return F.array_position(overlaps, F.greatest(F.array_max(overlaps), F.lit(MIN_OVERLAP))) - 1
 
-        return bind(F.transform("said", lambda said: overlap(said, words)), best)
+        return bind(F.transform("said", lambda said: _restating_overlap(said, entry)), best)
 
     def entries(section: str) -> Column:
         def traced(text: Column) -> Column:
-            source = bind(long_words(text), source_of)
+            source = bind(bind(long_words(text), _sketched), source_of)
             return F.struct(F.lit(section).alias("section"), text.alias("text"), source.alias("source"))
 
         listed = F.array("summary_data.purpose") if section == "purpose" else or_empty(f"summary_data.{section}")
@@ -76,7 +95,7 @@ def _traced_sentences(examples: DataFrame) -> DataFrame:
 
     return (
         examples.select(once(sentences_of("text")).alias("sentences"), "summary_data")
-        .withColumn("said", once(F.transform("sentences", lambda sentence: long_words(sentence))))
+        .withColumn("said", once(F.transform("sentences", lambda sentence: bind(long_words(sentence), _sketched))))
         .withColumn("notes", once(F.concat(*map(entries, NOTED_SECTIONS))))
         .where(f"size(filter(notes, note -> note.source >= 0)) >= greatest({MIN_RESTATED} * size(notes), 2)")
         .selectExpr("notes", "posexplode(sentences) AS (number, sentence)")
@@ -84,12 +103,14 @@ def _traced_sentences(examples: DataFrame) -> DataFrame:
     )
 
 
-def train_notes(examples: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """From rows of ``text`` and ``summary_data``: each cue's weight for each section, and the filler words."""
+def train_notes(examples: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From rows of ``text`` and ``summary_data``: each cue's weight per section, the fillers and the common cues."""
     sentences = keep(_traced_sentences(examples))
-    noted = (F.count_if(F.array_contains("notes.section", section)).alias(section) for section in NOTED_SECTIONS)
-    cues = sentences.withColumn("cue", F.explode(_cues(F.col("sentence"))))
-    counts = keep(cues.groupBy("cue").agg(F.count("*").alias("seen"), *noted))
+    noted = (F.array_contains("notes.section", section).alias(section) for section in NOTED_SECTIONS)
+    listed = bind(tokens("sentence"), lambda words: cues_of(F.col("sentence"), words))
+    cues = sentences.select("sentence", *noted).withColumn("cue", F.explode(listed))
+    times_noted = (F.count_if(section).alias(section) for section in NOTED_SECTIONS)
+    counts = keep(cues.groupBy("cue").agg(F.count("*").alias("seen"), *times_noted))
     totals = counts.where(F.col("cue") == _ANY).first()
 
     def weight(section: str) -> Column:
@@ -112,7 +133,7 @@ def train_notes(examples: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         .where((F.col("kept") < MAX_FILLER_KEPT) & ~F.col("word").isin(*NEGATIONS))
     )
     weights = ((weight(section) / _WEIGHT_UNIT).cast("long").alias(section) for section in NOTED_SECTIONS)
-    return counts.select("cue", *weights), fillers.select("word")
+    return counts.select("cue", *weights), fillers.select("word"), common_keys(counts, ["cue"], "seen")
 
 
 def _without_fillers(noted: DataFrame, fillers: DataFrame) -> DataFrame:
@@ -136,20 +157,26 @@ def _without_fillers(noted: DataFrame, fillers: DataFrame) -> DataFrame:
     )
 
 
-def noted_sentences(calls: DataFrame, cue_weights: DataFrame, fillers: DataFrame) -> DataFrame:
-    """Per ``call_id`` those of its ``sentences`` that are more likely noted than not, each in its likeliest section.
+def noted_sentences(calls: DataFrame, weighed_cues: DataFrame, fillers: DataFrame) -> DataFrame:
+    """Per ``text_no`` those of its ``sentences`` that are more likely noted than not, each in its likeliest section.
 
-    ``noted`` lists them as ``(doubt, number, section, text)``, surest first.
+    ``weighed_cues`` has the weights of every cue of each sentence, by ``text_no`` and the sentence's ``number``.
+    ``noted`` lists the sentences as ``(doubt, number, section, text)``, surest first.
     """
+
+    def with_sentence(pick: Column) -> Column:
+        return pick.withField("sentence", F.col("sentences")[pick["number"]])
+
     likeliest = F.greatest(*(F.struct(F.sum(name).alias("odds"), F.lit(name).alias("name")) for name in NOTED_SECTIONS))
-    sentences = calls.selectExpr("call_id", "posexplode(sentences) AS (number, sentence)")
     noted = (
-        sentences.select("call_id", "number", F.explode(_cues(F.col("sentence"))).alias("cue"))
-        .join(cue_weights, "cue")
-        .groupBy("call_id", "number")
+        weighed_cues.groupBy("text_no", "number")
         .agg(likeliest.alias("section"))
         .where("section.odds > 0")
-        .join(sentences, ["call_id", "number"])
+        .groupBy("text_no")
+        .agg(F.collect_list(F.struct("number", "section")).alias("picks"))
+        # The planner takes a list of sentences for one short text, and would broadcast the transcripts.
+        .join(calls.hint("merge"), "text_no")
+        .select("text_no", F.inline(F.transform("picks", with_sentence)))
     )
     note = "struct(-section.odds AS doubt, number, section.name AS section, text)"
-    return _without_fillers(noted, fillers).groupBy("call_id").agg(F.expr(f"sort_array(collect_list({note})) AS noted"))
+    return _without_fillers(noted, fillers).groupBy("text_no").agg(F.expr(f"sort_array(collect_list({note})) AS noted"))

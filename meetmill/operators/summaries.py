@@ -15,12 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meetmill.functions.lexemes import content_words
+from meetmill.functions.lexemes import content_words, lexemes_of, tokens
 from meetmill.functions.lists import or_empty
 from meetmill.operators.common import extracted, join_totals, latest_per, once
-from meetmill.operators.notes import long_words, noted_sentences, overlap, sentences_of, train_notes
+from meetmill.operators.keys import common_keys, join_common_in_place
+from meetmill.operators.notes import cues_of, long_words, noted_sentences, overlap, sentences_of, train_notes
 from meetmill.operators.transcripts import transcript_text
-from meetmill.session import in_parallel, materialize, new_folder, scratch_tables
+from meetmill.session import Keep, in_parallel, materialize, new_folder, scratch_tables
 from meetmill.sources.datasets import save_table
 
 # The sections in the order in which they choose, and how many sentences each takes. Topics choose their points last.
@@ -42,8 +43,11 @@ _SCORED = [*SECTIONS, "points"]
 class SummaryModel(NamedTuple):
     topic_words: DataFrame  # topic, word, weight
     word_chances: DataFrame  # topic, word, and a column for each section and for the topic's points
+    common_words: DataFrame  # word
+    common_topic_words: DataFrame  # topic, word
     cue_weights: DataFrame  # cue, and a column for each section
     fillers: DataFrame  # word
+    common_cues: DataFrame  # cue
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SummaryModel:
@@ -75,62 +79,87 @@ def _topic_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _train_topics(examples: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The words that point to topics, the words' chances, and the keys by which each is most often looked up."""
+    examples = keep(_topic_examples(examples))
+    by_topic = examples.selectExpr("said", *SECTIONS, "inline(topics)")
+    # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
+    sets = ", ".join(["said", *(f"array_intersect(said, {section})" for section in _SCORED)])
+    counts = keep(
+        by_topic.selectExpr("topic", f"posexplode(array({sets})) AS (n, words)")
+        .selectExpr("topic", "n", "explode(words) AS word")
+        .groupBy("topic", "word")
+        .agg(*(F.count_if(F.col("n") == n).alias(name) for n, name in enumerate(["said", *_SCORED])))
+    )
+    usual = by_topic.groupBy("topic").agg((F.count("*") / (examples.count() + 1)).alias("usual"))
+    heard = keep(examples.select(F.explode("said").alias("word")).groupBy("word").agg(F.count("*").alias("heard")))
+    # No gain is above this share, whatever the topic's usual chance. The margin allows for rounding.
+    likely = join_totals(counts, heard, ["word"]).where(f"said / (heard + {_DOUBT}) >= 0.99 * {MIN_GAIN}")
+    gains = join_totals(likely, usual, ["topic"]).selectExpr(
+        "topic", "word", "said", f"(said - heard * usual) / (heard + {_DOUBT}) / (1 - usual) AS gain"
+    )
+    chances = counts.where(F.greatest(*_SCORED) > 0).selectExpr(
+        "topic", "word", *(f"{section} / (said + {_DOUBT}) AS {section}" for section in _SCORED)
+    )
+    weights = gains.where(F.col("gain") >= MIN_GAIN).selectExpr(
+        "topic", "word", f"gain * said / (said + {_DOUBT}) AS weight"
+    )
+    return weights, chances, common_keys(heard, ["word"], "heard"), common_keys(counts, ["topic", "word"], "said")
+
+
 def train_summary_model(examples: DataFrame, folder: str | None = None) -> SummaryModel:
     """Learn from every topic, sentence and word of the rows (text, summary_data); save the model in a new folder."""
     spark = examples.sparkSession
     folder = folder or new_folder(spark, "summary-model")
     with scratch_tables(spark) as keep:
-        about_notes = train_notes(examples, keep)
-        examples = keep(_topic_examples(examples))
-        by_topic = examples.selectExpr("said", *SECTIONS, "inline(topics)")
-        # Set 0 holds the words that were said, and set n those of them that the n-th section has too.
-        sets = ", ".join(["said", *(f"array_intersect(said, {section})" for section in _SCORED)])
-        counts = keep(
-            by_topic.selectExpr("topic", f"posexplode(array({sets})) AS (n, words)")
-            .selectExpr("topic", "n", "explode(words) AS word")
-            .groupBy("topic", "word")
-            .agg(*(F.count_if(F.col("n") == n).alias(name) for n, name in enumerate(["said", *_SCORED])))
-        )
-        usual = by_topic.groupBy("topic").agg((F.count("*") / (examples.count() + 1)).alias("usual"))
-        heard = examples.select(F.explode("said").alias("word")).groupBy("word").agg(F.count("*").alias("heard"))
-        gains = join_totals(join_totals(counts, heard, ["word"]), usual, ["topic"]).selectExpr(
-            "topic", "word", "said", f"(said - heard * usual) / (heard + {_DOUBT}) / (1 - usual) AS gain"
-        )
-        chances = counts.where(F.greatest(*_SCORED) > 0).selectExpr(
-            "topic", "word", *(f"{section} / (said + {_DOUBT}) AS {section}" for section in _SCORED)
-        )
-        weights = gains.where(F.col("gain") >= MIN_GAIN).selectExpr(
-            "topic", "word", f"gain * said / (said + {_DOUBT}) AS weight"
-        )
-        tables = zip([weights, chances, *about_notes], (f"{folder}/{name}" for name in SummaryModel._fields))
+        of_topics, of_notes = in_parallel(spark, (partial(fit, examples, keep) for fit in (_train_topics, train_notes)))
+        tables = zip([*of_topics, *of_notes], (f"{folder}/{name}" for name in SummaryModel._fields))
         return SummaryModel(*in_parallel(spark, (partial(save_table, *table) for table in tables)))
 
 
-def _topics(words: DataFrame, model: SummaryModel) -> DataFrame:
+def _analyzed_sentences(calls: DataFrame) -> DataFrame:
+    """A row per sentence with its distinct ``words`` and ``cues``, and whether it ``asks``."""
+    sentences = calls.selectExpr("text_no", "posexplode(sentences) AS (number, sentence)")
+    return sentences.withColumn("tokens", once(tokens("sentence"))).select(
+        "text_no",
+        "number",
+        F.col("sentence").endswith("?").alias("asks"),
+        F.array_distinct(lexemes_of("tokens")).alias("words"),
+        cues_of(F.col("sentence"), F.col("tokens")).alias("cues"),
+    )
+
+
+def _topics(sentences: DataFrame, model: SummaryModel) -> DataFrame:
     """Per call its topics' ``titles``, best first. A word counts once for every sentence that it is in."""
+    words = sentences.selectExpr("text_no", "explode(words) AS word")
     evidence = (
-        words.join(model.topic_words, "word")
-        .groupBy("call_id", "topic")
+        join_common_in_place(words, model.topic_words, model.common_words)
+        .groupBy("text_no", "topic")
         .agg(F.expr("round(sum(weight), 9) AS evidence"))
     )
     # A word points to few topics, so what is collected for a call is in proportion to its own transcript.
-    ranked = evidence.groupBy("call_id").agg(F.expr("sort_array(collect_list((-evidence AS rank, topic))) AS ranked"))
+    ranked = evidence.groupBy("text_no").agg(F.expr("sort_array(collect_list((-evidence AS rank, topic))) AS ranked"))
     strong = f"filter(ranked, t -> t.rank <= {MIN_EVIDENCE_SHARE} * ranked[0].rank)"
-    return ranked.selectExpr("call_id", f"{strong}.topic AS titles")
+    return ranked.selectExpr("text_no", f"{strong}.topic AS titles")
 
 
-def _sentence_scores(words: DataFrame, topics: DataFrame, model: SummaryModel) -> DataFrame:
+def _sentence_scores(sentences: DataFrame, topics: DataFrame, model: SummaryModel) -> DataFrame:
     """Per call the ``scores`` of its sentences for every section, each with the topic that it suits best as a point."""
+    words = (
+        sentences.withColumn("length", F.size("words"))
+        .join(topics, "text_no")
+        .withColumn("topic", F.explode("titles"))
+        .selectExpr("text_no", "number", "length", "topic", "explode(words) AS word")
+    )
     per_topic = (
-        words.join(topics.selectExpr("call_id", "explode(titles) AS topic"), "call_id")
-        .join(model.word_chances, ["topic", "word"])
-        .groupBy("call_id", "number", "length", "topic")
+        join_common_in_place(words, model.word_chances, model.common_topic_words)
+        .groupBy("text_no", "number", "length", "topic")
         .agg(*(F.expr(f"round(sum({section}) / (length + {_PADDING}), 9) AS {section}") for section in _SCORED))
     )
-    scores = per_topic.groupBy("call_id", "number").agg(
+    scores = per_topic.repartition("text_no").groupBy("text_no", "number").agg(
         F.expr("max(struct(points, topic)).topic AS topic"), *(F.max(section).alias(section) for section in _SCORED)
     )
-    return scores.groupBy("call_id").agg(F.collect_list(F.struct("number", "topic", *_SCORED)).alias("scores"))
+    return scores.groupBy("text_no").agg(F.collect_list(F.struct("number", "topic", *_SCORED)).alias("scores"))
 
 
 def _best_unused(section: str, count: int, condition: str = "true") -> str:
@@ -159,17 +188,16 @@ def _choose(scored: DataFrame) -> DataFrame:
 def summarize_texts(transcripts: DataFrame, model: SummaryModel) -> DataFrame:
     """The summary of each ``(call_id, text)``. It depends on nothing but that text, and uses no sentence twice."""
     with scratch_tables(transcripts.sparkSession) as keep:
-        calls = keep(transcripts.select("call_id", sentences_of("text").alias("sentences")))
-        words = keep(
-            calls.selectExpr("call_id", "posexplode(sentences) AS (number, sentence)")
-            .withColumn("words", once(_word_set("sentence")))
-            .withColumns({"length": F.size("words"), "asks": F.col("sentence").endswith("?")})
-            .selectExpr("call_id", "number", "length", "asks", "explode(words) AS word")
-        )
-        topics = keep(_topics(words, model))
-        scores = _sentence_scores(words.where("NOT asks"), topics, model)
-        for found in (topics, scores, noted_sentences(calls, model.cue_weights, model.fillers)):
-            calls = calls.join(found, "call_id", "left")
+        # Every word carries the key of its text, so a plain number stands in for the id.
+        text_no = F.monotonically_increasing_id().alias("text_no")
+        calls = keep(transcripts.select("call_id", text_no, sentences_of("text").alias("sentences")))
+        sentences = keep(_analyzed_sentences(calls))
+        topics = keep(_topics(sentences, model))
+        scores = _sentence_scores(sentences.where("NOT asks"), topics, model)
+        cues = sentences.selectExpr("text_no", "number", "explode(cues) AS cue")
+        noted = noted_sentences(calls, join_common_in_place(cues, model.cue_weights, model.common_cues), model.fillers)
+        for found in (topics, scores, noted):
+            calls = calls.join(found, "text_no", "left")
         chosen = _choose(calls)
         purpose = "coalesce(get(purpose, 0), get(filter(sentences, s -> NOT endswith(s, '?')), 0)) AS purpose"
         return materialize(chosen.selectExpr("call_id", purpose, "key_takeaways", "topics", "next_steps"), "summaries")

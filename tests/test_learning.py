@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -9,13 +10,14 @@ from statistics import mean
 
 from pyspark.sql import functions as F
 
-from meetmill.operators import summaries
+from meetmill.operators import keys, notes, summaries
 from meetmill.operators.topics import TopicModel, call_transcripts, with_labels
 from meetmill.queries import insights
 from meetmill.schemas import SUMMARY
+from meetmill.session import session_settings
 from meetmill.sources.parquet import read_calls, read_table
 from tests.samples import call, frame
-from tests.support import assert_rows, assert_same
+from tests.support import assert_rows, assert_same, metric_total
 
 CUTOFF = date(2025, 1, 1)
 
@@ -151,3 +153,29 @@ def test_a_noted_sentence_loses_its_lead_in_but_never_its_negation(spark):
     said = "Speaker B: Anota aí: não mudar o CRM, combinado. Falamos do tempo.\n\nSpeaker A: Ontem fechou tudo."
     found = summaries.summarize_texts(spark.sql("SELECT 1 AS call_id, ? AS text", [said]), model)
     assert_rows(found.select("key_takeaways", "next_steps"), [(["Ontem fechou tudo."], ["não mudar o CRM"])])
+
+
+def test_only_rows_with_rare_words_are_shuffled_to_meet_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 10)
+    said = spark.range(10_000).selectExpr("id", "string(if(id % 100 = 0, id + 10, id % 3)) AS word")
+    common = keys.common_keys(said.groupBy("word").count(), ["word"], "count")
+    assert_rows(common, zip("012"))
+    weights = spark.sql("VALUES ('0', 1), ('0', 2), ('1', 3), ('110', 4), ('unsaid', 5) AS weights(word, weight)")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = keys.join_common_in_place(said, weights, spark.createDataFrame(common.toArrow()))
+        assert metric_total(joined, "shuffleRecordsWritten") <= 100 + 5
+    assert_same(joined, said.join(weights, "word"))
+
+
+def test_sketches_rule_out_most_sentences_but_none_that_an_entry_restates(spark):
+    # Made-up sets of words, some with more words than a sketch has bits.
+    rng, words = random.Random(5), [f"w{number}" for number in range(150)]
+    sets = [rng.sample(words[: rng.choice([12, 150])], rng.randint(0, 10)) for _ in range(55)]
+    sets += [rng.sample(words, size) for size in (20, 50, 70, 100, 150)]
+    sketches = spark.createDataFrame(zip(sets), "words array<string>").select(notes._sketched(F.col("words")))
+    pairs = sketches.toDF("one").crossJoin(F.broadcast(sketches.toDF("other")))
+    found = pairs.select("one.words", "other.words", notes._restating_overlap(F.col("one"), F.col("other"))).collect()
+    for one, other, value in found:
+        exact = 2 * len({*one} & {*other}) / max(len(one) + len(other), 1)
+        assert value == exact or value is None and exact < notes.MIN_OVERLAP
+    assert sum(value is None for *_, value in found) > len(found) / 2
