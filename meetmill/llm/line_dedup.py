@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meetmill.functions.lists import bind
 from meetmill.llm.frames import lines_of, steps, stripped, unused_name
-from meetmill.llm.linking import Comparison, bitmap_filter, connect
+from meetmill.llm.linking import Comparison, bitmap_filter, connect, reaches
 from meetmill.llm.prefix_filter import rare_element_blocks
 from meetmill.llm.union_find import find
 from meetmill.operators.common import once, union_all
@@ -28,6 +28,7 @@ from meetmill.session import Keep, materialize
 _CHARSET, _CHARACTER_BYTES = "UTF-32", 4
 # Signatures take 32 shingles to a row, which shares the cost of a row among them.
 _HASHES = [f"hash_{step}" for step in range(32)]
+_PIECE_SHINGLES = 64 * len(_HASHES)
 # A bitmap costs about as much as one exact comparison, so it pays for the lines in buckets of this many or more.
 _CROWD, _BITMAP_WORDS = 6, 32
 
@@ -86,12 +87,17 @@ def _sketches(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs whose exact Jaccard similarity is enough."""
+    """The pairs whose exact Jaccard similarity is enough.
+
+    Counting repeated shingles can only overstate the union, so a pair that passes even then needs no union built.
+    """
+    is_sure = reaches(F.col("overlap"), F.expr("bigint(size(s[0])) + size(s[1])"), match.percent)
     return (
         pairs.join(lines.selectExpr("node AS low", "line AS one"), "low")
         .join(lines.selectExpr("node AS high", "line AS other"), "high")
         .select("low", "high", once(F.array(*(_shingles(F.col(side), match) for side in ("one", "other")))).alias("s"))
-        .where(f"100L * size(array_intersect(s[0], s[1])) >= {match.percent}L * size(array_union(s[0], s[1]))")
+        .withColumn("overlap", once(F.expr("bigint(size(array_intersect(s[0], s[1])))")))
+        .where(is_sure | F.expr(f"100 * overlap >= {match.percent}L * size(array_union(s[0], s[1]))"))
         .select("low", "high")
     )
 
@@ -130,19 +136,28 @@ def _band_keys(match: LineMatch) -> Iterator[str]:
         yield f"xxhash64({', '.join(minima)})"
 
 
-def _runs(line: Column, match: LineMatch) -> Column:
-    """A line as encoded, overlapping runs with one row's shingles each.
+def _starts(encoded: Column, shingles: int, match: LineMatch) -> Column:
+    """Where to cut so that each stretch has this many shingles, and the last one the rest."""
+    return F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(shingles * _CHARACTER_BYTES))
+
+
+def _stretch(encoded: Column, start: Column, shingles: int, match: LineMatch) -> Column:
+    return F.substring(encoded, start, (shingles - 1) * _CHARACTER_BYTES + match.shingle_bytes)
+
+
+def _pieces(line: Column, match: LineMatch) -> Column:
+    """A line as encoded, overlapping pieces of up to ``_PIECE_SHINGLES`` shingles.
 
     Outside whole-stage generated code, every read of a binary column copies it. Hashing shingles straight from the
     line would then take time with the square of its length.
     """
-    stride = len(_HASHES) * _CHARACTER_BYTES
 
     def cut(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_offset(encoded, match), F.lit(stride))
-        return F.transform(starts, lambda at: F.substring(encoded, at, stride + match.shingle_bytes - _CHARACTER_BYTES))
+        starts = _starts(encoded, _PIECE_SHINGLES, match)
+        return F.transform(starts, lambda start: _stretch(encoded, start, _PIECE_SHINGLES, match))
 
-    return bind(F.encode(line, _CHARSET), cut)
+    whole = F.encode(line, _CHARSET)
+    return F.when(F.octet_length(line) <= _PIECE_SHINGLES, F.array(whole)).otherwise(bind(whole, cut))
 
 
 def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -153,7 +168,9 @@ def _with_bands(lines: DataFrame, match: LineMatch) -> DataFrame:
         for step, name in enumerate(_HASHES)
     )
     hashed = (
-        lines.select(*keys, F.explode(_runs(F.col("line"), match)).alias("run"))
+        lines.select(*keys, F.explode(_pieces(F.col("line"), match)).alias("piece"))
+        .withColumn("start", F.explode(_starts(F.col("piece"), len(_HASHES), match)))
+        .withColumn("run", _stretch(F.col("piece"), F.col("start"), len(_HASHES), match))
         .withColumn("last", _last_offset(F.col("run"), match))
         .selectExpr(*keys, *hashes)
     )
@@ -221,7 +238,7 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     with the same id and text are one document, and each gets its result; different texts under one id are ordered by
     a hash. Other columns are unchanged, except that an existing ``lines_removed`` is replaced.
     """
-    kept = unused_name(docs, "kept")
+    kept, key = unused_name(docs, "kept"), unused_name(docs, "document")
     firsts = _first_lines(docs, match).select(F.struct("document", "masks").alias(kept))
 
     def stays(line: Column, position: Column) -> Column:
@@ -233,12 +250,14 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
             F.array_join(staying, "\n").alias("text"), (F.size(lines) - F.size(staying)).cast("long").alias("removed")
         ))
 
+    # The key is a column because a sort by its expression would hash two whole texts at every comparison.
     return (
-        docs.join(firsts, _document_key() == F.col(kept)["document"], "left")
+        docs.withColumn(key, _document_key())
+        .join(firsts, F.col(key) == F.col(kept)["document"], "left")
         .withColumn(kept, once(bind(lines_of(F.col("text")), remaining)))
         .withColumns({
             "text": F.when(F.col("text").isNotNull(), F.col(kept)["text"]),
             "lines_removed": F.col(kept)["removed"],
         })
-        .drop(kept)
+        .drop(kept, key)
     )

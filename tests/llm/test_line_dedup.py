@@ -6,7 +6,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from meetmill.llm import linking
+from meetmill.llm import line_dedup, linking
 from meetmill.llm.line_dedup import LineMatch, remove_repeated_lines
 from meetmill.session import session_settings
 from tests.llm.corpora import assert_no_python, components, edited, prose, table
@@ -113,6 +113,24 @@ def test_a_long_line_takes_linear_time_without_whole_stage_code(spark):
         deadline.cancel()
 
 
+def test_sorting_documents_does_not_hash_their_texts(spark, capsys):
+    result = remove_repeated_lines(table(spark, [(1, "a\nb", "x")], "doc_id long, text string, document string"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result.explain()
+        assert_rows(result, [(1, "a\nb", "x", 0)])
+    sorts = [step for step in capsys.readouterr().out.splitlines() if "Sort [" in step]
+    assert sorts and not any("xxhash64" in step for step in sorts)
+
+
+def test_cutting_a_line_into_pieces_keeps_its_band_keys(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdeö漢😀", k=length)) for length in range(1, 150)]
+    lines = line_dedup._distinct_lines(table(spark, enumerate(texts)))
+    whole = line_dedup._with_bands(lines, LineMatch()).drop("node").collect()
+    monkeypatch.setattr(line_dedup, "_PIECE_SHINGLES", 64)
+    assert sorted(line_dedup._with_bands(lines, LineMatch()).drop("node").collect()) == sorted(whole)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
